@@ -1,23 +1,84 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from quayside.schemas import Schema
 from quayside.sources.datasets import DATASETS
 
 START = datetime(2025, 3, 30, tzinfo=UTC)
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
 
 def at(seconds: float) -> datetime:
     """The instant `seconds` after `START`."""
     return START + timedelta(seconds=seconds)
 
 
+def arrow_table(rows: Iterable[tuple], schema: Schema) -> pa.Table:
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in schema.items())
+    return pa.Table.from_pylist([dict(zip(schema, row, strict=True)) for row in rows], fields)
+
+
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: Schema) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Crash(Exception):
+    """A made-up failure that stands for a job being stopped."""
+
+
+@contextmanager
+def crashing(owner: type, method: str, after: int = 0) -> Iterator[None]:
+    """Let a method work `after` times within the block, and raise `Crash` from then on."""
+    original, calls = getattr(owner, method), count()
+
+    def unreliable(*arguments, **options):
+        if next(calls) >= after:
+            raise Crash
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, unreliable):
+        yield
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution settled on."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as tuples, with timestamps as UTC instants."""
     return [
