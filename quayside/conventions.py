@@ -6,9 +6,10 @@ LANDING = "landing"
 ARCHIVE = "archive"
 LANDING_MARKER = f"{LANDING}/{MARKER}"
 
-# Statuses of a load in the audit log.
+# Statuses of a load or a shipment. Only a shipment can be empty.
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
+EMPTY = "EMPTY"
 
 # Types of object-store notifications.
 FINALIZED = "finalized"

@@ -11,7 +11,9 @@ Bare `NaN`, `Infinity` and `-Infinity` count as numbers, because common encoders
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|NaN|-?Infinity)"
+from quayside.functions.binding import let
+
+NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN|-?Infinity)"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _SCALAR = rf'(?s)(?<![\\\d])(?:"({_STRING_BODY})"|({NUMBER})(?!\s*+:))'
@@ -20,6 +22,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxStringLen": str(2**31 - 1),
 }
 
 
@@ -39,13 +42,13 @@ def parse_object(text: Column) -> Column:
         return F.when(sound, entries)
 
     parsed = _parse_before_end_mark(text, "map<string,string>", '{"end":null}')
-    return F.when(text.rlike(r"\A\s*+\{"), F.transform(F.array(parsed), members)[0])
+    return F.when(_opens_object(text), let(parsed, members))
 
 
-def is_valid(text: Column) -> Column:
-    """Whether `text` is exactly one JSON value of any type."""
-    return F.exists(
-        F.array(_parse_before_end_mark(text, "string", '"end"')),
+def is_other_value(text: Column) -> Column:
+    """Whether `text` is exactly one JSON value that is not an object."""
+    return ~_opens_object(text) & let(
+        _parse_before_end_mark(text, "string", '"end"'),
         lambda parsed: _is_sole_value(parsed) & F.get(parsed["items"], 1).eqNullSafe("end"),
     )
 
@@ -77,6 +80,10 @@ def as_number(value: Column) -> Column:
     return F.when(is_number, F.substring_index(value, ":", 1).cast("double"))
 
 
+def _opens_object(text: Column) -> Column:
+    return text.rlike(r"\A\s*+\{")
+
+
 def _parse_before_end_mark(text: Column, item_type: str, end_mark: str) -> Column:
     tagged = F.regexp_replace(text, _SCALAR, '"$2:$1"')
     document = F.concat(F.lit('{"items":['), tagged, F.lit(f",{end_mark}]}}"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Possessive quantifiers keep matching linear, and off the call stack, for fields of any length.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
-_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*+)'
+# The possessive loop keeps matching linear, and off the call stack, for fields of any length.
+_FIELD_AFTER_COMMA = r',((?:"[^"]*(?:""[^"]*)*+)?[^,]*)'
+
+# The text from a field's opening quote, or from the second of two quotes, up to the next quote.
+_QUOTED_PIECE = r'(?:\A"|\G("))([^"]*)"?'
 
 
 def drop_carriage_return(line: Column) -> Column:
@@ -37,13 +38,13 @@ def csv_fields(line: Column) -> Column:
     reader is no substitute: it skips blank lines and turns empty fields into nulls.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
+    has_quoted_field = line.startswith('"') | line.contains(',"')
+    return F.when(has_quoted_field, F.transform(raw, _unquote)).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    unquoted = F.regexp_replace(field, _QUOTED_PIECE, "$1$2")
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def base_name(path: Column | str) -> Column:
@@ -53,7 +54,7 @@ def base_name(path: Column | str) -> Column:
 
 def bucket_of(uri: Column | str) -> Column:
     """The bucket in `scheme://bucket/object`; empty if the URI has no such piece."""
-    return F.split_part(uri, F.lit("/"), F.lit(3))
+    return base_name(F.substring_index(F.concat(uri, F.lit("//")), "/", 3))
 
 
 def stamped_name(name: Column | str, stamp: Column) -> Column:

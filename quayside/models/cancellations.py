@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import finite
 from quayside.operators.extracts import is_cancelled, one_row_per_key
 from quayside.operators.joins import lookup
-from quayside.operators.reuse import materialize_measuring
+from quayside.operators.reuse import materialize, materialize_measuring
 from quayside.sources.datasets import read_extracts
 from quayside.sources.scratch import scratch_folder
 
@@ -41,7 +41,7 @@ def order_features(tables: Mapping[str, DataFrame]) -> DataFrame:
         "order_id",
         "order_date",
         "cancelled",
-        "IF(has_amount, ln(1 + amount), 0) AS log_amount",
+        "IF(has_amount, rint(10 * ln(1 + amount)) / 10, 0) AS log_amount",
         *(f"coalesce('is ' || CAST({name} AS string), 'missing') AS {name}" for name in _LABELS),
     )
 
@@ -66,10 +66,14 @@ def score_orders(features: DataFrame, scored_from: date) -> DataFrame:
 
 
 def _train(orders: DataFrame, count: int) -> LogisticRegressionModel:
+    """Orders that look alike become one weighted row, so the fit's passes do not grow with them."""
+    profiles = orders.groupBy("label", "log_amount", *_LABELS).agg(F.count("*").alias("weight"))
+    regression = LogisticRegression(weightCol="weight", regParam=10 / count, tol=1e-5)
+    model = regression.fit(_with_vectors(materialize(profiles)))
     # A model fresh from fitting holds its training data and session, which cannot always be sent
     # to executors. The stored model holds the coefficients only.
     folder = scratch_folder(orders.sparkSession)
-    LogisticRegression(regParam=10 / count, tol=1e-5).fit(_with_vectors(orders)).save(folder)
+    model.save(folder)
     return LogisticRegressionModel.load(folder)
 
 

@@ -4,12 +4,15 @@ Every function here is a narrow projection, and works on batches and streams ali
 """
 
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import strict_json
+from quayside.functions.binding import let
 from quayside.functions.numbers import is_finite
+from quayside.functions.strict_json import NUMBER
 from quayside.functions.text import ascii_lower, drop_byte_order_mark
 from quayside.operators.reuse import with_columns_once
 
@@ -21,10 +24,29 @@ MISSING_FIELD = "Missing required field"
 BAD_TYPE = "BAD_TYPE"
 ERRORS = (INVALID_UTF8, INVALID_JSON, NOT_AN_OBJECT, MISSING_FIELD, BAD_TYPE)
 
-FIELDS = ("product", "sales")
+# The declared fields of a message, each with its JSON type; null is always allowed.
+JSON_TYPES = {"product": "string", "sales": "number"}
+FIELDS = tuple(JSON_TYPES)
+
+# A well-formed string with no escaped surrogate, which might lack its other half.
+_LITERALS = r'[^"\\\x00-\x1f]*'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])\p{XDigit}{4})'
+_STRING = rf'"{_LITERALS}(?:{_ESCAPE}{_LITERALS})*+"'
+
+# What nearly all producers send: a string `product`, a numeric `sales`, and perhaps further
+# scalars. A text that matches is known to be valid, and skips the general parser.
+_USUAL_START = rf'\A\{{"product": ?{_STRING}, ?"sales": ?({NUMBER})'
+_EXTRA_MEMBER = rf', ?"(?!product"|sales")\w+": ?(?:{_STRING}|{NUMBER}|true|false|null)'
+_USUAL = rf"{_USUAL_START}(?:{_EXTRA_MEMBER})*+\}}\z"
+_USUAL_WITHOUT_EXTRAS = rf"{_USUAL_START}\}}\z"
+
+# `get_json_object` undoes a usual product's escapes. It refuses NaN, so it is shown no amount, and
+# it refuses huge strings, so those are left to the general parser.
+_USUAL_PRODUCT = """IF(contains(_text, chr(92)),
+    get_json_object(substring_index(_text, '"sales":', 1) || '"sales":0}', '$.product'),
+    substring_index(substring_index(_text, '"', 4), '"', -1))"""
+_USUAL_MAX_BYTES = 1_000_000
 
-# The shape that nearly all producers send. It is valid as it stands and skips the JSON parser.
-_PLAIN = rf'\A\{{"product": ?"[^"\\\x00-\x1f]*+", ?"sales": ?{strict_json.NUMBER}\}}\z'
 _QUOTED_AMOUNT = r"\A-?\d++(?:\.\d++)?\z"
 
 
@@ -35,7 +57,24 @@ def judge(deliveries: DataFrame, required: Collection[str] = FIELDS) -> DataFram
     and whose `sales` is an unquoted number or null. Otherwise it is one of `ERRORS`, and `product`
     and `sales` are null. Keys are case-sensitive, and the last of a repeated key wins.
     """
-    return _judge(_decode(deliveries), required, lenient=False)
+    text, usual_amount = F.col("_text"), F.col("_usual_amount")
+    matched = F.when(F.octet_length(text) <= _USUAL_MAX_BYTES, F.regexp_extract(text, _USUAL, 1))
+    is_usual = usual_amount != ""
+    parsed = (
+        _decode(deliveries)
+        .withColumn("_usual_amount", matched.otherwise(""))
+        .withColumn("_unusual", F.when(~is_usual, _verdict(tuple(required), lenient=False)))
+    )
+    judged = with_columns_once(
+        parsed,
+        _is_usual=is_usual,
+        product=F.col("_unusual.product"),
+        sales=F.when(is_usual, usual_amount.cast("double")).otherwise(F.col("_unusual.sales")),
+        error=F.col("_unusual.error"),
+    )
+    # Added last, so that a job which never reads the product does not pay for it.
+    judged = judged.withColumn("product", F.expr(f"IF(_is_usual, {_USUAL_PRODUCT}, product)"))
+    return judged.drop("_text", "_usual_amount", "_unusual", "_is_usual")
 
 
 def judge_leniently(dead_letters: DataFrame) -> DataFrame:
@@ -44,10 +83,13 @@ def judge_leniently(dead_letters: DataFrame) -> DataFrame:
     Three harmless faults are forgiven: a leading byte-order mark, keys in another case, and a
     plain decimal amount in quotes.
     """
-    letters = dead_letters.withColumnRenamed("error", "first_error")
     was_utf8 = F.col("first_error") != INVALID_UTF8
-    text = F.when(was_utf8, drop_byte_order_mark(F.col("raw_message")))
-    return _judge(letters.withColumn("_text", text), FIELDS, lenient=True)
+    return (
+        dead_letters.withColumnRenamed("error", "first_error")
+        .withColumn("_text", F.when(was_utf8, drop_byte_order_mark(F.col("raw_message"))))
+        .select("*", F.inline(F.array(_verdict(FIELDS, lenient=True))))
+        .drop("_text")
+    )
 
 
 def good_messages(deliveries: DataFrame) -> DataFrame:
@@ -67,15 +109,27 @@ def finite_sales(deliveries: DataFrame) -> DataFrame:
 
 def top_level_fields(deliveries: DataFrame) -> DataFrame:
     """One row per JSON object delivered and key in it, with `field_name` and `json_type`."""
-    parsed = _decode(deliveries).withColumn("_members", strict_json.parse_object(F.col("_text")))
-    members = F.col("_members")
 
-    def describe(key: Column) -> Column:
-        json_type = strict_json.type_of(_last_member(members, members["key"], key)["value"])
-        return F.struct(key.alias("field_name"), json_type.alias("json_type"))
+    def describe(members: Column) -> Column:
+        def field(key: Column) -> Column:
+            json_type = strict_json.type_of(_last_member(members, members["key"], key)["value"])
+            return F.struct(key.alias("field_name"), json_type.alias("json_type"))
+
+        return F.transform(F.array_distinct(members["key"]), field)
 
-    fields = F.transform(F.array_distinct(members["key"]), describe)
-    return parsed.select(*deliveries.columns, F.inline(fields))
+    text = F.col("_text")
+    usual = F.array(
+        *(
+            F.struct(F.lit(name).alias("field_name"), F.lit(json_type).alias("json_type"))
+            for name, json_type in JSON_TYPES.items()
+        )
+    )
+    unusual = let(strict_json.parse_object(text), describe)
+    fields = F.when(text.rlike(_USUAL_WITHOUT_EXTRAS), usual).otherwise(unusual)
+    described = _decode(deliveries).withColumn("_fields", fields)
+    # Before a plain `inline`, Catalyst adds a filter that would parse every message again.
+    listed = described.select(*deliveries.columns, F.inline_outer("_fields"))
+    return listed.where("field_name IS NOT NULL")
 
 
 def encode_sale(product: Column, sales: Column) -> Column:
@@ -91,41 +145,33 @@ def _decode(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("raw_message", readable).withColumn("_text", unchanged)
 
 
-def _judge(decoded: DataFrame, required: Collection[str], lenient: bool) -> DataFrame:
-    text, is_plain, members = F.col("_text"), F.col("_is_plain"), F.col("_members")
-    keys = F.transform(members["key"], ascii_lower) if lenient else members["key"]
-    parsed = (
-        decoded.withColumn("_is_plain", text.rlike(_PLAIN))
-        .withColumn("_members", F.when(~is_plain, strict_json.parse_object(text)))
-        .withColumns({f"_{name}": _last_member(members, keys, F.lit(name)) for name in FIELDS})
-    )
-
-    sales_value = F.col("_sales.value")
-    amount = strict_json.as_number(sales_value)
-    if lenient:
-        quoted = strict_json.as_text(sales_value)
-        amount = F.coalesce(amount, F.when(quoted.rlike(_QUOTED_AMOUNT), quoted.cast("double")))
-    is_incomplete = F.expr(" OR ".join(["false", *(f"_{name} IS NULL" for name in required)]))
-    not_an_object = F.when(strict_json.is_valid(text), NOT_AN_OBJECT).otherwise(INVALID_JSON)
-    error = (
-        F.when(is_plain, None)
-        .when(text.isNull(), INVALID_UTF8)
-        .when(members.isNull(), not_an_object)
-        .when(is_incomplete, MISSING_FIELD)
-        .when(sales_value.isNotNull() & amount.isNull(), BAD_TYPE)
-    )
-
-    is_good = F.col("_error").isNull()
-    plain_product = F.expr("""substring_index(substring_index(_text, '"', 4), '"', -1)""")
-    plain_amount = F.expr("CAST(btrim(substring_index(_text, ':', -1), ' }') AS double)")
-    product = strict_json.as_text(F.col("_product.value"))
-    judged = with_columns_once(
-        parsed.withColumn("_error", error),
-        product=F.when(is_plain, plain_product).when(is_good, product),
-        sales=F.when(is_plain, plain_amount).when(is_good, amount),
-        error=F.col("_error"),
-    )
-    return judged.drop("_text", "_is_plain", "_members", "_product", "_sales", "_error")
+@cache
+def _verdict(required: tuple[str, ...], lenient: bool) -> Column:
+    """A struct of `product`, `sales` and `error` for any `_text`; a null one was not UTF-8."""
+    text = F.col("_text")
+
+    def from_members(members: Column) -> Column:
+        keys = F.transform(members["key"], ascii_lower) if lenient else members["key"]
+        product, sales = (_last_member(members, keys, F.lit(name))["value"] for name in FIELDS)
+        amount = strict_json.as_number(sales)
+        if lenient:
+            quoted = strict_json.as_text(sales)
+            amount = F.coalesce(amount, F.when(quoted.rlike(_QUOTED_AMOUNT), quoted.cast("double")))
+
+        no_object = F.when(strict_json.is_other_value(text), NOT_AN_OBJECT).otherwise(INVALID_JSON)
+        error = F.when(text.isNull(), INVALID_UTF8).when(members.isNull(), no_object)
+        for name in required:
+            error = error.when(~F.array_contains(keys, name), MISSING_FIELD)
+        return let(
+            error.when(sales.isNotNull() & amount.isNull(), BAD_TYPE),
+            lambda found: F.struct(
+                F.when(found.isNull(), strict_json.as_text(product)).alias("product"),
+                F.when(found.isNull(), amount).alias("sales"),
+                found.alias("error"),
+            ),
+        )
+
+    return let(strict_json.parse_object(text), from_members)
 
 
 def _last_member(members: Column, keys: Column, key: Column) -> Column:

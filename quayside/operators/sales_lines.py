@@ -1,6 +1,6 @@
 """Parsing and judging the lines of a sales export, given as `file_name`, `line_no` and `line`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import parse_float, parse_integer
@@ -20,7 +20,10 @@ _POSITION = {name: position for position, name in enumerate(SALES)}
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add `fields`, `row_id`, `sales` and `reason`, which is null for a valid data line."""
+    """Replace `line` with its `fields`, `row_id`, `sales` and `reason`, null if it is valid data.
+
+    Only an invalid line keeps its text, in `invalid_line`, which keeps the result cheap to cache.
+    """
     fields = F.col("fields")
     parsed = (
         lines.withColumn("_text", drop_carriage_return(F.col("line")))
@@ -39,32 +42,37 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(row_id.isNull(), BAD_ROW_ID)
         .when(sales.isNull(), BAD_SALES)
     )
-    judged = with_columns_once(parsed, row_id=row_id, sales=sales, reason=reason)
-    return judged.drop("_text", "_row_id", "_sales")
+    return (
+        with_columns_once(parsed, row_id=row_id, sales=sales, reason=reason)
+        .withColumn("invalid_line", F.expr("IF(reason IS NULL, NULL, line)"))
+        .drop("line", "_text", "_row_id", "_sales")
+    )
 
 
-def judge_data_lines(lines: DataFrame) -> DataFrame:
-    """`judge_lines` for every line but the first of each file, whatever that one holds."""
-    return judge_lines(lines.where("line_no != 1"))
+def is_data_line() -> Column:
+    """Whether a line is loaded at all: the first of each file is skipped, whatever it holds."""
+    return F.expr("line_no != 1")
 
 
 def accepted(judged: DataFrame) -> DataFrame:
-    """The valid lines as the typed sales columns, followed by `file_name` and `line_no`."""
+    """The valid data lines as the typed sales columns, followed by `file_name` and `line_no`."""
     columns = [
         f"get(fields, {position}) AS {name}" if name in TEXT_COLUMNS else name
         for name, position in _POSITION.items()
     ]
-    return judged.where("reason IS NULL").selectExpr(*columns, "file_name", "line_no")
+    valid = judged.where(is_data_line()).where("reason IS NULL")
+    return valid.selectExpr(*columns, "file_name", "line_no")
 
 
 def rejected(judged: DataFrame) -> DataFrame:
-    """The invalid lines, unchanged, with their place and `reason`."""
-    return judged.where("reason IS NOT NULL").select(*REJECTED_LINE)
+    """The invalid data lines, unchanged, with their place and `reason`."""
+    invalid = judged.where(is_data_line()).where("reason IS NOT NULL")
+    return invalid.withColumnRenamed("invalid_line", "line").select(*REJECTED_LINE)
 
 
 def sales_rows(lines: DataFrame) -> DataFrame:
     """The typed rows that a load of `lines` accepts."""
-    return accepted(judge_data_lines(lines))
+    return accepted(judge_lines(lines))
 
 
 def with_dates(sales: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from quayside.sources.datasets import in_two_batches, read_dataset, read_extract
 from quayside.sources.partitioning import by_id_block
 from quayside.sources.scratch import scratch_database
 from quayside.sources.tables import Table
-from quayside.sources.upsert import append_missing, upsert
+from quayside.sources.upsert import append_missing, upsert_newest
 
 ATTRIBUTES: Schema = {name: kind for name, kind in CUSTOMERS.items() if name != "customer_id"}
 CUSTOMER_VERSION: Schema = (
@@ -43,7 +43,7 @@ class CurrentCustomers:
     def merge(self, feed: DataFrame) -> None:
         """Let each customer's newest row stand. Files may be merged late, and again."""
         append_missing(self.rejects, feed.where("customer_id IS NULL"), ["file_name", "row_no"])
-        upsert(self.table, feed.where("customer_id IS NOT NULL"), ["customer_id"], _RECENCY)
+        upsert_newest(self.table, feed.where("customer_id IS NOT NULL"), ["customer_id"], _RECENCY)
 
 
 def customer_versions(feed: DataFrame) -> DataFrame:

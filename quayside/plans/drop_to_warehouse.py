@@ -1,9 +1,10 @@
 """The whole path of a batch: from a site's drop folder, through its bucket, into the warehouse."""
 
-from quayside.conventions import FAILED, LANDING, LANDING_MARKER
-from quayside.plans.folder_ship import ship_folder
+from quayside.conventions import LANDING_MARKER, extract_name
+from quayside.plans.folder_ship import Shipper
 from quayside.plans.landing_load import LandingLoader, ObjectEvent, Outcome
 from quayside.plans.warehouse import Warehouse
+from quayside.schemas import WAREHOUSE_TABLES
 
 
 class ShipmentFailed(RuntimeError):
@@ -13,10 +14,12 @@ class ShipmentFailed(RuntimeError):
 def carry_batch(warehouse: Warehouse, drop_folder: str, bucket: str) -> Outcome:
     """Ship a ready drop folder to the bucket's landing folder, then load, audit and archive it.
 
-    The landing marker is placed only after every file has arrived. After a failure in either
-    half, calling this again takes up the batch where it stopped.
+    Each extract may be one file or a folder of part files. The landing marker is placed only after
+    every file has arrived. After a failure in either half, calling this again takes up the batch
+    where it stopped.
     """
-    shipment = ship_folder(warehouse.spark, drop_folder, bucket, LANDING, announce=True)
-    if failure := shipment.files.where(shipment.files.status == FAILED).first():
+    extracts = [extract_name(table) for table in WAREHOUSE_TABLES]
+    shipper = Shipper(warehouse.spark, drop_folder, bucket, announce=True, in_parts=extracts)
+    if failure := shipper.ship().files.where("error IS NOT NULL").first():
         raise ShipmentFailed(f"{failure.file_path}: {failure.error}")
     return LandingLoader(warehouse).handle(ObjectEvent(bucket, LANDING_MARKER))

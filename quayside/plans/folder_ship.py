@@ -6,13 +6,11 @@ folder's own `archive/<yyyy-MM-dd>/`. The marker follows them there once all hav
 a failure, or if there was nothing to ship, it stays, and the next run takes up what is left.
 """
 
-import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,66 +18,148 @@ from quayside.conventions import ARCHIVE, FAILED, LANDING, MARKER, SUCCESS
 from quayside.functions.text import stamped_name
 from quayside.functions.times import utc_clock, utc_date
 from quayside.operators.reuse import materialize
+from quayside.schemas import Schema
+from quayside.sources import drop_folders
 from quayside.sources.file_trees import FileTree, for_each_record, spread
 from quayside.sources.storage import Storage
 
-EMPTY = "EMPTY"
-
-_LISTING = "folder string, clock timestamp, name string, is_archived boolean"
-_FILE_REPORT = (
-    "folder string, file_path string, status string, blob_name string, archive_path string, "
-    "size_bytes bigint, sha256 string, error string"
-)
-_FOLDER_REPORT = "folder string, status string, shipped bigint, failed bigint, marker_kept boolean"
+SHIPPED_FILE: Schema = {
+    "folder": "string",
+    "clock": "timestamp",
+    "file_path": "string",
+    "status": "string",
+    "blob_name": "string",
+    "archive_path": "string",
+    "size_bytes": "bigint",
+    "sha256": "string",
+    "copy_sec": "double",
+    "error": "string",
+}
+SHIPPED_FOLDER: Schema = {
+    "folder": "string",
+    "status": "string",
+    "shipped": "bigint",
+    "failed": "bigint",
+    "marker_kept": "boolean",
+}
+
+_FILE: Schema = {"folder": "string", "name": "string"}
+_LISTED: Schema = _FILE | {
+    "part": "string",
+    "modified_ns": "bigint",
+    "clock": "timestamp",
+    "is_archived": "boolean",
+}
+_COPIED: Schema = _FILE | {
+    name: SHIPPED_FILE[name] for name in ("size_bytes", "sha256", "copy_sec", "error")
+}
 
 
 class Shipment(NamedTuple):
-    """What a run did: a row per file with its status or error, and a row per ready folder."""
+    """What a run did: a `SHIPPED_FILE` row per file and a `SHIPPED_FOLDER` row per ready folder."""
 
     files: DataFrame
     folders: DataFrame
 
 
-def ship_folders(
-    spark: SparkSession,
-    source: str,
-    store: str | FileTree,
-    prefix: str = LANDING,
-    announce: bool = False,
-) -> Shipment:
-    """Ship each ready folder directly under `source` to `<store>/<folder>/<prefix>/`.
+class Shipper:
+    """Ships what is ready under `source` to `store`, below `prefix`.
 
-    With `announce`, a new marker is written there once all of a folder's files have arrived.
+    With `announce`, a new marker is written beside a folder's files once all of them have arrived.
+    Subfolders are left alone unless they are named in `in_parts`. Such a folder counts as one file
+    too large for one task: its parts are copied side by side, and it is archived as a whole.
     """
-    tree = _open(spark, source)
-    root = spark.range(1, numPartitions=1)
-    folders = for_each_record(root, lambda _: _subfolders(tree), "folder string")
-    return _ship(spread(folders, "folder"), tree, _open(spark, store), prefix, announce)
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        store: str | FileTree,
+        prefix: str = LANDING,
+        announce: bool = False,
+        in_parts: Collection[str] = (),
+    ):
+        storage = Storage(spark)
+        self._source = FileTree(storage.uri(source))
+        self._store = FileTree(storage.uri(store)) if isinstance(store, str) else store
+        self._root = spark.range(1, numPartitions=1).selectExpr("'' AS folder")
+        self._prefix = F.lit(prefix.strip("/") or None)
+        self._announce = announce
+        self._in_parts = frozenset(in_parts)
+
+    def ship(self) -> Shipment:
+        """Ship the folder `source` itself, if it is ready, to `<store>/<prefix>/`."""
+        return self._ship(self._root)
+
+    def ship_subfolders(self) -> Shipment:
+        """Ship each ready folder directly under `source` to `<store>/<folder>/<prefix>/`."""
+        subfolders = partial(drop_folders.list_subfolders, self._source)
+        folders = for_each_record(self._root, subfolders, {"folder": "string"})
+        return self._ship(spread(folders, "folder"))
+
+    def _ship(self, folders: DataFrame) -> Shipment:
+        # Each step is stored before the next changes any file, so no retried task lists a folder
+        # that is half shipped, and reading the reports later repeats no work.
+        list_files = partial(drop_folders.list_if_ready, self._source, self._in_parts)
+        listing = materialize(for_each_record(folders, list_files, _LISTED))
+        copies = materialize(self._copy(listing))
+        files = materialize(self._archive(listing, copies))
+        closed = materialize(self._close_batches(files))
+        return Shipment(files.where("NOT is_marker").select(*SHIPPED_FILE), closed)
+
+    def _copy(self, listing: DataFrame) -> DataFrame:
+        pieces = listing.where(~F.col("is_archived") & (F.col("name") != MARKER))
+        pieces = pieces.withColumns(self._paths("name", "part"))
+        copy = partial(drop_folders.copy_to_store, self._source, self._store)
+        return for_each_record(spread(pieces, "file_path"), copy, _COPIED)
+
+    def _archive(self, listing: DataFrame, copies: DataFrame) -> DataFrame:
+        outcomes = copies.groupBy(*_FILE).agg(
+            F.sum("size_bytes").alias("size_bytes"),
+            F.min("sha256").alias("sha256"),
+            F.bround(F.sum("copy_sec"), 2).alias("copy_sec"),
+            F.min("error").alias("error"),
+        )
+        files = (
+            plan_archive(listing)
+            .join(outcomes, [*_FILE], "left")
+            .withColumns(self._paths("name") | {"is_marker": F.col("name") == MARKER})
+        )
+        archive = partial(drop_folders.archive_if_copied, self._source, self._store)
+        reported = SHIPPED_FILE | {"is_marker": "boolean"}
+        return for_each_record(spread(files, "file_path"), archive, reported)
+
+    def _close_batches(self, files: DataFrame) -> DataFrame:
+        marker = F.struct("file_path", "blob_name", "archive_path", "clock")
+        batches = files.groupBy("folder").agg(
+            F.count_if(F.col("status") == SUCCESS).alias("shipped"),
+            F.count_if(F.col("status") == FAILED).alias("failed"),
+            F.max(F.when(F.col("is_marker"), marker)).alias("marker"),
+        )
+        announce_in = self._store if self._announce else None
+        close = partial(drop_folders.close_batch, self._source, announce_in)
+        return for_each_record(spread(batches, "marker"), close, SHIPPED_FOLDER)
 
-def ship_folder(
-    spark: SparkSession,
-    source: str,
-    store: str | FileTree,
-    prefix: str = LANDING,
-    announce: bool = False,
-) -> Shipment:
-    """Ship the one folder `source`, if it is ready, to `<store>/<prefix>/`."""
-    itself = spark.range(1, numPartitions=1).selectExpr("'' AS folder")
-    return _ship(itself, _open(spark, source), _open(spark, store), prefix, announce)
+    def _paths(self, *segments: str) -> dict[str, Column]:
+        return {
+            "file_path": _in_folder(*segments),
+            "blob_name": _in_folder(self._prefix, *segments),
+        }
 
 
-def plan_shipment(listing: DataFrame, prefix: str) -> DataFrame:
-    """Where each listed file goes: its `blob_name` in the store and its `archive_path`.
+def plan_archive(listing: DataFrame) -> DataFrame:
+    """One row per new file of a listing, with an `archive_path` that nothing else has.
 
     A name that the day's archive already holds becomes `<stem>_<HHmmss><suffix>`. If that is taken
     too, by the archive or by another file of the batch, a random tag is added to the time.
     """
     name, clock = F.col("name"), utc_clock("clock")
-    names = listing.groupBy("folder", "name").agg(
+    names = listing.groupBy(*_FILE).agg(
         F.max("clock").alias("clock"),
+        F.max("modified_ns").alias("modified_ns"),
         F.bool_or("is_archived").alias("is_archived"),
         F.bool_or(~F.col("is_archived")).alias("is_new"),
+        F.bool_or(F.col("part").isNotNull()).alias("is_in_parts"),
     )
     in_use = names.selectExpr("folder", "name AS timed_name", "true AS is_timed_name_used")
     archived_name = (
@@ -87,90 +167,14 @@ def plan_shipment(listing: DataFrame, prefix: str) -> DataFrame:
         .when(F.col("is_timed_name_used").isNull(), F.col("timed_name"))
         .otherwise(stamped_name(name, F.concat(clock, F.lit(f"_{uuid.uuid4().hex[:8]}"))))
     )
+    archive_path = _in_folder(F.lit(ARCHIVE), utc_date("clock"), archived_name)
     return (
         names.where("is_new")
         .withColumn("timed_name", stamped_name(name, clock))
         .join(in_use, ["folder", "timed_name"], "left")
-        .select(
-            "folder",
-            "clock",
-            (name == MARKER).alias("is_marker"),
-            _in_folder(name).alias("file_path"),
-            _in_folder(F.lit(prefix.strip("/") or None), name).alias("blob_name"),
-            _in_folder(F.lit(ARCHIVE), utc_date("clock"), archived_name).alias("archive_path"),
-        )
+        .select(*_FILE, "clock", "modified_ns", "is_in_parts", archive_path.alias("archive_path"))
     )
 
 
-def _ship(
-    folders: DataFrame, source: FileTree, store: FileTree, prefix: str, announce: bool
-) -> Shipment:
-    # Each step is stored before the next changes any file, so no retried task lists a folder that
-    # is half shipped, and reading the reports later repeats no work.
-    listing = materialize(for_each_record(folders, partial(_list_if_ready, source), _LISTING))
-    plan = materialize(spread(plan_shipment(listing, prefix), "file_path"))
-    ship_file = partial(_ship_file, source, store)
-    files = materialize(for_each_record(plan.where("NOT is_marker"), ship_file, _FILE_REPORT))
-
-    tallies = files.groupBy("folder").agg(
-        F.count("sha256").alias("shipped"), F.count("error").alias("failed")
-    )
-    markers = plan.where("is_marker").join(tallies, "folder", "left").fillna(0)
-    close_batch = partial(_close_batch, source, store if announce else None)
-    closed = for_each_record(spread(markers, "file_path"), close_batch, _FOLDER_REPORT)
-    return Shipment(files, materialize(closed))
-
-
-def _open(spark: SparkSession, tree: str | FileTree) -> FileTree:
-    return FileTree(Storage(spark).uri(tree)) if isinstance(tree, str) else tree
-
-
-def _in_folder(*segments: Column) -> Column:
+def _in_folder(*segments: Column | str) -> Column:
     return F.concat_ws("/", F.nullif("folder", F.lit("")), *segments)
-
-
-def _subfolders(source: FileTree) -> Iterator[dict]:
-    return ({"folder": entry.base_name} for entry in source.entries("") if not entry.is_file)
-
-
-def _list_if_ready(source: FileTree, row: dict) -> Iterator[dict]:
-    """The files of a ready folder, marker included, and the names in that day's archive."""
-    base = f"{row['folder']}/" if row["folder"] else ""
-    marker = source.info(base + MARKER)
-    if not marker.is_file:
-        return
-    batch = row | {"clock": marker.mtime}
-    for entry in source.entries(row["folder"]):
-        if entry.is_file:
-            yield batch | {"name": entry.base_name, "is_archived": False}
-    for entry in source.entries(f"{base}{ARCHIVE}/{marker.mtime:%Y-%m-%d}"):
-        yield batch | {"name": entry.base_name, "is_archived": True}
-
-
-def _ship_file(source: FileTree, store: FileTree, file: dict) -> Iterator[dict]:
-    try:
-        # The planned archive path was free, so only an earlier attempt at this task has used it.
-        if source.exists(file["archive_path"]):
-            size, sha256 = store.measure(file["blob_name"])
-        else:
-            size, sha256 = source.copy_to(file["file_path"], store, file["blob_name"])
-            source.move(file["file_path"], file["archive_path"])
-    except OSError as failure:
-        unshipped = {"blob_name": None, "archive_path": None}
-        yield file | unshipped | {"status": FAILED, "error": repr(failure)}
-    else:
-        yield file | {"status": SUCCESS, "size_bytes": size, "sha256": sha256}
-
-
-def _close_batch(source: FileTree, announce_in: FileTree | None, marker: dict) -> Iterator[dict]:
-    status = FAILED if marker["failed"] else SUCCESS if marker["shipped"] else EMPTY
-    # A marker with another time was dropped during the run, for files this run has not seen.
-    if status == SUCCESS and source.info(marker["file_path"]).mtime == marker["clock"]:
-        if announce_in:
-            announce_in.write(marker["blob_name"], [])
-        source.move(marker["file_path"], marker["archive_path"])
-    yield marker | {"status": status, "marker_kept": source.exists(marker["file_path"])}
-
-
-# The functions above travel with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -27,13 +27,18 @@ ORDER_LINE_FACT: Schema = ORDER_ITEMS | {
 
 
 def judge_order_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The distinct order lines with `reasons`, the names of all the tests that each one fails."""
+    """The distinct order lines with `faults`: the tests that each fails, separated by commas."""
     lines = items.distinct()
+    # Wrapping the id keeps a null filter out of this branch, so both share the shuffle above.
+    item = F.struct("item_id").alias("item")
     conflicting = (
-        lines.groupBy("item_id").agg(F.count("item_id").alias("versions")).where("versions > 1")
+        lines.groupBy("item_id")
+        .agg(F.count("item_id").alias("versions"))
+        .where("versions > 1")
+        .select(item, "versions")
     )
     found = F.lit(True)
-    lines = lookup(lines, conflicting, "item_id")
+    lines = lookup(lines.select("*", item), conflicting, "item")
     lines = lookup(lines, distinct_keys(orders, "order_id").withColumn("order", found), "order_id")
     known_products = distinct_keys(products, "product_id").withColumn("product", found)
     lines = lookup(lines, known_products, "product_id")
@@ -48,8 +53,8 @@ def judge_order_lines(items: DataFrame, orders: DataFrame, products: DataFrame)
         "BAD_NUMBER": ~has_numbers.eqNullSafe(True),
         "WRONG_TOTAL": has_numbers & (difference > HALF_A_CENT),
     }
-    reasons = F.array_compact(F.array(*(F.when(fails, name) for name, fails in tests.items())))
-    return lines.select(*ORDER_ITEMS, reasons.alias("reasons"))
+    faults = F.concat_ws(",", *(F.when(fails, name) for name, fails in tests.items()))
+    return lines.select(*ORDER_ITEMS, faults.alias("faults"))
 
 
 def load_sound_order_lines(extracts: Mapping[str, DataFrame], table: str) -> None:
@@ -57,9 +62,9 @@ def load_sound_order_lines(extracts: Mapping[str, DataFrame], table: str) -> Non
     judged = judge_order_lines(extracts["order_items"], extracts["orders"], extracts["products"])
     spark = judged.sparkSession
     with cached(judged):
-        quarantine = Table(spark, f"{table}_quarantine", QUARANTINED_LINE)
-        quarantine.replace(judged.where("size(reasons) > 0"))
-        Table(spark, table, ORDER_ITEMS).replace(judged.where("size(reasons) = 0"))
+        faulty = judged.where("faults != ''").withColumn("reasons", F.split("faults", ","))
+        Table(spark, f"{table}_quarantine", QUARANTINED_LINE).replace(faulty)
+        Table(spark, table, ORDER_ITEMS).replace(judged.where("faults = ''"))
 
 
 def widen_order_lines(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from quayside.conventions import FAILED, SUCCESS
 from quayside.operators.joins import broadcast_if_small
-from quayside.operators.reuse import materialize
+from quayside.operators.reuse import cached, materialize
 from quayside.operators.sales_lines import (
     SALES_ROWS_SQL,
     accepted,
-    judge_data_lines,
+    is_data_line,
     judge_lines,
     rejected,
-    sales_rows,
 )
 from quayside.schemas import REJECTED_LINE, SALES
 from quayside.sources.datasets import read_dataset
@@ -25,8 +24,7 @@ def load_sales(spark: SparkSession, input_path: str, table: str) -> None:
     """Append the valid lines of the CSV files at `input_path`; the rest go to `<table>_rejects`."""
     sales = Table(spark, table, SALES)
     rejects = Table(spark, f"{table}_rejects", REJECTED_LINE)
-    with numbered(read_lines(spark, input_path)) as lines:
-        judged = judge_data_lines(lines)
+    with numbered(judge_lines(read_lines(spark, input_path))) as judged:
         # Sales come last, so repeating a run that stopped in between doubles no sale.
         rejects.append(rejected(judged))
         sales.append(accepted(judged))
@@ -34,29 +32,26 @@ def load_sales(spark: SparkSession, input_path: str, table: str) -> None:
 
 def load_sales_strictly(spark: SparkSession, input_path: str, table: str) -> DataFrame:
     """`append_sound_files` for the CSV files at `input_path`."""
-    with numbered(read_lines(spark, input_path)) as lines:
-        return append_sound_files(lines, table)
+    with numbered(judge_lines(read_lines(spark, input_path))) as judged:
+        return append_sound_files(judged, table)
 
 
-def append_sound_files(lines: DataFrame, table: str) -> DataFrame:
-    """Append every file that has no invalid line, and nothing of the others.
+def append_sound_files(judged: DataFrame, table: str) -> DataFrame:
+    """Of judged lines, append every file that has no invalid line, and nothing of the others.
 
     Returns one row per file with `status`, `rows_appended` and `first_bad_line`.
     """
-    is_data = F.col("line_no") != 1
-    is_bad = is_data & F.col("reason").isNotNull()
+    is_bad = is_data_line() & F.col("reason").isNotNull()
     files = materialize(
-        judge_lines(lines)
-        .groupBy("file_name")
-        .agg(
-            F.count_if(is_data).alias("data_lines"),
+        judged.groupBy("file_name").agg(
+            F.count_if(is_data_line()).alias("data_lines"),
             F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
         )
     )
     is_sound = F.col("first_bad_line").isNull()
     unsound = broadcast_if_small(files.where(~is_sound).select("file_name"))
-    sound_lines = lines.join(unsound, "file_name", "left_anti")
-    Table(lines.sparkSession, table, SALES).append(sales_rows(sound_lines))
+    sales = Table(judged.sparkSession, table, SALES)
+    sales.append(accepted(judged).join(unsound, "file_name", "left_anti"))
     return files.select(
         "file_name",
         F.when(is_sound, SUCCESS).otherwise(FAILED).alias("status"),
@@ -67,8 +62,8 @@ def append_sound_files(lines: DataFrame, table: str) -> DataFrame:
 
 def csv_sales_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of loading each stored export all or nothing."""
-    lines = read_dataset(spark, data_dir, "sales_csv_lines")
-    return append_sound_files(lines, f"{scratch_database(spark)}.sales")
+    with cached(judge_lines(read_dataset(spark, data_dir, "sales_csv_lines"))) as judged:
+        return append_sound_files(judged, f"{scratch_database(spark)}.sales")
 
 
 FILE_OUTCOMES_SQL = f"""
@@ -88,7 +83,7 @@ FROM files
 def csv_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the stored exports: every invalid line, its place and the reason."""
     rejects = Table(spark, f"{scratch_database(spark)}.sales_rejects", REJECTED_LINE)
-    rejects.append(rejected(judge_data_lines(read_dataset(spark, data_dir, "sales_csv_lines"))))
+    rejects.append(rejected(judge_lines(read_dataset(spark, data_dir, "sales_csv_lines"))))
     return rejects.read()
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.reuse import cached
-from quayside.operators.sales_lines import SALES_ROWS_SQL, accepted, judge_data_lines, rejected
+from quayside.operators.sales_lines import SALES_ROWS_SQL, accepted, judge_lines, rejected
 from quayside.schemas import REJECTED_LINE, SALES, Schema
 from quayside.sources.datasets import in_two_batches, read_dataset
 from quayside.sources.partitioning import by_id_block
 from quayside.sources.scratch import scratch_database
 from quayside.sources.tables import Table
-from quayside.sources.upsert import append_missing, upsert
+from quayside.sources.upsert import append_missing, upsert_newest
 
 _ORIGIN: Schema = {"file_name": "string", "line_no": "bigint"}
 CURRENT_SALE: Schema = SALES | _ORIGIN
@@ -24,9 +24,9 @@ def merge_sales(lines: DataFrame, table: str) -> None:
     spark = lines.sparkSession
     sales = Table(spark, table, CURRENT_SALE, by_id_block("row_id"))
     rejects = Table(spark, f"{table}_rejects", REJECTED_LINE)
-    with cached(judge_data_lines(lines)) as judged:
+    with cached(judge_lines(lines)) as judged:
         append_missing(rejects, rejected(judged), key=[*_ORIGIN])
-        upsert(sales, accepted(judged), key=["row_id"], version=[*_ORIGIN])
+        upsert_newest(sales, accepted(judged), key=["row_id"], version=[*_ORIGIN])
 
 
 def csv_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

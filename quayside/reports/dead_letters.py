@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import HOUR, slot_start
 from quayside.operators.messages import (
+    JSON_TYPES,
     JUDGED_MESSAGES_SQL,
     RAW_MESSAGE_SQL,
     bad_messages,
@@ -14,9 +15,6 @@ from quayside.operators.messages import (
 from quayside.operators.ordered import top_per_group
 from quayside.sources.datasets import read_dataset
 
-# The JSON type that each declared column expects; null is always allowed.
-DECLARED_TYPES = {"product": "string", "sales": "number"}
-
 
 def hourly_errors(deliveries: DataFrame) -> DataFrame:
     """Dead letters per hour and reason, with their share of all that hour's deliveries."""
@@ -48,7 +46,7 @@ def sample_per_error(deliveries: DataFrame, size: int = 20) -> DataFrame:
 def field_usage(deliveries: DataFrame) -> DataFrame:
     """Each top-level key and JSON type that is sent, since when, and whether it is declared."""
     is_declared = F.lit(False)
-    for name, json_type in DECLARED_TYPES.items():
+    for name, json_type in JSON_TYPES.items():
         is_declared |= (F.col("field_name") == name) & F.col("json_type").isin(json_type, "null")
     return (
         top_level_fields(deliveries)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.schemas import Schema, ddl
+
 _CHUNK_BYTES = 8 * 1024 * 1024
 _RECORDS_PER_BATCH = 10_000
 
@@ -42,6 +44,20 @@ class FileTree:
             return []
         return self.system.get_file_info(fs.FileSelector(f"{self.root}/{folder}"))
 
+    def files(self, folder: str) -> list[fs.FileInfo]:
+        """The files directly in a folder."""
+        return [entry for entry in self.entries(folder) if entry.is_file]
+
+    def file_names(self, folder: str) -> set[str]:
+        """The names of the files directly in a folder."""
+        return {file.base_name for file in self.files(folder)}
+
+    def modified_ns(self, path: str) -> int | None:
+        """When a file, or the newest file directly in a folder, was last written."""
+        found = self.info(path)
+        files = [found] if found.is_file else self.files(path)
+        return max((file.mtime_ns for file in files), default=None)
+
     def read(self, path: str) -> Iterator[bytes]:
         """A file's bytes in chunks, not decompressed whatever its name suggests."""
         with self.system.open_input_stream(f"{self.root}/{path}", compression=None) as stream:
@@ -77,13 +93,6 @@ class FileTree:
             raise OSError(f"{path} changed while it was being copied")
         return size, digest.hexdigest()
 
-    def measure(self, path: str) -> tuple[int, str]:
-        """A file's size and SHA-256."""
-        digest = hashlib.sha256()
-        for chunk in self.read(path):
-            digest.update(chunk)
-        return self.info(path).size, digest.hexdigest()
-
     def move(self, source: str, destination: str) -> None:
         """Rename a file within the tree, refusing to replace anything."""
         if self.exists(destination):
@@ -93,10 +102,11 @@ class FileTree:
 
 
 def for_each_record(
-    rows: DataFrame, action: Callable[[dict], Iterable[dict]], schema: str
+    rows: DataFrame, action: Callable[[dict], Iterable[dict]], columns: Schema
 ) -> DataFrame:
     """The records that `action` yields for each row. A task that is retried repeats its calls."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    schema = StructType.fromDDL(ddl(columns))
+    arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (out for batch in batches for row in batch.to_pylist() for out in action(row))

@@ -1,5 +1,7 @@
 """File and folder bookkeeping on any file system that the Spark session can reach."""
 
+import uuid
+from datetime import UTC, datetime
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
@@ -7,11 +9,12 @@ from pyspark.sql import SparkSession
 
 
 class Storage:
-    """Listing, renaming and small text files through Hadoop's `FileSystem`. Nothing deletes."""
+    """Listing, renaming and small text files through Hadoop's `FileSystem`."""
 
     def __init__(self, spark: SparkSession):
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._own_folders: set[str] = set()
 
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded URI of a path."""
@@ -53,6 +56,20 @@ class Storage:
         system, target = self._resolve(folder)
         system.mkdirs(target)
 
+    def new_folder(self, parent: str, suffix: str) -> str:
+        """An unused path under `parent`, whose name sorts by the time it was given out."""
+        folder = f"{parent}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}-{suffix}"
+        self._own_folders.add(folder)
+        return folder
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Delete a folder that this object's `new_folder` gave out. Nothing else can be deleted."""
+        if folder not in self._own_folders:
+            raise PermissionError(f"{folder} was not made by this job")
+        self._own_folders.remove(folder)
+        system, target = self._resolve(folder)
+        system.delete(target, True)
+
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
         system, target = self._resolve(destination)

@@ -6,9 +6,7 @@ partition at it. Readers use ordinary SQL. A table takes one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Collection, Iterable
-from datetime import UTC, datetime
 from typing import Self
 from urllib.parse import unquote
 
@@ -16,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.schemas import Schema, ddl
+from quayside.session import concurrently
+from quayside.sources.own_folders import OwnFolders
 from quayside.sources.partitioning import Partitioning
 from quayside.sources.storage import Storage
 
@@ -27,6 +27,9 @@ _FIRST_FOLDER = f"0-{_WHOLE}"
 # Spark's folder name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# On an object store a rename is a copy, so a batch's files move in side by side.
+_PARALLEL_MOVES = 16
+
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is missing, by default under `spark.sql.warehouse.dir`."""
@@ -58,6 +61,7 @@ class Table:
         self.columns = columns
         self.partitioning = partitioning
         self._storage = Storage(spark)
+        self._own_folders = OwnFolders(self._storage)
         database, _, short_name = name.rpartition(".")
         database = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
         self.home = f"{database.locationUri.rstrip('/')}/{short_name.lower()}"
@@ -105,7 +109,8 @@ class Table:
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that a partition gets few files, yet a large one has many writers."""
-        return self._conform(rows).hint("rebalance", self.partitioning.name)
+        by_partition = [self.partitioning.name] if self.partitioning else []
+        return self._conform(rows).hint("rebalance", *by_partition)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, keeping those already there."""
@@ -133,7 +138,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole content and return their number. They may derive from the table."""
-        folder = self._new_folder(_WHOLE)
+        folder = self._storage.new_folder(self.home, _WHOLE)
         count = self._write(rows, folder)
         self._point_table_at(folder)
         return count
@@ -143,17 +148,17 @@ class Table:
 
         Partitions listed in `also_empty` are emptied if no row falls into them.
         """
-        folder = self._new_folder(_PARTITIONS)
+        folder = self._storage.new_folder(self.home, _PARTITIONS)
         count = self._write(rows, folder)
         for value in also_empty:
             shown = _NULL_PARTITION if value is None else value
             self._storage.make_folder(f"{folder}/{self.partitioning.name}={shown}")
-        self._point_partitions_at(folder)
+        self._own_folders.now_holds_partitions(folder, self._point_partitions_at(folder))
         return count
 
     def truncate(self) -> None:
         """Empty the table and keep its definition."""
-        folder = self._new_folder(_WHOLE)
+        folder = self._storage.new_folder(self.home, _WHOLE)
         self._storage.write_text(f"{folder}/_SUCCESS")
         self._point_table_at(folder)
 
@@ -201,9 +206,6 @@ class Table:
         counted.write.parquet(folder, partitionBy=self.partitioning and self.partitioning.name)
         return written.get["rows"]
 
-    def _new_folder(self, kind: str) -> str:
-        return f"{self.home}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}-{kind}"
-
     def _folders(self) -> list[str]:
         names = self._storage.names(self.home)
         return [name for name in names if name.endswith((f"-{_WHOLE}", f"-{_PARTITIONS}"))]
@@ -223,17 +225,19 @@ class Table:
     def _point_table_at(self, folder: str) -> None:
         self._alter(f"SET LOCATION {_literal(folder)}")
         if self.partitioning:
-            self._point_partitions_at(folder)
-            if stale := self._partitions() - self._partitions_in(folder):
+            written = self._point_partitions_at(folder)
+            if stale := self._partitions() - written:
                 self._alter("DROP " + ", ".join(map(_partition_spec, stale)))
+        self._own_folders.now_holds_table(folder)
 
-    def _point_partitions_at(self, folder: str) -> None:
-        if not (written := self._partitions_in(folder)):
-            return
-        known = self._partitions()
-        self._add_partitions(written - known, folder)
-        for name in sorted(written & known):
-            self._alter(f"{_partition_spec(name)} SET LOCATION {_literal(f'{folder}/{name}')}")
+    def _point_partitions_at(self, folder: str) -> set[str]:
+        """Switch the table to the partitions in a folder, and return their names."""
+        if written := self._partitions_in(folder):
+            known = self._partitions()
+            self._add_partitions(written - known, folder)
+            for name in sorted(written & known):
+                self._alter(f"{_partition_spec(name)} SET LOCATION {_literal(f'{folder}/{name}')}")
+        return written
 
     def _add_partitions(self, names: set[str], folder: str) -> None:
         specs = [f"{_partition_spec(n)} LOCATION {_literal(f'{folder}/{n}')}" for n in names]
@@ -249,9 +253,12 @@ class Table:
             self._move_files(f"{staged}/{name}", target)
 
     def _move_files(self, source: str, target: str) -> None:
-        for name in self._storage.names(source):
-            if name.endswith(".parquet"):
-                self._storage.move(f"{source}/{name}", f"{target}/{name}")
+        concurrently(
+            self.spark,
+            lambda name: self._storage.move(f"{source}/{name}", f"{target}/{name}"),
+            [name for name in self._storage.names(source) if name.endswith(".parquet")],
+            _PARALLEL_MOVES,
+        )
 
     def _alter(self, clause: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.text import BYTE_ORDER_MARK
+from quayside.functions.text import BYTE_ORDER_MARK, base_name
 from quayside.operators.joins import broadcast_if_small
 from quayside.operators.reuse import cached
 
@@ -33,24 +33,24 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 @contextmanager
 def numbered(lines: DataFrame) -> Iterator[DataFrame]:
-    """Give freshly read lines their `file_name` and `line_no`, without shuffling them.
+    """Give lines their `file_name` and `line_no` in place of their origin, without a shuffle.
 
-    A line's number is its offset in its block plus the line counts of the file's earlier blocks,
-    so only one row per block is exchanged. The lines stay cached inside the `with` block, which
-    makes the counting and every later use see the same blocks.
+    Columns may have been added since reading, but no row dropped or moved. A line's number is its
+    offset in its block plus the line counts of the file's earlier blocks, so only one row per block
+    is exchanged. The lines stay cached inside the `with` block, which makes the counting and every
+    later use see the same blocks.
     """
+    content = [name for name in lines.columns if name not in _BLOCK]
+    file_name = F.url_decode(F.replace(base_name("file_path"), F.lit("+"), F.lit("%2B")))
     with cached(lines.withColumn("position", F.monotonically_increasing_id())) as scanned:
         blocks = scanned.groupBy(*_BLOCK).agg(
             F.count("*").alias("lines"), F.max("position").alias("last_position")
         )
         last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-        shifts = blocks.select(
-            *_BLOCK,
-            F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) file_name"),
-            (last_line_no - F.col("last_position")).alias("shift"),
-        )
+        shift = last_line_no - F.col("last_position")
+        shifts = blocks.select(*_BLOCK, file_name.alias("file_name"), shift.alias("shift"))
         yield scanned.join(broadcast_if_small(shifts), _BLOCK).selectExpr(
-            "file_name", "position + shift AS line_no", "line"
+            "file_name", "position + shift AS line_no", *content
         )
 
 

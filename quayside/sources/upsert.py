@@ -1,45 +1,75 @@
-"""Merging changed rows into a table by key."""
+"""Merging changed rows into a table by key.
+
+Only the partitions that the changes touch are rewritten, so the partition must follow from the
+key. Null keys equal each other. The changes are read twice: cache them if they are costly.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import broadcast_if_small
 from quayside.sources.tables import Table
 
 
 def upsert(
-    table: Table,
-    changes: DataFrame,
-    key: Sequence[str],
-    version: Sequence[str] = (),
-    keep: Column | None = None,
+    table: Table, changes: DataFrame, key: Sequence[str], keep: Column | None = None
 ) -> None:
-    """Leave one row per key, rewriting only the partitions that `changes` touch.
+    """Let `changes`, which has one row per key, replace the stored rows of those keys.
 
-    The row with the greatest `version` columns wins, and on a tie a change beats the stored row,
-    so repeating a merge changes nothing. Null keys equal each other. A winner that fails `keep`
-    leaves the table. The partition must follow from the key; cache `changes` if they are costly.
+    A change that fails `keep` removes its key from the table. The rewritten partitions come out
+    compact, so a stream can call this after every batch without piling up small files.
     """
-    touched = table.partitions_of(changes) if table.partitioning else None
+    touched = _touched_partitions(table, changes)
     if touched == []:
         return
-    candidates = (
-        table.read(touched)
-        .withColumn("_is_change", F.lit(False))
-        .unionByName(changes.selectExpr(*table.columns, "true AS _is_change"))
+    unchanged = _by_key(table.read(touched), changes, key, "left_anti")
+    kept = changes if keep is None else changes.where(keep)
+    _rewrite(table, touched, table.clustered(unchanged.unionByName(kept.select(*table.columns))))
+
+
+def upsert_newest(
+    table: Table, rows: DataFrame, key: Sequence[str], version: Sequence[str]
+) -> None:
+    """Leave each key the row with the greatest `version` columns, stored or new.
+
+    Batches may therefore be merged in any order, and again. Stored rows whose key is not in a
+    batch are copied without a shuffle, as long as the batch's keys measure small.
+    """
+    keys = broadcast_if_small(rows.select(*key).distinct())
+    touched = _touched_partitions(table, keys)
+    if touched == []:
+        return
+    stored = table.read(touched)
+    others = (name for name in table.columns if name not in (*key, *version))
+    newest = (
+        _by_key(stored, keys, key, "left_semi")
+        .unionByName(rows.select(*table.columns))
+        .groupBy(*key)
+        .agg(F.max(F.struct(*version, *others)).alias("newest"))
+        .select(*key, "newest.*")
     )
-    values = [*version, "_is_change", *(c for c in table.columns if c not in (*key, *version))]
-    winners = candidates.groupBy(*key).agg(F.expr(f"max(struct({', '.join(values)})) AS winner"))
-    merged = winners.select(*key, "winner.*")
-    if keep is not None:
-        merged = merged.where(keep)
-    if touched is None:
-        table.replace(merged)
-    else:
-        table.replace_partitions(merged, also_empty=touched)
+    unchanged = _by_key(stored, keys, key, "left_anti")
+    _rewrite(table, touched, unchanged.unionByName(table.clustered(newest).select(*table.columns)))
 
 
 def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows whose key the table does not hold yet."""
-    table.append(rows.join(table.read(), list(key), "left_anti"))
+    table.append(_by_key(rows, table.read(), key, "left_anti"))
+
+
+def _by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    other_keys = others.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key))
+    return rows.join(other_keys, [F.expr(f"`{name}` <=> `_other_{name}`") for name in key], how)
+
+
+def _touched_partitions(table: Table, changes: DataFrame) -> list | None:
+    return table.partitions_of(changes) if table.partitioning else None
+
+
+def _rewrite(table: Table, touched: list | None, rows: DataFrame) -> None:
+    if touched is None:
+        table.replace(rows)
+    else:
+        table.replace_partitions(rows, also_empty=touched)

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.sales_lines import accepted, judge_data_lines, rejected
+from quayside.operators.sales_lines import accepted, judge_lines, rejected
 from quayside.schemas import CUSTOMERS, REJECTED_LINE, SALES, ddl
 from quayside.sources.tables import Table
 from quayside.sources.text_files import numbered, stream_lines
@@ -31,8 +31,7 @@ def start_sales_arrivals(
     rejects = Table(spark, f"{table}_rejects", REJECTED_LINE)
 
     def write(batch: Batch) -> None:
-        with numbered(batch.rows) as lines:
-            judged = judge_data_lines(lines)
+        with numbered(judge_lines(batch.rows)) as judged:
             sales.append_once(accepted(judged), batch.name)
             rejects.append_once(rejected(judged), batch.name)
 

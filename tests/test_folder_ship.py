@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from quayside.plans.folder_ship import ship_folder, ship_folders
+from quayside.plans.folder_ship import Shipper
 from quayside.sources.file_trees import FileTree
 from tests.support import assert_same_rows, at
 
@@ -43,7 +43,7 @@ def test_only_the_files_directly_in_ready_folders_are_shipped(spark, source, sto
     untouched = ["ready/sub/a", "cased/Complete.txt", "cased/a", "dir/complete.txt/a", "dir/a"]
     untouched += ["lone/complete.txt", "complete.txt"]
     lay_out(source, *(f"ready/{name}" for name in [*names, "complete.txt"]), *untouched)
-    shipment = ship_folders(spark, str(source), str(store), prefix="in/today")
+    shipment = Shipper(spark, str(source), str(store), prefix="in/today").ship_subfolders()
 
     assert files_in(store) == {f"ready/in/today/{name}": f"ready/{name}" for name in names}
     moved = {f"ready/{DAY}/{name}": f"ready/{name}" for name in [*names, "complete.txt"]}
@@ -60,7 +60,7 @@ def test_no_archived_copy_is_ever_overwritten(spark, source, store):
     earlier = [f"{DAY}/{name}" for name in ("a.csv", "b.csv", "b_010203.csv", "c.csv")]
     lay_out(source, "a.csv", "b.csv", "c.csv", "c_010203.csv", "complete.txt", *earlier)
     before = files_in(source)
-    ship_folder(spark, str(source), str(store))
+    Shipper(spark, str(source), str(store)).ship()
     after = files_in(source)
     assert sorted(after.values()) == sorted(before.values())
     assert all(path.startswith(DAY) for path in after)
@@ -76,7 +76,7 @@ def test_a_refused_file_keeps_the_marker_and_is_shipped_alone_next_time(spark, s
             super().write(path, chunks)
 
     lay_out(source, "a", "b", "complete.txt")
-    first = ship_folder(spark, str(source), RefusingStore(store.as_uri()), announce=True)
+    first = Shipper(spark, str(source), RefusingStore(store.as_uri()), announce=True).ship()
     assert_same_rows(
         first.files.select("file_path", "error"),
         [("a", None), ("b", "PermissionError('made-up refusal')")],
@@ -84,7 +84,7 @@ def test_a_refused_file_keeps_the_marker_and_is_shipped_alone_next_time(spark, s
     assert sorted(files_in(source)) == [f"{DAY}/a", "b", "complete.txt"]
     assert sorted(files_in(store)) == ["landing/a"]
 
-    second = ship_folder(spark, str(source), str(store), announce=True)
+    second = Shipper(spark, str(source), str(store), announce=True).ship()
     assert_same_rows(second.files.select("file_path", "status"), [("b", "SUCCESS")])
     assert files_in(store) == {"landing/a": "a", "landing/b": "b", "landing/complete.txt": ""}
     assert not (source / "complete.txt").exists()
@@ -102,7 +102,7 @@ def test_tasks_that_die_halfway_are_retried_without_harm(spark, source, store):
 
     names = [f"till_{number}" for number in range(20 * spark.sparkContext.defaultParallelism)]
     lay_out(source, *names, "complete.txt")
-    shipment = ship_folder(spark, str(source), DyingStore(store.as_uri()))
+    shipment = Shipper(spark, str(source), DyingStore(store.as_uri())).ship()
     assert_same_rows(
         shipment.files.select("archive_path", "size_bytes"),
         [(f"{DAY}/{name}", len(name)) for name in names],
@@ -119,5 +119,60 @@ def test_a_marker_dropped_during_the_run_stays_for_the_next(spark, source, store
             super().write(path, chunks)
 
     lay_out(source, "a", "complete.txt")
-    shipment = ship_folder(spark, str(source), SlowStore(store.as_uri()))
+    shipment = Shipper(spark, str(source), SlowStore(store.as_uri())).ship()
     assert_same_rows(shipment.folders, [("", "SUCCESS", 1, 0, True)])
+
+
+def test_a_file_in_parts_replaces_the_stored_one_and_is_archived_whole(spark, source, store):
+    parts = [f"big/part-{number}" for number in range(5)]
+    lay_out(source, *parts, "other/part-0", "complete.txt", f"{DAY}/big/part-0")
+    lay_out(store, "landing/big/part-0", "landing/big/never loaded")
+    shipment = Shipper(spark, str(source), str(store), in_parts=["big"]).ship()
+
+    assert_same_rows(
+        shipment.files.select("file_path", "archive_path", "size_bytes"),
+        [("big", f"{DAY}/big_010203", sum(map(len, parts)))],
+    )
+    assert files_in(store / "landing") == {part: part for part in parts}
+    assert list(files_in(store / "_superseded").values()) == ["landing/big/never loaded"]
+    assert sorted(files_in(source / DAY / "big_010203").values()) == parts
+    assert sorted(os.listdir(source)) == ["archive", "other"]
+
+
+def test_one_failed_part_holds_back_the_whole_file(spark, source, store):
+    lay_out(source, "big/part-0", "big/part-1", "complete.txt")
+    lay_out(store, "landing/big/part-1/in the way")
+    shipment = Shipper(spark, str(source), str(store), in_parts=["big"]).ship()
+    assert_same_rows(shipment.folders, [("", "FAILED", 0, 1, True)])
+    assert sorted(files_in(source)) == ["big/part-0", "big/part-1", "complete.txt"]
+
+
+def test_a_task_that_dies_while_archiving_moves_no_file_twice(spark, source, store):
+    class DyingStore(FileTree):
+        listings = 0
+
+        def file_names(self, folder):
+            self.listings += 1
+            if self.listings == 3 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made-up loss of the task")
+            return super().file_names(folder)
+
+    names = [f"till_{number}" for number in range(10 * spark.sparkContext.defaultParallelism)]
+    lay_out(source, *(f"{name}/part" for name in names), "complete.txt")
+    shipment = Shipper(spark, str(source), DyingStore(store.as_uri()), in_parts=names).ship()
+    assert_same_rows(shipment.folders, [("", "SUCCESS", len(names), 0, False)])
+    assert sorted(os.listdir(source / DAY)) == sorted([*names, "complete.txt"])
+
+
+def test_a_file_rewritten_after_its_copy_is_not_archived(spark, source, store):
+    rewritten = source / "a"
+
+    class SlowStore(FileTree):
+        def write(self, path, chunks):
+            super().write(path, chunks)
+            rewritten.write_text("b")
+
+    lay_out(source, "a", "complete.txt")
+    (file,) = Shipper(spark, str(source), SlowStore(store.as_uri())).ship().files.collect()
+    assert file.status == "FAILED" and "changed while it was being shipped" in file.error
+    assert sorted(files_in(source)) == ["a", "complete.txt"]

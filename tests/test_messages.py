@@ -39,6 +39,8 @@ HOSTILE = [
     b'{"sales":1,"product":"abc\\12}',
     b'{1:2,"product":"A","sales":1}',
     b'{"product":"A","sales":+INF}',
+    b'{"product": "A", "sales": 1, "version": 2, "product": "B", "sales": 3}',
+    b'{"product": "\\t", "sales": NaN, "limit": -Infinity}',
     b'{"product":"A","sales":-NaN}',
     b'{"product":"A","sales":01}',
     b'{"product":"A","sales":1e400}',
@@ -74,6 +76,7 @@ def mutations(count: int) -> list[bytes]:
         b' {\n"sales": NaN, "product": {"id": [7, "x:"]}}\r\n',
         '{"product": "Größe 😀", "sales": 0}'.encode(),
         b'[1, "two", -Infinity]',
+        b'{"product": "Gr\\u00f6\\/ \\"sales", "sales": 1, "v": 2, "gift": true, "till": "\\n"}',
     ]
     pieces = [bytes([byte]) for byte in b'"\\:,{}[]019.eE+- \t\x0c\x00\'/uNI\x80\xc3\xe0\xed\xf4']
     pieces += [b"", b"", b"null", b"NaN", b'"sales":', b',"sales":2', b"\xc2\xa0"]
@@ -100,6 +103,12 @@ def test_verdicts_agree_with_pythons_decoders(spark):
             assert json.dumps(json.loads(row.product)) == json.dumps(product), row.payload
 
 
+def test_a_product_of_any_length_is_read_whole(spark):
+    name = F.repeat(F.concat("id", F.lit("ab\t")), 6_000_000)
+    payloads = spark.range(1).select(encode_sale(name, F.col("id")).alias("payload"))
+    assert_same_rows(judge(payloads).select(F.length("product"), "error"), [(24_000_000, None)])
+
+
 def test_absent_keys_give_nulls_when_none_is_required(spark):
     payloads = frame_of(spark, zip([b"{}", b'{"sales": 2}', b'{"sales": "2"}']), PAYLOAD)
     assert_same_rows(

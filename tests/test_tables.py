@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans.compaction import compact, file_statistics
+from quayside.sources import own_folders
 from quayside.sources.partitioning import Partitioning
 from quayside.sources.storage import Storage
 from quayside.sources.tables import Table, create_database
-from quayside.sources.upsert import upsert
+from quayside.sources.upsert import upsert, upsert_newest
 from tests.support import Crash, assert_same_rows, crashing, frame_of, rows_of
 
 COLUMNS = {"id": "bigint", "day": "date", "value": "string"}
@@ -94,9 +95,38 @@ def test_upsert_inserts_updates_and_removes(table):
 
 
 def test_an_older_version_never_overwrites_a_newer_one(table):
+    table.append(frame(table, ROWS[1:]))
     for value in ("2", "3", "1"):
-        upsert(table, frame(table, [(1, MONDAY, value)]), ["id"], version=["value"])
-    assert_same_rows(table.read(), [(1, MONDAY, "3")])
+        batch = frame(table, [(1, MONDAY, value), (1, MONDAY, "0"), (None, None, f"d{value}")])
+        upsert_newest(table, batch, ["id", "day"], version=["value"])
+    assert_same_rows(table.read(), [(1, MONDAY, "3"), ROWS[1], (None, None, "d3")])
+
+
+def test_a_job_removes_only_the_folders_that_it_wrote_and_replaced_itself(table, monkeypatch):
+    monkeypatch.setattr(own_folders, "READER_GRACE_SEC", 0)
+    earlier_run = Table(table.spark, table.name, COLUMNS, table.partitioning)
+    upsert(earlier_run, frame(table, ROWS), ["id"])
+    home = Path(urlparse(table.home).path)
+    inherited = set(home.iterdir())
+    for change in [(2, TUESDAY, "new"), (1, MONDAY, "1"), (1, MONDAY, "2"), (1, MONDAY, "3")]:
+        upsert(table, frame(table, [change]), ["id"])
+    assert_same_rows(table.read(), [(1, MONDAY, "3"), (2, TUESDAY, "new"), ROWS[2]])
+    assert inherited < set(home.iterdir())
+    assert len(set(home.iterdir()) - inherited) == (2 if table.partitioning else 1)
+
+
+def test_replaced_content_stays_readable_during_the_grace_period(table):
+    table.replace(frame(table, ROWS))
+    files = table.read().inputFiles()
+    for _ in range(2):
+        table.replace(frame(table, ROWS[:1]))
+    assert table.spark.read.parquet(*files).count() == len(ROWS)
+
+
+def test_storage_refuses_to_remove_a_folder_of_anyone_else(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Storage(spark).remove_own_folder(str(tmp_path))
+    assert tmp_path.exists()
 
 
 @pytest.mark.parametrize("table", ["partitioned"], indirect=True)
