@@ -1,5 +1,7 @@
 """Names that the sites, the object store and the loads have agreed on."""
 
+from quayside.schemas import WAREHOUSE_TABLES
+
 # The file that declares a batch complete, and the folders a batch passes through.
 MARKER = "complete.txt"
 LANDING = "landing"
@@ -19,3 +21,8 @@ DELETED = "deleted"
 def extract_name(table: str) -> str:
     """The name of the file that carries a warehouse table's full extract."""
     return f"{table}.parquet"
+
+
+# The files of a complete batch, in the order in which they are written and archived.
+EXTRACT_FILES = tuple(map(extract_name, WAREHOUSE_TABLES))
+BATCH_FILES = (*EXTRACT_FILES, MARKER)

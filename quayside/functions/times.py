@@ -1,5 +1,7 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_index(time, DAY).cast("int"))
 
 
+def utc_midnight(day: date) -> Column:
+    """The instant at which a UTC calendar day begins."""
+    return F.lit(datetime(day.year, day.month, day.day, tzinfo=UTC))
+
+
 def utc_text(time: Column | str) -> Column:
     """`time` as UTC text in the form `yyyy-MM-dd HH:mm:ss`."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

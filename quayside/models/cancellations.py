@@ -85,5 +85,5 @@ def _with_vectors(orders: DataFrame) -> DataFrame:
 
 
 def order_cancellation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores for the landed orders from `SCORED_FROM` on."""
+    """How likely each order from 2025 on is to be cancelled, going by the earlier ones."""
     return score_orders(order_features(read_extracts(spark, data_dir)), SCORED_FROM)

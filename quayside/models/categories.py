@@ -72,7 +72,7 @@ def _words(names: DataFrame) -> DataFrame:
 
 
 def csv_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions for the stored exports' unlabelled names, and for a held-out share to judge by."""
+    """A category for each product name that lacks one, and for a held-out share to judge by."""
     sales = sales_rows(read_dataset(spark, data_dir, "sales_csv_lines"))
     names = materialize(known_categories(sales))
     is_held_out = F.sha2("product_name", 256) < "3"

@@ -103,5 +103,5 @@ def _hash_of_tokens() -> Column:
 
 
 def dead_letter_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The families among the bad stored deliveries."""
+    """Dead letters in families of one shape, each with a template that points at its producer."""
     return letter_families(bad_messages(read_dataset(spark, data_dir, "sales_messages")))

@@ -26,7 +26,7 @@ def fit_load_durations(load_log: DataFrame) -> DataFrame:
 
 
 def load_duration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`fit_load_durations` on the stored audit log."""
+    """Each table's fixed and per-row load time, for capacity planning."""
     return fit_load_durations(read_dataset(spark, data_dir, "load_log"))
 
 

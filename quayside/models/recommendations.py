@@ -84,5 +84,5 @@ def _rank_products(purchases: DataFrame, tastes: int) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten products per buyer, learned from the landed orders before `TRAINED_UNTIL`."""
+    """Ten products for each buyer that they have not bought, learned from orders before 2025."""
     return recommend(purchases_before(read_extracts(spark, data_dir), TRAINED_UNTIL))

@@ -73,5 +73,5 @@ def _with_points(habits: DataFrame) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of the buyers in the landed orders."""
+    """Buyers in five segments by how recently, how often and how much they order."""
     return segment_customers(buying_habits(read_extract(spark, data_dir, "orders")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.conventions import FAILED, SUCCESS
 from quayside.functions.text import bucket_of
+from quayside.functions.times import utc_date
 from quayside.schemas import WAREHOUSE_TABLES
 
 
@@ -19,10 +20,12 @@ def distinct_loads(load_log: DataFrame, *columns: str) -> DataFrame:
 
 
 def succeeded() -> Column:
+    """Whether a load replaced its table."""
     return F.col("status") == SUCCESS
 
 
 def failed() -> Column:
+    """Whether a load failed, leaving its table as it was."""
     return F.col("status") == FAILED
 
 
@@ -32,6 +35,17 @@ def loaded_every_table() -> Column:
     return F.least(*loaded)
 
 
+def successful_runs(load_log: DataFrame) -> DataFrame:
+    """`bucket_name`, `run_id`, `start` and its UTC `day` for each run that loaded every table."""
+    return (
+        with_bucket(load_log)
+        .groupBy("bucket_name", "run_id")
+        .agg(F.min("started_at").alias("start"), loaded_every_table().alias("is_complete"))
+        .where("is_complete")
+        .select("bucket_name", "run_id", "start", utc_date("start").alias("day"))
+    )
+
+
 # DuckDB: `loads` holds the distinct audit rows with their bucket.
 LOADS_SQL = """
 loads AS (

@@ -30,7 +30,7 @@ def frequent_pairs(
     Comes with `pair_baskets`, and with each product's own count in `baskets_a` and `baskets_b`.
     """
     products = materialize(baskets_per_product(contents).where(F.col("baskets") >= min_baskets))
-    contents = lookup(contents, products, "product_id", "left_semi")
+    contents = lookup(contents, products.select("product_id"), "product_id", "inner")
     sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
     large, found = materialize_measuring(
         sizes.where(F.col("size") > large_basket), baskets=F.count("*")
@@ -61,7 +61,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     # A basket keeps only products of frequent pairs: at most len(contents) / min_baskets.
     linked = links.select(F.explode("members").alias("product_id")).distinct()
     baskets = materialize(
-        lookup(contents, linked, "product_id", "left_semi")
+        lookup(contents, linked, "product_id", "inner")
         .groupBy("order_id")
         .agg(F.collect_list("product_id").alias("basket"))
         .where("size(basket) > 2")

@@ -1,6 +1,7 @@
 """Joins from many rows to one row per key that stay balanced when one key is hot."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,18 @@ _BYTES_PER_FIELD = 16
 
 
 def lookup(
-    rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: str | Sequence[str],
+    how: Literal["left", "inner"] = "left",
 ) -> DataFrame:
     """Join `rows` to a side that has at most one row per key.
 
     Adaptive execution splits a hot key's partition only if both sides come straight from a
     shuffle and nothing later counts on the join's partitioning. So the side that was just grouped
     by the key is rebalanced, and the join runs on copies of the key that are dropped afterwards.
-    Spark still broadcasts that side if it measures small.
+    Spark still broadcasts that side if it measures small. To filter, join `inner` to the bare keys:
+    Catalyst would optimize the copies out of a semi join.
     """
     copies = {name: f"_{name}_key" for name in ([on] if isinstance(on, str) else on)}
     return (

@@ -132,6 +132,11 @@ def top_level_fields(deliveries: DataFrame) -> DataFrame:
     return listed.where("field_name IS NOT NULL")
 
 
+def payload_digest() -> Column:
+    """32 bytes that stand for a payload of any size when payloads are compared."""
+    return F.unhex(F.sha2("payload", 256))
+
+
 def encode_sale(product: Column, sales: Column) -> Column:
     """The payload of one sale."""
     message = F.struct(product.alias("product"), sales.alias("sales"))

@@ -34,6 +34,12 @@ def object_exists(state: Column | str) -> Column:
     return F.pmod(state, F.lit(2)).eqNullSafe(0)
 
 
+def standing_events(events: DataFrame) -> DataFrame:
+    """Each object's latest event of each type, which is all that later moments need to know."""
+    latest = F.max("event_time").alias("event_time")
+    return events.groupBy("bucket_name", "object_name", "event_type").agg(latest)
+
+
 def marker_readiness(events: DataFrame, since: Column | None = None) -> DataFrame:
     """For each marker drop, the tables whose extract was not in the landing folder at that time.
 

@@ -43,7 +43,7 @@ def buyer_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`buyer_estimates` from sketches of the landed extracts."""
+    """Estimated buyers per category, by month and for all time, without counting them exactly."""
     table = f"{scratch_database(spark)}.buyer_sketches"
     add_buyers(read_extracts(spark, data_dir), table)
     return buyer_estimates(spark.table(table))

@@ -73,7 +73,7 @@ def store_customer_history(feed: DataFrame, table: str) -> None:
 
 
 def customer_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer after merging the stored feed into the extract, with what the feed did."""
+    """Every customer's current row after merging the transferred files, with what changed."""
     extract = read_extract(spark, data_dir, "customers")
     customers = CurrentCustomers(spark, f"{scratch_database(spark)}.customers")
     customers.start_from(extract)
@@ -114,7 +114,7 @@ FROM starting FULL JOIN newest USING (customer_id)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history table of the stored feed."""
+    """Every version of each customer with its period of validity, which a replacing load loses."""
     table = f"{scratch_database(spark)}.customer_history"
     store_customer_history(read_dataset(spark, data_dir, "customer_feed"), table)
     return spark.table(table)

@@ -45,7 +45,7 @@ def replay_dead_letters(spark: SparkSession, dead_letter_table: str, table: str)
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of replaying every bad delivery among the stored ones."""
+    """Which dead letters a replay recovers as sales, and why the others stay refused."""
     database = scratch_database(spark)
     delivery = {"message_id": "bigint", "delivered_at": "timestamp"}
     dead_letters = Table(spark, f"{database}.sales_dead_letter", delivery | DEAD_LETTER)

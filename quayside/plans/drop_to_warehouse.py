@@ -1,14 +1,9 @@
 """The whole path of a batch: from a site's drop folder, through its bucket, into the warehouse."""
 
-from quayside.conventions import LANDING_MARKER, extract_name
+from quayside.conventions import EXTRACT_FILES, LANDING_MARKER
 from quayside.plans.folder_ship import Shipper
 from quayside.plans.landing_load import LandingLoader, ObjectEvent, Outcome
 from quayside.plans.warehouse import Warehouse
-from quayside.schemas import WAREHOUSE_TABLES
-
-
-class ShipmentFailed(RuntimeError):
-    """A file did not reach the bucket, so no load was started."""
 
 
 def carry_batch(warehouse: Warehouse, drop_folder: str, bucket: str) -> Outcome:
@@ -18,8 +13,6 @@ def carry_batch(warehouse: Warehouse, drop_folder: str, bucket: str) -> Outcome:
     every file has arrived. After a failure in either half, calling this again takes up the batch
     where it stopped.
     """
-    extracts = [extract_name(table) for table in WAREHOUSE_TABLES]
-    shipper = Shipper(warehouse.spark, drop_folder, bucket, announce=True, in_parts=extracts)
-    if failure := shipper.ship().files.where("error IS NOT NULL").first():
-        raise ShipmentFailed(f"{failure.file_path}: {failure.error}")
+    shipper = Shipper(warehouse.spark, drop_folder, bucket, announce=True, in_parts=EXTRACT_FILES)
+    shipper.ship().raise_on_failure()
     return LandingLoader(warehouse).handle(ObjectEvent(bucket, LANDING_MARKER))

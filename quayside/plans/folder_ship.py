@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.conventions import ARCHIVE, FAILED, LANDING, MARKER, SUCCESS
+from quayside.errors import ShipmentFailed
 from quayside.functions.text import stamped_name
 from quayside.functions.times import utc_clock, utc_date
 from quayside.operators.reuse import materialize
@@ -61,6 +62,11 @@ class Shipment(NamedTuple):
     files: DataFrame
     folders: DataFrame
 
+    def raise_on_failure(self) -> None:
+        """Raise `ShipmentFailed` if any file was not shipped."""
+        if failure := self.files.where("error IS NOT NULL").first():
+            raise ShipmentFailed(f"{failure.file_path}: {failure.error}")
+
 
 class Shipper:
     """Ships what is ready under `source` to `store`, below `prefix`.

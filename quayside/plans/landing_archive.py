@@ -5,13 +5,9 @@ from datetime import datetime
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
-from quayside.conventions import ARCHIVE, LANDING, MARKER, extract_name
-from quayside.schemas import WAREHOUSE_TABLES
+from quayside.conventions import ARCHIVE, BATCH_FILES, LANDING
 from quayside.sources.storage import Storage
 
-# The marker moves last: while it is in the landing folder, an event can resume the run.
-BATCH_FILES = (*map(extract_name, WAREHOUSE_TABLES), MARKER)
-
 
 class Move(NamedTuple):
     """One planned move. `stamp` identifies the version of the source that the run saw."""
@@ -22,7 +18,10 @@ class Move(NamedTuple):
 
 
 class LandingArchive:
-    """A bucket's archive. A run's moves are recorded in `_runs/` before the first is made."""
+    """A bucket's archive. A run's moves are recorded in `_runs/` before the first is made.
+
+    The marker moves last: while it is in the landing folder, an event can resume the run.
+    """
 
     def __init__(self, storage: Storage, bucket: str):
         self._storage = storage
@@ -30,7 +29,7 @@ class LandingArchive:
         self._journal = f"{bucket}/_runs"
 
     def plan(self, run_id: str, started_at: datetime) -> list[Move]:
-        """The moves for the batch now landed. A later batch of the day gets the time in its names."""
+        """The moves for the landed batch. A later batch of the day gets the time in its names."""
         folder = f"{self._bucket}/{ARCHIVE}/{started_at:%Y-%m-%d}"
         taken = set(self._storage.names(folder))
         tag = next(

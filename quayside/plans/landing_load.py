@@ -13,6 +13,7 @@ from enum import StrEnum
 from typing import NamedTuple
 
 from quayside.conventions import FAILED, LANDING, LANDING_MARKER, SUCCESS, extract_name
+from quayside.errors import LoadFailed
 from quayside.plans.landing_archive import LandingArchive
 from quayside.plans.warehouse import Warehouse
 from quayside.schemas import LOAD_LOG, WAREHOUSE_TABLES
@@ -56,15 +57,6 @@ class AuditRow(NamedTuple):
     triggered_by: str
 
 
-class LoadFailed(RuntimeError):
-    """Some tables of a run did not load. Its files and marker are still in the landing folder."""
-
-    def __init__(self, run_id: str, tables: list[str]):
-        super().__init__(f"Run {run_id} could not load: {', '.join(tables)}")
-        self.run_id = run_id
-        self.tables = tables
-
-
 class LandingLoader:
     """Answers object events by loading each complete batch into a warehouse exactly once."""
 
@@ -102,6 +94,7 @@ class LandingLoader:
             return Outcome.RESUMED if resumed else Outcome.SKIPPED
 
         run_id = str(uuid.uuid4())
+        log.info("Run %s is loading the batch in %s", run_id, event.bucket)
         moves = archive.plan(run_id, datetime.now(UTC))
         loads = concurrently(
             self._spark, lambda table: self._load(table, run_id, event), WAREHOUSE_TABLES

@@ -89,7 +89,7 @@ def store_order_line_facts(tables: Mapping[str, DataFrame], table: str) -> None:
 
 
 def order_items_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table after loading the landed order lines."""
+    """The order lines that are kept out of the warehouse, each with all its reasons."""
     table = f"{scratch_database(spark)}.order_items"
     load_sound_order_lines(read_extracts(spark, data_dir), table)
     return spark.table(f"{table}_quarantine")
@@ -119,7 +119,7 @@ FROM tested WHERE list_count(tests) > 0
 
 
 def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table built from the landed extracts."""
+    """One wide row per order line, so that reports need no joins."""
     table = f"{scratch_database(spark)}.order_line_facts"
     store_order_line_facts(read_extracts(spark, data_dir), table)
     return spark.table(table).select(*ORDER_LINE_FACT)

@@ -21,7 +21,7 @@ def store_by_month(sales: DataFrame, table: str) -> None:
 
 
 def csv_sales_month_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each month in the month table of all stored exports."""
+    """Rows, orders and sales of each month, read from a sales table stored by order month."""
     table = f"{scratch_database(spark)}.sales_by_month"
     store_by_month(sales_rows(read_dataset(spark, data_dir, "sales_csv_lines")), table)
     return (

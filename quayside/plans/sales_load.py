@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.conventions import FAILED, SUCCESS
 from quayside.operators.joins import broadcast_if_small
-from quayside.operators.reuse import cached, materialize
+from quayside.operators.reuse import materialize
 from quayside.operators.sales_lines import (
     SALES_ROWS_SQL,
     accepted,
@@ -61,9 +61,9 @@ def append_sound_files(judged: DataFrame, table: str) -> DataFrame:
 
 
 def csv_sales_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of loading each stored export all or nothing."""
-    with cached(judge_lines(read_dataset(spark, data_dir, "sales_csv_lines"))) as judged:
-        return append_sound_files(judged, f"{scratch_database(spark)}.sales")
+    """Which sales exports load when one invalid line fails its whole file."""
+    judged = judge_lines(read_dataset(spark, data_dir, "sales_csv_lines"))
+    return append_sound_files(judged, f"{scratch_database(spark)}.sales")
 
 
 FILE_OUTCOMES_SQL = f"""
@@ -81,7 +81,7 @@ FROM files
 
 
 def csv_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table of the stored exports: every invalid line, its place and the reason."""
+    """Every sales line that cannot be loaded, with its place and the reason, to get it fixed."""
     rejects = Table(spark, f"{scratch_database(spark)}.sales_rejects", REJECTED_LINE)
     rejects.append(rejected(judge_lines(read_dataset(spark, data_dir, "sales_csv_lines"))))
     return rejects.read()

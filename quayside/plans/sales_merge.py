@@ -30,7 +30,7 @@ def merge_sales(lines: DataFrame, table: str) -> None:
 
 
 def csv_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of every `row_id` after merging all stored exports."""
+    """The current row of every `row_id`, once corrections have replaced earlier rows."""
     table = f"{scratch_database(spark)}.current_sales"
     for batch in in_two_batches(read_dataset(spark, data_dir, "sales_csv_lines")):
         merge_sales(batch, table)

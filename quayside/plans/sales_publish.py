@@ -10,7 +10,7 @@ from quayside.operators.messages import encode_sale, judge
 from quayside.operators.sales_lines import sales_rows
 from quayside.sources.datasets import read_dataset
 from quayside.sources.scratch import scratch_folder
-from quayside.sources.topics import publish_to_folder
+from quayside.sources.topics import publish
 
 
 def as_messages(sales: DataFrame, publish_time: datetime) -> DataFrame:
@@ -28,13 +28,13 @@ def as_messages(sales: DataFrame, publish_time: datetime) -> DataFrame:
     )
 
 
-def publish_sales(lines: DataFrame, topic_folder: str, at: datetime | None = None) -> None:
-    """Publish the sales in the lines of exports to a folder topic, stamped `at` or now."""
-    publish_to_folder(as_messages(sales_rows(lines), at or datetime.now(UTC)), topic_folder)
+def publish_sales(lines: DataFrame, topic: str, at: datetime | None = None) -> None:
+    """Publish the sales in the lines of exports to a topic, stamped `at` or now."""
+    publish(as_messages(sales_rows(lines), at or datetime.now(UTC)), topic)
 
 
 def publish_sales_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages published for all stored exports, decoded again as a subscriber would."""
+    """The messages that backfill the streams from the sales exports, decoded again."""
     topic = scratch_folder(spark)
     publish_sales(read_dataset(spark, data_dir, "sales_csv_lines"), topic)
     return judge(spark.read.parquet(topic)).select("row_id", "payload", "product", "sales")

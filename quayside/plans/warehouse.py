@@ -103,7 +103,7 @@ class AtomicWarehouse(Warehouse):
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts of a new warehouse filled from the landed extracts."""
+    """The row counts of a warehouse filled from the extracts, to reconcile with their source."""
     warehouse = Warehouse(spark, scratch_database(spark))
     warehouse.fill(read_extracts(spark, data_dir))
     return warehouse.row_counts()

@@ -60,7 +60,7 @@ def _per_window(sales: DataFrame) -> DataFrame:
 
 
 def window_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows of the stored deliveries, closed on time and then corrected."""
+    """The 60-second totals as first closed, and as corrected with the late sales."""
     windows = closed_window_table(spark, f"{scratch_database(spark)}.closed_windows")
     is_late = F.col("delivered_at") >= slot_end("publish_time", MINUTE)
     sales = finite_sales(read_dataset(spark, data_dir, "sales_messages"))

@@ -33,7 +33,7 @@ def _basket_contents(items: DataFrame) -> tuple[DataFrame, int]:
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`pairs_with_lift` of the landed order lines."""
+    """Pairs of products that are bought together, and how much more often than by chance."""
     return pairs_with_lift(read_extract(spark, data_dir, "order_items"))
 
 
@@ -56,7 +56,7 @@ GROUP BY 1, 2, 4, 5 HAVING count(*) >= 3
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`bundle_candidates` of the landed order lines."""
+    """Sets of products of any size that are often ordered together, as candidates for bundles."""
     return bundle_candidates(read_extract(spark, data_dir, "order_items"))
 
 

@@ -101,7 +101,7 @@ def bucket_contents(events: DataFrame) -> DataFrame:
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`folder_manifest` of the stored snapshot of the drop folders."""
+    """What each drop folder holds and lacks, to see which batches are ready to ship."""
     return folder_manifest(read_dataset(spark, data_dir, "source_files"))
 
 
@@ -126,7 +126,7 @@ FROM files FULL JOIN expected USING (folder, file_name) QUALIFY file_name <> 'co
 
 
 def trigger_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`loader_decisions` of the stored notifications."""
+    """Whether the loader ignores, skips or runs on each notification, to explain its runs."""
     return loader_decisions(read_dataset(spark, data_dir, "bucket_events"))
 
 
@@ -144,7 +144,7 @@ WHERE d.event_type = 'finalized' GROUP BY 1, 2, 3, 4
 
 
 def bucket_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`bucket_contents` of the stored notifications."""
+    """What each bucket holds, showing files stuck in landing and overwritten archive copies."""
     return bucket_contents(read_dataset(spark, data_dir, "bucket_events"))
 
 

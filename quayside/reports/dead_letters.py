@@ -10,6 +10,7 @@ from quayside.operators.messages import (
     RAW_MESSAGE_SQL,
     bad_messages,
     judge,
+    payload_digest,
     top_level_fields,
 )
 from quayside.operators.ordered import top_per_group
@@ -18,7 +19,7 @@ from quayside.sources.datasets import read_dataset
 
 def hourly_errors(deliveries: DataFrame) -> DataFrame:
     """Dead letters per hour and reason, with their share of all that hour's deliveries."""
-    digest = F.when(F.col("error").isNotNull(), F.unhex(F.sha2("payload", 256)))
+    digest = F.when(F.col("error").isNotNull(), payload_digest())
     per_outcome = (
         judge(deliveries)
         .groupBy(slot_start("publish_time", HOUR).alias("hour_start"), "error")
@@ -61,7 +62,7 @@ def field_usage(deliveries: DataFrame) -> DataFrame:
 
 
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`hourly_errors` of the stored deliveries."""
+    """Dead letters by hour and reason, to see when and how producers broke."""
     return hourly_errors(read_dataset(spark, data_dir, "sales_messages"))
 
 
@@ -75,7 +76,7 @@ FROM judged GROUP BY 1, 2 QUALIFY error IS NOT NULL
 
 
 def dead_letter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`sample_per_error` of the stored deliveries."""
+    """A repeatable sample of 20 different dead letters per reason, for a person to inspect."""
     return sample_per_error(read_dataset(spark, data_dir, "sales_messages"))
 
 
@@ -90,7 +91,7 @@ FROM payloads QUALIFY row_number() OVER (PARTITION BY error ORDER BY sha256(payl
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`field_usage` of the stored deliveries."""
+    """The fields and types that producers really send, against the two that are declared."""
     return field_usage(read_dataset(spark, data_dir, "sales_messages"))
 
 

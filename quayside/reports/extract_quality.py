@@ -107,7 +107,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def landing_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`key_audit` of the landed extracts."""
+    """Whether each extract's implied key holds: its nulls, repeated rows and conflicts."""
     return key_audit(read_extracts(spark, data_dir))
 
 
@@ -124,7 +124,7 @@ FROM landing_{name} t"""
 
 
 def landing_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`orphans` of the landed extracts."""
+    """Ids in the extracts that lead nowhere, as they do after a partly failed load."""
     return orphans(read_extracts(spark, data_dir))
 
 
@@ -137,7 +137,7 @@ FROM landing_{used_in} ANTI JOIN landing_{expected_in} USING ({key}) GROUP BY 2"
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`unreconciled_orders` of the landed extracts."""
+    """The orders whose stated total disagrees with the sum of their lines."""
     extracts = read_extracts(spark, data_dir)
     return unreconciled_orders(extracts["orders"], extracts["order_items"])
 
@@ -162,5 +162,5 @@ FROM stated LEFT JOIN summed USING (order_id) WHERE verdict IS NOT NULL
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`column_profile` of the landed extracts."""
+    """Nulls and estimated distinct values of every extract column, as a cheap check of a batch."""
     return column_profile(read_extracts(spark, data_dir))

@@ -32,7 +32,7 @@ def account_clusters(accounts: DataFrame) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`account_clusters` over the landed extract and the transferred files together."""
+    """Accounts grouped by shared e-mail addresses, to count people rather than accounts."""
     extract = read_extract(spark, data_dir, "customers").select("customer_id", "email")
     feed = read_dataset(spark, data_dir, "customer_feed").select("customer_id", "email")
     return account_clusters(extract.unionByName(feed))

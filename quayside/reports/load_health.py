@@ -77,7 +77,7 @@ def volume_anomalies(load_log: DataFrame, history: int = 7) -> DataFrame:
 
 
 def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`table_freshness` of the stored audit log."""
+    """How old each site's tables are, and whether they hold the data of different runs."""
     return table_freshness(read_dataset(spark, data_dir, "load_log"))
 
 
@@ -97,7 +97,7 @@ LEFT JOIN latest USING (bucket_name, table_name)
 
 
 def load_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`outages` of the stored audit log."""
+    """Each stretch of consecutive failed loads of a table, and how long recovery took."""
     return outages(read_dataset(spark, data_dir, "load_log"))
 
 
@@ -120,7 +120,7 @@ QUALIFY status = 'FAILED'
 
 
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`volume_anomalies` of the stored audit log."""
+    """Successful loads that replaced a table with far fewer or far more rows than usual."""
     return volume_anomalies(read_dataset(spark, data_dir, "load_log"))
 
 

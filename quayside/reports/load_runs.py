@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from quayside.conventions import ARCHIVE, FAILED, SUCCESS
 from quayside.functions.text import base_name, stamped_name
-from quayside.functions.times import utc_clock, utc_date
+from quayside.functions.times import utc_clock
 from quayside.operators.audit_log import (
     LOADS_SQL,
     distinct_loads,
     failed,
     loaded_every_table,
     succeeded,
+    successful_runs,
     with_bucket,
 )
 from quayside.operators.joins import lookup
@@ -19,7 +20,7 @@ from quayside.sources.datasets import read_dataset
 
 
 def newest_loads(load_log: DataFrame, count: int = 100) -> DataFrame:
-    """The audit rows that started last. Each task keeps only its own newest, so nothing is sorted."""
+    """The audit rows that started last. Each task keeps its own newest; the log is not sorted."""
     return load_log.orderBy(F.desc("started_at"), "run_id", "table_name").limit(count)
 
 
@@ -73,12 +74,7 @@ def archive_moves(load_log: DataFrame) -> DataFrame:
     A bucket's first run of a day keeps the plain names; later ones add their start time.
     """
     loads, run = with_bucket(load_log), ["bucket_name", "run_id"]
-    runs = (
-        loads.groupBy(*run)
-        .agg(F.min("started_at").alias("start"), loaded_every_table().alias("qualifies"))
-        .where("qualifies")
-        .withColumn("day", utc_date("start"))
-    )
+    runs = successful_runs(load_log)
     first_runs = runs.groupBy("bucket_name", "day").agg(
         F.min(F.struct("start", "run_id"))["run_id"].alias("first_run_id")
     )
@@ -94,7 +90,7 @@ def archive_moves(load_log: DataFrame) -> DataFrame:
 
 
 def load_log_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`newest_loads` of the stored audit log."""
+    """The 100 newest audit rows, for a quick look."""
     return newest_loads(read_dataset(spark, data_dir, "load_log"))
 
 
@@ -106,7 +102,7 @@ FROM load_log ORDER BY started_at DESC, run_id, table_name LIMIT 100
 
 
 def load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`failed_runs` of the stored audit log."""
+    """The runs that failed, with their failed tables and first error."""
     return failed_runs(read_dataset(spark, data_dir, "load_log"))
 
 
@@ -122,7 +118,7 @@ FROM loads GROUP BY 1 HAVING failed_at IS NOT NULL
 
 
 def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`run_summaries` of the stored audit log."""
+    """One line per load run: its outcome, rows, wall time and slowest table."""
     return run_summaries(read_dataset(spark, data_dir, "load_log"))
 
 
@@ -142,7 +138,7 @@ FROM loads GROUP BY 1
 
 
 def archive_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`archive_moves` of the stored audit log."""
+    """The archive moves of every successful run, named so that no batch overwrites another."""
     return archive_moves(read_dataset(spark, data_dir, "load_log"))
 
 

@@ -17,7 +17,9 @@ from quayside.sources.tables import literal_rows
 LATENESS_CHOICES_SEC = (0, 10, 60, 300, 1800, 21600)
 
 
-def loss_by_lateness(sales: DataFrame, choices_sec: Sequence[int] = LATENESS_CHOICES_SEC) -> DataFrame:
+def loss_by_lateness(
+    sales: DataFrame, choices_sec: Sequence[int] = LATENESS_CHOICES_SEC
+) -> DataFrame:
     """For each allowed lateness, the sales that 60-second windows would drop as too late.
 
     A window closes on the first arrival of a sale published at or after its end plus the lateness,
@@ -128,7 +130,7 @@ def heavy_products(messages: DataFrame) -> DataFrame:
 
 
 def lateness_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`loss_by_lateness` of the stored deliveries."""
+    """How many sales the windows would lose under each allowed lateness, to choose one."""
     return loss_by_lateness(finite_sales(read_dataset(spark, data_dir, "sales_messages")))
 
 
@@ -147,7 +149,7 @@ FROM choices LEFT JOIN marked ON mark >= minute_end + to_seconds(lateness_sec) G
 
 
 def window_sales_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`sales_spikes` of the stored deliveries."""
+    """The minutes whose sales jump far above the hour before, as in a rush or a replay."""
     return sales_spikes(finite_sales(read_dataset(spark, data_dir, "sales_messages")))
 
 
@@ -170,10 +172,10 @@ FROM baselines WHERE len(baseline) = 60 AND list_min(baseline) < list_max(baseli
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`hourly_lag` of the stored deliveries."""
+    """Hourly percentiles of the time from publishing to delivery, to spot backlogs."""
     return hourly_lag(read_dataset(spark, data_dir, "sales_messages"))
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`heavy_products` of the stored deliveries."""
+    """Each day's most frequent products, found without counting every free-text name."""
     return heavy_products(good_messages(read_dataset(spark, data_dir, "sales_messages")))

@@ -91,7 +91,7 @@ def days_of_cover(tables: Mapping[str, DataFrame]) -> DataFrame:
     last_day = orders.agg(F.max("order_date")).scalar()
     recent = distinct_keys(orders.where(F.datediff(last_day, "order_date") < 30), "order_id")
     demand = (
-        lookup(tables["order_items"].where("quantity > 0"), recent, "order_id", "left_semi")
+        lookup(tables["order_items"].where("quantity > 0"), recent, "order_id", "inner")
         .distinct()
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units_30d"))
@@ -109,7 +109,7 @@ def days_of_cover(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`revenue_by_day` of the landed extracts."""
+    """Revenue per day and customer region, with a trailing seven-day total."""
     return revenue_by_day(read_extracts(spark, data_dir))
 
 
@@ -127,7 +127,7 @@ FROM daily
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`ranked_customers` of the landed extracts."""
+    """Every customer's orders, revenue and overall rank, to find the most valuable ones."""
     return ranked_customers(read_extracts(spark, data_dir))
 
 
@@ -145,7 +145,7 @@ SELECT *, rank() OVER (ORDER BY revenue DESC) AS revenue_rank FROM totals
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`cohort_retention` of the landed extracts."""
+    """What share of each signup month's customers order in each later month."""
     return cohort_retention(read_extracts(spark, data_dir))
 
 
@@ -164,7 +164,7 @@ WHERE order_date >= cohort_month GROUP BY 1, 2, 3
 
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`days_of_cover` of the landed extracts."""
+    """How many days each product's stock lasts at recent demand, to know what to reorder."""
     return days_of_cover(read_extracts(spark, data_dir))
 
 

@@ -78,7 +78,7 @@ def _stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`sales_rollup` of the stored exports."""
+    """Sales by region, category and sub-category, with subtotals and a grand total."""
     return sales_rollup(_stored_sales(spark, data_dir))
 
 
@@ -93,7 +93,7 @@ GROUP BY ROLLUP (region, category, sub_category) HAVING count(*) > 0
 
 
 def csv_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`top_products` of the stored exports."""
+    """The ten best-selling products of each region and customer segment."""
     return top_products(_stored_sales(spark, data_dir))
 
 
@@ -113,7 +113,7 @@ QUALIFY place <= 10
 
 
 def csv_shipping_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`shipping_delays` of the stored exports."""
+    """The days from order to shipment, compared across shipping modes and regions."""
     return shipping_delays(_stored_sales(spark, data_dir))
 
 

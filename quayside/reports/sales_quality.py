@@ -64,7 +64,7 @@ def text_profile(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`header_verdicts` of the stored exports."""
+    """The exports whose header shows that loading by position would swap or lose values."""
     return header_verdicts(read_dataset(spark, data_dir, "sales_csv_lines"))
 
 
@@ -92,7 +92,7 @@ FROM titled
 
 
 def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`text_profile` of the sales in the stored exports."""
+    """A profile of the sales table's text columns, where missing values hide as empty text."""
     return text_profile(sales_rows(read_dataset(spark, data_dir, "sales_csv_lines")), TEXT_COLUMNS)
 
 

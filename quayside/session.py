@@ -1,7 +1,8 @@
 """The Spark session the jobs are tuned for, and a way to run several Spark actions at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,25 +11,49 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Keep stream state on disk rather than on the heap, and checkpoint only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # No result depends on these settings; they only make the jobs faster or sturdier.
-SETTINGS = {
+SETTINGS = STATE_ON_DISK | {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot join key even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark clear the intermediate results of a long-running job once they are out of use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column slows down the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with `SETTINGS`, overridden by `settings`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config(map=SETTINGS | dict(settings or {}))
-        .getOrCreate()
-    )
+    """The running session, or else a new one with `SETTINGS`, overridden by `settings`."""
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS | dict(settings or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those `settings` for which the session has no value of its own.
+
+    A stream keeps the settings that it was started under.
+    """
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
 
 
 def concurrently(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import schemas
+from quayside.sources.file_streams import file_stream
 
 DATASETS: dict[str, schemas.Schema] = {
     "text_lines": schemas.FILE_LINE,
@@ -24,7 +25,7 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset as a stream of its files."""
     # A file stream takes a folder or a pattern; the braces let it take a single file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schemas.ddl(DATASETS[name])).parquet(pattern)
+    return file_stream(spark).schema(schemas.ddl(DATASETS[name])).parquet(pattern)
 
 
 def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -5,13 +5,10 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from quayside.errors import LeaseLost
 from quayside.sources.storage import Storage
 
 
-class LeaseLost(RuntimeError):
-    """Another job took the lease over because this one had stopped renewing it."""
-
-
 class Lease:
     """The right to work alone, held through numbered claim files.
 

@@ -47,7 +47,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], columns: Schema) ->
 
 
 class Table:
-    """A catalog table with declared columns. Constructing it creates the table if it is missing."""
+    """A catalog table with declared columns, which is created with its database if missing."""
 
     def __init__(
         self,
@@ -63,8 +63,11 @@ class Table:
         self._storage = Storage(spark)
         self._own_folders = OwnFolders(self._storage)
         database, _, short_name = name.rpartition(".")
-        database = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
-        self.home = f"{database.locationUri.rstrip('/')}/{short_name.lower()}"
+        database = database or spark.catalog.currentDatabase()
+        if not spark.catalog.databaseExists(database):
+            create_database(spark, database)
+        database_folder = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+        self.home = f"{database_folder}/{short_name.lower()}"
         if spark.catalog.tableExists(name):
             self._check_columns()
         else:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import BYTE_ORDER_MARK, base_name
 from quayside.operators.joins import broadcast_if_small
 from quayside.operators.reuse import cached
+from quayside.sources.file_streams import file_stream
 
 _BLOCK = ["file_path", "block_start"]
 
@@ -25,10 +26,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_origin(spark.read.text(path, lineSep="\n"))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`read_lines` for files as they appear in a folder; they must appear complete."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _with_origin(spark.readStream.options(**limit).text(folder, lineSep="\n"))
+    return _with_origin(file_stream(spark).text(folder, lineSep="\n"))
 
 
 @contextmanager

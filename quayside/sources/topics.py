@@ -1,37 +1,42 @@
-"""Message topics. Every source yields a stream of `schemas.DELIVERY` rows.
+"""Message topics, which yield and take `schemas.DELIVERY` rows.
 
-A folder topic is a folder of Parquet files and needs no broker. The Kafka source and sink need
-Spark's `spark-sql-kafka` package on the class path.
+A topic is either a folder of Parquet files, which needs no broker, or `kafka://<servers>/<name>`,
+which needs Spark's `spark-sql-kafka` package on the class path.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.schemas import DELIVERY, ddl
+from quayside.sources.file_streams import file_stream
 
+_KAFKA = "kafka://"
 
-def stream_folder_topic(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The deliveries in a folder topic, oldest files first."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(ddl(DELIVERY)).options(**limit).parquet(folder)
 
+def subscribe(spark: SparkSession, topic: str, **reader_options: object) -> DataFrame:
+    """A stream of a topic's deliveries, from the oldest that it retains.
 
-def publish_to_folder(deliveries: DataFrame, folder: str) -> None:
-    """Add deliveries to a folder topic. Further columns travel along as message attributes."""
-    deliveries.write.mode("append").parquet(folder)
+    Options such as `maxBytesPerTrigger` (folders) or `maxOffsetsPerTrigger` (Kafka) set the size of
+    the batches in which a backlog is worked off.
+    """
+    if topic.startswith(_KAFKA):
+        name, options = _kafka_address(topic)
+        options |= {"subscribe": name, "startingOffsets": "earliest"} | reader_options
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    return file_stream(spark, **reader_options).schema(ddl(DELIVERY)).parquet(topic)
 
 
-def stream_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """The deliveries of a Kafka topic, from its earliest retained record."""
-    options = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest"}
-    return from_kafka(spark.readStream.format("kafka").options(subscribe=topic, **options).load())
+def publish(deliveries: DataFrame, topic: str) -> None:
+    """Add deliveries to a topic.
 
-
-def publish_to_kafka(deliveries: DataFrame, servers: str, topic: str) -> None:
-    """Send payloads to a Kafka topic, which stamps them with its own id and time."""
-    records = deliveries.selectExpr("payload AS value")
-    records.write.format("kafka").option("kafka.bootstrap.servers", servers).save(topic=topic)
+    In a folder, further columns travel along as attributes. Kafka takes the payload alone, and
+    stamps it with its own id and time.
+    """
+    if topic.startswith(_KAFKA):
+        name, options = _kafka_address(topic)
+        records = deliveries.selectExpr("payload AS value")
+        records.write.format("kafka").options(topic=name, **options).save()
+    else:
+        deliveries.write.mode("append").parquet(topic)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -42,3 +47,8 @@ def from_kafka(records: DataFrame) -> DataFrame:
         "`timestamp` AS publish_time",
         "current_timestamp() AS delivered_at",
     )
+
+
+def _kafka_address(topic: str) -> tuple[str, dict]:
+    servers, _, name = topic.removeprefix(_KAFKA).partition("/")
+    return name, {"kafka.bootstrap.servers": servers}

@@ -24,9 +24,11 @@ def upsert(
     touched = _touched_partitions(table, changes)
     if touched == []:
         return
-    unchanged = _by_key(table.read(touched), changes, key, "left_anti")
-    kept = changes if keep is None else changes.where(keep)
-    _rewrite(table, touched, table.clustered(unchanged.unionByName(kept.select(*table.columns))))
+    # A plan that used `changes` twice would run a stream's stateful step twice, cached or not.
+    stored = table.read(touched).withColumn("_is_change", F.lit(False))
+    both = stored.unionByName(changes.select(*table.columns, F.lit(True).alias("_is_change")))
+    merged = _newest_per_key(both, key, ["_is_change"])
+    _rewrite(table, touched, table.clustered(merged if keep is None else merged.where(keep)))
 
 
 def upsert_newest(
@@ -42,14 +44,8 @@ def upsert_newest(
     if touched == []:
         return
     stored = table.read(touched)
-    others = (name for name in table.columns if name not in (*key, *version))
-    newest = (
-        _by_key(stored, keys, key, "left_semi")
-        .unionByName(rows.select(*table.columns))
-        .groupBy(*key)
-        .agg(F.max(F.struct(*version, *others)).alias("newest"))
-        .select(*key, "newest.*")
-    )
+    rivals = _by_key(stored, keys, key, "left_semi").unionByName(rows.select(*table.columns))
+    newest = _newest_per_key(rivals, key, version)
     unchanged = _by_key(stored, keys, key, "left_anti")
     _rewrite(table, touched, unchanged.unionByName(table.clustered(newest).select(*table.columns)))
 
@@ -59,6 +55,12 @@ def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     table.append(_by_key(rows, table.read(), key, "left_anti"))
 
 
+def _newest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    others = (name for name in rows.columns if name not in (*key, *version))
+    newest = F.max(F.struct(*version, *others)).alias("_newest")
+    return rows.groupBy(*key).agg(newest).select(*key, "_newest.*")
+
+
 def _by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     other_keys = others.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key))
     return rows.join(other_keys, [F.expr(f"`{name}` <=> `_other_{name}`") for name in key], how)

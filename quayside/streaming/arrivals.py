@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.sales_lines import accepted, judge_lines, rejected
 from quayside.schemas import CUSTOMERS, REJECTED_LINE, SALES, ddl
+from quayside.sources.file_streams import file_stream
 from quayside.sources.tables import Table
 from quayside.sources.text_files import numbered, stream_lines
 from quayside.streaming.runner import (
@@ -17,11 +18,7 @@ from quayside.streaming.runner import (
 
 
 def start_sales_arrivals(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    files_per_batch: int | None = None,
-    options: StreamOptions = AVAILABLE_NOW,
+    spark: SparkSession, folder: str, table: str, options: StreamOptions = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append the rows of new sales exports, with their file name, to `table`.
 
@@ -35,12 +32,12 @@ def start_sales_arrivals(
             sales.append_once(accepted(judged), batch.name)
             rejects.append_once(rejected(judged), batch.name)
 
-    return start_stream(stream_lines(spark, folder, files_per_batch), write, sales, options)
+    return start_stream(stream_lines(spark, folder), write, sales, options)
 
 
 def start_customer_transfer(
     spark: SparkSession, folder: str, table: str, options: StreamOptions = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append the Parquet customer files that no earlier transfer has loaded, unchanged."""
-    files = spark.readStream.schema(ddl(CUSTOMERS)).parquet(folder)
+    files = file_stream(spark).schema(ddl(CUSTOMERS)).parquet(folder)
     return start_appending(files, Table(spark, table, CUSTOMERS), options)

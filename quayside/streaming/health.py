@@ -101,7 +101,7 @@ def _gaps_between(activity: DataFrame, longer_than_sec: int) -> DataFrame:
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that stand after all stored deliveries."""
+    """The quarter hours in which an unusual share of the streamed messages is bad."""
     return drain_messages(spark, data_dir, start_error_alerts).select(*ERROR_ALERT)
 
 
@@ -119,7 +119,7 @@ FROM counts GROUP BY 1 HAVING sum(bad) >= 3 AND 5 * sum(bad) > sum(n)
 
 
 def stream_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silences of more than five minutes among all stored deliveries."""
+    """The periods of over five minutes without a message, which windows show only as absent."""
     return drain_messages(spark, data_dir, start_silence_gaps)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.conventions import FAILED, LANDING_MARKER
+from quayside.errors import LoadFailed
 from quayside.operators.notifications import is_marker_drop
-from quayside.plans.landing_load import LandingLoader, LoadFailed, ObjectEvent
+from quayside.plans.landing_load import LandingLoader, ObjectEvent
 from quayside.plans.warehouse import Warehouse
 from quayside.schemas import Schema
 from quayside.session import concurrently

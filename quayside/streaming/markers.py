@@ -5,19 +5,20 @@ what they have seen in a table, `<table>_seen`, rather than in the state store,
 batch judge again only the markers that the batch can affect.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.text import bucket_of
-from quayside.functions.times import DAY, plus_seconds
+from quayside.functions.times import plus_seconds, utc_midnight
 from quayside.operators.notifications import (
     EXTRACT_OBJECTS,
     is_marker_drop,
     marker_readiness,
     runs_per_marker,
+    standing_events,
 )
 from quayside.operators.reuse import cached
 from quayside.schemas import Schema
@@ -43,21 +44,52 @@ _LANDING_EVENT: Schema = {
 _SIGHTING: Schema = {"bucket_name": "string", "time": "timestamp", "run_id": "string"}
 
 
+class _LandingHistory:
+    """Every landing event seen, and a summary of the older ones that saves reading them again.
+
+    The summary, `<table>_settled`, holds the standing events before the Monday `until`. It moves up
+    about once a week, and is rebuilt from all events only if one arrives from before that day.
+    """
+
+    def __init__(self, spark: SparkSession, table: str):
+        self.seen = Table(spark, f"{table}_seen", _LANDING_EVENT, by_week("event_time"))
+        self._settled = Table(spark, f"{table}_settled", _LANDING_EVENT | {"until": "date"})
+
+    def deciding(self, week: date) -> DataFrame:
+        """The events that decide the markers from `week` on, the first that a batch has touched."""
+        (until,) = self._settled.read().agg(F.max("until")).first()
+        if until and until > week:
+            until = None  # the batch has changed what was settled
+        due = week - timedelta(weeks=1)
+        if until is None or until < due:
+            older = self._events(until).where(F.col("event_time") < utc_midnight(due))
+            self._settled.replace(standing_events(older).withColumn("until", F.lit(due)))
+            until = due
+        return self._events(until)
+
+    def _events(self, settled_until: date | None) -> DataFrame:
+        seen = self.seen.spark.table(self.seen.name)
+        if settled_until is None:
+            return seen
+        recent = seen.where(F.col("week") >= settled_until)
+        return recent.unionByName(self._settled.read(), allowMissingColumns=True)
+
+
 def start_batch_readiness(
     events: DataFrame, table: str, options: StreamOptions = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep a row per marker that lists the extracts missing when it was dropped."""
     spark = events.sparkSession
     verdicts = Table(spark, table, READINESS, by_week("marker_time"))
-    seen = Table(spark, f"{table}_seen", _LANDING_EVENT)
+    history = _LandingHistory(spark, table)
 
     def write(batch: Batch) -> None:
         with cached(batch.rows) as rows:
-            seen.append_once(rows, batch.name)
+            history.seen.append_once(rows, batch.name)
             (first_week,) = rows.agg(F.min(by_week("event_time").value)).first()
         if first_week:
-            since = F.timestamp_seconds(F.unix_date(F.lit(first_week)).cast("bigint") * DAY)
-            verdicts.replace_partitions(marker_readiness(seen.read(), since))
+            judged = marker_readiness(history.deciding(first_week), utc_midnight(first_week))
+            verdicts.replace_partitions(verdicts.clustered(judged))
 
     relevant = events.where(is_marker_drop() | F.col("object_name").isin(*EXTRACT_OBJECTS.values()))
     return start_stream(relevant.select(*_LANDING_EVENT), write, verdicts, options)
@@ -83,7 +115,8 @@ def start_trigger_run_match(
                 nearby.where("run_id IS NOT NULL"),
                 RUN_STARTS_WITHIN_SEC,
             )
-            verdicts.replace_partitions(matched.where(verdicts.partitioning.value.isin(weeks)))
+            affected = matched.where(verdicts.partitioning.value.isin(weeks))
+            verdicts.replace_partitions(verdicts.clustered(affected))
 
     markers = events.where(is_marker_drop()).selectExpr("bucket_name", "event_time AS time")
     starts = audit_rows.select(
@@ -94,7 +127,7 @@ def start_trigger_run_match(
 
 
 def stream_batch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readiness of every marker among the stored notifications."""
+    """Whether all four extracts were in place when each marker was dropped."""
     table = f"{scratch_database(spark)}.batch_readiness"
     events = stream_dataset(spark, data_dir, "bucket_events")
     start_batch_readiness(events, table).awaitTermination()
@@ -129,7 +162,7 @@ FROM latest GROUP BY 1, 2
 
 
 def stream_trigger_run_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that followed every marker among the stored notifications and audit rows."""
+    """The runs that followed each marker, to find markers that started none or several."""
     table = f"{scratch_database(spark)}.trigger_runs"
     events = stream_dataset(spark, data_dir, "bucket_events")
     audit_rows = stream_dataset(spark, data_dir, "load_log")

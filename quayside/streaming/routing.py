@@ -1,12 +1,19 @@
 """Streams that store sales messages row by row: plain, validated, or without redeliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.messages import JUDGED_MESSAGES_SQL, RAW_MESSAGE_SQL, good_messages, judge
+from quayside.errors import BadMessage
+from quayside.operators.messages import (
+    JUDGED_MESSAGES_SQL,
+    RAW_MESSAGE_SQL,
+    good_messages,
+    judge,
+    payload_digest,
+)
 from quayside.operators.reuse import cached
 from quayside.schemas import DEAD_LETTER, STREAMED_SALE, Schema
+from quayside.session import STATE_ON_DISK, defaults
 from quayside.sources.datasets import stream_dataset
 from quayside.sources.partitioning import by_day
 from quayside.sources.scratch import scratch_database
@@ -23,10 +30,6 @@ from quayside.streaming.runner import (
 STORED_MESSAGE: Schema = {"message_id": "bigint", "publish_time": "timestamp"} | STREAMED_SALE
 
 
-class BadMessage(ValueError):
-    """A strict stream met a payload that it cannot use."""
-
-
 def start_ingest(
     deliveries: DataFrame, table: str, strict: bool = False, options: StreamOptions = AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -98,17 +101,17 @@ def start_deduplication(
     message is remembered for good. A `lateness` as long as the broker's retention, such as
     "7 days", bounds the state and loses nothing; older deliveries are dropped.
     """
-    messages = good_messages(deliveries).select(
-        *STORED_MESSAGE, F.unhex(F.sha2("payload", 256)).alias("digest")
-    )
+    messages = good_messages(deliveries).select(*STORED_MESSAGE, payload_digest().alias("digest"))
     if lateness:
         messages = messages.withWatermark("publish_time", lateness)
     first_deliveries = messages.dropDuplicates(["message_id", "publish_time", "digest"])
-    return start_appending(first_deliveries, message_table(deliveries.sparkSession, table), options)
+    spark = deliveries.sparkSession
+    with defaults(spark, STATE_ON_DISK):  # one entry per message would not fit on the heap
+        return start_appending(first_deliveries, message_table(spark, table), options)
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales table after ingesting all stored deliveries."""
+    """The sales table after streaming all deliveries into it."""
     return drain_messages(spark, data_dir, start_ingest)
 
 
@@ -140,7 +143,7 @@ SELECT 'bad', NULL, NULL, {RAW_MESSAGE_SQL}, error FROM judged WHERE error IS NO
 
 
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per valid message among the stored deliveries."""
+    """One stored row per valid message, however often it was delivered."""
     return drain_messages(spark, data_dir, start_deduplication).select(*STORED_MESSAGE)
 
 

@@ -1,4 +1,4 @@
-"""Small datasets full of nulls, ties, repeats and hot keys. Every value is made up for the tests."""
+"""Small datasets full of nulls, ties, repeats and hot keys. All values are made up for tests."""
 
 import json
 import math
@@ -94,7 +94,8 @@ def _text_lines(random: Random) -> list[tuple]:
 
 def _sales_lines(random: Random) -> list[tuple]:
     def line(sound: bool) -> str:
-        days = ["01/02/2024", "2024-02-03", "2024-03-09", "30/02/2024", "1/2/2024", "0000-01-01", ""]
+        days = ["01/02/2024", "2024-02-03", "2024-03-09"]
+        days += ["30/02/2024", "1/2/2024", "0000-01-01", ""]
         texts = [*TEXTS, '"a,b"', '"say ""hi"""x', 'a"b']
         fields = {name: random.choice(texts[: random.randint(1, 10)]) for name in SALES}
         fields |= {"order_date": random.choice(days), "ship_date": random.choice(days)}
@@ -135,7 +136,8 @@ def _customer(random: Random) -> tuple:
     email = random.choice([" U{}@x.test ", "u{}@x.test", "Ü{}@x.test", "ü{}@x.test", "n/a"])
     address = email.format(random.randint(1, 90))
     premium = random.random() < 0.5
-    return _or_null(random, _skewed(random, 90), "N", address, random.choice(TEXTS), _day(random), premium)
+    customer_id, region = _skewed(random, 90), random.choice(TEXTS)
+    return _or_null(random, customer_id, "N", address, region, _day(random), premium)
 
 
 def _product(random: Random) -> tuple:
@@ -178,7 +180,8 @@ def _audit_rows(random: Random) -> list[tuple]:
             status = random.choices(["SUCCESS", "FAILED", "failed"], [16, 3, 1])[0]
             name = f"{table}.parquet" if table in WAREHOUSE_TABLES else table
             began, took = start + random.choice([0, 0, 100, 300, 700]), random.randint(0, 9) * 0.005
-            loaded = _or_null(random, random.choice([0, 5, 10, 10, 10, 20, 21]), f"error {run}")
+            error = f"No {table} in {folder}{name}" + f"\n block {run}" * (run % 3)
+            loaded = _or_null(random, random.choice([0, 5, 10, 10, 10, 20, 21]), error)
             times = at(began), at(began + took), _amount(random)
             marker = "landing/complete.txt"
             rows.append((f"run-{run}", name, folder + name, table, status, *loaded, *times, marker))
@@ -196,15 +199,26 @@ def _events(random: Random) -> list[tuple]:
         size = _or_null(random, random.randint(0, 9))
         for delay in random.sample([-100, 0, 100, 500], random.randint(1, 2)):
             rows.append((event_id, *event, *size, at(time), at(time + delay)))
+    copies = ["orders.parquet", "order_items_010203.parquet", "complete.txt", "orders_1.parquet"]
+    for event_id in range(500, 700):
+        day = random.choice(["2025-03-30", "2025-03-31", "2025-04-01", "2025-02-30"])
+        name, time = f"archive/{day}/{random.choice(copies)}", at(random.randint(0, 30))
+        rows.append((event_id, random.choice(["cold", ""]), name, "finalized", 1, time, time))
     return rows
 
 
 def _folder_entries(random: Random) -> list[tuple]:
-    names = ["orders.parquet", "Orders.parquet", ".hidden", "_x", "draft.", "a.tar.gz", "ü 5%[1]:.csv"]
+    names = ["orders.parquet", "Orders.parquet", ".hidden", "_x", "draft.", "a.tar.gz"]
+    names += ["ü 5%[1]:.csv"]
     files = ["stray file", "lone/complete.txt", "cased/Complete.txt", "nested/complete.txt/a"]
     files += ["nested/orders.parquet", "nested/in/complete.txt"]
     for folder in ["ready", "ready too", ".ready"]:
         files += [f"{folder}/{name}" for name in ["complete.txt", *random.sample(names, 6)]]
         files += [f"{folder}/archive/2025-03-29/{name}" for name in random.sample(names, 4)]
-    rows = [(path, False, at(-0.25), random.choice([None, b"", random.randbytes(50)])) for path in files]
-    return rows + [(path, True, at(0), None) for path in ["bare", "nested/complete.txt", "ready/sub"]]
+    rows = [
+        (path, False, at(-0.25), random.choice([None, b"", b"stale", random.randbytes(50)]))
+        for path in files
+    ]
+    rows += [(f"ready/{path}", False, at(0), b"stale") for path in ["again", "archive/old/once"]]
+    folders = ["bare", "nested/complete.txt", "ready/sub"]
+    return rows + [(path, True, at(0), None) for path in folders]

@@ -19,8 +19,8 @@ def test_column_profile(spark, data_dir):
     profile = {row[:2]: row[2:] for row in approx_column_profile(spark, data_dir).collect()}
     _, exact = run_sql(
         " UNION ALL ".join(
-            f"SELECT '{table}', '{name}', count(*), count(*) - count({name}), count(DISTINCT {name})"
-            f" FROM landing_{table}"
+            f"SELECT '{table}', '{name}', count(*), count(*) - count({name}),"
+            f" count(DISTINCT {name}) FROM landing_{table}"
             for table, columns in WAREHOUSE_TABLES.items()
             for name in columns
         ),

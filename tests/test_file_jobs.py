@@ -17,7 +17,7 @@ from quayside.plans.sales_publish import publish_sales, publish_sales_messages
 from quayside.plans.text_upper import upper_case_files
 from quayside.schemas import CUSTOMER_FEED, CUSTOMERS, FILE_LINE, SALES
 from quayside.sources.text_files import numbered, read_lines
-from quayside.sources.topics import stream_folder_topic
+from quayside.sources.topics import subscribe
 from quayside.streaming.arrivals import start_customer_transfer, start_sales_arrivals
 from quayside.streaming.routing import start_deduplication
 from tests.support import arrow_table, assert_same_rows, at, frame_of, run_sql, settings
@@ -26,7 +26,8 @@ HEADER = ",".join(SALES)
 
 
 def sale(row_id: object, amount: object = 1.5, order_date: str = "") -> str:
-    fields = dict.fromkeys(SALES, "") | {"row_id": row_id, "order_date": order_date, "sales": amount}
+    fields = dict.fromkeys(SALES, "")
+    fields |= {"row_id": row_id, "order_date": order_date, "sales": amount}
     return ",".join(map(str, fields.values()))
 
 
@@ -63,7 +64,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, tiny_bl
         assert_same_rows(found, [(name, *line) for name in files for line in enumerate(lines, 1)])
 
 
-def test_a_load_appends_valid_lines_and_quarantines_the_rest(spark, database, tmp_path, tiny_blocks):
+def test_a_load_appends_valid_lines_and_quarantines_the_rest(
+    spark, database, tmp_path, tiny_blocks
+):
     lines = [sale("skipped whatever it is"), *map(sale, range(200)), "", HEADER]
     (tmp_path / "a.csv").write_text("\r\n".join(lines) + "\r\n", newline="")
     for _ in range(2):
@@ -98,7 +101,8 @@ def test_arriving_exports_are_loaded_once_across_restarts(spark, database, tmp_p
         if name:
             (tmp_path / name).write_text("\n".join([HEADER, *map(sale, range(99)), "broken"]))
         start_sales_arrivals(spark, str(tmp_path), table).awaitTermination()
-    assert_same_rows(spark.table(table).groupBy("file_name").count(), [("a.csv", 99), ("b.csv", 99)])
+    per_file = spark.table(table).groupBy("file_name").count()
+    assert_same_rows(per_file, [("a.csv", 99), ("b.csv", 99)])
     assert_same_rows(
         spark.table(f"{table}_rejects").select("file_name", "line_no"),
         [("a.csv", 101), ("b.csv", 101)],
@@ -110,7 +114,8 @@ def test_each_transfer_appends_only_new_files(spark, database, tmp_path):
     for transfer, name in enumerate(["a.parquet", "b.parquet"], 1):
         pq.write_table(arrow_table([customer] * 2, CUSTOMERS), tmp_path / name)
         for _ in range(2):
-            start_customer_transfer(spark, str(tmp_path), f"{database}.customers").awaitTermination()
+            query = start_customer_transfer(spark, str(tmp_path), f"{database}.customers")
+            query.awaitTermination()
         assert_same_rows(spark.table(f"{database}.customers"), [customer] * 2 * transfer)
 
 
@@ -119,7 +124,8 @@ def test_merged_exports_may_come_in_any_order_and_again(spark, database):
     newer = export(spark, "2024-02.csv", sale("007", 3), sale("+7", 4), sale(8, "x"))
     for lines in (newer, older, older):
         merge_sales(lines, f"{database}.sales")
-    assert_same_rows(spark.table(f"{database}.sales").select("row_id", "sales"), [(7, 4.0), (8, 2.0)])
+    merged = spark.table(f"{database}.sales").select("row_id", "sales")
+    assert_same_rows(merged, [(7, 4.0), (8, 2.0)])
     assert spark.table(f"{database}.sales_rejects").count() == 2
 
 
@@ -137,7 +143,7 @@ def test_a_rerun_replaces_only_the_months_it_holds(spark, database):
 def test_a_late_or_repeated_customer_file_changes_nothing(spark, database):
     def feed(name: str, second: int):
         ids = enumerate([1, None], 1)
-        rows = [(name, row_no, at(second), key, name, None, None, None, None) for row_no, key in ids]
+        rows = [(name, row_no, at(second), key, name, *[None] * 4) for row_no, key in ids]
         return frame_of(spark, rows, CUSTOMER_FEED)
 
     customers = CurrentCustomers(spark, f"{database}.customers")
@@ -157,12 +163,14 @@ def test_published_messages_decode_to_the_stored_sales(spark, data_dir):
     messages = publish_sales_messages(spark, data_dir).collect()
     assert_same_rows([(row.row_id, row.product, row.sales) for row in messages], expected)
     for row in messages:
-        assert [*json.loads(row.payload).items()] == [("product", row.product), ("sales", row.sales)]
+        members = [*json.loads(row.payload).items()]
+        assert members == [("product", row.product), ("sales", row.sales)]
 
 
 def test_a_repeated_backfill_reaches_the_stream_as_redeliveries(spark, database, tmp_path):
+    lines = export(spark, "a.csv", sale(1), sale(1), sale(2, "nan"))
     for _ in range(2):
-        publish_sales(export(spark, "a.csv", sale(1), sale(1), sale(2, "nan")), str(tmp_path), at(0))
-    deliveries = stream_folder_topic(spark, str(tmp_path))
+        publish_sales(lines, str(tmp_path), at(0))
+    deliveries = subscribe(spark, str(tmp_path))
     start_deduplication(deliveries, f"{database}.messages").awaitTermination()
     assert_same_rows(spark.table(f"{database}.messages").select("sales"), [(1.5,), (1.5,)])

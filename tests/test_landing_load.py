@@ -8,17 +8,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from quayside.conventions import LANDING_MARKER, MARKER, extract_name
-from quayside.plans.drop_to_warehouse import ShipmentFailed, carry_batch
-from quayside.plans.landing_archive import BATCH_FILES, LandingArchive
-from quayside.plans.landing_load import LandingLoader, LoadFailed, ObjectEvent, Outcome
+from quayside.conventions import BATCH_FILES, LANDING_MARKER, MARKER, extract_name
+from quayside.errors import LeaseLost, LoadFailed, ShipmentFailed
+from quayside.plans.drop_to_warehouse import carry_batch
+from quayside.plans.landing_archive import LandingArchive
+from quayside.plans.landing_load import LandingLoader, ObjectEvent, Outcome
 from quayside.plans.warehouse import AtomicWarehouse, Warehouse
-from quayside.schemas import LOAD_LOG, WAREHOUSE_TABLES
+from quayside.schemas import BUCKET_EVENT, LOAD_LOG, WAREHOUSE_TABLES, ddl
 from quayside.session import concurrently
-from quayside.sources.lease import Lease, LeaseLost
+from quayside.sources.lease import Lease
 from quayside.sources.storage import Storage
 from quayside.sources.tables import Table
-from tests.support import Crash, arrow_table, assert_same_rows, crashing
+from quayside.streaming.landing import Site, start_landing_loads
+from tests.support import Crash, arrow_table, assert_same_rows, at, crashing
 
 
 def drop_batch(folder: Path, rows: int, tables=WAREHOUSE_TABLES) -> None:
@@ -182,3 +184,42 @@ def test_the_chain_starts_no_load_until_every_file_has_arrived(warehouse, tmp_pa
     assert set(counts(warehouse).values()) == {3}
     assert (os.listdir(drop), os.listdir(bucket / "landing")) == (["archive"], [])
     assert carry_batch(warehouse, str(drop), str(bucket)) == Outcome.SKIPPED
+
+
+def test_the_chain_takes_extracts_that_are_folders_of_parts(warehouse, tmp_path):
+    drop, bucket = tmp_path / "drop", tmp_path / "bucket"
+    for parts in (3, 2):
+        drop_batch(drop, 1, ["customers", "products", "orders"])
+        (drop / "order_items.parquet").mkdir()
+        for part in range(parts):
+            rows = arrow_table([(part, *[None] * 5)], WAREHOUSE_TABLES["order_items"])
+            pq.write_table(rows, drop / "order_items.parquet" / f"part-{part}.parquet")
+        assert carry_batch(warehouse, str(drop), str(bucket)) == Outcome.LOADED
+        assert_same_rows(warehouse.read("order_items").select("item_id"), zip(range(parts)))
+
+
+def test_notifications_load_each_site_once_and_a_failure_stops_no_other(spark, database, tmp_path):
+    sites = {
+        name: Site(str(tmp_path / name), Warehouse(spark, f"{database}_{name}"))
+        for name in ("sound", "broken")
+    }
+    for folder in (*sites, "events"):
+        (tmp_path / folder).mkdir()
+
+    def announce(*buckets: str) -> None:
+        events = [(0, bucket, LANDING_MARKER, "finalized", 0, at(0), at(0)) for bucket in buckets]
+        pq.write_table(arrow_table(events, BUCKET_EVENT), tmp_path / "events" / "".join(buckets))
+        stream = spark.readStream.schema(ddl(BUCKET_EVENT)).parquet(str(tmp_path / "events"))
+        start_landing_loads(stream, sites, f"{database}.handled").awaitTermination()
+
+    drop_batch(tmp_path / "sound" / "landing", 2)
+    drop_batch(tmp_path / "broken" / "landing", 3, ["customers", "orders", "order_items"])
+    announce("sound", "sound", "broken", "unknown")
+    drop_batch(tmp_path / "broken" / "landing", 3, ["products"])
+    announce("sound", "broken")
+    assert_same_rows(
+        spark.table(f"{database}.handled").select("bucket_name", "notifications", "outcome"),
+        [("sound", 2, "LOADED"), ("broken", 1, "FAILED")]
+        + [("sound", 1, "SKIPPED"), ("broken", 1, "LOADED")],
+    )
+    assert [set(counts(site.warehouse).values()) for site in sites.values()] == [{2}, {3}]

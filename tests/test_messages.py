@@ -1,4 +1,4 @@
-"""Message judging against Python's own decoders. All payloads are made up, many broken on purpose."""
+"""Message judging against Python's own decoders. The payloads, many broken, are made up."""
 
 import json
 import math
@@ -158,7 +158,8 @@ def test_filters_do_not_repeat_the_parsing(spark, sample_dir, costly):
 
 
 def test_kafka_records_become_deliveries(spark):
-    columns = {"partition": "bigint", "offset": "bigint", "value": "binary", "timestamp": "timestamp"}
+    columns = {"partition": "bigint", "offset": "bigint"}
+    columns |= {"value": "binary", "timestamp": "timestamp"}
     records = frame_of(spark, [(0, 5, b"{}", at(1)), (1, 5, None, at(2))], columns)
     assert_same_rows(
         from_kafka(records).drop("delivered_at"), [(5, b"{}", at(1)), (2**48 + 5, b"", at(2))]

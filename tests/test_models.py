@@ -169,7 +169,8 @@ def test_recommendations_are_new_to_the_buyer_and_beat_popularity(spark, data_di
     hits = popular_hits = 0
     for customer, bought in earlier.items():
         unbought = [product for product in by_popularity if product not in bought]
-        assert len(offered[customer]) == len({*offered[customer]} & {*unbought}) == len(unbought[:10])
+        new_to_buyer = {*offered[customer]} & {*unbought}
+        assert len(offered[customer]) == len(new_to_buyer) == len(unbought[:10])
         hits += not later[customer].isdisjoint(offered[customer])
         popular_hits += not later[customer].isdisjoint(unbought[:10])
     assert sum(bool(later[customer]) for customer in earlier) < 500 or hits > 1.1 * popular_hits

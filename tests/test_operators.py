@@ -50,7 +50,8 @@ def test_running_aggregates_equal_plain_windows(series, group):
         F.max("value").over(before),
         F.min("value").over(after),
     )
-    kinds = {kind.__name__: kind("value") for kind in (sum_before, sum_after, max_before, min_after)}
+    aggregates = (sum_before, sum_after, max_before, min_after)
+    kinds = {aggregate.__name__: aggregate("value") for aggregate in aggregates}
     assert_same_rows(with_running(series, group, ["at"], **kinds), rows_of(plain))
 
 
@@ -73,7 +74,8 @@ def test_top_per_group_trims_before_the_shuffle(series):
     assert "Partial" in plan[plan.index("Exchange hashpartitioning") :]
 
 
-def test_lookup_splits_a_hot_key_even_between_two_aggregates_on_it(spark):
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_lookup_splits_a_hot_key_even_between_two_aggregates_on_it(spark, how):
     facts = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS noise")
     per_key = spark.range(60_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("value"))
     small_limits = {
@@ -82,8 +84,9 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregates_on_it(spark):
         "spark.sql.shuffle.partitions": "64",
     }
     with settings(spark, small_limits):
-        totals = lookup(facts, per_key, "key").groupBy("key").agg(F.max("noise"), F.max("value"))
-        assert "skew=true" in final_plan(totals)
+        joined = lookup(facts, per_key, "key", how)
+        assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("noise"), F.max("value")))
+        assert "skew=true" in final_plan(joined.distinct())
 
 
 @pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (100, False)])

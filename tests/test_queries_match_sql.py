@@ -19,10 +19,12 @@ from quayside.reports import (
     dead_letters,
     extract_quality,
     identity,
+    load_gaps,
     load_health,
     load_runs,
     message_flow,
     orders,
+    repeats,
     sales,
     sales_quality,
 )
@@ -48,6 +50,9 @@ QUERIES = {
     health.stream_silence_gaps: health.SILENCE_GAPS_SQL,
     identity.customer_identity_clusters: identity.ACCOUNT_CLUSTERS_SQL,
     load_duration.load_duration_fit: load_duration.LOAD_DURATIONS_SQL,
+    load_gaps.archive_reconciliation: load_gaps.ARCHIVE_DISCREPANCIES_SQL,
+    load_gaps.load_error_causes: load_gaps.ERROR_CAUSES_SQL,
+    load_gaps.site_missed_days: load_gaps.MISSED_DAYS_SQL,
     load_health.load_freshness: load_health.TABLE_FRESHNESS_SQL,
     load_health.load_outages: load_health.OUTAGES_SQL,
     load_health.load_volume_anomalies: load_health.VOLUME_ANOMALIES_SQL,
@@ -65,6 +70,9 @@ QUERIES = {
     orders.daily_revenue: orders.DAILY_REVENUE_SQL,
     orders.signup_cohort_retention: orders.COHORT_RETENTION_SQL,
     orders.stock_cover: orders.DAYS_OF_COVER_SQL,
+    repeats.csv_resent_rows: repeats.RESENT_ROWS_SQL,
+    repeats.drop_repeated_files: repeats.REDROPPED_FILES_SQL,
+    repeats.redelivery_overcount: repeats.HOURLY_REDELIVERIES_SQL,
     revenue_forecast.revenue_forecast: revenue_forecast.REVENUE_FORECAST_SQL,
     routing.stream_dead_letter_split: routing.ROUTED_MESSAGES_SQL,
     routing.stream_dedup_deliveries: routing.DISTINCT_MESSAGES_SQL,

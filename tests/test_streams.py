@@ -13,12 +13,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quayside.conventions import BATCH_FILES, MARKER
+from quayside.functions.times import DAY
 from quayside.plans.dead_letter_replay import replay_dead_letters
 from quayside.plans.window_backfill import merge_late_sales
-from quayside.schemas import DELIVERY, ddl
-from quayside.sources.datasets import DATASETS
+from quayside.schemas import BUCKET_EVENT, DELIVERY, ddl
+from quayside.session import STATE_ON_DISK
+from quayside.sources import file_streams
+from quayside.sources.datasets import DATASETS, stream_dataset
 from quayside.sources.tables import Table
-from quayside.sources.topics import stream_folder_topic
+from quayside.sources.topics import subscribe
 from quayside.streaming import health, markers, routing, windows
 from quayside.streaming.closing import open_windows, start_closing_windows
 from quayside.streaming.runner import StreamOptions
@@ -42,7 +46,7 @@ def run(spark, tmp_path, table) -> Callable:
         if messages:
             name = f"{len(list(tmp_path.iterdir()))}.parquet"
             pq.write_table(arrow_table(messages, DELIVERY), tmp_path / name)
-        start(stream_folder_topic(spark, str(tmp_path)), table).awaitTermination()
+        start(subscribe(spark, str(tmp_path)), table).awaitTermination()
 
     return publish_and_run
 
@@ -117,7 +121,7 @@ def test_a_second_stream_with_its_own_checkpoint_adds_to_the_table(spark, run, t
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, table):
     options = StreamOptions(every="100 milliseconds")
-    query = routing.start_ingest(stream_folder_topic(spark, str(tmp_path)), table, options=options)
+    query = routing.start_ingest(subscribe(spark, str(tmp_path)), table, options=options)
     try:
         for count in (1, 2):
             pq.write_table(arrow_table([message(1, 1)], DELIVERY), tmp_path / "_unfinished")
@@ -153,6 +157,15 @@ def test_a_late_sale_adds_to_a_product_but_is_not_its_latest(spark, run, table):
     assert_same_rows(spark.table(table), [("A", 3, 11.0, at(9), 2.0), (None, 2, 6.0, at(2), 1.0)])
 
 
+@pytest.mark.parametrize("start", [windows.start_product_totals, windows.start_product_windows])
+def test_an_upserting_stream_updates_its_state_once_per_batch(spark, tmp_path, table, start):
+    for batch in range(2):
+        pq.write_table(arrow_table([message(1, 1)], DELIVERY), tmp_path / f"{batch}.parquet")
+        query = start(subscribe(spark, str(tmp_path)), table)
+        query.awaitTermination()
+        assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [1]
+
+
 def test_an_alert_is_withdrawn_when_good_messages_dilute_it(spark, run, table):
     run(health.start_error_alerts, *[message(1, "x")] * 3)
     assert_same_rows(spark.table(table).drop("window_date"), [(at(900), 3, 3, "BAD_TYPE")])
@@ -167,6 +180,47 @@ def test_a_late_message_splits_a_silence(spark, run, table):
     assert_same_rows(spark.table(table), [(at(300), at(600.5), 300.5)])
 
 
+def test_readiness_remembers_old_files_and_takes_very_late_deletions(spark, tmp_path, table):
+    def deliver(*events: tuple[int, str, str]) -> list[bool]:
+        rows = [
+            (0, "site", f"landing/{name}", kind, 0, at(day * DAY), at(0))
+            for day, name, kind in events
+        ]
+        batch = tmp_path / f"{len(list(tmp_path.iterdir()))}.parquet"
+        pq.write_table(arrow_table(rows, BUCKET_EVENT), batch)
+        stream = spark.readStream.schema(ddl(BUCKET_EVENT)).parquet(str(tmp_path))
+        markers.start_batch_readiness(stream, table).awaitTermination()
+        return [row.is_ready for row in spark.table(table).orderBy("marker_time").collect()]
+
+    assert deliver(*((0, name, "finalized") for name in BATCH_FILES)) == [True]
+    assert deliver((30, MARKER, "finalized")) == [True, True]
+    assert deliver((60, MARKER, "finalized")) == [True, True, True]
+    assert spark.table(f"{table}_settled").count() == len(BATCH_FILES)
+    assert deliver((40, "orders.parquet", "deleted")) == [True, True, False]
+    assert deliver((90, MARKER, "finalized")) == [True, True, False, False]
+
+
+def test_a_backlog_is_worked_off_whole_in_several_batches(spark, tmp_path, table, monkeypatch):
+    monkeypatch.setattr(file_streams, "BATCH_BYTES_PER_CORE", 1)
+    parts = tmp_path / "sales_messages.parquet"
+    parts.mkdir()
+    for part in range(3):
+        pq.write_table(arrow_table([message(part, part)], DELIVERY), parts / f"{part}.parquet")
+    query = routing.start_ingest(stream_dataset(spark, str(tmp_path), "sales_messages"), table)
+    query.awaitTermination()
+    assert (len(query.recentProgress), spark.table(table).count()) == (3, 3)
+
+
+def test_deduplication_keeps_its_state_on_disk_across_restarts(spark, tmp_path, table):
+    for batch in range(2):
+        pq.write_table(arrow_table([message(1, 1)], DELIVERY), tmp_path / f"{batch}.parquet")
+        query = routing.start_deduplication(subscribe(spark, str(tmp_path)), table)
+        query.awaitTermination()
+        assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.table(table).count() == 1
+    assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
+
+
 @pytest.mark.parametrize("crash_in", [None, "append_once", "replace"])
 def test_windows_close_once_and_late_sales_are_merged_later(spark, run, table, crash_in):
     start = partial(start_closing_windows, late_table=f"{table}_late", lateness_sec=10)

@@ -23,7 +23,8 @@ ROWS = [(1, MONDAY, "a"), (2, TUESDAY, "b"), (None, None, "c")]
 @pytest.fixture(params=["flat", "partitioned"])
 def table(request, spark, database) -> Table:
     by_day = Partitioning("folder", "date", F.col("day"))
-    return Table(spark, f"{database}.t", COLUMNS, by_day if request.param == "partitioned" else None)
+    partitioning = by_day if request.param == "partitioned" else None
+    return Table(spark, f"{database}.t", COLUMNS, partitioning)
 
 
 def frame(table: Table, rows: list[tuple]):

@@ -41,7 +41,8 @@ def test_floats_follow_the_usual_decimal_grammar(spark):
 
 def test_dates_must_be_real_and_exactly_written(spark):
     valid = {"29/02/2024": date(2024, 2, 29), "2023-12-31": date(2023, 12, 31)}
-    invalid = ["29/02/2023", "1/02/2024", "2024-1-01", " 2024-01-01", "2024-01-01T", "0000-01-01", ""]
+    invalid = ["29/02/2023", "1/02/2024", "2024-1-01", " 2024-01-01", "2024-01-01T"]
+    invalid += ["0000-01-01", ""]
     assert_maps(spark, parse_date, valid | dict.fromkeys(invalid))
 
 
