@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +21,9 @@ COMMANDS = (*files.COMMANDS, *messages.COMMANDS, *landing.COMMANDS, *queries.COM
 
 _SHOWN_ROWS = 100
 
+# What follows this in a failed stream's message is its plan, which would bury the cause.
+_STREAM_PLAN = "\n=== Streaming Query ==="
+
 log = logging.getLogger("quayside")
 
 
@@ -40,8 +44,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments["spark"] = build_session(f"quayside {command.__name__}")
     try:
         _finish(command(**arguments))
-    except JobFailed as failure:
-        log.error("%s", failure)
+    except (JobFailed, AnalysisException, StreamingQueryException) as failure:
+        log.error("%s", str(failure).partition(_STREAM_PLAN)[0])
         return 1
     return 0
 

@@ -9,7 +9,7 @@ from quayside.conventions import LANDING, LANDING_MARKER
 from quayside.plans.drop_to_warehouse import carry_batch
 from quayside.plans.folder_ship import SHIPPED_FILE, Shipment, Shipper
 from quayside.plans.landing_load import LandingLoader, ObjectEvent, Outcome
-from quayside.plans.warehouse import AtomicWarehouse, Warehouse
+from quayside.plans.warehouse import open_warehouse
 from quayside.reports.load_runs import newest_loads
 from quayside.schemas import BUCKET_EVENT, ddl
 from quayside.sources.file_streams import file_stream
@@ -60,7 +60,7 @@ def land(
     atomic: bool = False,
 ) -> Outcome:
     """Answer one object event: load, audit and archive the batch in a bucket's landing folder."""
-    loader = LandingLoader(_warehouse(spark, database, atomic))
+    loader = LandingLoader(open_warehouse(spark, database, atomic))
     return loader.handle(ObjectEvent(bucket, object_name))
 
 
@@ -79,7 +79,7 @@ def follow(
     by_name = {}
     for site in sites:
         database, _, bucket = site.rstrip("/").partition("=")
-        by_name[bucket.rpartition("/")[2]] = Site(bucket, _warehouse(spark, database, atomic))
+        by_name[bucket.rpartition("/")[2]] = Site(bucket, open_warehouse(spark, database, atomic))
     events = file_stream(spark).schema(ddl(BUCKET_EVENT)).parquet(events_folder)
     return start_landing_loads(events, by_name, table, StreamOptions(every))
 
@@ -88,26 +88,22 @@ def carry(
     spark: SparkSession, drop_folder: str, bucket: str, database: str, atomic: bool = False
 ) -> Outcome:
     """Ship a drop folder to a bucket and land it in the warehouse, in one go."""
-    return carry_batch(_warehouse(spark, database, atomic), drop_folder, bucket)
+    return carry_batch(open_warehouse(spark, database, atomic), drop_folder, bucket)
 
 
-def row_counts(spark: SparkSession, database: str, atomic: bool = False) -> DataFrame:
+def row_counts(spark: SparkSession, database: str) -> DataFrame:
     """Show the row counts of a warehouse, creating its tables if they are missing."""
-    return _warehouse(spark, database, atomic).row_counts()
+    return open_warehouse(spark, database).row_counts()
 
 
-def audit_log(spark: SparkSession, database: str, atomic: bool = False) -> DataFrame:
+def audit_log(spark: SparkSession, database: str) -> DataFrame:
     """Show the newest rows of a warehouse's audit log."""
-    return newest_loads(_warehouse(spark, database, atomic).load_log.read())
+    return newest_loads(open_warehouse(spark, database).load_log.read())
 
 
-def reset(spark: SparkSession, database: str, atomic: bool = False) -> None:
+def reset(spark: SparkSession, database: str) -> None:
     """Empty a warehouse's four data tables, keeping their definitions and the audit log."""
-    _warehouse(spark, database, atomic).reset()
-
-
-def _warehouse(spark: SparkSession, database: str, atomic: bool) -> Warehouse:
-    return AtomicWarehouse(spark, database) if atomic else Warehouse(spark, database)
+    open_warehouse(spark, database).reset()
 
 
 COMMANDS = (ship, land, follow, carry, row_counts, audit_log, reset)

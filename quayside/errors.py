@@ -24,3 +24,7 @@ class LeaseLost(JobFailed):
 
 class BadMessage(JobFailed):
     """A strict stream met a payload that it cannot use."""
+
+
+class Mismatch(JobFailed, ValueError):
+    """A table or warehouse exists already, and is not what the job needs."""

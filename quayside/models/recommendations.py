@@ -1,16 +1,18 @@
-"""Recommending what is popular among customers of similar taste.
+"""Recommending popular products, above all those of the kind that a customer favours.
 
-Customers are clustered by what they bought, and each cluster ranks all products. A customer then
-walks down their cluster's ranking, so no step scores every customer against every product.
+Customers are clustered by what they bought, and each product goes on the *shelf* of the cluster
+that it is most typical of. Each shelf ranks all products, its own with a boost. A customer walks
+down the ranking of their favourite shelf, so no step scores every customer against every product.
 """
 
+import math
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
@@ -23,6 +25,9 @@ TRAINED_UNTIL = date(2025, 1, 1)
 # Products are hashed into this many dimensions, which bounds a customer's vector and the model.
 _DIMENSIONS = 1 << 14
 
+# A product on the favourite shelf ranks like another that has this many times its buyers.
+_SHELF_BOOST = 5
+
 
 def purchases_before(tables: Mapping[str, DataFrame], day: date) -> DataFrame:
     """The distinct `customer_id` and `product_id` of the orders dated before `day`."""
@@ -32,55 +37,75 @@ def purchases_before(tables: Mapping[str, DataFrame], day: date) -> DataFrame:
     return joined.select("customer_id", "product_id").distinct()
 
 
-def recommend(purchases: DataFrame, count: int = 10, tastes: int = 16) -> DataFrame:
+def recommend(purchases: DataFrame, count: int = 10, shelves: int = 16) -> DataFrame:
     """For each buyer, `count` products that they have not bought, or as many as there are."""
     purchases = materialize(purchases)
-    customers = materialize(_cluster_by_taste(purchases, tastes))
+    clustered = lookup(purchases, _cluster_by_taste(purchases, shelves), "customer_id")
+    products = _most_typical_shelf(clustered, "product_id", shelves)
+    shelved = lookup(purchases, products, "product_id")
+    customers = _most_typical_shelf(shelved, "customer_id", shelves)
+
     # A customer's best unbought products are certain to lie within this many places.
-    places = F.sequence(F.lit(0), F.col("bought") + count - 1)
-    candidates = customers.select("customer_id", "taste", F.explode(places).alias("position"))
-    ranking = _rank_products(lookup(purchases, customers, "customer_id"), tastes)
-    unbought = lookup(candidates, ranking, ["taste", "position"], "inner").join(
-        purchases, ["customer_id", "product_id"], "left_anti"
-    )
+    places = F.sequence(F.lit(0), F.col("purchases") + count - 1)
+    candidates = customers.select("customer_id", "shelf", F.explode(places).alias("position"))
+    ranked = lookup(candidates, _rank_products(products, shelves), ["shelf", "position"], "inner")
+    unbought = ranked.join(purchases, ["customer_id", "product_id"], "left_anti")
     best = top_per_group(unbought, ["customer_id"], ["position"], count)
     return best.select("customer_id", "place", "product_id")
 
 
-def _cluster_by_taste(purchases: DataFrame, tastes: int) -> DataFrame:
-    """Each `customer_id` with the number of products `bought`, and its cluster in `taste`."""
+def _cluster_by_taste(purchases: DataFrame, shelves: int) -> DataFrame:
+    """Each `customer_id` with the number of its cluster, which is also that of a `shelf`."""
     dimension = F.pmod(F.xxhash64("product_id"), F.lit(_DIMENSIONS))
     customers, counted = materialize_measuring(
         purchases.groupBy("customer_id")
-        .agg(F.count("*").alias("bought"), F.collect_set(dimension).alias("dimensions"))
+        .agg(F.collect_set(dimension).alias("dimensions"))
         .sortWithinPartitions("customer_id"),  # seeding samples by position
         customers=F.count("*"),
     )
-    if counted["customers"] <= tastes:
-        return customers.select("customer_id", "bought", F.lit(0).alias("taste"))
+    if counted["customers"] <= shelves:
+        return customers.select("customer_id", F.lit(0).alias("shelf"))
     clustering = Pipeline(
         stages=[
             HashingTF(inputCol="dimensions", outputCol="counts", numFeatures=_DIMENSIONS),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=tastes, predictionCol="taste", initMode="random", maxIter=12, seed=0),
+            KMeans(k=shelves, predictionCol="shelf", initMode="random", maxIter=12, seed=0),
         ]
     )
-    return clustering.fit(customers).transform(customers).select("customer_id", "bought", "taste")
+    return clustering.fit(customers).transform(customers).select("customer_id", "shelf")
+
+
+def _most_typical_shelf(purchases: DataFrame, key: str, shelves: int) -> DataFrame:
+    """Each `key` with its number of `purchases`, and the `shelf` that most exceeds chance in them.
+
+    The excess is Pearson's residual, which lets neither large nor small shelves win by their size.
+    """
+    names = [f"on_{shelf}" for shelf in range(shelves)]
+    per_shelf = (F.expr(f"count_if(shelf = {shelf}) {name}") for shelf, name in enumerate(names))
+    tallies, totals = materialize_measuring(
+        purchases.groupBy(key).agg(F.count("*").alias("purchases"), *per_shelf),
+        **{name: F.expr(f"1 + coalesce(sum({name}), 0)") for name in names},
+    )
+
+    def excess(name: str) -> Column:
+        share = totals[name] / sum(totals.values())
+        return (F.col(name) - F.col("purchases") * share) / math.sqrt(share)
+
+    return tallies.withColumn("excess", F.array(*map(excess, names))).selectExpr(
+        key, "purchases", "array_position(excess, array_max(excess)) - 1 AS shelf"
+    )
 
 
-def _rank_products(purchases: DataFrame, tastes: int) -> DataFrame:
-    """Every product's `position` in every `taste`: by buyers there, then by buyers overall."""
-    per_taste = F.array(*(F.count_if(F.col("taste") == taste) for taste in range(tastes)))
+def _rank_products(products: DataFrame, shelves: int) -> DataFrame:
+    """Every product's `position` for the customers of every `shelf`."""
     scores = (
-        purchases.groupBy("product_id")
-        .agg((-F.count("*")).alias("overall"), per_taste.alias("buyers"))
-        .select("product_id", "overall", F.posexplode("buyers").alias("taste", "buyers"))
-        .withColumn("within", -F.col("buyers"))
+        products.withColumnRenamed("shelf", "own_shelf")
+        .withColumn("shelf", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shelves - 1))))
+        .withColumn("cost", F.expr(f"-purchases * IF(shelf = own_shelf, {_SHELF_BOOST}, 1)"))
     )
-    order = ["within", "overall", "product_id"]
-    ranked = with_running(scores, ["taste"], order, position=sum_before(F.lit(1)))
-    return ranked.select("taste", "position", "product_id")
+    ranked = with_running(scores, ["shelf"], ["cost", "product_id"], position=sum_before(F.lit(1)))
+    return ranked.select("shelf", "position", "product_id")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,9 @@ def with_running(
     one slice and in no fixed order, so `order` should identify a row within its group.
     """
     # Range bounds come from a sample; materializing pins them for both uses and for task retries.
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*group, F.lit(0).alias("_all")))
+    tags = {"_slice": F.spark_partition_id(), "_all": F.lit(0)}
+    sliced = materialize(rows.repartitionByRange(*group, *order).withColumns(tags))
+    sliced = sliced.withColumn("_group", F.struct(*group or ["_all"]))  # a struct joins on nulls
 
     totals = sliced.groupBy("_group", "_slice").agg(
         *(spec.aggregate(spec.value).alias(name) for name, spec in columns.items())

@@ -12,6 +12,8 @@ from datetime import UTC, datetime
 from enum import StrEnum
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from quayside.conventions import FAILED, LANDING, LANDING_MARKER, SUCCESS, extract_name
 from quayside.errors import LoadFailed
 from quayside.plans.landing_archive import LandingArchive
@@ -111,9 +113,8 @@ class LandingLoader:
         uri = f"{event.bucket}/{LANDING}/{extract_name(table)}"
         started_at = datetime.now(UTC)
         try:
-            extract = self._spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-            rows, error = self._warehouse.load(table, extract.parquet(uri), run_id), None
-        except Exception as failure:
+            rows, error = self._warehouse.load(table, self._read(uri), run_id), None
+        except Exception as failure:  # whatever it is, it must be audited and stop no other load
             rows, error = 0, str(failure) or repr(failure)
         completed_at = datetime.now(UTC)
         return AuditRow(
@@ -130,6 +131,12 @@ class LandingLoader:
             triggered_by=event.name,
         )
 
+    def _read(self, uri: str) -> DataFrame:
+        if not self._storage.exists(uri):
+            raise FileNotFoundError(f"There is no extract at {uri}")
+        reader = self._spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return reader.parquet(uri)
+
     def _audit(self, loads: list[AuditRow]) -> None:
         try:
             self._warehouse.load_log.append(literal_rows(self._spark, loads, LOAD_LOG))

@@ -7,14 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import Mismatch
 from quayside.schemas import LOAD_LOG, WAREHOUSE_TABLES, Schema
 from quayside.session import concurrently
 from quayside.sources.datasets import read_dataset, read_extracts
 from quayside.sources.partitioning import Partitioning
 from quayside.sources.scratch import scratch_database
-from quayside.sources.tables import Table, literal_rows
+from quayside.sources.tables import Table, is_stored, literal_rows
 
 AUDIT_TABLE = "load_log"
+_PUBLISHED_RUN = "published_run"
 
 # Tables that point at others come first, so a reset that is stopped leaves no dangling id.
 RESET_ORDER = ("order_items", "orders", "customers", "products")
@@ -65,6 +67,8 @@ class Warehouse:
         return reduce(DataFrame.unionByName, counts)
 
     def _create(self, name: str, columns: Schema) -> Table:
+        if is_stored(self.spark, f"{self.database}.{_PUBLISHED_RUN}"):
+            raise Mismatch(f"{self.database} already holds an atomic warehouse")
         return Table(self.spark, f"{self.database}.{name}", columns)
 
 
@@ -77,7 +81,9 @@ class AtomicWarehouse(Warehouse):
     """
 
     def __init__(self, spark: SparkSession, database: str):
-        self._published = Table(spark, f"{database}.published_run", {"run_id": "string"})
+        if any(is_stored(spark, f"{database}.{name}") for name in WAREHOUSE_TABLES):
+            raise Mismatch(f"{database} already holds a warehouse that is not atomic")
+        self._published = Table(spark, f"{database}.{_PUBLISHED_RUN}", {"run_id": "string"})
         super().__init__(spark, database)
 
     def load(self, name: str, rows: DataFrame, run_id: str) -> int:
@@ -98,10 +104,17 @@ class AtomicWarehouse(Warehouse):
             f"WHERE run_id = (SELECT run_id FROM {self._published.name})"
         )
         if self.spark.catalog.getTable(f"{self.database}.{name}").tableType != "VIEW":
-            raise ValueError(f"{self.database} already holds a warehouse that is not atomic")
+            raise Mismatch(f"{self.database}.{name} is taken by a table of someone else's")
         return runs
 
 
+def open_warehouse(spark: SparkSession, database: str, atomic: bool = False) -> Warehouse:
+    """The warehouse in a database, of the kind that it was created as; a new one if it has none."""
+    if atomic or is_stored(spark, f"{database}.{_PUBLISHED_RUN}"):
+        return AtomicWarehouse(spark, database)
+    return Warehouse(spark, database)
+
+
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of a warehouse filled from the extracts, to reconcile with their source."""
     warehouse = Warehouse(spark, scratch_database(spark))

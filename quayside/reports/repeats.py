@@ -9,6 +9,7 @@ from quayside.functions.text import base_name
 from quayside.functions.times import HOUR, slot_start
 from quayside.operators.joins import lookup
 from quayside.operators.messages import JUDGED_MESSAGES_SQL, good_messages, payload_digest
+from quayside.operators.reuse import materialize
 from quayside.operators.sales_lines import SALES_ROWS_SQL, sales_rows
 from quayside.sources.datasets import read_dataset
 
@@ -50,9 +51,12 @@ def resent_rows(sales: DataFrame) -> DataFrame:
 def redropped_files(entries: DataFrame) -> DataFrame:
     """The waiting files whose bytes their folder has archived before. Empty files do not count."""
     segments = F.split("file_path", "/")
-    files = entries.where(
-        ~F.col("is_dir") & (F.octet_length("content") > 0) & (base_name("file_path") != MARKER)
-    ).select("file_path", segments[0].alias("folder"), F.sha2("content", 256).alias("sha256"))
+    has_content = ~F.col("is_dir") & (F.octet_length("content") > 0)
+    files = materialize(
+        entries.where(has_content & (base_name("file_path") != MARKER)).select(
+            "file_path", segments[0].alias("folder"), F.sha2("content", 256).alias("sha256")
+        )
+    )
     archived = (
         files.where((F.size(segments) > 2) & (F.get(segments, 1) == ARCHIVE))
         .groupBy("folder", "sha256")

@@ -13,6 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import Mismatch
 from quayside.schemas import Schema, ddl
 from quayside.session import concurrently
 from quayside.sources.own_folders import OwnFolders
@@ -37,6 +38,11 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{clause}")
 
 
+def is_stored(spark: SparkSession, table: str) -> bool:
+    """Whether a `Table` of this name was ever created, even if the catalog has forgotten it."""
+    return Storage(spark).exists(_home_of(spark, table))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], columns: Schema) -> DataFrame:
     """A handful of bookkeeping rows as a one-partition DataFrame that needs no Python worker."""
     records = [dict(zip(columns, row, strict=True)) for row in rows]
@@ -62,12 +68,7 @@ class Table:
         self.partitioning = partitioning
         self._storage = Storage(spark)
         self._own_folders = OwnFolders(self._storage)
-        database, _, short_name = name.rpartition(".")
-        database = database or spark.catalog.currentDatabase()
-        if not spark.catalog.databaseExists(database):
-            create_database(spark, database)
-        database_folder = spark.catalog.getDatabase(database).locationUri.rstrip("/")
-        self.home = f"{database_folder}/{short_name.lower()}"
+        self.home = _home_of(spark, name)
         if spark.catalog.tableExists(name):
             self._check_columns()
         else:
@@ -83,7 +84,7 @@ class Table:
             if column.isPartition
         ]
         if len(partitionings) > 1:
-            raise ValueError(f"{name} has more than one partition column")
+            raise Mismatch(f"{name} has more than one partition column")
         columns = {column.name: column.dataType for column in declared if not column.isPartition}
         return cls(spark, name, columns, *partitionings)
 
@@ -179,7 +180,7 @@ class Table:
     def _check_columns(self) -> None:
         found = self.spark.table(self.name).dtypes
         if found != list(self._stored_columns().items()):
-            raise ValueError(
+            raise Mismatch(
                 f"{self.name} has columns ({ddl(dict(found))}), not ({ddl(self._stored_columns())})"
             )
 
@@ -267,6 +268,14 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")
 
 
+def _home_of(spark: SparkSession, table: str) -> str:
+    database, _, short_name = table.rpartition(".")
+    database = database or spark.catalog.currentDatabase()
+    if not spark.catalog.databaseExists(database):
+        create_database(spark, database)
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{short_name.lower()}"
+
+
 def _partition_spec(folder_name: str) -> str:
     column, _, value = folder_name.partition("=")
     shown = "NULL" if value == _NULL_PARTITION else _literal(unquote(value))

@@ -10,6 +10,8 @@ from quayside.sources.scratch import scratch_database
 from tests.odd_datasets import odd_rows, write_datasets
 from tests.support import settings
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,6 +22,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
+        # Many tiny queries spend their time planning and compiling, which these three shorten.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()

@@ -62,6 +62,12 @@ def test_a_strict_load_fails_the_command_and_names_the_line(spark, database, exp
     assert spark.table(f"{database}.sales").count() == 1
 
 
+def test_a_wrong_path_or_a_bad_message_fails_the_command(database, tmp_path, topic, caplog):
+    assert main(["load-sales", str(tmp_path / "nowhere"), f"{database}.sales"]) == 1
+    assert main(["ingest", str(topic), f"{database}.streamed", "--strict"]) == 1
+    assert "PATH_NOT_FOUND" in caplog.text and "BadMessage: BAD_TYPE" in caplog.text
+
+
 def test_published_sales_can_be_ingested_and_compacted(spark, database, exports, tmp_path):
     run("publish-sales", exports, tmp_path / "topic")
     run("ingest", tmp_path / "topic", f"{database}.sales", "--strict")
@@ -100,8 +106,8 @@ def test_a_batch_is_shipped_landed_and_reset(spark, database, tmp_path, capsys,
     run("land", tmp_path / "site", database, *kind)
     assert "LOADED" in capsys.readouterr().out
     assert [spark.table(f"{database}.{name}").count() for name in ("sent", "orders")] == [4, 2]
-    run("reset", database, *kind)
-    run("audit-log", database, *kind)
+    run("reset", database)
+    run("audit-log", database)
     assert spark.table(f"{database}.orders").isEmpty()
     assert capsys.readouterr().out.count("SUCCESS") == 4
 

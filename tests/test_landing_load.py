@@ -13,7 +13,7 @@ from quayside.errors import LeaseLost, LoadFailed, ShipmentFailed
 from quayside.plans.drop_to_warehouse import carry_batch
 from quayside.plans.landing_archive import LandingArchive
 from quayside.plans.landing_load import LandingLoader, ObjectEvent, Outcome
-from quayside.plans.warehouse import AtomicWarehouse, Warehouse
+from quayside.plans.warehouse import AtomicWarehouse, Warehouse, open_warehouse
 from quayside.schemas import BUCKET_EVENT, LOAD_LOG, WAREHOUSE_TABLES, ddl
 from quayside.session import concurrently
 from quayside.sources.lease import Lease
@@ -170,6 +170,17 @@ def test_the_two_kinds_of_warehouse_cannot_share_a_database(spark, warehouse):
         AtomicWarehouse(spark, warehouse.database)
 
 
+def test_an_atomic_warehouse_is_recognised_without_its_catalog_entries(spark, database, tmp_path):
+    drop_batch(tmp_path / "landing", 2)
+    notify(AtomicWarehouse(spark, database), tmp_path)
+    for entry in spark.catalog.listTables(database):
+        kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {database}.{entry.name}")
+    with pytest.raises(ValueError, match="holds an atomic warehouse"):
+        Warehouse(spark, database)
+    assert set(counts(open_warehouse(spark, database)).values()) == {2}
+
+
 def test_the_chain_starts_no_load_until_every_file_has_arrived(warehouse, tmp_path):
     drop, bucket = tmp_path / "drop", tmp_path / "bucket"
     drop_batch(drop, 3)
