@@ -65,12 +65,14 @@ def _cluster_by_taste(purchases: DataFrame, shelves: int) -> DataFrame:
     )
     if counted["customers"] <= shelves:
         return customers.select("customer_id", F.lit(0).alias("shelf"))
+    # The block solver fails if the seeding happens to pick two customers who bought the same.
+    kmeans = KMeans(k=shelves, initMode="random", maxIter=12, seed=0, solver="row")
     clustering = Pipeline(
         stages=[
             HashingTF(inputCol="dimensions", outputCol="counts", numFeatures=_DIMENSIONS),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=shelves, predictionCol="shelf", initMode="random", maxIter=12, seed=0),
+            kmeans.setPredictionCol("shelf"),
         ]
     )
     return clustering.fit(customers).transform(customers).select("customer_id", "shelf")

@@ -49,7 +49,7 @@ def segment_customers(habits: DataFrame, segments: int = 5) -> DataFrame:
     points = points.withColumn("features", features)
     for attempt in range(_MAX_FITS):  # a fit can leave a cluster empty; another seed will not
         kmeans = KMeans(k=wanted, weightCol="weight", maxIter=100, tol=0.01, seed=attempt)
-        model = kmeans.setInitSteps(2 + attempt).fit(points)
+        model = kmeans.setInitSteps(2 + attempt).setSolver("row").fit(points)
         mean_spend = F.sum("spend") / F.sum("weight")
         clusters = model.transform(points).groupBy("prediction").agg(mean_spend).collect()
         if len(clusters) == wanted:

@@ -16,7 +16,7 @@ from quayside.models.cancellations import (
 )
 from quayside.models.categories import csv_category_prediction, predict_categories
 from quayside.models.letter_families import dead_letter_families, letter_families
-from quayside.models.recommendations import product_recommendations
+from quayside.models.recommendations import product_recommendations, recommend
 from quayside.models.revenue_forecast import forecast_revenue
 from quayside.models.segments import customer_segments, segment_customers
 from quayside.operators.messages import JUDGED_MESSAGES_SQL, bad_messages
@@ -176,6 +176,11 @@ def test_recommendations_are_new_to_the_buyer_and_beat_popularity(spark, data_di
     assert sum(bool(later[customer]) for customer in earlier) < 500 or hits > 1.1 * popular_hits
 
 
+def test_many_customers_with_the_same_few_baskets_get_recommendations(spark):
+    purchases = spark.range(200).selectExpr("id AS customer_id", "id % 2 AS product_id")
+    assert_same_rows(recommend(purchases), [(buyer, 1, 1 - buyer % 2) for buyer in range(200)])
+
+
 def test_every_dead_letter_is_in_exactly_one_family(spark, data_dir):
     _, expected = run_sql(
         f"WITH {JUDGED_MESSAGES_SQL} SELECT error, count(*) FROM judged"
