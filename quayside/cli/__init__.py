@@ -13,11 +13,15 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.cli import files, landing, messages, queries
+from quayside.cli import files, landing, messages, queries, warehouse
 from quayside.errors import JobFailed
 from quayside.session import build_session
 
-COMMANDS = (*files.COMMANDS, *messages.COMMANDS, *landing.COMMANDS, *queries.COMMANDS)
+COMMANDS = [
+    command
+    for module in (files, messages, landing, warehouse, queries)
+    for command in module.COMMANDS
+]
 
 _SHOWN_ROWS = 100
 

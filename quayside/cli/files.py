@@ -5,7 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.errors import JobFailed
 from quayside.operators.sales_lines import sales_rows
-from quayside.plans import sales_by_month, sales_load, sales_merge, sales_publish, text_upper
+from quayside.plans import (
+    customer_feed,
+    sales_by_month,
+    sales_load,
+    sales_merge,
+    sales_publish,
+    text_upper,
+)
 from quayside.sources.text_files import numbered, read_lines
 from quayside.streaming import arrivals
 from quayside.streaming.runner import StreamOptions
@@ -62,6 +69,24 @@ def transfer_customers(
     return arrivals.start_customer_transfer(spark, folder, table, StreamOptions(every))
 
 
+def merge_customers(
+    spark: SparkSession, feed_path: str, table: str, extract: str | None = None
+) -> None:
+    """Merge Parquet customer feed rows into a table that has one current row per customer.
+
+    With --extract, the table first starts over from that full extract.
+    """
+    customers = customer_feed.CurrentCustomers(spark, table)
+    if extract:
+        customers.start_from(spark.read.parquet(extract))
+    customers.merge(spark.read.parquet(feed_path))
+
+
+def store_history(spark: SparkSession, feed_path: str, table: str) -> None:
+    """Rebuild the table of all customer versions from the whole Parquet customer feed."""
+    customer_feed.store_customer_history(spark.read.parquet(feed_path), table)
+
+
 COMMANDS = (
     text_upper.upper_case_files,
     load_sales,
@@ -70,4 +95,6 @@ COMMANDS = (
     publish_sales,
     watch_sales,
     transfer_customers,
+    merge_customers,
+    store_history,
 )

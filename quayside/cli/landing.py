@@ -10,7 +10,6 @@ from quayside.plans.drop_to_warehouse import carry_batch
 from quayside.plans.folder_ship import SHIPPED_FILE, Shipment, Shipper
 from quayside.plans.landing_load import LandingLoader, ObjectEvent, Outcome
 from quayside.plans.warehouse import open_warehouse
-from quayside.reports.load_runs import newest_loads
 from quayside.schemas import BUCKET_EVENT, ddl
 from quayside.sources.file_streams import file_stream
 from quayside.sources.tables import Table
@@ -91,19 +90,4 @@ def carry(
     return carry_batch(open_warehouse(spark, database, atomic), drop_folder, bucket)
 
 
-def row_counts(spark: SparkSession, database: str) -> DataFrame:
-    """Show the row counts of a warehouse, creating its tables if they are missing."""
-    return open_warehouse(spark, database).row_counts()
-
-
-def audit_log(spark: SparkSession, database: str) -> DataFrame:
-    """Show the newest rows of a warehouse's audit log."""
-    return newest_loads(open_warehouse(spark, database).load_log.read())
-
-
-def reset(spark: SparkSession, database: str) -> None:
-    """Empty a warehouse's four data tables, keeping their definitions and the audit log."""
-    open_warehouse(spark, database).reset()
-
-
-COMMANDS = (ship, land, follow, carry, row_counts, audit_log, reset)
+COMMANDS = (ship, land, follow, carry)

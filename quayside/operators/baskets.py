@@ -125,7 +125,8 @@ def _count_pairs_sparing_large_baskets(contents: DataFrame, min_baskets: int) ->
     in_large = materialize(contents.where("size IS NOT NULL"))
     largest_first = [F.desc("size"), "order_id"]
     aside = top_per_group(in_large, ["product_id"], largest_first, min_baskets - 1).select(entry)
-    candidates = materialize(_count_pairs(contents.join(aside, entry, "left_anti").fillna(1)))
+    paired = contents.join(aside, entry, "left_anti").fillna({"tiles": 1})
+    candidates = materialize(_count_pairs(paired))
 
     def holding(entries: DataFrame, member: str) -> DataFrame:
         return entries.select(entry).toDF("order_id", member)

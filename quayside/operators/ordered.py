@@ -54,7 +54,7 @@ def with_running(
     # Range bounds come from a sample; materializing pins them for both uses and for task retries.
     tags = {"_slice": F.spark_partition_id(), "_all": F.lit(0)}
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumns(tags))
-    sliced = sliced.withColumn("_group", F.struct(*group or ["_all"]))  # a struct joins on nulls
+    sliced = sliced.withColumn("_group", F.struct(*(group or ["_all"])))  # a struct joins on nulls
 
     totals = sliced.groupBy("_group", "_slice").agg(
         *(spec.aggregate(spec.value).alias(name) for name, spec in columns.items())

@@ -40,6 +40,10 @@ class Warehouse:
         """A table as any SQL reader sees it."""
         return self.spark.table(f"{self.database}.{name}")
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The four data tables by name, as the reports and models take them."""
+        return {name: self.read(name) for name in WAREHOUSE_TABLES}
+
     def load(self, name: str, rows: DataFrame, run_id: str) -> int:
         """Replace one table's content for a run, and return the number of rows."""
         return self._tables[name].replace(rows)

@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Keep stream state on disk rather than on the heap, and checkpoint only its changes.
+# Keep stream state on disk rather than on the heap. Checkpoint only its changes, and spare each
+# write the lookup that counting the rows would take.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # No result depends on these settings; they only make the jobs faster or sturdier.

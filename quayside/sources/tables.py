@@ -128,7 +128,8 @@ class Table:
         ever move in, so a repeated call moves whatever an earlier one left behind, and no more.
         """
         attempts = f"{self.home}/_batches/{batch}"
-        self._write(rows, f"{attempts}/{len(self._storage.names(attempts)):04d}")
+        if self._write(rows, f"{attempts}/{len(self._storage.names(attempts)):04d}") == 0:
+            return  # Spark writes a file even for no rows, which would only clutter the table
         staged = next(
             f"{attempts}/{name}"
             for name in self._storage.names(attempts)

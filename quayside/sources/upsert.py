@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from quayside.operators.joins import broadcast_if_small
 from quayside.sources.tables import Table
 
+# Every task writes a file per partition that it has rows for, which is harmless up to this many.
+_FEW_PARTITIONS = 4
+
 
 def upsert(
     table: Table, changes: DataFrame, key: Sequence[str], keep: Column | None = None
@@ -28,7 +31,8 @@ def upsert(
     stored = table.read(touched).withColumn("_is_change", F.lit(False))
     both = stored.unionByName(changes.select(*table.columns, F.lit(True).alias("_is_change")))
     merged = _newest_per_key(both, key, ["_is_change"])
-    _rewrite(table, touched, table.clustered(merged if keep is None else merged.where(keep)))
+    kept = merged if keep is None else merged.where(keep)
+    _rewrite(table, touched, _in_few_files(table, touched, kept))
 
 
 def upsert_newest(
@@ -39,15 +43,16 @@ def upsert_newest(
     Batches may therefore be merged in any order, and again. Stored rows whose key is not in a
     batch are copied without a shuffle, as long as the batch's keys measure small.
     """
-    keys = broadcast_if_small(rows.select(*key).distinct())
-    touched = _touched_partitions(table, keys)
+    touched = _touched_partitions(table, rows)
     if touched == []:
         return
-    stored = table.read(touched)
-    rivals = _by_key(stored, keys, key, "left_semi").unionByName(rows.select(*table.columns))
-    newest = _newest_per_key(rivals, key, version)
-    unchanged = _by_key(stored, keys, key, "left_anti")
-    _rewrite(table, touched, unchanged.unionByName(table.clustered(newest).select(*table.columns)))
+    unchanged, rivals = table.read(touched), rows.select(*table.columns)
+    if not unchanged.isEmpty():
+        keys = broadcast_if_small(rows.select(*key).distinct())
+        rivals = _by_key(unchanged, keys, key, "left_semi").unionByName(rivals)
+        unchanged = _by_key(unchanged, keys, key, "left_anti")
+    newest = _in_few_files(table, touched, _newest_per_key(rivals, key, version))
+    _rewrite(table, touched, unchanged.unionByName(newest))
 
 
 def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -70,6 +75,11 @@ def _touched_partitions(table: Table, changes: DataFrame) -> list | None:
     return table.partitions_of(changes) if table.partitioning else None
 
 
+def _in_few_files(table: Table, touched: list | None, rows: DataFrame) -> DataFrame:
+    is_scattered = touched is not None and len(touched) > _FEW_PARTITIONS
+    return (table.clustered(rows) if is_scattered else rows).select(*table.columns)
+
+
 def _rewrite(table: Table, touched: list | None, rows: DataFrame) -> None:
     if touched is None:
         table.replace(rows)

@@ -48,7 +48,10 @@ def start_stream(
     options: StreamOptions,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand every micro-batch of `rows` to `write`, which must be safe to repeat."""
+    """Hand every micro-batch of `rows` to `write`, which must be safe to repeat.
+
+    The stream is named after `target`, so a session refuses a second one into that table at once.
+    """
     checkpoint = options.checkpoint or f"{target.home}/_checkpoint"
 
     @cache
@@ -60,7 +63,8 @@ def start_stream(
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     return (
-        rows.writeStream.outputMode(output_mode)
+        rows.writeStream.queryName(target.name)
+        .outputMode(output_mode)
         .foreachBatch(write_batch)
         .trigger(**trigger)
         .start(checkpointLocation=checkpoint)

@@ -8,12 +8,11 @@ import pytest
 from quayside.cli import COMMANDS, landing, main
 from quayside.cli.messages import VIEWS
 from quayside.cli.queries import named_queries
+from quayside.cli.warehouse import LOG_REPORTS, TABLE_REPORTS
 from quayside.conventions import LANDING_MARKER
-from quayside.schemas import BUCKET_EVENT, DELIVERY
+from quayside.schemas import BUCKET_EVENT, CUSTOMER_FEED, DELIVERY
+from tests.samples import HEADER, drop_batch, message, sale
 from tests.support import Crash, arrow_table, assert_same_rows, at
-from tests.test_file_jobs import HEADER, sale
-from tests.test_landing_load import drop_batch
-from tests.test_streams import message
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -140,6 +139,30 @@ def test_an_incomplete_batch_fails_the_command(database, tmp_path, caplog):
     assert "could not load: customers, order_items, products" in caplog.text
 
 
+def test_reports_and_derived_tables_work_on_a_landed_warehouse(spark, database, tmp_path, capsys):
+    drop_batch(tmp_path / "landing", 2)
+    run("land", tmp_path, database, "--atomic")
+    for name in [*TABLE_REPORTS, *LOG_REPORTS]:
+        run("report", name, database)
+    assert "SUCCESS" in capsys.readouterr().out
+    assert main(["report", "no-such-report", database]) == 1
+    run("derive", database)
+    derived = ("sound_order_items", "sound_order_items_quarantine", "order_line_facts")
+    assert [spark.table(f"{database}.{name}").count() for name in derived] == [0, 1, 1]
+
+
+def test_a_customer_feed_gives_current_rows_and_a_history(spark, database, tmp_path):
+    feed = [("feed", row, at(row), 7, f"name {row}", None, None, None, None) for row in (1, 2)]
+    pq.write_table(arrow_table(feed, CUSTOMER_FEED), tmp_path / "feed")
+    drop_batch(tmp_path, 1, ["customers"])
+    extract = tmp_path / "customers.parquet"
+    run("merge-customers", tmp_path / "feed", f"{database}.current", "--extract", extract)
+    run("store-history", tmp_path / "feed", f"{database}.history")
+    current = spark.table(f"{database}.current").select("customer_id", "name")
+    assert_same_rows(current, [(1, None), (7, "name 2")])
+    assert spark.table(f"{database}.history").count() == 2
+
+
 def test_a_named_query_is_listed_and_written_out(spark, sample_dir, tmp_path, capsys):
     run("queries")
     assert "load_log_head" in capsys.readouterr().out

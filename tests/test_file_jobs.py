@@ -20,16 +20,9 @@ from quayside.sources.text_files import numbered, read_lines
 from quayside.sources.topics import subscribe
 from quayside.streaming.arrivals import start_customer_transfer, start_sales_arrivals
 from quayside.streaming.routing import start_deduplication
+from tests.samples import HEADER, sale
 from tests.support import arrow_table, assert_same_rows, at, frame_of, run_sql, settings
 
-HEADER = ",".join(SALES)
-
-
-def sale(row_id: object, amount: object = 1.5, order_date: str = "") -> str:
-    fields = dict.fromkeys(SALES, "")
-    fields |= {"row_id": row_id, "order_date": order_date, "sales": amount}
-    return ",".join(map(str, fields.values()))
-
 
 def export(spark, name: str, *lines: str):
     return frame_of(spark, [(name, n, x) for n, x in enumerate([HEADER, *lines], 1)], FILE_LINE)

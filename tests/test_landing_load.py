@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from quayside.conventions import BATCH_FILES, LANDING_MARKER, MARKER, extract_name
+from quayside.conventions import BATCH_FILES, LANDING_MARKER, MARKER
 from quayside.errors import LeaseLost, LoadFailed, ShipmentFailed
 from quayside.plans.drop_to_warehouse import carry_batch
 from quayside.plans.landing_archive import LandingArchive
@@ -20,19 +20,10 @@ from quayside.sources.lease import Lease
 from quayside.sources.storage import Storage
 from quayside.sources.tables import Table
 from quayside.streaming.landing import Site, start_landing_loads
+from tests.samples import drop_batch
 from tests.support import Crash, arrow_table, assert_same_rows, at, crashing
 
 
-def drop_batch(folder: Path, rows: int, tables=WAREHOUSE_TABLES) -> None:
-    """Extracts that each hold the same row `rows` times, and then the marker."""
-    folder.mkdir(exist_ok=True)
-    for table in tables:
-        columns = WAREHOUSE_TABLES[table]
-        row = (1, *[None] * (len(columns) - 1))
-        pq.write_table(arrow_table([row] * rows, columns), folder / extract_name(table))
-    (folder / MARKER).touch()
-
-
 def notify(warehouse: Warehouse, bucket: Path, name: str = LANDING_MARKER, **options) -> Outcome:
     return LandingLoader(warehouse, **options).handle(ObjectEvent(str(bucket), name))
 

@@ -3,7 +3,6 @@
 The messages, the broken ones included, are made up for the tests.
 """
 
-import json
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -26,13 +25,10 @@ from quayside.sources.topics import subscribe
 from quayside.streaming import health, markers, routing, windows
 from quayside.streaming.closing import open_windows, start_closing_windows
 from quayside.streaming.runner import StreamOptions
+from tests.samples import message
 from tests.support import Crash, arrow_table, assert_same_rows, at, crashing, run_sql
 
 
-def message(second: float, sales: object, product: str = "A") -> tuple:
-    return 0, json.dumps({"product": product, "sales": sales}).encode(), at(second), at(second)
-
-
 @pytest.fixture
 def table(database) -> str:
     return f"{database}.result"
