@@ -15,7 +15,7 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup
+from quayside.operators.joins import broadcast_if_small, lookup
 from quayside.operators.ordered import sum_before, top_per_group, with_running
 from quayside.operators.reuse import materialize, materialize_measuring
 from quayside.sources.datasets import read_extracts
@@ -42,13 +42,14 @@ def recommend(purchases: DataFrame, count: int = 10, shelves: int = 16) -> DataF
     purchases = materialize(purchases)
     clustered = lookup(purchases, _cluster_by_taste(purchases, shelves), "customer_id")
     products = _most_typical_shelf(clustered, "product_id", shelves)
-    shelved = lookup(purchases, products, "product_id")
+    shelved = lookup(purchases, broadcast_if_small(products), "product_id")
     customers = _most_typical_shelf(shelved, "customer_id", shelves)
 
     # A customer's best unbought products are certain to lie within this many places.
     places = F.sequence(F.lit(0), F.col("purchases") + count - 1)
     candidates = customers.select("customer_id", "shelf", F.explode(places).alias("position"))
-    ranked = lookup(candidates, _rank_products(products, shelves), ["shelf", "position"], "inner")
+    ranking = broadcast_if_small(_rank_products(products, shelves))
+    ranked = lookup(candidates, ranking, ["shelf", "position"], "inner")
     unbought = ranked.join(purchases, ["customer_id", "product_id"], "left_anti")
     best = top_per_group(unbought, ["customer_id"], ["position"], count)
     return best.select("customer_id", "place", "product_id")

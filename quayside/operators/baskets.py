@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup
+from quayside.operators.joins import broadcast_if_small, lookup
 from quayside.operators.ordered import top_per_group
 from quayside.operators.reuse import materialize, materialize_measuring
 
@@ -29,14 +29,15 @@ def frequent_pairs(
 
     Comes with `pair_baskets`, and with each product's own count in `baskets_a` and `baskets_b`.
     """
-    products = materialize(baskets_per_product(contents).where(F.col("baskets") >= min_baskets))
+    is_frequent = F.col("baskets") >= min_baskets
+    products = broadcast_if_small(baskets_per_product(contents).where(is_frequent))
     contents = lookup(contents, products.select("product_id"), "product_id", "inner")
     sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
     large, found = materialize_measuring(
         sizes.where(F.col("size") > large_basket), baskets=F.count("*")
     )
     if found["baskets"]:
-        tiles = large.withColumn("tiles", F.ceil(F.col("size") / large_basket))
+        tiles = broadcast_if_small(large.withColumn("tiles", F.ceil(F.col("size") / large_basket)))
         pairs = _count_pairs_sparing_large_baskets(lookup(contents, tiles, "order_id"), min_baskets)
     else:
         pairs = _count_pairs(contents.withColumn("tiles", F.lit(1)))
@@ -59,7 +60,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
         )
     )
     # A basket keeps only products of frequent pairs: at most len(contents) / min_baskets.
-    linked = links.select(F.explode("members").alias("product_id")).distinct()
+    linked = broadcast_if_small(links.select(F.explode("members").alias("product_id")).distinct())
     baskets = materialize(
         lookup(contents, linked, "product_id", "inner")
         .groupBy("order_id")
@@ -70,7 +71,8 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     levels = [links]
     while True:
         counted = (
-            baskets.join(_grow(levels[-1], links), "rarest")
+            baskets.where(F.size("basket") >= len(levels) + 2)
+            .join(broadcast_if_small(_grow(levels[-1], links)), "rarest")
             .where("forall(members, member -> array_contains(basket, member))")
             .groupBy("members")
             .agg(F.count("*").alias("baskets"))

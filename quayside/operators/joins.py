@@ -3,12 +3,21 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from quayside.operators.reuse import materialize_measuring
 
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
@@ -35,7 +44,11 @@ def lookup(
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Materialize flat rows, and mark them for broadcast if they measure at most `limit` bytes."""
+    """Materialize rows, and mark them for broadcast if they measure at most `limit` bytes.
+
+    Spark takes any aggregate of a large table to be large, and learns better only after it has
+    shuffled the other side of the join. Measuring first saves that shuffle.
+    """
     rows, size = _measure(rows)
     return F.broadcast(rows) if size <= limit else rows
 
@@ -61,10 +74,22 @@ def stream_lookup(
 
 
 def _measure(rows: DataFrame) -> tuple[DataFrame, int]:
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(
-        (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts),
-        F.lit(_BYTES_PER_FIELD * len(rows.columns)),
-    )
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
     rows, measured = materialize_measuring(rows, size=F.sum(row_bytes))
     return rows, measured["size"] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType():
+            sizes = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
+            content = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
+        case StructType():
+            content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+        case MapType() | VariantType():
+            raise TypeError(f"Cannot measure a column of type {kind.simpleString()}")
+        case _:
+            return F.lit(_BYTES_PER_FIELD)
+    return _BYTES_PER_FIELD + F.coalesce(content, F.lit(0))

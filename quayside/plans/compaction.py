@@ -24,13 +24,11 @@ def compact(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYT
 
 def file_statistics(table: Table) -> DataFrame:
     """The number of `files` and their `bytes` for each `partition`, a struct of its value."""
-    files = _with_partition(table).selectExpr(
-        "partition", "_metadata.file_path", "_metadata.file_size"
-    )
     return (
-        files.distinct()
+        _with_partition(table)
+        .where("_metadata.row_index = 0")
         .groupBy("partition")
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+        .agg(F.count("*").alias("files"), F.sum("_metadata.file_size").alias("bytes"))
     )
 
 

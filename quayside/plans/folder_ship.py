@@ -18,7 +18,7 @@ from quayside.conventions import ARCHIVE, FAILED, LANDING, MARKER, SUCCESS
 from quayside.errors import ShipmentFailed
 from quayside.functions.text import stamped_name
 from quayside.functions.times import utc_clock, utc_date
-from quayside.operators.reuse import materialize
+from quayside.operators.reuse import materialize, materialize_measuring
 from quayside.schemas import Schema
 from quayside.sources import drop_folders
 from quayside.sources.file_trees import FileTree, for_each_record, spread
@@ -47,6 +47,7 @@ SHIPPED_FOLDER: Schema = {
 _FILE: Schema = {"folder": "string", "name": "string"}
 _LISTED: Schema = _FILE | {
     "part": "string",
+    "size_bytes": "bigint",
     "modified_ns": "bigint",
     "clock": "timestamp",
     "is_archived": "boolean",
@@ -100,26 +101,34 @@ class Shipper:
     def ship_subfolders(self) -> Shipment:
         """Ship each ready folder directly under `source` to `<store>/<folder>/<prefix>/`."""
         subfolders = partial(drop_folders.list_subfolders, self._source)
-        folders = for_each_record(self._root, subfolders, {"folder": "string"})
-        return self._ship(spread(folders, "folder"))
+        folders, found = materialize_measuring(
+            for_each_record(self._root, subfolders, {"folder": "string"}), folders=F.count("*")
+        )
+        return self._ship(spread(folders, "folder", found["folders"]))
 
     def _ship(self, folders: DataFrame) -> Shipment:
         # Each step is stored before the next changes any file, so no retried task lists a folder
         # that is half shipped, and reading the reports later repeats no work.
         list_files = partial(drop_folders.list_if_ready, self._source, self._in_parts)
-        listing = materialize(for_each_record(folders, list_files, _LISTED))
-        copies = materialize(self._copy(listing))
-        files = materialize(self._archive(listing, copies))
-        closed = materialize(self._close_batches(files))
+        is_new = ~F.col("is_archived")
+        listing, found = materialize_measuring(
+            for_each_record(folders, list_files, _LISTED),
+            folders=F.count_if(is_new & (F.col("name") == MARKER)),
+            files=F.count_if(is_new),
+            size_bytes=F.coalesce(F.sum("size_bytes"), F.lit(0)),
+        )
+        copies = materialize(self._copy(listing, found["files"], found["size_bytes"]))
+        files = materialize(self._archive(listing, copies, found["files"]))
+        closed = materialize(self._close_batches(files, found["folders"]))
         return Shipment(files.where("NOT is_marker").select(*SHIPPED_FILE), closed)
 
-    def _copy(self, listing: DataFrame) -> DataFrame:
+    def _copy(self, listing: DataFrame, count: int, size_bytes: int) -> DataFrame:
         pieces = listing.where(~F.col("is_archived") & (F.col("name") != MARKER))
         pieces = pieces.withColumns(self._paths("name", "part"))
         copy = partial(drop_folders.copy_to_store, self._source, self._store)
-        return for_each_record(spread(pieces, "file_path"), copy, _COPIED)
+        return for_each_record(spread(pieces, "file_path", count, size_bytes), copy, _COPIED)
 
-    def _archive(self, listing: DataFrame, copies: DataFrame) -> DataFrame:
+    def _archive(self, listing: DataFrame, copies: DataFrame, count: int) -> DataFrame:
         outcomes = copies.groupBy(*_FILE).agg(
             F.sum("size_bytes").alias("size_bytes"),
             F.min("sha256").alias("sha256"),
@@ -133,9 +142,9 @@ class Shipper:
         )
         archive = partial(drop_folders.archive_if_copied, self._source, self._store)
         reported = SHIPPED_FILE | {"is_marker": "boolean"}
-        return for_each_record(spread(files, "file_path"), archive, reported)
+        return for_each_record(spread(files, "file_path", count), archive, reported)
 
-    def _close_batches(self, files: DataFrame) -> DataFrame:
+    def _close_batches(self, files: DataFrame, count: int) -> DataFrame:
         marker = F.struct("file_path", "blob_name", "archive_path", "clock")
         batches = files.groupBy("folder").agg(
             F.count_if(F.col("status") == SUCCESS).alias("shipped"),
@@ -144,7 +153,7 @@ class Shipper:
         )
         announce_in = self._store if self._announce else None
         close = partial(drop_folders.close_batch, self._source, announce_in)
-        return for_each_record(spread(batches, "marker"), close, SHIPPED_FOLDER)
+        return for_each_record(spread(batches, "marker", count), close, SHIPPED_FOLDER)
 
     def _paths(self, *segments: str) -> dict[str, Column]:
         return {

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import HOUR, MINUTE, seconds_between, slot_index, slot_start, utc_date
-from quayside.operators.joins import lookup
+from quayside.operators.joins import broadcast_if_small, lookup
 from quayside.operators.messages import JUDGED_MESSAGES_SQL, finite_sales, good_messages
 from quayside.operators.ordered import min_after, with_running, with_trailing
 from quayside.operators.reuse import materialize, materialize_measuring
@@ -50,7 +50,7 @@ def loss_by_lateness(
     )
 
     losses = (
-        lookup(sales, per_window, "minute")
+        lookup(sales, broadcast_if_small(per_window), "minute")
         .select("minute", "sales", "delivered_at", F.inline("closings"))
         .where("delivered_at > closed_at")
         .groupBy("lateness_sec")

@@ -9,6 +9,7 @@ import time
 import uuid
 from collections.abc import Collection, Iterator
 
+from pyarrow.fs import FileInfo
 from pyspark import cloudpickle
 
 from quayside.conventions import ARCHIVE, EMPTY, FAILED, MARKER, SUCCESS
@@ -31,10 +32,10 @@ def list_if_ready(source: FileTree, in_parts: Collection[str], row: dict) -> Ite
     for entry in source.entries(folder):
         file = new | {"name": entry.base_name}
         if entry.is_file:
-            yield file | {"modified_ns": entry.mtime_ns}
+            yield file | _version(entry)
         elif entry.base_name in in_parts:
             for part in source.files(posixpath.join(folder, entry.base_name)):
-                yield file | {"part": part.base_name, "modified_ns": part.mtime_ns}
+                yield file | _version(part) | {"part": part.base_name}
     for entry in source.entries(posixpath.join(folder, ARCHIVE, f"{marker.mtime:%Y-%m-%d}")):
         yield new | {"name": entry.base_name, "is_archived": True}
 
@@ -85,6 +86,10 @@ def close_batch(source: FileTree, announce_in: FileTree | None, batch: dict) ->
     yield batch | {"status": status, "marker_kept": source.exists(marker["file_path"])}
 
 
+def _version(file: FileInfo) -> dict:
+    return {"size_bytes": file.size, "modified_ns": file.mtime_ns}
+
+
 def _set_aside_foreign_parts(source: FileTree, store: FileTree, file: dict) -> None:
     """Parts left by an earlier batch that was never loaded would be read as part of this one."""
     stored = file["blob_name"]

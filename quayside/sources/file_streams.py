@@ -5,6 +5,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
+# By default Spark silently skips a new file that was last written over a week before the newest.
+_ANY_AGE = "36500d"
+
 
 def file_stream(spark: SparkSession, **options: object) -> DataStreamReader:
     """A reader that works off a backlog in batches which the cluster can cache and redo.
@@ -16,4 +19,4 @@ def file_stream(spark: SparkSession, **options: object) -> DataStreamReader:
         shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
         cores = max(spark.sparkContext.defaultParallelism, shuffle_width)
         options.setdefault("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-    return spark.readStream.options(**options)
+    return spark.readStream.option("maxFileAge", _ANY_AGE).options(**options)

@@ -24,6 +24,11 @@ from quayside.schemas import Schema, ddl
 _CHUNK_BYTES = 8 * 1024 * 1024
 _RECORDS_PER_BATCH = 10_000
 
+_FILES_PER_TASK = 10_000
+_BYTES_PER_TASK = 1024**3
+# Files are dealt out by hash, so a few large ones need spare tasks to avoid sharing one.
+_TASKS_PER_FILE = 2
+
 
 class FileTree:
     """The files below one root URI, addressed by slash-separated relative paths."""
@@ -116,9 +121,15 @@ def for_each_record(
     return rows.mapInArrow(run, schema)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out to all cores: they are tiny, but each stands for slow file-system calls."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+def spread(rows: DataFrame, key: str, count: int, size_bytes: int = 0) -> DataFrame:
+    """Deal out `count` rows, which are tiny but stand for slow calls on `size_bytes` of files.
+
+    All cores get work, and a large job gets more tasks than that, so that each is cheap to retry
+    and an elastic cluster sees a reason to grow.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, count // _FILES_PER_TASK, size_bytes // _BYTES_PER_TASK)
+    return rows.repartition(max(1, min(tasks, count * _TASKS_PER_FILE)), key)
 
 
 # This code travels with the tasks, so executors need not have the package installed.

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -112,6 +113,14 @@ def test_each_transfer_appends_only_new_files(spark, database, tmp_path):
         assert_same_rows(spark.table(f"{database}.customers"), [customer] * 2 * transfer)
 
 
+def test_a_file_that_arrives_years_after_it_was_written_is_loaded(spark, database, tmp_path):
+    for name, written_at in [("new.csv", None), ("old.csv", (0, 0))]:
+        (tmp_path / name).write_text("\n".join([HEADER, sale(1)]))
+        os.utime(tmp_path / name, written_at)
+        start_sales_arrivals(spark, str(tmp_path), f"{database}.sales").awaitTermination()
+    assert spark.table(f"{database}.sales").count() == 2
+
+
 def test_merged_exports_may_come_in_any_order_and_again(spark, database):
     older = export(spark, "2024-01.csv", sale(7, 1), sale(8, 2), "broken")
     newer = export(spark, "2024-02.csv", sale("007", 3), sale("+7", 4), sale(8, "x"))

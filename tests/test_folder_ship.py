@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 
 from quayside.plans.folder_ship import Shipper
-from quayside.sources.file_trees import FileTree
+from quayside.sources.file_trees import FileTree, spread
 from tests.support import assert_same_rows, at
 
 DAY = "archive/2025-03-30"
@@ -176,3 +176,11 @@ def test_a_file_rewritten_after_its_copy_is_not_archived(spark, source, store):
     (file,) = Shipper(spark, str(source), SlowStore(store.as_uri())).ship().files.collect()
     assert file.status == "FAILED" and "changed while it was being shipped" in file.error
     assert sorted(files_in(source)) == ["a", "complete.txt"]
+
+
+@pytest.mark.parametrize(
+    "files, gibibytes, tasks", [(0, 0, 1), (3, 900, 6), (5000, 900, 900), (10**7, 1, 1000)]
+)
+def test_the_number_of_tasks_follows_the_work(spark, files, gibibytes, tasks):
+    dealt = spread(spark.range(1), "id", files, gibibytes * 1024**3)
+    assert dealt.rdd.getNumPartitions() == tasks

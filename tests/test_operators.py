@@ -101,6 +101,13 @@ def test_a_side_is_broadcast_only_if_it_measures_small(series, limit, is_broadca
         assert_same_rows(joined, expected)
 
 
+@pytest.mark.parametrize("length, is_broadcast", [(1, True), (1000, False)])
+def test_nested_values_count_towards_the_size_of_a_side(spark, length, is_broadcast):
+    per_key = spark.range(3).selectExpr("id", f"array_repeat(struct(id, 'text'), {length}) AS list")
+    joined = lookup(spark.range(9), broadcast_if_small(per_key, limit=10_000), "id")
+    assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = Random(5).sample(range(1000, 1400), 400)
     edges = [*pairwise(chain), *((999, leaf) for leaf in range(300, 700)), (1, 2), (2, 3), (3, 1)]
