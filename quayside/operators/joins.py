@@ -68,7 +68,8 @@ def stream_lookup(
     per_key, size = _measure(per_key)
     if size <= limit:
         return stream.join(F.broadcast(per_key), on, "left")
-    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(salts)))
+    # Salting by input partition rather than by value spreads identical rows as well.
+    salted = stream.withColumn("_salt", F.spark_partition_id() % salts)
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [on, "_salt"], "left").drop("_salt")
 

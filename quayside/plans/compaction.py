@@ -11,8 +11,9 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def compact(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Give each partition, or an unpartitioned table, one file per `target_bytes`, at least one.
+    """Rewrite a table's small files into large ones, changing no row.
 
+    Each partition, or an unpartitioned table, gets one file per `target_bytes`, and at least one.
     Partitions that are compact already are left alone. The others are written to new folders and
     switched over one by one, so a stop loses and doubles nothing. Pause the table's stream first.
     """

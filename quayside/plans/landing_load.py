@@ -37,6 +37,8 @@ class ObjectEvent(NamedTuple):
 
 
 class Outcome(StrEnum):
+    """What the loader made of an event."""
+
     IGNORED = "IGNORED"  # the event is not about the marker
     SKIPPED = "SKIPPED"  # the marker is gone, so the event is a duplicate
     RESUMED = "RESUMED"  # an interrupted run's archiving was finished

@@ -91,12 +91,15 @@ class AtomicWarehouse(Warehouse):
         super().__init__(spark, database)
 
     def load(self, name: str, rows: DataFrame, run_id: str) -> int:
+        """Store one table of a run where no reader looks yet."""
         return self._tables[name].replace_partitions(rows.withColumn("run_id", F.lit(run_id)))
 
     def publish(self, run_id: str) -> None:
+        """Switch all four tables to a run at once."""
         self._published.replace(literal_rows(self.spark, [(run_id,)], self._published.columns))
 
     def reset(self) -> None:
+        """Publish no run, which empties all four tables at once."""
         self._published.truncate()
 
     def _create(self, name: str, columns: Schema) -> Table:

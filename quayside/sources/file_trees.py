@@ -38,9 +38,11 @@ class FileTree:
         self.root = root.rstrip("/")
 
     def info(self, path: str) -> fs.FileInfo:
+        """The type, size and modification time of what is at a path."""
         return self.system.get_file_info(f"{self.root}/{path}")
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
         return self.info(path).type != fs.FileType.NotFound
 
     def entries(self, folder: str) -> list[fs.FileInfo]:

@@ -22,10 +22,12 @@ class Storage:
         return system.makeQualified(target).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
         system, target = self._resolve(path)
         return system.exists(target)
 
     def is_file(self, path: str) -> bool:
+        """Whether there is a file, rather than a folder or nothing, at a path."""
         system, target = self._resolve(path)
         return system.isFile(target)
 
@@ -53,6 +55,7 @@ class Storage:
         return sorted(status.getPath().getName() for status in system.listStatus(target))
 
     def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, if they are missing."""
         system, target = self._resolve(folder)
         system.mkdirs(target)
 
@@ -80,6 +83,7 @@ class Storage:
             raise OSError(f"Could not move {source} to {destination}")
 
     def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
         system, target = self._resolve(path)
         stream = system.open(target)
         try:
@@ -88,6 +92,7 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str = "") -> None:
+        """Create or overwrite a small file."""
         system, target = self._resolve(path)
         stream = system.create(target, True)
         try:

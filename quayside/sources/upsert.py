@@ -1,7 +1,7 @@
 """Merging changed rows into a table by key.
 
 Only the partitions that the changes touch are rewritten, so the partition must follow from the
-key. Null keys equal each other. The changes are read twice: cache them if they are costly.
+key. Null keys equal each other. The changes are read several times: cache costly ones.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,9 @@ from quayside.sources.tables import Table
 # Every task writes a file per partition that it has rows for, which is harmless up to this many.
 _FEW_PARTITIONS = 4
 
+# Beyond this share of the stored rows, picking out a batch's keys costs more than it saves.
+_SMALL_BATCH_SHARE = 0.25
+
 
 def upsert(
     table: Table, changes: DataFrame, key: Sequence[str], keep: Column | None = None
@@ -40,14 +43,14 @@ def upsert_newest(
 ) -> None:
     """Leave each key the row with the greatest `version` columns, stored or new.
 
-    Batches may therefore be merged in any order, and again. Stored rows whose key is not in a
-    batch are copied without a shuffle, as long as the batch's keys measure small.
+    Batches may therefore be merged in any order, and again. A small batch competes only with the
+    stored rows of its own keys, and the others are copied without a shuffle.
     """
     touched = _touched_partitions(table, rows)
     if touched == []:
         return
     unchanged, rivals = table.read(touched), rows.select(*table.columns)
-    if not unchanged.isEmpty():
+    if (stored_rows := unchanged.count()) and rows.count() < _SMALL_BATCH_SHARE * stored_rows:
         keys = broadcast_if_small(rows.select(*key).distinct())
         rivals = _by_key(unchanged, keys, key, "left_semi").unionByName(rivals)
         unchanged = _by_key(unchanged, keys, key, "left_anti")

@@ -1,6 +1,7 @@
 """Streams that store sales messages row by row: plain, validated, or without redeliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.errors import BadMessage
@@ -104,10 +105,26 @@ def start_deduplication(
     messages = good_messages(deliveries).select(*STORED_MESSAGE, payload_digest().alias("digest"))
     if lateness:
         messages = messages.withWatermark("publish_time", lateness)
-    first_deliveries = messages.dropDuplicates(["message_id", "publish_time", "digest"])
     spark = deliveries.sparkSession
     with defaults(spark, STATE_ON_DISK):  # one entry per message would not fit on the heap
-        return start_appending(first_deliveries, message_table(spark, table), options)
+        return start_appending(_new_only(messages), message_table(spark, table), options, "update")
+
+
+def _new_only(messages: DataFrame) -> DataFrame:
+    """Each message once, in the first batch that holds it.
+
+    `dropDuplicates` would send all copies of a message to one task, whereas an aggregate combines
+    them first. In a stream `current_timestamp` is the batch's own time, also when it is replayed.
+    """
+    return (
+        messages.withColumn("batch_time", F.current_timestamp())
+        .groupBy("message_id", "publish_time", "digest", "product")
+        .agg(
+            F.max("sales").alias("sales"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .where("is_new")
+    )
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,11 +71,15 @@ def start_stream(
     )
 
 
-def start_appending(rows: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
-    """Append each row of a stream to `target` exactly once."""
-    return start_stream(
-        rows, lambda batch: target.append_once(batch.rows, batch.name), target, options
-    )
+def start_appending(
+    rows: DataFrame, target: Table, options: StreamOptions, output_mode: str = "append"
+) -> StreamingQuery:
+    """Append each row that a stream emits to `target` exactly once."""
+
+    def write(batch: Batch) -> None:
+        target.append_once(batch.rows, batch.name)
+
+    return start_stream(rows, write, target, options, output_mode)
 
 
 def start_upserting(

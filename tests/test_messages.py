@@ -109,6 +109,12 @@ def test_a_product_of_any_length_is_read_whole(spark):
     assert_same_rows(judge(payloads).select(F.length("product"), "error"), [(24_000_000, None)])
 
 
+def test_endless_nesting_is_refused_and_stops_nothing(spark):
+    nested = [b'{"product":"A","sales":1,"x":%b}' % (b"[" * n + b"]" * n) for n in (900, 10**5)]
+    errors = judge(frame_of(spark, zip(nested), PAYLOAD)).select("error")
+    assert_same_rows(errors, [(None,), (INVALID_JSON,)])
+
+
 def test_absent_keys_give_nulls_when_none_is_required(spark):
     payloads = frame_of(spark, zip([b"{}", b'{"sales": 2}', b'{"sales": "2"}']), PAYLOAD)
     assert_same_rows(

@@ -14,6 +14,8 @@ from pyspark.errors import StreamingQueryException
 
 from quayside.conventions import BATCH_FILES, MARKER
 from quayside.functions.times import DAY
+from quayside.operators.joins import stream_lookup
+from quayside.operators.messages import finite_sales
 from quayside.plans.dead_letter_replay import replay_dead_letters
 from quayside.plans.window_backfill import merge_late_sales
 from quayside.schemas import BUCKET_EVENT, DELIVERY, ddl
@@ -24,7 +26,7 @@ from quayside.sources.tables import Table
 from quayside.sources.topics import subscribe
 from quayside.streaming import health, markers, routing, windows
 from quayside.streaming.closing import open_windows, start_closing_windows
-from quayside.streaming.runner import StreamOptions
+from quayside.streaming.runner import StreamOptions, start_appending
 from tests.samples import message
 from tests.support import Crash, arrow_table, assert_same_rows, at, crashing, run_sql
 
@@ -207,6 +209,29 @@ def test_a_backlog_is_worked_off_whole_in_several_batches(spark, tmp_path, table
     assert (len(query.recentProgress), spark.table(table).count()) == (3, 3)
 
 
+@pytest.mark.parametrize("lateness", [None, "1 hour"])
+def test_deduplication_stores_a_message_once_although_its_batch_is_replayed(
+    spark, run, table, lateness
+):
+    start = partial(routing.start_deduplication, lateness=lateness)
+    run(start, message(1, 1), message(1, 1))
+    with crashing(Table, "_move_files"), pytest.raises(StreamingQueryException):
+        run(start, message(1, 1), message(2, 2))
+    run(start, message(2, 2), message(9000, 3))
+    run(start, message(1, 1))
+    assert_same_rows(spark.table(table).select("sales"), [(1.0,), (2.0,), (3.0,)])
+
+
+def test_a_stream_can_look_up_a_side_too_large_to_broadcast(spark, run, table):
+    def start(deliveries, name):
+        prices = spark.sql("SELECT 'A' AS product, 2D AS price")
+        priced = stream_lookup(finite_sales(deliveries), prices, "product", limit=0)
+        return start_appending(priced, Table(spark, name, {"price": "double"}), StreamOptions())
+
+    run(start, message(1, 1), message(1, 1), message(1, 1, "B"))
+    assert_same_rows(spark.table(table), [(2.0,), (2.0,), (None,)])
+
+
 def test_deduplication_keeps_its_state_on_disk_across_restarts(spark, tmp_path, table):
     for batch in range(2):
         pq.write_table(arrow_table([message(1, 1)], DELIVERY), tmp_path / f"{batch}.parquet")

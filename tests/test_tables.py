@@ -95,12 +95,14 @@ def test_upsert_inserts_updates_and_removes(table):
         assert_same_rows(table.read(), [ROWS[0], (None, None, "b"), (5, MONDAY, "e")])
 
 
-def test_an_older_version_never_overwrites_a_newer_one(table):
-    table.append(frame(table, ROWS[1:]))
+@pytest.mark.parametrize("other_rows", [0, 50], ids=["large batch", "small batch"])
+def test_an_older_version_never_overwrites_a_newer_one(table, other_rows):
+    others = [(10 + number, MONDAY, "other") for number in range(other_rows)]
+    table.append(frame(table, ROWS[1:] + others))
     for value in ("2", "3", "1"):
         batch = frame(table, [(1, MONDAY, value), (1, MONDAY, "0"), (None, None, f"d{value}")])
         upsert_newest(table, batch, ["id", "day"], version=["value"])
-    assert_same_rows(table.read(), [(1, MONDAY, "3"), ROWS[1], (None, None, "d3")])
+    assert_same_rows(table.read(), [(1, MONDAY, "3"), ROWS[1], (None, None, "d3"), *others])
 
 
 def test_a_job_removes_only_the_folders_that_it_wrote_and_replaced_itself(table, monkeypatch):
