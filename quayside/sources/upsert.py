@@ -49,13 +49,19 @@ def upsert_newest(
     touched = _touched_partitions(table, rows)
     if touched == []:
         return
-    unchanged, rivals = table.read(touched), rows.select(*table.columns)
-    if (stored_rows := unchanged.count()) and rows.count() < _SMALL_BATCH_SHARE * stored_rows:
+
+    def merged_with(rivals: DataFrame) -> DataFrame:
+        newest = _newest_per_key(rivals.unionByName(rows.select(*table.columns)), key, version)
+        return _in_few_files(table, touched, newest)
+
+    stored = table.read(touched)
+    if (stored_rows := stored.count()) and rows.count() < _SMALL_BATCH_SHARE * stored_rows:
         keys = broadcast_if_small(rows.select(*key).distinct())
-        rivals = _by_key(unchanged, keys, key, "left_semi").unionByName(rivals)
-        unchanged = _by_key(unchanged, keys, key, "left_anti")
-    newest = _in_few_files(table, touched, _newest_per_key(rivals, key, version))
-    _rewrite(table, touched, unchanged.unionByName(newest))
+        unchanged = _by_key(stored, keys, key, "left_anti")
+        merged = unchanged.unionByName(merged_with(_by_key(stored, keys, key, "left_semi")))
+    else:
+        merged = merged_with(stored)
+    _rewrite(table, touched, merged)
 
 
 def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
