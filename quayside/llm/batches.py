@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.corpus import deal
+
 # Small enough for the arrays that are derived from a chunk to stay in the processor's cache.
 CHUNK_BYTES = 256 * 1024
 
@@ -70,11 +72,6 @@ def map_groups(
     return ordered.mapInArrow(lambda batches: kernel(groups(batches)), returns)
 
 
-def deal(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Shuffle by `keys` for costly work, whose partitions Spark must not merge for being small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as one struct column."""
     return pa.StructArray.from_arrays([*fields.values()], [*fields])

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import AddedToken, Tokenizer
 
-from quayside.llm.batches import CHUNK_BYTES, deal
-from quayside.llm.corpus import text_or_empty
+from quayside.llm.batches import CHUNK_BYTES
+from quayside.llm.corpus import deal, text_or_empty
 
 Turn = tuple[str, str]
 

@@ -15,6 +15,7 @@ Columns = Callable[[Column], Mapping[str, Column]]
 DOCUMENT_KEY = ["doc_id", "variant"]
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
+_BROADCAST_BYTES = 32 * 1024 * 1024
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -42,26 +43,33 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def with_derived(rows: DataFrame, value: Column, columns: Columns) -> DataFrame:
     """Add `columns(value)`, evaluating the costly `value` once per row."""
-    name = unused_name(rows)
+    name = unused_name(rows, "value")
     return with_columns_once(rows, **{name: value}).withColumns(columns(F.col(name))).drop(name)
 
 
 def with_results(docs: DataFrame, results: DataFrame, columns: Columns) -> DataFrame:
     """Add `columns(result)`, where `result` is a document's row of `results`, or null.
 
-    `results` has at most one row per `DOCUMENT_KEY`. It is the hashed side of the join, so the
-    texts are never sorted.
+    `results` has at most one row per `DOCUMENT_KEY`.
     """
-    name = unused_name(docs)
+    variant, name = unused_name(docs, "variant"), unused_name(docs, "result")
+    docs = docs.withColumn(variant, _variant())
     result = F.col(name)
-    same = (F.col("doc_id") == result["doc_id"]) & (_variant() == result["variant"])
-    packed = results.select(F.struct("*").alias(name)).hint("shuffle_hash")
-    return docs.join(packed, same, "left").withColumns(columns(result)).drop(name)
+    same = (F.col("doc_id") == result["doc_id"]) & (F.col(variant) == result["variant"])
+    packed = results.select(F.struct("*").alias(name))
+    return docs.join(packed, same, "left").withColumns(columns(result)).drop(name, variant)
 
 
-def unused_name(rows: DataFrame) -> str:
+def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of `docs` for each of the distinct `keys`, and the rows that have no id."""
+    keyed = docs.select("doc_id", _variant().alias("variant"), F.struct("*").alias("row"))
+    kept = keyed.join(keys.hint("shuffle_hash"), DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
+    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+
+
+def unused_name(rows: DataFrame, purpose: str) -> str:
     """A name for a working column that `rows` does not have."""
-    taken, name = {column.lower() for column in rows.columns}, "_work"
+    taken, name = {column.lower() for column in rows.columns}, f"_{purpose}"
     while name in taken:
         name += "_"
     return name
@@ -80,6 +88,27 @@ def settle_counting(rows: DataFrame, amount: Column | None = None) -> tuple[Data
     return rows, measured["total"] or 0
 
 
+def settle_for_join(rows: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
+    """`settle` the smaller side of a join. It is broadcast if it measures small, and else hashed
+    by partition, so that the other side is never sorted.
+
+    `extra_bytes` is what a row holds in columns of variable length.
+    """
+    size = F.lit(_row_bytes(rows)) + (0 if extra_bytes is None else extra_bytes)
+    rows, total = settle_counting(rows, size)
+    return F.broadcast(rows) if total <= _broadcast_limit(rows) else rows.hint("shuffle_hash")
+
+
+def broadcast_if_few(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Mark rows of fixed width for broadcast if `most_rows` of them are small."""
+    return F.broadcast(rows) if most_rows * _row_bytes(rows) <= _broadcast_limit(rows) else rows
+
+
+def deal(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Shuffle by `keys` for costly work, whose partitions Spark must not merge for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def without_spans(content: Column, spans: Column) -> Column:
     """The bytes of `content` outside `spans`, which are sorted, disjoint and end-exclusive."""
 
@@ -99,5 +128,15 @@ def total_length(spans: Column) -> Column:
     return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
 
 
+def _row_bytes(rows: DataFrame) -> int:
+    return 8 * (len(rows.columns) + 1)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    """A session that has turned off Spark's own broadcasts gets none from here either."""
+    is_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return -1 if is_off else _BROADCAST_BYTES
+
+
 def _variant() -> Column:
     return F.hash(text_or_empty())

@@ -45,7 +45,7 @@ def with_contamination(
     string, and a repeated one once. Every row is judged alone, whatever its `doc_id`.
     """
     shards = _shards(benchmark, shard_bytes)
-    shard, name, earlier = next(shards), unused_name(docs), None
+    shard, name, earlier = next(shards), unused_name(docs, "earlier"), None
     for following in shards:
         found = _scan(docs.sparkSession, shard, window, earlier)
         docs, shard, earlier = settle(docs.withColumn(name, found)), following, F.col(name)

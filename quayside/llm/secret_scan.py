@@ -124,9 +124,8 @@ def with_secrets(
         kind = F.element_at(kinds, found["place"]).alias("kind")
         return F.struct(kind, found["start"].alias("start"), found["end"].alias("end"))
 
-    blob = unused_name(versions)
+    blob, findings = unused_name(versions, "blob"), unused_name(versions, "findings")
     addressed = versions.withColumn(blob, _blob_id())
-    findings = unused_name(addressed)
     ordered = F.sort_array(F.transform(F.coalesce(findings, F.array().cast(_FINDINGS)), ranked))
     secrets = F.transform(F.filter(ordered, lambda found: found["place"] > 0), named)
     joined = lookup(addressed, ledger.findings().toDF(blob, findings), blob)
