@@ -16,6 +16,7 @@ DOCUMENT_KEY = ["doc_id", "variant"]
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 _BROADCAST_BYTES = 32 * 1024 * 1024
+_LEAST_ROWS_PER_TASK = 10_000
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -82,10 +83,13 @@ def settle(rows: DataFrame) -> DataFrame:
 
 def settle_counting(rows: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
     """`settle`, also returning the number of rows, or the sum of `amount` over them."""
-    total = F.count("*") if amount is None else F.sum(amount.cast("bigint"))
-    with defaults(rows.sparkSession, _FREE_SHUFFLES):
-        rows, measured = materialize_measuring(rows, total=total)
-    return rows, measured["total"] or 0
+    spark, count = rows.sparkSession, F.count("*")
+    total = count if amount is None else F.sum(amount.cast("bigint"))
+    with defaults(spark, _FREE_SHUFFLES):
+        rows, measured = materialize_measuring(rows, count=count, total=total)
+    # What iterations leave over soon gets small, and needs no task for each shuffle partition.
+    tasks = max(spark.sparkContext.defaultParallelism, measured["count"] // _LEAST_ROWS_PER_TASK)
+    return rows.coalesce(tasks), measured["total"] or 0
 
 
 def settle_for_join(rows: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
