@@ -23,6 +23,8 @@ TOXIC_FROM = 0.3
 _GRAM_LENGTHS = (3, 4, 5)
 _BUCKET_BITS = 20
 _DIMENSIONS = 8
+# Shorter texts are filled up with neutral subwords, or a single stray one would decide their mean.
+_LEAST_SUBWORDS = 1000
 
 
 class ToxicityModel(NamedTuple):
@@ -120,7 +122,7 @@ def scores(texts: Sequence[bytes], margins: np.ndarray, offset: float) -> np.nda
     for buckets, valid, starts in _subwords(texts):
         totals += np.add.reduceat(margins[buckets] * valid, starts, dtype=np.float64)
         counts += np.add.reduceat(valid, starts, dtype=np.int64)
-    log_odds = totals / np.maximum(counts, 1) + offset
+    log_odds = totals / np.maximum(counts, _LEAST_SUBWORDS) + offset
     return np.where(counts > 0, np.exp(-np.logaddexp(0, -log_odds)), 0.0)
 
 
@@ -128,15 +130,17 @@ def train(
     texts: Sequence[bytes],
     labels: Sequence[int],
     odds: float,
-    vocabulary_size: int = 1024,
+    max_vocabulary: int = 1024,
     steps: int = 250,
     rate: float = 1.0,
+    smoothing: float = 0.003,
 ) -> ToxicityModel:
     """Fit embeddings and softmax together by Adam, for a corpus with these `odds` of toxicity.
 
     A few insults hide among thousands of subwords, most of which are rare enough to be learnt by
-    heart. So only the `vocabulary_size` subwords that tell most about the class get an embedding
-    other than zero, and each learns the faster, the stronger that evidence is.
+    heart. So only the subwords that tell most about the class get an embedding other than zero:
+    the more toxic examples, the more of them. Each learns the faster, the stronger its evidence.
+    Label `smoothing` keeps a mere fragment of an insult from scoring like the whole.
     """
     toxic = np.asarray(labels, bool)
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
@@ -145,11 +149,11 @@ def train(
         return ToxicityModel(embeddings, weights, np.array([0, 30.0 if toxic.any() else -30.0]))
 
     evidence = _evidence(texts, toxic)
-    vocabulary = np.argsort(-evidence, kind="stable")[:vocabulary_size]
+    vocabulary = np.argsort(-evidence, kind="stable")[: min(256 + toxic.sum(), max_vocabulary)]
     shares = _shares(texts, vocabulary)
-    wanted = np.eye(2, dtype=np.float32)[toxic.astype(int)]
+    wanted = np.abs(np.eye(2, dtype=np.float32) - smoothing)[toxic.astype(int)]
     vectors, bias = embeddings[vocabulary], np.zeros(2, np.float32)
-    paces = rate * (evidence[vocabulary, None] / max(evidence.max(), 1)) ** 1.5
+    paces = rate * np.sqrt(evidence[vocabulary, None] / max(evidence.max(), 1))
     optimisers = _Adam(vectors, paces), _Adam(weights, rate), _Adam(bias, rate)
     for _ in range(steps):
         hidden = shares @ vectors
@@ -197,7 +201,7 @@ def _shares(texts: Sequence[bytes], vocabulary: np.ndarray) -> np.ndarray:
         known = columns[buckets] >= 0
         shares[rows[known], columns[buckets[known]]] = counts[known]
         totals += np.bincount(rows, counts, len(texts))
-    shares /= np.maximum(totals, 1)[:, None]
+    shares /= np.maximum(totals, _LEAST_SUBWORDS)[:, None]
     return shares
 
 
