@@ -90,7 +90,8 @@ def remove_repeated_passages(
     either. Rows with equal ids do not count against each other.
     """
     cut = without_spans(F.col("text").cast("binary"), F.col("spans")).cast("string")
-    return _with_spans(docs, min_words, shard_bytes).withColumn("text", cut)
+    text = F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))
+    return _with_spans(docs, min_words, shard_bytes).withColumn("text", text)
 
 
 def repeated_word_spans(spark: SparkSession, data_dir: str) -> DataFrame:
