@@ -137,8 +137,13 @@ def _distinct_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _bucket_members(lines: DataFrame) -> DataFrame:
     """`bucket`, `node`, and the bucket's `leader` and `size`, for buckets of two or more."""
     entries = lines.select("node", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    return settle(entries.join(settle_for_join(sizes.where("size > 1")), "bucket"))
+    extremes = F.min("node").alias("leader"), F.max("node").alias("last")
+    shared = entries.groupBy("bucket").agg(*extremes, F.count("*").alias("size")).where("size > 1")
+    shared = settle(shared)
+    # Most buckets hold two lines, which are then known without looking them up.
+    couples = shared.where("size = 2").withColumn("node", F.explode(F.array("leader", "last")))
+    crowds = entries.join(settle_for_join(shared.where("size > 2")), "bucket")
+    return settle(couples.unionByName(crowds).drop("last"))
 
 
 def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
