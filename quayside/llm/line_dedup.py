@@ -46,6 +46,27 @@ class Likeness(NamedTuple):
     band_rows: int = 3
 
 
+class _Cutter(NamedTuple):
+    """Cuts shingles from an encoding of fixed `width`. In UTF-8, the n-th one takes n steps."""
+
+    charset: str
+    width: int
+    shingle_chars: int
+
+    def widen(self, line: Column) -> Column:
+        return F.encode(line, self.charset)
+
+    def last_offset(self, wide: Column) -> Column:
+        return F.greatest(F.length(wide) - self.width * self.shingle_chars + 1, F.lit(1))
+
+    def offsets(self, wide: Column, stride: int = 1) -> Column:
+        return F.sequence(F.lit(1), self.last_offset(wide), F.lit(self.width * stride))
+
+    def shingle(self, wide: Column, offset: Column) -> Column:
+        """The 64-bit hash that stands for a shingle."""
+        return F.xxhash64(F.substring(wide, offset, self.width * self.shingle_chars))
+
+
 def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Take out of `text` all but the first line of each component of similar lines, and add
     `removed_lines`, their numbers from 0.
@@ -100,17 +121,16 @@ def _distinct_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
         .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(_has_content(F.col("line")))
     )
-    lines = with_columns_once(lines, digest=F.xxhash64("line"), wide=_fixed_width(F.col("line")))
+    # UTF-16 halves the bytes to hash. Unlike the verification, it counts rare characters twice.
+    cutter, wide = _Cutter("UTF-16LE", 2, likeness.shingle_chars), F.col("wide")
+    lines = with_columns_once(lines, digest=F.xxhash64("line"), wide=cutter.widen(F.col("line")))
     place = [*DOCUMENT_KEY, "number"]
     # Rows and aggregates run as generated code, unlike functions on arrays, and taking several
     # shingles per row shares the cost of updating the aggregates.
-    last = _last_offset(F.col("wide"), likeness)
-    offsets = (F.least(F.col("offset") + 4 * step, last) for step in range(_SHINGLES_PER_ROW))
-    hashed = {
-        f"hash_{step}": F.shiftright(_shingle_at(F.col("wide"), offset, likeness), 32).cast("int")
-        for step, offset in enumerate(offsets)
-    }
-    strides = F.explode(F.sequence(F.lit(1), last, F.lit(4 * _SHINGLES_PER_ROW)))
+    offsets = (F.col("offset") + cutter.width * step for step in range(_SHINGLES_PER_ROW))
+    shingles = (cutter.shingle(wide, F.least(at, cutter.last_offset(wide))) for at in offsets)
+    hashed = {f"hash_{n}": F.shiftright(value, 32).cast("int") for n, value in enumerate(shingles)}
+    strides = F.explode(cutter.offsets(wide, _SHINGLES_PER_ROW))
     hashes = lines.withColumn("offset", strides).withColumns(hashed)
     # Each mask orders the hashes anew. Masks that lie far apart pick their minima far apart.
     count = likeness.bands * likeness.band_rows
@@ -251,25 +271,12 @@ def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def _shingles(line: Column, likeness: Likeness) -> Column:
-    def cut(wide: Column) -> Column:
-        offsets = F.sequence(F.lit(1), _last_offset(wide, likeness), F.lit(4))
-        return F.transform(offsets, lambda offset: _shingle_at(wide, offset, likeness))
-
-    return let(_fixed_width(line), cut)
-
-
-def _fixed_width(line: Column) -> Column:
-    """Four bytes per character: finding the n-th character of UTF-8 would take n steps."""
-    return F.encode(line, "UTF-32")
-
-
-def _last_offset(wide: Column, likeness: Likeness) -> Column:
-    return F.greatest(F.length(wide) - 4 * likeness.shingle_chars + 1, F.lit(1))
+    cutter = _Cutter("UTF-32", 4, likeness.shingle_chars)
 
+    def cut(wide: Column) -> Column:
+        return F.transform(cutter.offsets(wide), lambda offset: cutter.shingle(wide, offset))
 
-def _shingle_at(wide: Column, offset: Column, likeness: Likeness) -> Column:
-    """The 64-bit hash that stands for a shingle."""
-    return F.xxhash64(F.substring(wide, offset, 4 * likeness.shingle_chars))
+    return let(cutter.widen(line), cut)
 
 
 def _has_content(text: Column) -> Column:
