@@ -122,3 +122,16 @@ def least_members(nodes: Iterable, links: Iterable[tuple]) -> dict:
             merged = component[left] | component[right]
             component.update(dict.fromkeys(merged, merged))
     return {node: min(members) for node, members in component.items()}
+
+
+def conversation_digests(turns: Iterable[tuple]) -> list[tuple]:
+    """Each conversation's id, turns and their digest, and the length and digest of its answers."""
+    conversations: dict[int | None, list] = {}
+    for conv_id, turn, role, text in turns:
+        conversations.setdefault(conv_id, []).append((turn is None, turn, role or "", text or ""))
+    results = []
+    for conv_id, rows in conversations.items():
+        said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(rows))
+        answers = "".join(text for *_, role, text in sorted(rows) if role == "assistant")
+        results.append((conv_id, len(rows), sha256(said), len(answers), sha256(answers)))
+    return results
