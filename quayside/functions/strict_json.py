@@ -5,15 +5,21 @@ cannot tell `"12"` from `12`. So the text is *tagged* first: each string `"abc"`
 and each number `1.50` becomes `"1.50:"`. A value then shows its type, numbers keep their spelling,
 and an untagged end mark, which no payload can forge, proves that nothing trails the value.
 
+`from_json` also refuses valid texts that nest about 1,000 deep or have keys of 50,000 characters.
+So a long text that it refuses is judged again by `json_tokens`, which has no limits.
+
 Bare `NaN`, `Infinity` and `-Infinity` count as numbers, because common encoders emit them.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions import json_tokens
 from quayside.functions.binding import let
+from quayside.functions.json_tokens import NUMBER
 
-NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN|-?Infinity)"
+# No shorter text nests as deep, or has as long a key, as it takes to exceed `from_json`.
+_ALWAYS_PARSEABLE_BYTES = 1_900
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _SCALAR = rf'(?s)(?<![\\\d])(?:"({_STRING_BODY})"|({NUMBER})(?!\s*+:))'
@@ -42,15 +48,17 @@ def parse_object(text: Column) -> Column:
         return F.when(sound, entries)
 
     parsed = _parse_before_end_mark(text, "map<string,string>", '{"end":null}')
-    return F.when(_opens_object(text), let(parsed, members))
+    second_opinion = F.when(_is_long(text), _members_by_tokens(text))
+    return F.when(_opens_object(text), F.coalesce(let(parsed, members), second_opinion))
 
 
 def is_other_value(text: Column) -> Column:
     """Whether `text` is exactly one JSON value that is not an object."""
-    return ~_opens_object(text) & let(
+    is_parsed = let(
         _parse_before_end_mark(text, "string", '"end"'),
         lambda parsed: _is_sole_value(parsed) & F.get(parsed["items"], 1).eqNullSafe("end"),
     )
+    return ~_opens_object(text) & (is_parsed | (_is_long(text) & json_tokens.is_value(text)))
 
 
 def type_of(value: Column) -> Column:
@@ -80,13 +88,41 @@ def as_number(value: Column) -> Column:
     return F.when(is_number, F.substring_index(value, ":", 1).cast("double"))
 
 
+def _members_by_tokens(text: Column) -> Column:
+    """What `parse_object` gives, for an object of any depth and with keys of any length."""
+
+    def unquoted(token: Column) -> Column:
+        return F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>", _STRICT)
+
+    def respelled(token: Column) -> Column:
+        rewritten = F.btrim(F.to_json(unquoted(token)), F.lit("[]"))
+        return F.when(token.startswith('"'), rewritten).otherwise(token)
+
+    def as_read(value: Column) -> Column:
+        return F.when(value.startswith('"'), unquoted(value)[0]).when(value != "null", value)
+
+    def member(tokens: Column) -> Column:
+        tagged = F.transform(F.slice(tokens, 3, F.size(tokens)), _tagged)
+        value = let(F.array_join(F.transform(tagged, respelled), ""), as_read)
+        return F.struct(unquoted(tokens[0])[0].alias("key"), value.alias("value"))
+
+    return F.reverse(F.transform(json_tokens.object_members(text), member))
+
+
+def _is_long(text: Column) -> Column:
+    return F.octet_length(text) > _ALWAYS_PARSEABLE_BYTES
+
+
+def _tagged(text: Column) -> Column:
+    return F.regexp_replace(text, _SCALAR, '"$2:$1"')
+
+
 def _opens_object(text: Column) -> Column:
     return text.rlike(r"\A\s*+\{")
 
 
 def _parse_before_end_mark(text: Column, item_type: str, end_mark: str) -> Column:
-    tagged = F.regexp_replace(text, _SCALAR, '"$2:$1"')
-    document = F.concat(F.lit('{"items":['), tagged, F.lit(f",{end_mark}]}}"))
+    document = F.concat(F.lit('{"items":['), _tagged(text), F.lit(f",{end_mark}]}}"))
     return F.from_json(document, f"items array<{item_type}>, corrupt string", _STRICT)
 
 

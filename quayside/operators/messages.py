@@ -41,7 +41,7 @@ _USUAL = rf"{_USUAL_START}(?:{_EXTRA_MEMBER})*+\}}\z"
 _USUAL_WITHOUT_EXTRAS = rf"{_USUAL_START}\}}\z"
 
 # `get_json_object` undoes a usual product's escapes. It refuses NaN, so it is shown no amount, and
-# it refuses huge strings, so those are left to the general parser.
+# it refuses huge strings, so those are left to the general parser, whose verdict is the same.
 _USUAL_PRODUCT = """IF(contains(_text, chr(92)),
     get_json_object(substring_index(_text, '"sales":', 1) || '"sales":0}', '$.product'),
     substring_index(substring_index(_text, '"', 4), '"', -1))"""
