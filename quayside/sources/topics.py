@@ -4,7 +4,8 @@ A topic is either a folder of Parquet files, which needs no broker, or `kafka://
 which needs Spark's `spark-sql-kafka` package on the class path.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.schemas import DELIVERY, ddl
 from quayside.sources.file_streams import file_stream
@@ -20,7 +21,8 @@ def subscribe(spark: SparkSession, topic: str, **reader_options: object) -> Data
     """
     if topic.startswith(_KAFKA):
         name, options = _kafka_address(topic)
-        options |= {"subscribe": name, "startingOffsets": "earliest"} | reader_options
+        options |= {"subscribe": name, "startingOffsets": "earliest", "includeHeaders": True}
+        options |= reader_options
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
     return file_stream(spark, **reader_options).schema(ddl(DELIVERY)).parquet(topic)
 
@@ -28,24 +30,39 @@ def subscribe(spark: SparkSession, topic: str, **reader_options: object) -> Data
 def publish(deliveries: DataFrame, topic: str) -> None:
     """Add deliveries to a topic.
 
-    In a folder, further columns travel along as attributes. Kafka takes the payload alone, and
-    stamps it with its own id and time.
+    In a folder, further columns travel along as attributes. Kafka takes those of `to_kafka`.
     """
     if topic.startswith(_KAFKA):
         name, options = _kafka_address(topic)
-        records = deliveries.selectExpr("payload AS value")
-        records.write.format("kafka").options(topic=name, **options).save()
+        to_kafka(deliveries).write.format("kafka").options(topic=name, **options).save()
     else:
         deliveries.write.mode("append").parquet(topic)
 
 
+def to_kafka(deliveries: DataFrame) -> DataFrame:
+    """Deliveries as Kafka records, whose headers carry the message id and the publish time."""
+    carried = {"message_id": F.col("message_id"), "publish_micros": F.unix_micros("publish_time")}
+    headers = (
+        F.struct(F.lit(key).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for key, value in carried.items()
+    )
+    return deliveries.select(F.col("payload").alias("value"), F.array(*headers).alias("headers"))
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as deliveries; partition and offset together make the message id."""
-    return records.selectExpr(
-        "shiftleft(CAST(`partition` AS bigint), 48) + `offset` AS message_id",
-        "coalesce(value, X'') AS payload",
-        "`timestamp` AS publish_time",
-        "current_timestamp() AS delivered_at",
+    """Kafka records as deliveries. Without the headers of `to_kafka`, partition and offset together
+    make the message id, and the record's timestamp is the publish time."""
+
+    def header(key: str) -> Column:
+        found = F.get(F.filter("headers", lambda entry: entry["key"] == key), 0)
+        return found["value"].cast("string").try_cast("bigint")
+
+    place = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
+    return records.select(
+        F.coalesce(header("message_id"), place).alias("message_id"),
+        F.coalesce("value", F.lit(b"")).alias("payload"),
+        F.coalesce(F.timestamp_micros(header("publish_micros")), "timestamp").alias("publish_time"),
+        F.current_timestamp().alias("delivered_at"),
     )
 
 

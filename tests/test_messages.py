@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from itertools import permutations
 from random import Random
 
 import pytest
@@ -21,8 +22,9 @@ from quayside.operators.messages import (
     judge_leniently,
     top_level_fields,
 )
+from quayside.schemas import DELIVERY
 from quayside.sources.datasets import read_dataset
-from quayside.sources.topics import from_kafka
+from quayside.sources.topics import from_kafka, to_kafka
 from tests.odd_datasets import ODD_PAYLOADS
 from tests.support import assert_same_rows, at, frame_of
 
@@ -90,9 +92,8 @@ def mutations(count: int) -> list[bytes]:
     return mutated
 
 
-def test_verdicts_agree_with_pythons_decoders(spark):
-    payloads = frame_of(spark, zip([*ODD_PAYLOADS, *HOSTILE, *mutations(40_000)]), PAYLOAD)
-    for row in judge(payloads.repartition(8)).collect():
+def assert_agrees_with_python(spark, payloads: list[bytes]) -> None:
+    for row in judge(frame_of(spark, zip(payloads), PAYLOAD).repartition(8)).collect():
         product, sales, error = expected_verdict(row.payload)
         assert row.error == error, row.payload
         assert row.raw_message == row.payload.decode(errors="replace"), row.payload
@@ -103,16 +104,38 @@ def test_verdicts_agree_with_pythons_decoders(spark):
             assert json.dumps(json.loads(row.product)) == json.dumps(product), row.payload
 
 
+def test_verdicts_agree_with_pythons_decoders(spark):
+    assert_agrees_with_python(spark, [*ODD_PAYLOADS, *HOSTILE, *mutations(40_000)])
+
+
 def test_a_product_of_any_length_is_read_whole(spark):
     name = F.repeat(F.concat("id", F.lit("ab\t")), 6_000_000)
     payloads = spark.range(1).select(encode_sale(name, F.col("id")).alias("payload"))
     assert_same_rows(judge(payloads).select(F.length("product"), "error"), [(24_000_000, None)])
 
 
-def test_endless_nesting_is_refused_and_stops_nothing(spark):
-    nested = [b'{"product":"A","sales":1,"x":%b}' % (b"[" * n + b"]" * n) for n in (900, 10**5)]
-    errors = judge(frame_of(spark, zip(nested), PAYLOAD)).select("error")
-    assert_same_rows(errors, [(None,), (INVALID_JSON,)])
+def test_no_depth_key_length_or_size_changes_a_verdict(spark):
+    extras = [b'"%b":1' % (b"k" * 60_000)]
+    extras += [b'"x":%b' % (b"[" * depth + b"]" * depth) for depth in (900, 997, 998, 1100)]
+    extras += [b'"x":%b1%b' % (b'{"a":' * 1100, b"}" * closed) for closed in (1099, 1100)]
+    payloads = [
+        b"{%b}" % b",".join([*members, *note])
+        for extra in extras
+        for members in permutations([b'"product":"A"', b'"sales":1', extra])
+        for note in ([], [b'"note":"%b"' % (b"n" * 1_100_000)])
+    ]
+    assert_agrees_with_python(spark, [*payloads, b"[" * 1100 + b"]" * 1100, b"[" * 1100 + b"]" * 1099])
+
+
+def test_the_reader_without_limits_agrees_with_pythons_decoder(spark):
+    too_deep = b'{"deep":' + b"[" * 1000 + b"]" * 1000 + b","
+    payloads = [*ODD_PAYLOADS, *HOSTILE[:-1], *mutations(600)]
+    assert_agrees_with_python(spark, [payload.replace(b"{", too_deep, 1) for payload in payloads])
+
+
+def test_nesting_deeper_than_any_call_stack_is_valid(spark):
+    nested = b'{"product":"A","sales":1,"x":%b}' % (b"[" * 20_000 + b"]" * 20_000)
+    assert_same_rows(judge(frame_of(spark, [(nested,)], PAYLOAD)).select("error"), [(None,)])
 
 
 def test_absent_keys_give_nulls_when_none_is_required(spark):
@@ -167,6 +190,14 @@ def test_kafka_records_become_deliveries(spark):
     columns = {"partition": "bigint", "offset": "bigint"}
     columns |= {"value": "binary", "timestamp": "timestamp"}
     records = frame_of(spark, [(0, 5, b"{}", at(1)), (1, 5, None, at(2))], columns)
+    no_headers = F.lit(None).cast("array<struct<key: string, value: binary>>")
+    records = records.withColumn("headers", no_headers)
     assert_same_rows(
         from_kafka(records).drop("delivered_at"), [(5, b"{}", at(1)), (2**48 + 5, b"", at(2))]
     )
+
+
+def test_a_delivery_keeps_its_id_and_time_through_a_broker(spark):
+    sent = to_kafka(frame_of(spark, [(-7, b"\xff", at(1.000001), at(2))], DELIVERY))
+    received = sent.selectExpr("*", "3 AS partition", "9L AS offset", "now() AS timestamp")
+    assert_same_rows(from_kafka(received).drop("delivered_at"), [(-7, b"\xff", at(1.000001))])
