@@ -6,7 +6,6 @@ folder's own `archive/<yyyy-MM-dd>/`. The marker follows them there once all hav
 a failure, or if there was nothing to ship, it stays, and the next run takes up what is left.
 """
 
-import uuid
 from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
@@ -14,10 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.conventions import ARCHIVE, FAILED, LANDING, MARKER, SUCCESS
+from quayside.conventions import FAILED, LANDING, MARKER, SUCCESS
 from quayside.errors import ShipmentFailed
-from quayside.functions.text import stamped_name
-from quayside.functions.times import utc_clock, utc_date
 from quayside.operators.reuse import materialize, materialize_measuring
 from quayside.schemas import Schema
 from quayside.sources import drop_folders
@@ -50,7 +47,7 @@ _LISTED: Schema = _FILE | {
     "size_bytes": "bigint",
     "modified_ns": "bigint",
     "clock": "timestamp",
-    "is_archived": "boolean",
+    "archive_path": "string",
 }
 _COPIED: Schema = _FILE | {
     name: SHIPPED_FILE[name] for name in ("size_bytes", "sha256", "copy_sec", "error")
@@ -110,11 +107,10 @@ class Shipper:
         # Each step is stored before the next changes any file, so no retried task lists a folder
         # that is half shipped, and reading the reports later repeats no work.
         list_files = partial(drop_folders.list_if_ready, self._source, self._in_parts)
-        is_new = ~F.col("is_archived")
         listing, found = materialize_measuring(
             for_each_record(folders, list_files, _LISTED),
-            folders=F.count_if(is_new & (F.col("name") == MARKER)),
-            files=F.count_if(is_new),
+            folders=F.count_if(F.col("name") == MARKER),
+            files=F.count("*"),
             size_bytes=F.coalesce(F.sum("size_bytes"), F.lit(0)),
         )
         copies = materialize(self._copy(listing, found["files"], found["size_bytes"]))
@@ -123,7 +119,7 @@ class Shipper:
         return Shipment(files.where("NOT is_marker").select(*SHIPPED_FILE), closed)
 
     def _copy(self, listing: DataFrame, count: int, size_bytes: int) -> DataFrame:
-        pieces = listing.where(~F.col("is_archived") & (F.col("name") != MARKER))
+        pieces = listing.where(F.col("name") != MARKER)
         pieces = pieces.withColumns(self._paths("name", "part"))
         copy = partial(drop_folders.copy_to_store, self._source, self._store)
         return for_each_record(spread(pieces, "file_path", count, size_bytes), copy, _COPIED)
@@ -136,7 +132,11 @@ class Shipper:
             F.min("error").alias("error"),
         )
         files = (
-            plan_archive(listing)
+            listing.groupBy(*_FILE, "clock", "archive_path")
+            .agg(
+                F.max("modified_ns").alias("modified_ns"),
+                F.bool_or(F.col("part").isNotNull()).alias("is_in_parts"),
+            )
             .join(outcomes, [*_FILE], "left")
             .withColumns(self._paths("name") | {"is_marker": F.col("name") == MARKER})
         )
@@ -162,34 +162,5 @@ class Shipper:
         }
 
 
-def plan_archive(listing: DataFrame) -> DataFrame:
-    """One row per new file of a listing, with an `archive_path` that nothing else has.
-
-    A name that the day's archive already holds becomes `<stem>_<HHmmss><suffix>`. If that is taken
-    too, by the archive or by another file of the batch, a random tag is added to the time.
-    """
-    name, clock = F.col("name"), utc_clock("clock")
-    names = listing.groupBy(*_FILE).agg(
-        F.max("clock").alias("clock"),
-        F.max("modified_ns").alias("modified_ns"),
-        F.bool_or("is_archived").alias("is_archived"),
-        F.bool_or(~F.col("is_archived")).alias("is_new"),
-        F.bool_or(F.col("part").isNotNull()).alias("is_in_parts"),
-    )
-    in_use = names.selectExpr("folder", "name AS timed_name", "true AS is_timed_name_used")
-    archived_name = (
-        F.when(~F.col("is_archived"), name)
-        .when(F.col("is_timed_name_used").isNull(), F.col("timed_name"))
-        .otherwise(stamped_name(name, F.concat(clock, F.lit(f"_{uuid.uuid4().hex[:8]}"))))
-    )
-    archive_path = _in_folder(F.lit(ARCHIVE), utc_date("clock"), archived_name)
-    return (
-        names.where("is_new")
-        .withColumn("timed_name", stamped_name(name, clock))
-        .join(in_use, ["folder", "timed_name"], "left")
-        .select(*_FILE, "clock", "modified_ns", "is_in_parts", archive_path.alias("archive_path"))
-    )
-
-
 def _in_folder(*segments: Column | str) -> Column:
     return F.concat_ws("/", F.nullif("folder", F.lit("")), *segments)

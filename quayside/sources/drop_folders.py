@@ -8,6 +8,8 @@ import sys
 import time
 import uuid
 from collections.abc import Collection, Iterator
+from datetime import datetime
+from itertools import count
 
 from pyarrow.fs import FileInfo
 from pyspark import cloudpickle
@@ -23,21 +25,34 @@ def list_subfolders(source: FileTree, parent: dict) -> Iterator[dict]:
 
 
 def list_if_ready(source: FileTree, in_parts: Collection[str], row: dict) -> Iterator[dict]:
-    """The files of a ready folder, marker included, and the names in that day's archive."""
+    """The files of a ready folder, marker included, each with its place in the day's archive."""
     folder = row["folder"]
     marker = source.info(posixpath.join(folder, MARKER))
     if not marker.is_file:
         return
-    new = row | {"clock": marker.mtime, "is_archived": False}
-    for entry in source.entries(folder):
-        file = new | {"name": entry.base_name}
-        if entry.is_file:
-            yield file | _version(entry)
-        elif entry.base_name in in_parts:
-            for part in source.files(posixpath.join(folder, entry.base_name)):
-                yield file | _version(part) | {"part": part.base_name}
-    for entry in source.entries(posixpath.join(folder, ARCHIVE, f"{marker.mtime:%Y-%m-%d}")):
-        yield new | {"name": entry.base_name, "is_archived": True}
+    archive = posixpath.join(folder, ARCHIVE, f"{marker.mtime:%Y-%m-%d}")
+    taken = {entry.base_name for entry in source.entries(archive)}
+    entries = {entry.base_name: entry for entry in source.entries(folder)}
+    for name in sorted(entries, key=lambda name: (name == MARKER, name)):
+        if entries[name].is_file:
+            pieces = [_version(entries[name])]
+        else:
+            parts = source.files(posixpath.join(folder, name)) if name in in_parts else []
+            pieces = [_version(part) | {"part": part.base_name} for part in parts]
+        if pieces:
+            free = next(new for new in archive_names(name, marker.mtime) if new not in taken)
+            taken.add(free)
+            file = row | {"name": name, "clock": marker.mtime, "archive_path": f"{archive}/{free}"}
+            yield from (file | piece for piece in pieces)
+
+
+def archive_names(name: str, clock: datetime) -> Iterator[str]:
+    """The names to try in the archive: the file's own, then with the time, then numbered too."""
+    dot = name.rfind(".")
+    stem, suffix = (name[:dot], name[dot:]) if 0 < dot < len(name) - 1 else (name, "")
+    yield name
+    yield f"{stem}_{clock:%H%M%S}{suffix}"
+    yield from (f"{stem}_{clock:%H%M%S}_{number}{suffix}" for number in count(2))
 
 
 def copy_to_store(source: FileTree, store: FileTree, piece: dict) -> Iterator[dict]:

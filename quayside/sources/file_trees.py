@@ -88,14 +88,11 @@ class FileTree:
 
     def copy_to(self, path: str, store: "FileTree", name: str) -> tuple[int, str]:
         """Copy a file into another tree; return the size and SHA-256 of what was stored."""
-        digest = hashlib.sha256()
-
-        def hashed(chunk: bytes) -> bytes:
+        store.write(name, self.read(path))
+        size, digest = 0, hashlib.sha256()
+        for chunk in store.read(name):
+            size += len(chunk)
             digest.update(chunk)
-            return chunk
-
-        store.write(name, map(hashed, self.read(path)))
-        size = store.info(name).size
         if size != self.info(path).size:
             raise OSError(f"{path} changed while it was being copied")
         return size, digest.hexdigest()

@@ -65,7 +65,8 @@ def test_no_archived_copy_is_ever_overwritten(spark, source, store):
     assert sorted(after.values()) == sorted(before.values())
     assert all(path.startswith(DAY) for path in after)
     assert all(after[path] == path for path in earlier)
-    assert after[f"{DAY}/a_010203.csv"] == "a.csv"
+    renamed = {"a_010203": "a", "b_010203_2": "b", "c_010203": "c", "c_010203_010203": "c_010203"}
+    assert all(after[f"{DAY}/{new}.csv"] == f"{old}.csv" for new, old in renamed.items())
 
 
 def test_a_refused_file_keeps_the_marker_and_is_shipped_alone_next_time(spark, source, store):
