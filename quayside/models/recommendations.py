@@ -25,9 +25,6 @@ TRAINED_UNTIL = date(2025, 1, 1)
 # Products are hashed into this many dimensions, which bounds a customer's vector and the model.
 _DIMENSIONS = 1 << 14
 
-# A product on the favourite shelf ranks like another that has this many times its buyers.
-_SHELF_BOOST = 5
-
 
 def purchases_before(tables: Mapping[str, DataFrame], day: date) -> DataFrame:
     """The distinct `customer_id` and `product_id` of the orders dated before `day`."""
@@ -37,8 +34,13 @@ def purchases_before(tables: Mapping[str, DataFrame], day: date) -> DataFrame:
     return joined.select("customer_id", "product_id").distinct()
 
 
-def recommend(purchases: DataFrame, count: int = 10, shelves: int = 16) -> DataFrame:
-    """For each buyer, `count` products that they have not bought, or as many as there are."""
+def recommend(
+    purchases: DataFrame, count: int = 10, shelves: int = 16, boost: int = 5
+) -> DataFrame:
+    """For each buyer, `count` products that they have not bought, or as many as there are.
+
+    A product on the favourite shelf ranks like another that has `boost` times its buyers.
+    """
     purchases = materialize(purchases)
     clustered = lookup(purchases, _cluster_by_taste(purchases, shelves), "customer_id")
     products = _most_typical_shelf(clustered, "product_id", shelves)
@@ -48,7 +50,7 @@ def recommend(purchases: DataFrame, count: int = 10, shelves: int = 16) -> DataF
     # A customer's best unbought products are certain to lie within this many places.
     places = F.sequence(F.lit(0), F.col("purchases") + count - 1)
     candidates = customers.select("customer_id", "shelf", F.explode(places).alias("position"))
-    ranking = broadcast_if_small(_rank_products(products, shelves))
+    ranking = broadcast_if_small(_rank_products(products, shelves, boost))
     ranked = lookup(candidates, ranking, ["shelf", "position"], "inner")
     unbought = ranked.join(purchases, ["customer_id", "product_id"], "left_anti")
     best = top_per_group(unbought, ["customer_id"], ["position"], count)
@@ -64,9 +66,10 @@ def _cluster_by_taste(purchases: DataFrame, shelves: int) -> DataFrame:
         .sortWithinPartitions("customer_id"),  # seeding samples by position
         customers=F.count("*"),
     )
-    if counted["customers"] <= shelves:
+    if not counted["customers"]:
         return customers.select("customer_id", F.lit(0).alias("shelf"))
-    # The block solver fails if the seeding happens to pick two customers who bought the same.
+    # Seeds that coincide count once, so there are never more clusters than distinct vectors. The
+    # block solver fails on that.
     kmeans = KMeans(k=shelves, initMode="random", maxIter=12, seed=0, solver="row")
     clustering = Pipeline(
         stages=[
@@ -100,12 +103,12 @@ def _most_typical_shelf(purchases: DataFrame, key: str, shelves: int) -> DataFra
     )
 
 
-def _rank_products(products: DataFrame, shelves: int) -> DataFrame:
+def _rank_products(products: DataFrame, shelves: int, boost: int) -> DataFrame:
     """Every product's `position` for the customers of every `shelf`."""
     scores = (
         products.withColumnRenamed("shelf", "own_shelf")
         .withColumn("shelf", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shelves - 1))))
-        .withColumn("cost", F.expr(f"-purchases * IF(shelf = own_shelf, {_SHELF_BOOST}, 1)"))
+        .withColumn("cost", F.expr(f"-purchases * IF(shelf = own_shelf, {boost}, 1)"))
     )
     ranked = with_running(scores, ["shelf"], ["cost", "product_id"], position=sum_before(F.lit(1)))
     return ranked.select("shelf", "position", "product_id")

@@ -32,15 +32,22 @@ def frequent_pairs(
     is_frequent = F.col("baskets") >= min_baskets
     products = broadcast_if_small(baskets_per_product(contents).where(is_frequent))
     contents = lookup(contents, products.select("product_id"), "product_id", "inner")
-    sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
-    large, found = materialize_measuring(
-        sizes.where(F.col("size") > large_basket), baskets=F.count("*")
+    size = F.col("size")
+    sizes, found = materialize_measuring(
+        contents.groupBy("order_id").agg(F.count("*").alias("size")),
+        largest=F.coalesce(F.max(size), F.lit(0)),
+        meetings=F.coalesce(F.sum(F.when(size <= large_basket, size * (size - 1))), F.lit(0)),
     )
-    if found["baskets"]:
-        tiles = broadcast_if_small(large.withColumn("tiles", F.ceil(F.col("size") / large_basket)))
-        pairs = _count_pairs_sparing_large_baskets(lookup(contents, tiles, "order_id"), min_baskets)
+    large = sizes.where(size > large_basket).withColumn("tiles", F.ceil(size / large_basket))
+    contents = lookup(contents, broadcast_if_small(large), "order_id").fillna({"tiles": 1})
+    # Sparing a basket costs a few rows for each other partner of its products, so it only pays
+    # where the basket is several times larger than a product's number of partners.
+    product_count = max(products.count(), 1)
+    huge = max(large_basket, 4 * min(product_count, found["meetings"] // product_count))
+    if found["largest"] > huge:
+        pairs = _count_pairs_sparing_huge_baskets(contents, min_baskets, huge)
     else:
-        pairs = _count_pairs(contents.withColumn("tiles", F.lit(1)))
+        pairs = _count_pairs(contents)
     pairs = pairs.where(F.col("pair_baskets") >= min_baskets)
     pairs = lookup(pairs, products.toDF("product_a", "baskets_a"), "product_a")
     return lookup(pairs, products.toDF("product_b", "baskets_b"), "product_b")
@@ -116,18 +123,20 @@ def _count_pairs(contents: DataFrame) -> DataFrame:
     )
 
 
-def _count_pairs_sparing_large_baskets(contents: DataFrame, min_baskets: int) -> DataFrame:
+def _count_pairs_sparing_huge_baskets(
+    contents: DataFrame, min_baskets: int, huge: int
+) -> DataFrame:
     """Exact counts for all pairs that can reach `min_baskets`, without pairing up a huge basket.
 
-    Each product sets aside its `min_baskets - 1` largest large baskets (those with a `size`). A
+    Each product sets aside its `min_baskets - 1` largest baskets of a `size` above `huge`. A
     frequent pair still meets in the smallest basket that it shares, so it becomes a candidate, and
     the baskets set aside are then looked up for the candidates alone.
     """
     entry = ["order_id", "product_id"]
-    in_large = materialize(contents.where("size IS NOT NULL"))
+    in_large = materialize(contents.where(F.col("size") > huge))
     largest_first = [F.desc("size"), "order_id"]
     aside = top_per_group(in_large, ["product_id"], largest_first, min_baskets - 1).select(entry)
-    paired = contents.join(aside, entry, "left_anti").fillna({"tiles": 1})
+    paired = contents.join(aside, entry, "left_anti")
     candidates = materialize(_count_pairs(paired))
 
     def holding(entries: DataFrame, member: str) -> DataFrame:
