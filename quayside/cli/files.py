@@ -11,9 +11,10 @@ from quayside.plans import (
     sales_load,
     sales_merge,
     sales_publish,
+    sales_star,
     text_upper,
 )
-from quayside.sources.text_files import numbered, read_lines
+from quayside.sources.text_files import read_lines
 from quayside.streaming import arrivals
 from quayside.streaming.runner import StreamOptions
 
@@ -37,22 +38,29 @@ def load_sales(
     return files
 
 
-def merge_sales(spark: SparkSession, input_path: str, table: str) -> None:
-    """Merge sales CSV files into a table by row_id, so that corrections replace earlier rows."""
-    with numbered(read_lines(spark, input_path)) as lines:
-        sales_merge.merge_sales(lines, table)
+def merge_sales(spark: SparkSession, input_path: str, table: str, compact: bool = False) -> None:
+    """Merge sales CSV files into a table by row_id, so that corrections replace earlier rows.
+
+    With --compact, all merges so far are then folded together, which makes reading faster.
+    """
+    sales = sales_merge.merge_sales(read_lines(spark, input_path), table)
+    if compact:
+        sales.compact()
 
 
 def store_months(spark: SparkSession, input_path: str, table: str) -> None:
     """Replace the order months of a table that sales CSV files have rows for."""
-    with numbered(read_lines(spark, input_path)) as lines:
-        sales_by_month.store_by_month(sales_rows(lines), table)
+    sales_by_month.store_by_month(sales_rows(read_lines(spark, input_path)), table)
+
+
+def load_star(spark: SparkSession, input_path: str, database: str) -> None:
+    """Add sales CSV files to a fact table and its customer, place and product dimensions."""
+    sales_star.load_star(read_lines(spark, input_path), database)
 
 
 def publish_sales(spark: SparkSession, input_path: str, topic: str) -> None:
     """Publish the rows of sales CSV files as messages, to backfill the streams."""
-    with numbered(read_lines(spark, input_path)) as lines:
-        sales_publish.publish_sales(lines, topic)
+    sales_publish.publish_sales(read_lines(spark, input_path), topic)
 
 
 def watch_sales(
@@ -70,16 +78,23 @@ def transfer_customers(
 
 
 def merge_customers(
-    spark: SparkSession, feed_path: str, table: str, extract: str | None = None
+    spark: SparkSession,
+    feed_path: str,
+    table: str,
+    extract: str | None = None,
+    compact: bool = False,
 ) -> None:
     """Merge Parquet customer feed rows into a table that has one current row per customer.
 
-    With --extract, the table first starts over from that full extract.
+    With --extract, the table first starts over from that full extract. With --compact, all merges
+    so far are then folded together, which makes reading faster.
     """
     customers = customer_feed.CurrentCustomers(spark, table)
     if extract:
         customers.start_from(spark.read.parquet(extract))
     customers.merge(spark.read.parquet(feed_path))
+    if compact:
+        customers.table.compact()
 
 
 def store_history(spark: SparkSession, feed_path: str, table: str) -> None:
@@ -92,6 +107,7 @@ COMMANDS = (
     load_sales,
     merge_sales,
     store_months,
+    load_star,
     publish_sales,
     watch_sales,
     transfer_customers,

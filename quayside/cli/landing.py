@@ -1,11 +1,16 @@
 """Commands that take a batch from a drop folder to the warehouse."""
 
+from datetime import date
+from functools import partial
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.conventions import LANDING, LANDING_MARKER
+from quayside.errors import JobFailed
+from quayside.plans import restore as restoring
+from quayside.plans.batch_gate import check_deletions
 from quayside.plans.drop_to_warehouse import carry_batch
 from quayside.plans.folder_ship import SHIPPED_FILE, Shipment, Shipper
 from quayside.plans.landing_load import LandingLoader, ObjectEvent, Outcome
@@ -57,12 +62,26 @@ def land(
     database: str,
     object_name: str = LANDING_MARKER,
     atomic: bool = False,
+    max_deleted_percent: int = 100,
 ) -> Outcome:
-    """Answer one object event: load, audit and archive the batch in a bucket's landing folder."""
-    loader = LandingLoader(open_warehouse(spark, database, atomic))
+    """Answer one object event: load, audit and archive the batch in a bucket's landing folder.
+
+    With --max-deleted-percent, a batch that would delete more of any table is not loaded.
+    """
+    check = partial(check_deletions, max_deleted_percent=max_deleted_percent)
+    gate = check if max_deleted_percent < 100 else None
+    loader = LandingLoader(open_warehouse(spark, database, atomic), gate=gate)
     return loader.handle(ObjectEvent(bucket, object_name))
 
 
+def restore(spark: SparkSession, archive: str, database: str, as_of: str) -> str:
+    """Replace a warehouse's tables from the last complete batch archived up to a yyyy-MM-dd day."""
+    day = restoring.restore(open_warehouse(spark, database), archive, date.fromisoformat(as_of))
+    if not day:
+        raise JobFailed(f"{archive} has no complete batch up to {as_of}")
+    return f"Restored the batch of {day}"
+
+
 def follow(
     spark: SparkSession,
     events_folder: str,
@@ -90,4 +109,4 @@ def carry(
     return carry_batch(open_warehouse(spark, database, atomic), drop_folder, bucket)
 
 
-COMMANDS = (ship, land, follow, carry)
+COMMANDS = (ship, land, restore, follow, carry)

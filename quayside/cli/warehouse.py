@@ -6,6 +6,7 @@ from quayside.errors import JobFailed
 from quayside.plans import buyer_sketches, order_lines
 from quayside.plans.warehouse import open_warehouse
 from quayside.reports import extract_quality, load_gaps, load_health, load_runs, orders
+from quayside.sources.tables import Table
 
 TABLE_REPORTS = {
     "keys": extract_quality.key_audit,
@@ -66,4 +67,9 @@ def reset(spark: SparkSession, database: str) -> None:
     open_warehouse(spark, database).reset()
 
 
-COMMANDS = (row_counts, audit_log, report, derive, reset)
+def superseded(spark: SparkSession, table: str) -> str:
+    """List the folders of earlier content that a table no longer reads, for a retention policy."""
+    return "\n".join(Table.existing(spark, table).superseded_folders())
+
+
+COMMANDS = (row_counts, audit_log, report, derive, reset, superseded)

@@ -8,10 +8,11 @@ LANDING = "landing"
 ARCHIVE = "archive"
 LANDING_MARKER = f"{LANDING}/{MARKER}"
 
-# Statuses of a load or a shipment. Only a shipment can be empty.
+# Statuses of a load or a shipment. Only a shipment can be empty, and only a load unpublished.
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 EMPTY = "EMPTY"
+UNPUBLISHED = "UNPUBLISHED"
 
 # Types of object-store notifications.
 FINALIZED = "finalized"

@@ -14,6 +14,14 @@ class LoadFailed(JobFailed):
         self.tables = tables
 
 
+class BatchBlocked(JobFailed):
+    """A batch would delete too many rows. No table has changed, and its files are still landed."""
+
+    def __init__(self, run_id: str, tables: list[str]):
+        super().__init__(f"Run {run_id} would delete too many rows of: {', '.join(tables)}")
+        self.tables = tables
+
+
 class ShipmentFailed(JobFailed):
     """A file did not reach the store. It is still in its drop folder, and so is the marker."""
 

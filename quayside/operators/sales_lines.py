@@ -54,20 +54,24 @@ def is_data_line() -> Column:
     return F.expr("line_no != 1")
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The valid data lines as the typed sales columns, followed by `file_name` and `line_no`."""
+def data_lines(judged: DataFrame) -> DataFrame:
+    """All data lines, with the columns of `accepted` and of `rejected`."""
     columns = [
         f"get(fields, {position}) AS {name}" if name in TEXT_COLUMNS else name
         for name, position in _POSITION.items()
     ]
-    valid = judged.where(is_data_line()).where("reason IS NULL")
-    return valid.selectExpr(*columns, "file_name", "line_no")
+    lines = judged.where(is_data_line()).withColumnRenamed("invalid_line", "line")
+    return lines.selectExpr(*columns, *REJECTED_LINE)
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """The valid data lines as the typed sales columns, followed by `file_name` and `line_no`."""
+    return data_lines(judged).where("reason IS NULL").select(*SALES, "file_name", "line_no")
 
 
 def rejected(judged: DataFrame) -> DataFrame:
     """The invalid data lines, unchanged, with their place and `reason`."""
-    invalid = judged.where(is_data_line()).where("reason IS NOT NULL")
-    return invalid.withColumnRenamed("invalid_line", "line").select(*REJECTED_LINE)
+    return data_lines(judged).where("reason IS NOT NULL").select(*REJECTED_LINE)
 
 
 def sales_rows(lines: DataFrame) -> DataFrame:

@@ -15,12 +15,13 @@ def compact(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYT
 
     Each partition, or an unpartitioned table, gets one file per `target_bytes`, and at least one.
     Partitions that are compact already are left alone. The others are written to new folders and
-    switched over one by one, so a stop loses and doubles nothing. Pause the table's stream first.
+    switched over one by one, so a stop loses and doubles nothing. Other writers wait meanwhile.
     """
     stored = Table.existing(spark, table)
     # Merging sheds per-file overhead, so a rewritten partition may turn out to fit fewer files.
-    while _rewrite_crowded_partitions(stored, target_bytes) > 1:
-        pass
+    with stored.exclusively():
+        while _rewrite_crowded_partitions(stored, target_bytes) > 1:
+            pass
 
 
 def file_statistics(table: Table) -> DataFrame:

@@ -7,10 +7,10 @@ from quayside.operators.extracts import one_row_per_key
 from quayside.operators.ordered import max_before, min_after, sum_before, with_running
 from quayside.schemas import CUSTOMER_FEED, CUSTOMERS, Schema
 from quayside.sources.datasets import in_two_batches, read_dataset, read_extract
-from quayside.sources.partitioning import by_id_block
 from quayside.sources.scratch import scratch_database
 from quayside.sources.tables import Table
-from quayside.sources.upsert import append_missing, upsert_newest
+from quayside.sources.upsert import append_missing
+from quayside.sources.versioned import VersionedTable
 
 ATTRIBUTES: Schema = {name: kind for name, kind in CUSTOMERS.items() if name != "customer_id"}
 CUSTOMER_VERSION: Schema = (
@@ -30,7 +30,7 @@ class CurrentCustomers:
     """
 
     def __init__(self, spark: SparkSession, table: str):
-        self.table = Table(spark, table, CUSTOMER_FEED, by_id_block("customer_id"))
+        self.table = VersionedTable(spark, table, CUSTOMER_FEED, ["customer_id"], _RECENCY)
         self.rejects = Table(spark, f"{table}_rejects", CUSTOMER_FEED)
 
     def start_from(self, extract: DataFrame) -> None:
@@ -43,7 +43,7 @@ class CurrentCustomers:
     def merge(self, feed: DataFrame) -> None:
         """Let each customer's newest row stand. Files may be merged late, and again."""
         append_missing(self.rejects, feed.where("customer_id IS NULL"), ["file_name", "row_no"])
-        upsert_newest(self.table, feed.where("customer_id IS NOT NULL"), ["customer_id"], _RECENCY)
+        self.table.merge(feed.where("customer_id IS NOT NULL"))
 
 
 def customer_versions(feed: DataFrame) -> DataFrame:

@@ -26,9 +26,15 @@ def replay_dead_letters(spark: SparkSession, dead_letter_table: str, table: str)
     Returns every letter tried, with `first_error`, the remaining `error`, `product` and `sales`.
     The files under replay are noted beside them first. A replay that stops between its two writes
     thus repeats the same batch, even if the stream has added letters since, and doubles nothing.
+    A running stream waits with its next letters until the replay is over.
     """
     dead_letters = Table.existing(spark, dead_letter_table)
     sales = Table(spark, table, STREAMED_SALE)
+    with dead_letters.exclusively():
+        return _replay(spark, dead_letters, sales)
+
+
+def _replay(spark: SparkSession, dead_letters: Table, sales: Table) -> DataFrame:
     storage, note = Storage(spark), f"{dead_letters.location()}/_replay.json"
     stored = set(map(unquote, dead_letters.read().inputFiles()))
     if not storage.exists(note):

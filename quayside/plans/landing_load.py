@@ -8,26 +8,20 @@ a run.
 import logging
 import time
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 from enum import StrEnum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from quayside.conventions import FAILED, LANDING, LANDING_MARKER, SUCCESS, extract_name
-from quayside.errors import LoadFailed
+from quayside.conventions import LANDING, LANDING_MARKER
+from quayside.plans.batch_load import BatchLoad
 from quayside.plans.landing_archive import LandingArchive
 from quayside.plans.warehouse import Warehouse
-from quayside.schemas import LOAD_LOG, WAREHOUSE_TABLES
-from quayside.session import concurrently
-from quayside.sources.lease import Lease
+from quayside.sources.lease import POLL_SEC, Lease
 from quayside.sources.storage import Storage
-from quayside.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
 
-_LEASE_POLL_SEC = 0.25
-
 
 class ObjectEvent(NamedTuple):
     """The news that the object `name` was written below the folder or bucket URI `bucket`."""
@@ -45,30 +39,21 @@ class Outcome(StrEnum):
     LOADED = "LOADED"
 
 
-class AuditRow(NamedTuple):
-    """One table's load, in the column order of the audit log."""
-
-    run_id: str
-    file_name: str
-    gcs_uri: str
-    table_name: str
-    status: str
-    rows_loaded: int
-    error_message: str | None
-    started_at: datetime
-    completed_at: datetime
-    duration_sec: float
-    triggered_by: str
-
-
 class LandingLoader:
-    """Answers object events by loading each complete batch into a warehouse exactly once."""
+    """Answers object events by loading each complete batch into a warehouse exactly once.
+
+    A `gate` sees each batch before any table is replaced, and can stop it by raising.
+    """
 
     def __init__(
-        self, warehouse: Warehouse, storage: Storage | None = None, lease_timeout_sec: float = 120
+        self,
+        warehouse: Warehouse,
+        storage: Storage | None = None,
+        lease_timeout_sec: float = 120,
+        gate: Callable[[BatchLoad], None] | None = None,
     ):
         self._warehouse = warehouse
-        self._spark = warehouse.spark
+        self._gate = gate
         self._storage = storage or Storage(warehouse.spark)
         self._lease_timeout_sec = lease_timeout_sec
 
@@ -85,7 +70,7 @@ class LandingLoader:
             if lease.acquire():
                 with lease.held():
                     return self._resume_or_run(event, lease)
-            time.sleep(_LEASE_POLL_SEC)
+            time.sleep(POLL_SEC)
         return Outcome.SKIPPED
 
     def _marker_exists(self, event: ObjectEvent) -> bool:
@@ -100,47 +85,9 @@ class LandingLoader:
         run_id = str(uuid.uuid4())
         log.info("Run %s is loading the batch in %s", run_id, event.bucket)
         moves = archive.plan(run_id, datetime.now(UTC))
-        loads = concurrently(
-            self._spark, lambda table: self._load(table, run_id, event), WAREHOUSE_TABLES
-        )
-        self._audit(loads)
-        if failed := sorted(load.table_name for load in loads if load.status == FAILED):
-            raise LoadFailed(run_id, failed)
-        lease.confirm()
-        self._warehouse.publish(run_id)
+        load = BatchLoad(self._warehouse, f"{event.bucket}/{LANDING}", run_id, event.name)
+        if self._gate:
+            self._gate(load)
+        load.run(before_publishing=lease.confirm)
         archive.carry_out(run_id, moves)
         return Outcome.LOADED
-
-    def _load(self, table: str, run_id: str, event: ObjectEvent) -> AuditRow:
-        uri = f"{event.bucket}/{LANDING}/{extract_name(table)}"
-        started_at = datetime.now(UTC)
-        try:
-            rows, error = self._warehouse.load(table, self._read(uri), run_id), None
-        except Exception as failure:  # whatever it is, it must be audited and stop no other load
-            rows, error = 0, str(failure) or repr(failure)
-        completed_at = datetime.now(UTC)
-        return AuditRow(
-            run_id=run_id,
-            file_name=extract_name(table),
-            gcs_uri=uri,
-            table_name=table,
-            status=FAILED if error else SUCCESS,
-            rows_loaded=rows,
-            error_message=error,
-            started_at=started_at,
-            completed_at=completed_at,
-            duration_sec=round((completed_at - started_at).total_seconds(), 2),
-            triggered_by=event.name,
-        )
-
-    def _read(self, uri: str) -> DataFrame:
-        if not self._storage.exists(uri):
-            raise FileNotFoundError(f"There is no extract at {uri}")
-        reader = self._spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.parquet(uri)
-
-    def _audit(self, loads: list[AuditRow]) -> None:
-        try:
-            self._warehouse.load_log.append(literal_rows(self._spark, loads, LOAD_LOG))
-        except Exception:
-            log.exception("The run goes on, but these audit rows were not stored: %s", loads)

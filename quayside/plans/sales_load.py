@@ -9,6 +9,7 @@ from quayside.operators.reuse import materialize
 from quayside.operators.sales_lines import (
     SALES_ROWS_SQL,
     accepted,
+    data_lines,
     is_data_line,
     judge_lines,
     rejected,
@@ -17,23 +18,20 @@ from quayside.schemas import REJECTED_LINE, SALES
 from quayside.sources.datasets import read_dataset
 from quayside.sources.scratch import scratch_database
 from quayside.sources.tables import Table
-from quayside.sources.text_files import numbered, read_lines
+from quayside.sources.text_files import read_lines
 
 
 def load_sales(spark: SparkSession, input_path: str, table: str) -> None:
     """Append the valid lines of the CSV files at `input_path`; the rest go to `<table>_rejects`."""
     sales = Table(spark, table, SALES)
     rejects = Table(spark, f"{table}_rejects", REJECTED_LINE)
-    with numbered(judge_lines(read_lines(spark, input_path))) as judged:
-        # Sales come last, so repeating a run that stopped in between doubles no sale.
-        rejects.append(rejected(judged))
-        sales.append(accepted(judged))
+    lines = data_lines(judge_lines(read_lines(spark, input_path)))
+    sales.append_diverting(lines, F.col("reason").isNotNull(), rejects)
 
 
 def load_sales_strictly(spark: SparkSession, input_path: str, table: str) -> DataFrame:
     """`append_sound_files` for the CSV files at `input_path`."""
-    with numbered(judge_lines(read_lines(spark, input_path))) as judged:
-        return append_sound_files(judged, table)
+    return append_sound_files(judge_lines(read_lines(spark, input_path)), table)
 
 
 def append_sound_files(judged: DataFrame, table: str) -> DataFrame:

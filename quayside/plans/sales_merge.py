@@ -6,27 +6,28 @@ from quayside.operators.reuse import cached
 from quayside.operators.sales_lines import SALES_ROWS_SQL, accepted, judge_lines, rejected
 from quayside.schemas import REJECTED_LINE, SALES, Schema
 from quayside.sources.datasets import in_two_batches, read_dataset
-from quayside.sources.partitioning import by_id_block
 from quayside.sources.scratch import scratch_database
 from quayside.sources.tables import Table
-from quayside.sources.upsert import append_missing, upsert_newest
+from quayside.sources.upsert import append_missing
+from quayside.sources.versioned import VersionedTable
 
 _ORIGIN: Schema = {"file_name": "string", "line_no": "bigint"}
 CURRENT_SALE: Schema = SALES | _ORIGIN
 
 
-def merge_sales(lines: DataFrame, table: str) -> None:
+def merge_sales(lines: DataFrame, table: str) -> VersionedTable:
     """Upsert the valid `lines` into `table`, and quarantine the rest in `<table>_rejects`.
 
     File names sort by export date, so the greatest name wins, then the later line. Files may be
     merged in any order, and again.
     """
     spark = lines.sparkSession
-    sales = Table(spark, table, CURRENT_SALE, by_id_block("row_id"))
+    sales = VersionedTable(spark, table, CURRENT_SALE, key=["row_id"], version=[*_ORIGIN])
     rejects = Table(spark, f"{table}_rejects", REJECTED_LINE)
     with cached(judge_lines(lines)) as judged:
         append_missing(rejects, rejected(judged), key=[*_ORIGIN])
-        upsert_newest(sales, accepted(judged), key=["row_id"], version=[*_ORIGIN])
+        sales.merge(accepted(judged))
+    return sales
 
 
 def csv_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

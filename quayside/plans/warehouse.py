@@ -13,7 +13,7 @@ from quayside.session import concurrently
 from quayside.sources.datasets import read_dataset, read_extracts
 from quayside.sources.partitioning import Partitioning
 from quayside.sources.scratch import scratch_database
-from quayside.sources.tables import Table, is_stored, literal_rows
+from quayside.sources.tables import Table, create_view, is_stored, literal_rows
 
 AUDIT_TABLE = "load_log"
 _PUBLISHED_RUN = "published_run"
@@ -28,6 +28,8 @@ class Warehouse:
     Constructing it creates the tables that are missing and leaves the others as they are.
     """
 
+    shows_each_load = True
+
     def __init__(self, spark: SparkSession, database: str):
         self.spark = spark
         self.database = database
@@ -84,6 +86,8 @@ class AtomicWarehouse(Warehouse):
     Publishing an earlier run again rolls the warehouse back.
     """
 
+    shows_each_load = False
+
     def __init__(self, spark: SparkSession, database: str):
         if any(is_stored(spark, f"{database}.{name}") for name in WAREHOUSE_TABLES):
             raise Mismatch(f"{database} already holds a warehouse that is not atomic")
@@ -105,13 +109,9 @@ class AtomicWarehouse(Warehouse):
     def _create(self, name: str, columns: Schema) -> Table:
         by_run = Partitioning("run_id", "string", F.col("run_id"))
         runs = Table(self.spark, f"{self.database}.{name}_runs", columns, by_run)
-        self.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.database}.{name} AS "
-            f"SELECT {', '.join(columns)} FROM {runs.name} "
-            f"WHERE run_id = (SELECT run_id FROM {self._published.name})"
-        )
-        if self.spark.catalog.getTable(f"{self.database}.{name}").tableType != "VIEW":
-            raise Mismatch(f"{self.database}.{name} is taken by a table of someone else's")
+        published = f"run_id = (SELECT run_id FROM {self._published.name})"
+        rows = f"SELECT {', '.join(columns)} FROM {runs.name} WHERE {published}"
+        create_view(self.spark, f"{self.database}.{name}", rows)
         return runs
 
 

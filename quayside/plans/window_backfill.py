@@ -41,14 +41,15 @@ def merge_late_sales(late_sales: DataFrame, table: str) -> None:
     """
     windows = closed_window_table(late_sales.sparkSession, table)
     late = materialize(_per_window(late_sales).withColumnRenamed("total_sales", "late_sales"))
-    stored = windows.read(windows.partitions_of(late))
-    corrected = stored.join(late, "window_end", "full").selectExpr(
-        "window_end",
-        "first_total",
-        "coalesce(sale_count, late_count) AS late_count",
-        "coalesce(coalesce(first_total, 0) + late_sales, total_sales) AS total_sales",
-    )
-    windows.replace_partitions(corrected)
+    with windows.exclusively():
+        stored = windows.read(windows.partitions_of(late))
+        corrected = stored.join(late, "window_end", "full").selectExpr(
+            "window_end",
+            "first_total",
+            "coalesce(sale_count, late_count) AS late_count",
+            "coalesce(coalesce(first_total, 0) + late_sales, total_sales) AS total_sales",
+        )
+        windows.replace_partitions(corrected)
 
 
 def _per_window(sales: DataFrame) -> DataFrame:

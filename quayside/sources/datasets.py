@@ -13,7 +13,11 @@ DATASETS: dict[str, schemas.Schema] = {
     "load_log": schemas.LOAD_LOG,
     "bucket_events": schemas.BUCKET_EVENT,
     "source_files": schemas.FOLDER_ENTRY,
-} | {f"landing_{table}": columns for table, columns in schemas.WAREHOUSE_TABLES.items()}
+} | {
+    f"{batch}_{table}": columns
+    for batch in ("landing", "next")
+    for table, columns in schemas.WAREHOUSE_TABLES.items()
+}
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

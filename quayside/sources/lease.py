@@ -8,12 +8,15 @@ from contextlib import contextmanager
 from quayside.errors import LeaseLost
 from quayside.sources.storage import Storage
 
+POLL_SEC = 0.25
+
 
 class Lease:
     """The right to work alone, held through numbered claim files.
 
     Whoever creates claim n + 1 holds the lease, and may try only once claim n was released or has
-    not been renewed for `timeout_sec`. A killed holder therefore blocks others for that long.
+    not been renewed for `timeout_sec`. A killed holder therefore blocks others for that long. A
+    holder that claims again clears its own earlier files.
     """
 
     def __init__(self, storage: Storage, folder: str, timeout_sec: float):
@@ -21,15 +24,29 @@ class Lease:
         self._folder = folder
         self._timeout_sec = timeout_sec
         self._number = 0
+        self._own_files: list[str] = []
+
+    @property
+    def number(self) -> int:
+        """The number of this holder's latest claim, which counts the claims of all holders."""
+        return self._number
 
     def acquire(self) -> bool:
         """Take the lease if it is free. On success, do the work inside `held()`."""
-        names = self._storage.names(self._folder)
-        latest = max((int(name.partition(".")[0]) for name in names), default=0)
+        latest = self._latest()
         if latest and self._is_live(latest):
             return False
+        if not self._create(latest + 1, "claim") or self._latest() != latest + 1:
+            return False  # the second test catches a number that was used and cleared meanwhile
         self._number = latest + 1
-        return self._storage.create_exclusively(self._path(self._number, "claim"))
+        while len(self._own_files) > 1:
+            self._storage.remove_own(self._own_files.pop(0))
+        return True
+
+    def wait(self) -> None:
+        """`acquire`, however long that takes."""
+        while not self.acquire():
+            time.sleep(POLL_SEC)
 
     @contextmanager
     def held(self) -> Iterator[None]:
@@ -42,18 +59,28 @@ class Lease:
         finally:
             finished.set()
             renewer.join()
-            self._storage.create_exclusively(self._path(self._number, "released"))
+            self._create(self._number, "released")
 
     def confirm(self) -> None:
         """Raise `LeaseLost` unless the lease is still ours; call it before a decisive step."""
-        if self._storage.exists(self._path(self._number + 1, "claim")):
+        if self._latest() != self._number:
             raise LeaseLost(self._folder)
 
+    def _latest(self) -> int:
+        names = self._storage.names(self._folder)
+        return max((int(name.partition(".")[0]) for name in names), default=0)
+
+    def _create(self, number: int, kind: str) -> bool:
+        if created := self._storage.create_exclusively(self._path(number, kind)):
+            self._own_files.append(self._path(number, kind))
+        return created
+
     def _is_live(self, number: int) -> bool:
         if self._storage.exists(self._path(number, "released")):
             return False
         renewed_at = self._storage.modified_at(self._path(number, "claim"))
-        return time.time() - renewed_at < self._timeout_sec
+        # A claim vanishes only when its holder has made a later one.
+        return renewed_at is None or time.time() - renewed_at < self._timeout_sec
 
     def _renew_until(self, finished: threading.Event) -> None:
         while not finished.wait(self._timeout_sec / 4):

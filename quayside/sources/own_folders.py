@@ -42,4 +42,4 @@ class OwnFolders:
         now = time.monotonic()
         self._replaced.extend((now, folder) for folder in before - self._in_use())
         while self._replaced and now - self._replaced[0][0] >= READER_GRACE_SEC:
-            self._storage.remove_own_folder(self._replaced.popleft()[1])
+            self._storage.remove_own(self._replaced.popleft()[1])

@@ -5,10 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.times import utc_date
-
-_ID_BLOCK_BITS = 24
-_ID_BLOCKS = 1024
+from quayside.functions.times import HOUR, slot_index, utc_date
 
 
 class Partitioning(NamedTuple):
@@ -24,6 +21,11 @@ def by_day(name: str, time: str) -> Partitioning:
     return Partitioning(name, "date", utc_date(time))
 
 
+def by_hour(name: str, time: str) -> Partitioning:
+    """One folder per hour of the timestamp column `time`, numbered from the epoch."""
+    return Partitioning(name, "bigint", slot_index(time, HOUR))
+
+
 def by_window_date() -> Partitioning:
     """One folder per day of `window_end`, where that column is `yyyy-MM-dd HH:mm:ss` text."""
     return Partitioning("window_date", "date", F.col("window_end").cast("date"))
@@ -37,13 +39,3 @@ def by_week(time: str) -> Partitioning:
 def by_order_month() -> Partitioning:
     """One folder per month of `order_date`, and one for undated rows."""
     return Partitioning("order_month", "date", F.trunc("order_date", "month"))
-
-
-def by_id_block(id_column: str) -> Partitioning:
-    """Folders for a table that is upserted by an integer id.
-
-    Neighbouring ids share a block, so a batch of recent ids rewrites few folders. Blocks wrap
-    around, so scattered ids cannot create more partitions than a catalog handles well.
-    """
-    block = F.pmod(F.shiftright(id_column, _ID_BLOCK_BITS), F.lit(_ID_BLOCKS))
-    return Partitioning("id_block", "int", block)

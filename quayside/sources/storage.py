@@ -1,5 +1,6 @@
 """File and folder bookkeeping on any file system that the Spark session can reach."""
 
+import hashlib
 import uuid
 from datetime import UTC, datetime
 from pathlib import Path
@@ -14,7 +15,7 @@ class Storage:
     def __init__(self, spark: SparkSession):
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._own_folders: set[str] = set()
+        self._own_paths: set[str] = set()
 
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded URI of a path."""
@@ -31,10 +32,15 @@ class Storage:
         system, target = self._resolve(path)
         return system.isFile(target)
 
-    def modified_at(self, path: str) -> float:
-        """When a file was last written, in seconds since the epoch."""
+    def modified_at(self, path: str) -> float | None:
+        """When a file was last written, in seconds since the epoch; None if there is none."""
         system, target = self._resolve(path)
-        return system.getFileStatus(target).getModificationTime() / 1000
+        try:
+            return system.getFileStatus(target).getModificationTime() / 1000
+        except Py4JJavaError:
+            if system.exists(target):
+                raise
+            return None
 
     def stamp(self, path: str) -> str | None:
         """A token that changes when a file or folder is written again; None if there is none."""
@@ -43,9 +49,20 @@ class Storage:
             return None
         status = system.getFileStatus(target)
         if status.isFile():
-            return f"{status.getLen()} bytes at {status.getModificationTime()}"
-        content = system.getContentSummary(target)  # object stores keep no times for folders
-        return f"{content.getLength()} bytes in {content.getFileCount()} files"
+            return _version_of(status)
+        # Object stores keep no times for folders, so a folder is known by its files.
+        files, versions = system.listStatus(target), []
+        for file in files:
+            name = file.getPath().getName()
+            version = _version_of(file) if file.isFile() else self.stamp(f"{path}/{name}")
+            versions.append((name, version))
+        return hashlib.sha256(repr(sorted(versions)).encode()).hexdigest()
+
+    def files_matching(self, pattern: str) -> list[str]:
+        """The paths of the files that a Hadoop glob matches."""
+        system, target = self._resolve(pattern)
+        matches = system.globStatus(target) or []
+        return [match.getPath().toString() for match in matches if match.isFile()]
 
     def names(self, folder: str) -> list[str]:
         """The sorted names directly in a folder; none if the folder is missing."""
@@ -62,15 +79,24 @@ class Storage:
     def new_folder(self, parent: str, suffix: str) -> str:
         """An unused path under `parent`, whose name sorts by the time it was given out."""
         folder = f"{parent}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}-{suffix}"
-        self._own_folders.add(folder)
+        self._own_paths.add(folder)
         return folder
 
-    def remove_own_folder(self, folder: str) -> None:
-        """Delete a folder that this object's `new_folder` gave out. Nothing else can be deleted."""
-        if folder not in self._own_folders:
-            raise PermissionError(f"{folder} was not made by this job")
-        self._own_folders.remove(folder)
-        system, target = self._resolve(folder)
+    def reserve_folder(self, folder: str) -> bool:
+        """Take a given path as this object's own, like `new_folder`, if nothing is there yet."""
+        if not self.exists(folder):
+            self._own_paths.add(folder)
+        return folder in self._own_paths
+
+    def remove_own(self, path: str) -> None:
+        """Delete what this object made by `new_folder`, `reserve_folder` or `create_exclusively`.
+
+        Nothing else can be deleted.
+        """
+        if path not in self._own_paths:
+            raise PermissionError(f"{path} was not made by this job")
+        self._own_paths.remove(path)
+        system, target = self._resolve(path)
         system.delete(target, True)
 
     def move(self, source: str, destination: str) -> None:
@@ -119,8 +145,13 @@ class Storage:
             if system.exists(target):
                 return False
             raise
+        self._own_paths.add(path)
         return True
 
     def _resolve(self, path: str):
         target = self._path_type(path)
         return target.getFileSystem(self._settings), target
+
+
+def _version_of(status) -> str:
+    return f"{status.getLen()} bytes at {status.getModificationTime()}"

@@ -2,11 +2,14 @@
 
 `INSERT OVERWRITE` on plain Parquet deletes the old files before the new ones are complete. Here a
 replacement is written to a new folder, and `ALTER TABLE ... SET LOCATION` then points the table or
-partition at it. Readers use ordinary SQL. A table takes one writer at a time.
+partition at it. Readers use ordinary SQL. Writers of a table take turns, through a lease.
 """
 
 import json
-from collections.abc import Collection, Iterable
+import threading
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
+from functools import wraps
 from typing import Self
 from urllib.parse import unquote
 
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from quayside.errors import Mismatch
 from quayside.schemas import Schema, ddl
 from quayside.session import concurrently
+from quayside.sources.lease import Lease
 from quayside.sources.own_folders import OwnFolders
 from quayside.sources.partitioning import Partitioning
 from quayside.sources.storage import Storage
@@ -31,6 +35,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # On an object store a rename is a copy, so a batch's files move in side by side.
 _PARALLEL_MOVES = 16
 
+# How long a killed writer keeps the others of its table waiting.
+_WRITER_TIMEOUT_SEC = 60
+
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is missing, by default under `spark.sql.warehouse.dir`."""
@@ -38,6 +45,13 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{clause}")
 
 
+def create_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view if it is missing, refusing a name that belongs to a table."""
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
+    if spark.catalog.getTable(name).tableType != "VIEW" or is_stored(spark, name):
+        raise Mismatch(f"{name} is taken by a table of someone else's")
+
+
 def is_stored(spark: SparkSession, table: str) -> bool:
     """Whether a `Table` of this name was ever created, even if the catalog has forgotten it."""
     return Storage(spark).exists(_home_of(spark, table))
@@ -52,6 +66,15 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], columns: Schema) ->
     )
 
 
+def _exclusive(write: Callable) -> Callable:
+    @wraps(write)
+    def in_turn(table: "Table", *arguments, **options):
+        with table.exclusively():
+            return write(table, *arguments, **options)
+
+    return in_turn
+
+
 class Table:
     """A catalog table with declared columns, which is created with its database if missing."""
 
@@ -69,6 +92,9 @@ class Table:
         self._storage = Storage(spark)
         self._own_folders = OwnFolders(self._storage)
         self.home = _home_of(spark, name)
+        self._lease = Lease(self._storage, f"{self.home}/_writers", _WRITER_TIMEOUT_SEC)
+        self._turn, self._has_lease = threading.RLock(), False
+        self._own_batches: set[str] = set()
         if spark.catalog.tableExists(name):
             self._check_columns()
         else:
@@ -116,18 +142,71 @@ class Table:
         by_partition = [self.partitioning.name] if self.partitioning else []
         return self._conform(rows).hint("rebalance", *by_partition)
 
+    @contextmanager
+    def exclusively(self) -> Iterator[None]:
+        """Keep all other writers waiting during the block.
+
+        Each write does so itself. Use this around reading rows and then replacing them.
+        """
+        with self._turn:
+            if self._has_lease:
+                yield
+                return
+            previous = self._lease.number
+            self._lease.wait()
+            self._has_lease = True
+            try:
+                with self._lease.held():
+                    if self._lease.number > previous + 1:  # someone else has written since
+                        self.spark.catalog.refreshTable(self.name)
+                    yield
+            finally:
+                self._has_lease = False
+
+    @_exclusive
     def append(self, rows: DataFrame) -> None:
         """Add rows, keeping those already there."""
         self._conform(rows).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    @_exclusive
+    def append_diverting(self, rows: DataFrame, is_diverted: Column, other: Self) -> None:
+        """Append some rows to `other` and then the rest to this table, computing them only once.
+
+        Neither table is partitioned, and `rows` has the columns of both.
+        """
+        sides = {"kept": (self, ~is_diverted), "diverted": (other, is_diverted)}
+        columns = [
+            F.when(belongs, F.col(name).cast(kind)).alias(name)
+            for table, belongs in sides.values()
+            for name, kind in table.columns.items()
+        ]
+        staged = self._storage.new_folder(f"{self.home}/_batches", "divided")
+        side = F.when(is_diverted, "diverted").otherwise("kept").alias("side")
+        rows.select(*columns, side).write.parquet(staged, partitionBy="side")
+        for name, (table, _) in reversed(sides.items()):
+            with table.exclusively():
+                table._move_files(f"{staged}/side={name}", table.location())
+                self.spark.catalog.refreshTable(table.name)
+        self._storage.remove_own(staged)
+
+    @_exclusive
     def append_once(self, rows: DataFrame, batch: str) -> None:
         """Add a named batch exactly once, however often and wherever the call is interrupted.
 
         Each call stages the rows beside the table. Only the files of the first complete attempt
         ever move in, so a repeated call moves whatever an earlier one left behind, and no more.
+
+        Batches named `<series>/<number>` come in order, as a stream's do. None is repeated once the
+        next has come, so its staging folder is then removed, if this object made it.
         """
         attempts = f"{self.home}/_batches/{batch}"
+        series, _, number = attempts.rpartition("/")
+        if number.isdigit() and (finished := f"{series}/{int(number) - 1}") in self._own_batches:
+            self._own_batches.remove(finished)
+            self._storage.remove_own(finished)
+        if self._storage.reserve_folder(attempts):
+            self._own_batches.add(attempts)
         if self._write(rows, f"{attempts}/{len(self._storage.names(attempts)):04d}") == 0:
             return  # Spark writes a file even for no rows, which would only clutter the table
         staged = next(
@@ -141,6 +220,7 @@ class Table:
             self._move_files(staged, self.location())
         self.spark.catalog.refreshTable(self.name)
 
+    @_exclusive
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole content and return their number. They may derive from the table."""
         folder = self._storage.new_folder(self.home, _WHOLE)
@@ -148,6 +228,7 @@ class Table:
         self._point_table_at(folder)
         return count
 
+    @_exclusive
     def replace_partitions(self, rows: DataFrame, also_empty: Collection = ()) -> int:
         """Replace the partitions that `rows` fall into and return the number of rows.
 
@@ -161,6 +242,7 @@ class Table:
         self._own_folders.now_holds_partitions(folder, self._point_partitions_at(folder))
         return count
 
+    @_exclusive
     def truncate(self) -> None:
         """Empty the table and keep its definition."""
         folder = self._storage.new_folder(self.home, _WHOLE)
@@ -202,8 +284,11 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.partitioning:
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value)
+        given = {name.lower(): kind for name, kind in rows.dtypes}
         stored = self._stored_columns().items()
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in stored))
+        return rows.selectExpr(
+            *(f"{_lossless(name, given.get(name), kind)} AS `{name}`" for name, kind in stored)
+        )
 
     def _write(self, rows: DataFrame, folder: str) -> int:
         written = Observation()
@@ -266,9 +351,22 @@ class Table:
         )
 
     def _alter(self, clause: str) -> None:
+        if self._has_lease:
+            self._lease.confirm()
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")
 
 
+def _lossless(column: str, given: str | None, declared: str) -> str:
+    """SQL that casts a column, and fails on a value that the cast would change, such as 2.7 for a
+    whole number. Text need only be readable as the declared type."""
+    if given in (None, "void", declared):
+        return f"CAST(`{column}` AS {declared})"
+    cast = f"try_cast(`{column}` AS {declared})"
+    same = f"{cast} IS NOT NULL" if given == "string" else f"try_cast({cast} AS {given}) = `{column}`"
+    complaint = f"'{column} cannot be stored as {declared}: ' || string(`{column}`)"
+    return f"IF(`{column}` IS NULL OR {same}, {cast}, raise_error({complaint}))"
+
+
 def _home_of(spark: SparkSession, table: str) -> str:
     database, _, short_name = table.rpartition(".")
     database = database or spark.catalog.currentDatabase()

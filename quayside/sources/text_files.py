@@ -1,70 +1,85 @@
 """Text files as lines. A file of any size is read in blocks, by many tasks at once.
 
-Only a line feed ends a line. A byte-order mark at the very start of a file is the encoding's
-signature, not text.
+Only a line feed ends a line, and a byte-order mark is text like any other character.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.text import BYTE_ORDER_MARK, base_name
 from quayside.operators.joins import broadcast_if_small
-from quayside.operators.reuse import cached
 from quayside.sources.file_streams import file_stream
+from quayside.sources.hidden_files import stage_hidden_files, under_original_name
+from quayside.sources.scratch import scratch_folder
 
 _BLOCK = ["file_path", "block_start"]
-
-# `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
-_IDS_PER_PARTITION = 1 << 33
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per `line` of the files at `path`, with the file and block that it came from."""
-    return _with_origin(spark.read.text(path, lineSep="\n"))
+    """`file_name`, `line_no` and `line` of every line of the files at `path`, hidden ones too."""
+    lines, staging = _with_origin(spark.read.text(path, lineSep="\n")), scratch_folder(spark)
+    if stage_hidden_files(spark, path, staging):
+        lines = lines.union(_as_originals(spark.read.text(staging, lineSep="\n")))
+    return numbered(lines)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_lines` for files as they appear in a folder; they must appear complete."""
-    return _with_origin(file_stream(spark).text(folder, lineSep="\n"))
+def stream_lines(spark: SparkSession, folder: str, staging: str) -> DataFrame:
+    """The lines of the files that appear, complete, in a folder or in the `staging` folder of its
+    hidden files. `numbered` makes a batch of them like the result of `read_lines`."""
+    visible, hidden = (file_stream(spark).text(path, lineSep="\n") for path in (folder, staging))
+    return _with_origin(visible).union(_as_originals(hidden))
 
 
-@contextmanager
-def numbered(lines: DataFrame) -> Iterator[DataFrame]:
-    """Give lines their `file_name` and `line_no` in place of their origin, without a shuffle.
+def numbered(lines: DataFrame) -> DataFrame:
+    """Give lines their `file_name` and `line_no` in place of their origin.
 
-    Columns may have been added since reading, but no row dropped or moved. A line's number is its
-    offset in its block plus the line counts of the file's earlier blocks, so only one row per block
-    is exchanged. The lines stay cached inside the `with` block, which makes the counting and every
-    later use see the same blocks.
+    A line's number is its offset in its block plus the line counts of the file's earlier blocks.
+    A first scan only counts, so no line is shuffled or cached. It also shows which files are
+    longer than their lines by a byte-order mark, which Hadoop drops and which is put back.
     """
-    content = [name for name in lines.columns if name not in _BLOCK]
-    file_name = F.url_decode(F.replace(base_name("file_path"), F.lit("+"), F.lit("%2B")))
-    with cached(lines.withColumn("position", F.monotonically_increasing_id())) as scanned:
-        blocks = scanned.groupBy(*_BLOCK).agg(
-            F.count("*").alias("lines"), F.max("position").alias("last_position")
-        )
-        last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-        shift = last_line_no - F.col("last_position")
-        shifts = blocks.select(*_BLOCK, file_name.alias("file_name"), shift.alias("shift"))
-        yield scanned.join(broadcast_if_small(shifts), _BLOCK).selectExpr(
-            "file_name", "position + shift AS line_no", *content
-        )
+    scanned = _in_fixed_blocks(lines).withColumn("position", F.monotonically_increasing_id())
+    blocks = scanned.groupBy(*_BLOCK, "file_size").agg(
+        F.count("*").alias("lines"),
+        F.max("position").alias("last_position"),
+        F.sum(F.length("line") + 1).alias("bytes"),
+    )
+    file = Window.partitionBy("file_path")
+    # The mark has three bytes, and the last line may lack its line feed.
+    lost_mark = (F.col("file_size") - F.sum("bytes").over(file)).isin(2, 3)
+    corrections = blocks.select(
+        *_BLOCK,
+        F.url_decode(F.replace(base_name("file_path"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        (F.sum("lines").over(file.orderBy("block_start")) - F.col("last_position")).alias("shift"),
+        (lost_mark & ~F.col("file_path").rlike(_COMPRESSED)).alias("lost_mark"),
+    )
+    line_no, line = F.col("position") + F.col("shift"), F.col("line").cast("string")
+    restored = F.when(F.col("lost_mark") & (line_no == 1), F.concat(F.lit(BYTE_ORDER_MARK), line))
+    return scanned.join(broadcast_if_small(corrections), _BLOCK).select(
+        "file_name", line_no.alias("line_no"), restored.otherwise(line).alias("line")
+    )
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write the column `line` as one text file per partition into a folder that must be new."""
-    line = F.col("line")
-    starts_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    # Text that begins with U+FEFF needs a signature before it, or readers would take it for one.
-    signed = F.concat(F.lit(BYTE_ORDER_MARK), line)
-    text = F.when(starts_file & line.startswith(BYTE_ORDER_MARK), signed).otherwise(line)
-    lines.select(text).write.text(folder, lineSep="\n")
+    lines.select("line").write.text(folder, lineSep="\n")
+
+
+def _in_fixed_blocks(lines: DataFrame) -> DataFrame:
+    """The same rows, cut and dealt alike in every use. A scan that is planned anew would choose
+    its block size by the cores that the cluster has at that moment."""
+    spark, rows = lines.sparkSession, lines._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start AS block_start", "value AS line"
+        "_metadata.file_path",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS block_start",
+        "CAST(value AS binary) AS line",
     )
+
+
+def _as_originals(staged: DataFrame) -> DataFrame:
+    return _with_origin(staged).withColumn("file_path", under_original_name("file_path"))

@@ -9,15 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import broadcast_if_small
 from quayside.sources.tables import Table
 
 # Every task writes a file per partition that it has rows for, which is harmless up to this many.
 _FEW_PARTITIONS = 4
 
-# Beyond this share of the stored rows, picking out a batch's keys costs more than it saves.
-_SMALL_BATCH_SHARE = 0.25
-
 
 def upsert(
     table: Table, changes: DataFrame, key: Sequence[str], keep: Column | None = None
@@ -30,54 +26,33 @@ def upsert(
     touched = _touched_partitions(table, changes)
     if touched == []:
         return
-    # A plan that used `changes` twice would run a stream's stateful step twice, cached or not.
-    stored = table.read(touched).withColumn("_is_change", F.lit(False))
-    both = stored.unionByName(changes.select(*table.columns, F.lit(True).alias("_is_change")))
-    merged = _newest_per_key(both, key, ["_is_change"])
-    kept = merged if keep is None else merged.where(keep)
-    _rewrite(table, touched, _in_few_files(table, touched, kept))
-
-
-def upsert_newest(
-    table: Table, rows: DataFrame, key: Sequence[str], version: Sequence[str]
-) -> None:
-    """Leave each key the row with the greatest `version` columns, stored or new.
-
-    Batches may therefore be merged in any order, and again. A small batch competes only with the
-    stored rows of its own keys, and the others are copied without a shuffle.
-    """
-    touched = _touched_partitions(table, rows)
-    if touched == []:
-        return
-
-    def merged_with(rivals: DataFrame) -> DataFrame:
-        newest = _newest_per_key(rivals.unionByName(rows.select(*table.columns)), key, version)
-        return _in_few_files(table, touched, newest)
-
-    stored = table.read(touched)
-    if (stored_rows := stored.count()) and rows.count() < _SMALL_BATCH_SHARE * stored_rows:
-        keys = broadcast_if_small(rows.select(*key).distinct())
-        unchanged = _by_key(stored, keys, key, "left_anti")
-        merged = unchanged.unionByName(merged_with(_by_key(stored, keys, key, "left_semi")))
-    else:
-        merged = merged_with(stored)
-    _rewrite(table, touched, merged)
+    with table.exclusively():
+        # A plan that used `changes` twice would run a stream's stateful step twice, cached or not.
+        stored = table.read(touched).withColumn("_is_change", F.lit(False))
+        both = stored.unionByName(changes.select(*table.columns, F.lit(True).alias("_is_change")))
+        merged = newest_per_key(both, key, ["_is_change"])
+        kept = merged if keep is None else merged.where(keep)
+        _rewrite(table, touched, _in_few_files(table, touched, kept))
 
 
 def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows whose key the table does not hold yet."""
-    table.append(_by_key(rows, table.read(), key, "left_anti"))
+    with table.exclusively():
+        table.append(unlike_any(rows, table.read(), key))
 
 
-def _newest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+def newest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Of the rows of each key, the one with the greatest `version` columns."""
     others = (name for name in rows.columns if name not in (*key, *version))
     newest = F.max(F.struct(*version, *others)).alias("_newest")
     return rows.groupBy(*key).agg(newest).select(*key, "_newest.*")
 
 
-def _by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def unlike_any(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose `key` none of `others` has."""
     other_keys = others.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key))
-    return rows.join(other_keys, [F.expr(f"`{name}` <=> `_other_{name}`") for name in key], how)
+    same = [F.expr(f"`{name}` <=> `_other_{name}`") for name in key]
+    return rows.join(other_keys, same, "left_anti")
 
 
 def _touched_partitions(table: Table, changes: DataFrame) -> list | None:

@@ -1,11 +1,16 @@
 """Streams over folders: every file that arrives is loaded exactly once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.operators.reuse import cached
 from quayside.operators.sales_lines import accepted, judge_lines, rejected
 from quayside.schemas import CUSTOMERS, REJECTED_LINE, SALES, ddl
 from quayside.sources.file_streams import file_stream
+from quayside.sources.hidden_files import keep_staging, stage_hidden_files
+from quayside.sources.storage import Storage
 from quayside.sources.tables import Table
 from quayside.sources.text_files import numbered, stream_lines
 from quayside.streaming.runner import (
@@ -28,16 +33,39 @@ def start_sales_arrivals(
     rejects = Table(spark, f"{table}_rejects", REJECTED_LINE)
 
     def write(batch: Batch) -> None:
-        with numbered(judge_lines(batch.rows)) as judged:
+        with cached(judge_lines(numbered(batch.rows))) as judged:
             sales.append_once(accepted(judged), batch.name)
             rejects.append_once(rejected(judged), batch.name)
 
-    return start_stream(stream_lines(spark, folder), write, sales, options)
+    def start(staging: str) -> StreamingQuery:
+        return start_stream(stream_lines(spark, folder, staging), write, sales, options)
+
+    return _with_hidden_files(folder, sales, options, start)
 
 
 def start_customer_transfer(
     spark: SparkSession, folder: str, table: str, options: StreamOptions = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append the Parquet customer files that no earlier transfer has loaded, unchanged."""
-    files = file_stream(spark).schema(ddl(CUSTOMERS)).parquet(folder)
-    return start_appending(files, Table(spark, table, CUSTOMERS), options)
+    customers = Table(spark, table, CUSTOMERS)
+
+    def start(staging: str) -> StreamingQuery:
+        visible, hidden = (
+            file_stream(spark).schema(ddl(CUSTOMERS)).parquet(path) for path in (folder, staging)
+        )
+        return start_appending(visible.union(hidden), customers, options)
+
+    return _with_hidden_files(folder, customers, options, start)
+
+
+def _with_hidden_files(
+    folder: str, target: Table, options: StreamOptions, start: Callable[[str], StreamingQuery]
+) -> StreamingQuery:
+    """Start a stream that also reads the staged copies of the folder's hidden files."""
+    staging = f"{options.checkpoint_for(target)}/hidden-files"
+    Storage(target.spark).make_folder(staging)
+    stage_hidden_files(target.spark, folder, staging)
+    query = start(staging)
+    if options.every:
+        keep_staging(target.spark, folder, staging, query)
+    return query

@@ -12,12 +12,10 @@ from quayside.functions.times import MINUTE, slot_end, utc_text
 from quayside.operators.messages import finite_sales
 from quayside.operators.reuse import cached, materialize
 from quayside.plans.window_backfill import as_closed_windows, closed_window_table
-from quayside.schemas import Schema
+from quayside.schemas import LATE_SALE, Schema
 from quayside.sources.tables import Table
-from quayside.streaming.routing import STORED_MESSAGE
 from quayside.streaming.runner import AVAILABLE_NOW, Batch, StreamOptions, start_stream
 
-LATE_SALE: Schema = STORED_MESSAGE | {"delivered_at": "timestamp"}
 OPEN_WINDOW: Schema = {
     "after_batch": "bigint",
     "closes_at": "timestamp",

@@ -4,21 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.times import seconds_between
+from quayside.functions.times import MINUTE, seconds_between
 from quayside.operators.messages import ERRORS, JUDGED_MESSAGES_SQL, judge
 from quayside.operators.ordered import max_before, with_running
 from quayside.operators.reuse import cached
-from quayside.schemas import Schema
+from quayside.schemas import DELIVERY, Schema
 from quayside.sources.tables import Table
 from quayside.sources.upsert import upsert
-from quayside.streaming.runner import (
-    AVAILABLE_NOW,
-    Batch,
-    StreamOptions,
-    drain_messages,
-    start_stream,
-    start_upserting,
-)
+from quayside.streaming.lateness import Lateness, window_ends
+from quayside.streaming.runner import AVAILABLE_NOW, Batch, StreamOptions, drain_messages, upserting
 from quayside.streaming.windows import per_window, window_table
 
 ERROR_ALERT: Schema = {
@@ -58,7 +52,8 @@ def start_error_alerts(
     bad = F.col("dead_letters")
     is_alarming = (bad >= min_dead_letters) & (bad * 100 > F.col("deliveries") * max_percent)
     alerts = window_table(deliveries.sparkSession, table, ERROR_ALERT)
-    return start_upserting(windows, alerts, ["window_end"], options, keep=is_alarming)
+    write, times = upserting(alerts, ["window_end"], keep=is_alarming), window_ends(15 * MINUTE)
+    return Lateness(lateness, DELIVERY).start(deliveries, windows, times, write, alerts, options)
 
 
 def start_silence_gaps(
@@ -88,7 +83,8 @@ def start_silence_gaps(
         .agg(F.min("publish_time").alias("first_time"), F.max("publish_time").alias("last_time"))
         .selectExpr("window.end AS window_end", "first_time", "last_time")
     )
-    return start_stream(spans, write, gaps, options, "update")
+    times = window_ends(longer_than_sec)
+    return Lateness(lateness, DELIVERY).start(deliveries, spans, times, write, gaps, options)
 
 
 def _gaps_between(activity: DataFrame, longer_than_sec: int) -> DataFrame:

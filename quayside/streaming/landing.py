@@ -44,7 +44,8 @@ def start_landing_loads(
 
     `sites` is keyed by the notifications' `bucket_name`; other buckets are ignored. However often
     a marker is announced, its batch is loaded once. A failed load stops neither the stream nor
-    the other sites, and is tried again when its marker is next dropped.
+    the other sites, and is tried again when its marker is next dropped. As many sites load at once
+    as the cluster has cores.
     """
     spark = events.sparkSession
     outcomes = Table(spark, table, HANDLED_MARKER)
@@ -61,7 +62,7 @@ def start_landing_loads(
 
     def write(batch: Batch) -> None:
         per_site = batch.rows.groupBy("bucket_name").count().collect()  # no more rows than `sites`
-        if handled := concurrently(spark, load, per_site):
+        if handled := concurrently(spark, load, per_site, spark.sparkContext.defaultParallelism):
             outcomes.append_once(literal_rows(spark, handled, HANDLED_MARKER), batch.name)
 
     markers = events.where(is_marker_drop() & F.col("bucket_name").isin([*sites]))

@@ -2,7 +2,8 @@
 
 A notification that arrives late can change an earlier verdict, however old. So these jobs keep
 what they have seen in a table, `<table>_seen`, rather than in the state store, and after each
-batch judge again only the markers that the batch can affect.
+batch judge again only the markers of its own buckets that it can affect. Only the days on which a
+verdict has changed are written.
 """
 
 from datetime import date, timedelta
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.text import bucket_of
 from quayside.functions.times import plus_seconds, utc_midnight
+from quayside.operators.joins import broadcast_if_small
 from quayside.operators.notifications import (
     EXTRACT_OBJECTS,
     is_marker_drop,
@@ -20,12 +22,13 @@ from quayside.operators.notifications import (
     runs_per_marker,
     standing_events,
 )
-from quayside.operators.reuse import cached
+from quayside.operators.reuse import cached, materialize
 from quayside.schemas import Schema
 from quayside.sources.datasets import stream_dataset
-from quayside.sources.partitioning import by_week
+from quayside.sources.partitioning import by_day, by_week
 from quayside.sources.scratch import scratch_database
 from quayside.sources.tables import Table
+from quayside.sources.upsert import unlike_any, upsert
 from quayside.streaming.runner import AVAILABLE_NOW, Batch, StreamOptions, start_stream
 
 # How long after its marker a load may start and still count as started by it.
@@ -48,25 +51,29 @@ class _LandingHistory:
     """Every landing event seen, and a summary of the older ones that saves reading them again.
 
     The summary, `<table>_settled`, holds the standing events before the Monday `until`. It moves up
-    about once a week, and is rebuilt from all events only if one arrives from before that day.
+    about once a week. The older events are read only for a batch that reaches back before that day.
     """
 
     def __init__(self, spark: SparkSession, table: str):
         self.seen = Table(spark, f"{table}_seen", _LANDING_EVENT, by_week("event_time"))
         self._settled = Table(spark, f"{table}_settled", _LANDING_EVENT | {"until": "date"})
 
-    def deciding(self, week: date) -> DataFrame:
-        """The events that decide the markers from `week` on, the first that a batch has touched."""
+    def deciding(self, batch: DataFrame, week: date) -> DataFrame:
+        """The events that decide the markers from `week` on, the first that `batch` has touched."""
         (until,) = self._settled.read().agg(F.max("until")).first()
         if until and until > week:
-            until = None  # the batch has changed what was settled
+            self._settle(self._settled.read().unionByName(batch, allowMissingColumns=True), until)
+            return self._events(None)
         due = week - timedelta(weeks=1)
         if until is None or until < due:
-            older = self._events(until).where(F.col("event_time") < utc_midnight(due))
-            self._settled.replace(standing_events(older).withColumn("until", F.lit(due)))
+            self._settle(self._events(until), due)
             until = due
         return self._events(until)
 
+    def _settle(self, events: DataFrame, until: date) -> None:
+        older = events.where(F.col("event_time") < utc_midnight(until))
+        self._settled.replace(standing_events(older).withColumn("until", F.lit(until)))
+
     def _events(self, settled_until: date | None) -> DataFrame:
         seen = self.seen.spark.table(self.seen.name)
         if settled_until is None:
@@ -80,16 +87,16 @@ def start_batch_readiness(
 ) -> StreamingQuery:
     """Keep a row per marker that lists the extracts missing when it was dropped."""
     spark = events.sparkSession
-    verdicts = Table(spark, table, READINESS, by_week("marker_time"))
+    verdicts = Table(spark, table, READINESS, by_day("marker_date", "marker_time"))
     history = _LandingHistory(spark, table)
 
     def write(batch: Batch) -> None:
         with cached(batch.rows) as rows:
             history.seen.append_once(rows, batch.name)
             (first_week,) = rows.agg(F.min(by_week("event_time").value)).first()
-        if first_week:
-            judged = marker_readiness(history.deciding(first_week), utc_midnight(first_week))
-            verdicts.replace_partitions(verdicts.clustered(judged))
+            if first_week:
+                deciding = _of_same_buckets(history.deciding(rows, first_week), rows)
+                _store_changes(verdicts, marker_readiness(deciding, utc_midnight(first_week)))
 
     relevant = events.where(is_marker_drop() | F.col("object_name").isin(*EXTRACT_OBJECTS.values()))
     return start_stream(relevant.select(*_LANDING_EVENT), write, verdicts, options)
@@ -100,23 +107,21 @@ def start_trigger_run_match(
 ) -> StreamingQuery:
     """Keep a row per marker that tells whether it started no run, one, or several."""
     spark = events.sparkSession
-    verdicts = Table(spark, table, RUN_MATCH, by_week("marker_time"))
+    verdicts = Table(spark, table, RUN_MATCH, by_day("marker_date", "marker_time"))
     seen = Table(spark, f"{table}_seen", _SIGHTING, by_week("time"))
 
     def write(batch: Batch) -> None:
         with cached(batch.rows) as rows:
             seen.append_once(rows, batch.name)
             reach = F.array(plus_seconds("time", -RUN_STARTS_WITHIN_SEC), "time")
-            weeks = verdicts.partitions_of(rows.select(F.explode(reach).alias("marker_time")))
-        if weeks:
-            nearby = seen.read({*weeks, *(week + timedelta(weeks=1) for week in weeks)})
-            matched = runs_per_marker(
-                nearby.where("run_id IS NULL"),
-                nearby.where("run_id IS NOT NULL"),
-                RUN_STARTS_WITHIN_SEC,
-            )
-            affected = matched.where(verdicts.partitioning.value.isin(weeks))
-            verdicts.replace_partitions(verdicts.clustered(affected))
+            weeks = seen.partitions_of(rows.select(F.explode(reach).alias("time")))
+            if not weeks:
+                return
+            around = {*weeks, *(week + timedelta(weeks=1) for week in weeks)}
+            nearby = _of_same_buckets(seen.read(around), rows)
+        drops, runs = nearby.where("run_id IS NULL"), nearby.where("run_id IS NOT NULL")
+        matched = runs_per_marker(drops, runs, RUN_STARTS_WITHIN_SEC)
+        _store_changes(verdicts, matched.where(by_week("marker_time").value.isin(weeks)))
 
     markers = events.where(is_marker_drop()).selectExpr("bucket_name", "event_time AS time")
     starts = audit_rows.select(
@@ -126,6 +131,18 @@ def start_trigger_run_match(
     return start_stream(sightings, write, verdicts, options)
 
 
+def _of_same_buckets(history: DataFrame, batch: DataFrame) -> DataFrame:
+    buckets = broadcast_if_small(batch.select("bucket_name").distinct())
+    return history.join(buckets, "bucket_name", "left_semi")
+
+
+def _store_changes(verdicts: Table, judged: DataFrame) -> None:
+    """Upsert those of the judged markers whose verdict is new."""
+    judged = materialize(judged)
+    stored = verdicts.read(verdicts.partitions_of(judged))
+    upsert(verdicts, materialize(unlike_any(judged, stored, verdicts.columns)), [*_MARKER])
+
+
 def stream_batch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether all four extracts were in place when each marker was dropped."""
     table = f"{scratch_database(spark)}.batch_readiness"

@@ -13,23 +13,20 @@ from quayside.operators.messages import (
     payload_digest,
 )
 from quayside.operators.reuse import cached
-from quayside.schemas import DEAD_LETTER, STREAMED_SALE, Schema
-from quayside.session import STATE_ON_DISK, defaults
+from quayside.schemas import DEAD_LETTER, STORED_MESSAGE, STREAMED_SALE
 from quayside.sources.datasets import stream_dataset
 from quayside.sources.partitioning import by_day
 from quayside.sources.scratch import scratch_database
 from quayside.sources.tables import Table
+from quayside.streaming.lateness import Lateness
 from quayside.streaming.runner import (
     AVAILABLE_NOW,
     Batch,
     StreamOptions,
     drain_messages,
-    start_appending,
     start_stream,
 )
 
-STORED_MESSAGE: Schema = {"message_id": "bigint", "publish_time": "timestamp"} | STREAMED_SALE
-
 
 def start_ingest(
     deliveries: DataFrame, table: str, strict: bool = False, options: StreamOptions = AVAILABLE_NOW
@@ -100,18 +97,20 @@ def start_deduplication(
 
     Deliveries are one message if id, publish time and payload bytes agree. By default every
     message is remembered for good. A `lateness` as long as the broker's retention, such as
-    "7 days", bounds the state and loses nothing; older deliveries are dropped.
+    "7 days", bounds the state; older deliveries go to `<table>_late`.
     """
-    messages = good_messages(deliveries).select(*STORED_MESSAGE, payload_digest().alias("digest"))
-    if lateness:
-        messages = messages.withWatermark("publish_time", lateness)
-    spark = deliveries.sparkSession
-    with defaults(spark, STATE_ON_DISK):  # one entry per message would not fit on the heap
-        return start_appending(_new_only(messages), message_table(spark, table), options, "update")
+    messages = good_messages(deliveries).withColumn("digest", payload_digest())
+    target, allowed = message_table(deliveries.sparkSession, table), Lateness(lateness)
+
+    def write(batch: Batch) -> None:
+        target.append_once(batch.rows.where("is_new"), batch.name)
+
+    time, sightings = F.col("publish_time"), _one_row_each(allowed.limit(messages))
+    return allowed.start(messages, sightings, (time, time), write, target, options)
 
 
-def _new_only(messages: DataFrame) -> DataFrame:
-    """Each message once, in the first batch that holds it.
+def _one_row_each(messages: DataFrame) -> DataFrame:
+    """Each message once per batch; it `is_new` in the first batch that holds it.
 
     `dropDuplicates` would send all copies of a message to one task, whereas an aggregate combines
     them first. In a stream `current_timestamp` is the batch's own time, also when it is replayed.
@@ -123,7 +122,6 @@ def _new_only(messages: DataFrame) -> DataFrame:
             F.max("sales").alias("sales"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
-        .where("is_new")
     )
 
 

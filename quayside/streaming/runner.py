@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.reuse import cached
+from quayside.session import STATE_ON_DISK, defaults
 from quayside.sources.datasets import stream_dataset
 from quayside.sources.scratch import scratch_database
 from quayside.sources.storage import Storage
@@ -29,6 +30,10 @@ class StreamOptions:
     every: str | None = None
     checkpoint: str | None = None
 
+    def checkpoint_for(self, target: Table) -> str:
+        """The checkpoint folder of a stream into `target`."""
+        return self.checkpoint or f"{target.home}/_checkpoint"
+
 
 AVAILABLE_NOW = StreamOptions()
 
@@ -51,8 +56,9 @@ def start_stream(
     """Hand every micro-batch of `rows` to `write`, which must be safe to repeat.
 
     The stream is named after `target`, so a session refuses a second one into that table at once.
+    Its state is kept on disk, unless the session has chosen a state store itself.
     """
-    checkpoint = options.checkpoint or f"{target.home}/_checkpoint"
+    checkpoint = options.checkpoint_for(target)
 
     @cache
     def stream_id() -> str:
@@ -62,34 +68,29 @@ def start_stream(
         write(Batch(batch, number, f"{stream_id()}/{number}"))
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    return (
-        rows.writeStream.queryName(target.name)
-        .outputMode(output_mode)
-        .foreachBatch(write_batch)
-        .trigger(**trigger)
-        .start(checkpointLocation=checkpoint)
-    )
+    with defaults(rows.sparkSession, STATE_ON_DISK):
+        return (
+            rows.writeStream.queryName(target.name)
+            .outputMode(output_mode)
+            .foreachBatch(write_batch)
+            .trigger(**trigger)
+            .start(checkpointLocation=checkpoint)
+        )
 
 
-def start_appending(
-    rows: DataFrame, target: Table, options: StreamOptions, output_mode: str = "append"
-) -> StreamingQuery:
+def start_appending(rows: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
     """Append each row that a stream emits to `target` exactly once."""
 
     def write(batch: Batch) -> None:
         target.append_once(batch.rows, batch.name)
 
-    return start_stream(rows, write, target, options, output_mode)
+    return start_stream(rows, write, target, options)
 
 
-def start_upserting(
-    totals: DataFrame,
-    target: Table,
-    key: Sequence[str],
-    options: StreamOptions,
-    keep: Column | None = None,
-) -> StreamingQuery:
-    """Keep one row per key of a streaming aggregate in `target`.
+def upserting(
+    target: Table, key: Sequence[str], keep: Column | None = None
+) -> Callable[[Batch], None]:
+    """A writer that keeps one row per key of a streaming aggregate in `target`.
 
     The aggregate emits whole totals rather than increments, so a replayed batch counts once.
     """
@@ -98,7 +99,18 @@ def start_upserting(
         with cached(batch.rows) as changes:
             upsert(target, changes, key, keep=keep)
 
-    return start_stream(totals, write, target, options, "update")
+    return write
+
+
+def start_upserting(
+    totals: DataFrame,
+    target: Table,
+    key: Sequence[str],
+    options: StreamOptions,
+    keep: Column | None = None,
+) -> StreamingQuery:
+    """Run a streaming aggregate through `upserting`."""
+    return start_stream(totals, upserting(target, key, keep), target, options, "update")
 
 
 def drain_messages(

@@ -3,6 +3,7 @@
 Each job aggregates in Spark's state store and upserts the totals that a batch changed. Windows are
 aligned to the epoch, and event time is `publish_time`. By default a window stays open for good, so
 no late sale is lost; a `lateness` such as "6 hours" closes older windows and frees their state.
+A sale that then finds one of its windows closed is kept in `<table>_late`.
 """
 
 from collections.abc import Sequence
@@ -12,23 +13,24 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.times import utc_text
+from quayside.functions.times import HOUR, MINUTE, slot_end, utc_text
 from quayside.operators.joins import stream_lookup
 from quayside.operators.messages import JUDGED_MESSAGES_SQL, finite_sales, judge
 from quayside.operators.reuse import cached
 from quayside.schemas import DEAD_LETTER, WINDOW_TOTAL, Schema
 from quayside.sources.datasets import read_extract
-from quayside.sources.partitioning import by_day, by_window_date
+from quayside.sources.partitioning import by_day, by_hour, by_window_date
 from quayside.sources.tables import Table
 from quayside.sources.upsert import upsert
+from quayside.streaming.lateness import Lateness, window_ends
 from quayside.streaming.routing import set_aside
 from quayside.streaming.runner import (
     AVAILABLE_NOW,
     Batch,
     StreamOptions,
     drain_messages,
-    start_stream,
     start_upserting,
+    upserting,
 )
 
 NO_AMOUNT = "NO_AMOUNT"
@@ -50,9 +52,7 @@ def per_window(
     slide: str | None = None,
 ) -> GroupedData:
     """Group by `window` of publish time and the columns `by`, under a watermark if asked."""
-    if lateness:
-        rows = rows.withWatermark("publish_time", lateness)
-    return rows.groupBy(F.window("publish_time", length, slide), *by)
+    return Lateness(lateness).limit(rows).groupBy(F.window("publish_time", length, slide), *by)
 
 
 def start_windowed_sales(
@@ -74,7 +74,8 @@ def start_windowed_sales(
     rejects = None if strict else Table(spark, f"{table}_rejects", DEAD_LETTER)
 
     judged = judge(deliveries, required=())
-    totals = _totals(per_window(judged.where("sales IS NOT NULL"), "60 seconds", lateness)).select(
+    sales = judged.where("sales IS NOT NULL")
+    totals = _totals(per_window(sales, "60 seconds", lateness)).select(
         utc_text("window.end").alias("window_end"), *_TOTALS
     )
     uncounted = judged.where("sales IS NULL").select(
@@ -87,7 +88,8 @@ def start_windowed_sales(
             upsert(windows, rows.where("error IS NULL"), ["window_end"])
 
     both = totals.unionByName(uncounted, allowMissingColumns=True)
-    return start_stream(both, write, windows, options, "update")
+    times = utc_text(slot_end("publish_time", MINUTE)), F.col("window_end")
+    return Lateness(lateness).start(sales, both, times, write, windows, options)
 
 
 def start_product_windows(
@@ -97,10 +99,13 @@ def start_product_windows(
     options: StreamOptions = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Keep the number and sum of finite sales per product and 60-second window."""
-    totals = _totals(per_window(finite_sales(deliveries), "60 seconds", lateness, by=["product"]))
+    sales = finite_sales(deliveries)
+    totals = _totals(per_window(sales, "60 seconds", lateness, by=["product"]))
     totals = totals.withColumn("window_end", F.col("window.end"))
-    target = window_table(deliveries.sparkSession, table, PRODUCT_WINDOW)
-    return start_upserting(totals, target, ["window_end", "product"], options)
+    # With a row per product and minute, a day is too much to rewrite for every batch.
+    target = Table(sales.sparkSession, table, PRODUCT_WINDOW, by_hour("epoch_hour", "window_end"))
+    write = upserting(target, ["window_end", "product"])
+    return Lateness(lateness).start(sales, totals, window_ends(MINUTE), write, target, options)
 
 
 def start_sliding_sales(
@@ -110,11 +115,13 @@ def start_sliding_sales(
     options: StreamOptions = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Keep the number, sum and maximum of finite sales over five minutes, every minute."""
-    windows = per_window(finite_sales(deliveries), "300 seconds", lateness, slide="60 seconds")
+    sales = finite_sales(deliveries)
+    windows = per_window(sales, "300 seconds", lateness, slide="60 seconds")
     totals = _totals(windows, "max(sales) AS max_sale")
     totals = totals.withColumn("window_end", F.col("window.end"))
     target = window_table(deliveries.sparkSession, table, SLIDING_WINDOW)
-    return start_upserting(totals, target, ["window_end"], options)
+    write = upserting(target, ["window_end"])
+    return Lateness(lateness).start(sales, totals, window_ends(MINUTE), write, target, options)
 
 
 def start_category_sales(
@@ -136,7 +143,9 @@ def start_category_sales(
     totals = _totals(per_window(sales, "1 hour", lateness, by=["category"]))
     totals = totals.withColumn("hour_start", F.col("window.start"))
     target = window_table(deliveries.sparkSession, table, CATEGORY_HOUR, time="hour_start")
-    return start_upserting(totals, target, ["hour_start", "category"], options)
+    write = upserting(target, ["hour_start", "category"])
+    times = window_ends(HOUR, "window.end")
+    return Lateness(lateness).start(sales, totals, times, write, target, options)
 
 
 def start_product_totals(

@@ -54,7 +54,7 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     def repeated(rows: list[tuple]) -> list[tuple]:
         return rows + random.choices(rows, k=len(rows) // 10) + [rows[0]] * (len(rows) // 3)
 
-    return {
+    datasets = {
         "text_lines": _text_lines(random),
         "sales_csv_lines": _sales_lines(random),
         "sales_messages": repeated(_deliveries(random)),
@@ -67,6 +67,11 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         "bucket_events": repeated(_events(random)),
         "source_files": _folder_entries(random),
     }
+    makers = _customer, _product, _order, _order_line
+    for table, make in zip(["customers", "products", "orders", "order_items"], makers):
+        kept = [row for row in datasets[f"landing_{table}"] if random.random() < 0.96]
+        datasets[f"next_{table}"] = kept + [make(random) for _ in range(len(kept) // 10)]
+    return datasets
 
 
 def _or_null(random: Random, *values: object) -> tuple:

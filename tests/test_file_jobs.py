@@ -3,7 +3,9 @@
 import gzip
 import json
 import os
+import time
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,12 +17,15 @@ from quayside.plans.sales_by_month import store_by_month
 from quayside.plans.sales_load import load_sales, load_sales_strictly
 from quayside.plans.sales_merge import merge_sales
 from quayside.plans.sales_publish import publish_sales, publish_sales_messages
+from quayside.plans.sales_star import load_star
 from quayside.plans.text_upper import upper_case_files
 from quayside.schemas import CUSTOMER_FEED, CUSTOMERS, FILE_LINE, SALES
-from quayside.sources.text_files import numbered, read_lines
+from quayside.sources import hidden_files
+from quayside.sources.text_files import read_lines
 from quayside.sources.topics import subscribe
 from quayside.streaming.arrivals import start_customer_transfer, start_sales_arrivals
 from quayside.streaming.routing import start_deduplication
+from quayside.streaming.runner import StreamOptions
 from tests.samples import HEADER, sale
 from tests.support import arrow_table, assert_same_rows, at, frame_of, run_sql, settings
 
@@ -54,8 +59,66 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, tiny_bl
     files = {"a b+c%20ü.txt": text, "unended.txt": text[:-1], "packed.gz": gzip.compress(text)}
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
-    with numbered(read_lines(spark, str(tmp_path))) as found:
-        assert_same_rows(found, [(name, *line) for name in files for line in enumerate(lines, 1)])
+    expected = [(name, *line) for name in files for line in enumerate(lines, 1)]
+    assert_same_rows(read_lines(spark, str(tmp_path)), expected)
+
+
+def test_a_leading_byte_order_mark_is_text(spark, tmp_path, tiny_blocks):
+    files = {"ended": "\ufeffa\n", "unended": "\ufeffb", "twice": "\ufeff\ufeffc\n\ufeffd\n" * 200}
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    upper_case_files(spark, str(tmp_path), f"{tmp_path}-out")
+    written = "".join(part.read_text() for part in Path(f"{tmp_path}-out").glob("part-*"))
+    assert sorted(written.split()) == sorted(" ".join(files.values()).upper().split())
+
+
+def test_hidden_files_are_loaded_and_bookkeeping_files_are_not(spark, database, tmp_path):
+    exports, feed = tmp_path / "exports", tmp_path / "feed"
+    for folder in (exports, feed):
+        folder.mkdir()
+    for name in ("a", "_b", ".c ü%", "_SUCCESS", ".partial-1", ".d.tmp"):
+        (exports / name).write_text("\n".join([HEADER, sale(1)]))
+        pq.write_table(arrow_table([(1, name, *[None] * 4)], CUSTOMERS), feed / name)
+    names = [("a",), ("_b",), (".c ü%",)]
+
+    upper_case_files(spark, str(exports), str(tmp_path / "upper"))
+    assert read_lines(spark, str(tmp_path / "upper")).count() == 6
+    load_sales(spark, str(exports), f"{database}.loaded")
+    load_sales(spark, str(exports / "_b"), f"{database}.loaded")
+    assert spark.table(f"{database}.loaded").count() == 4
+    for _ in range(2):
+        start_sales_arrivals(spark, str(exports), f"{database}.arrived").awaitTermination()
+        start_customer_transfer(spark, str(feed), f"{database}.customers").awaitTermination()
+    assert_same_rows(spark.table(f"{database}.arrived").select("file_name"), names)
+    assert_same_rows(spark.table(f"{database}.customers").select("name"), names)
+
+
+def test_a_running_stream_notices_a_hidden_file(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setattr(hidden_files, "POLL_SEC", 0.2)
+    table, options = f"{database}.customers", StreamOptions(every="200 milliseconds")
+    query = start_customer_transfer(spark, str(tmp_path), table, options)
+    try:
+        pq.write_table(arrow_table([(1, *[None] * 5)], CUSTOMERS), tmp_path / ".partial-1")
+        (tmp_path / ".partial-1").rename(tmp_path / "_late")
+        deadline = time.monotonic() + 120
+        while spark.table(table).isEmpty():
+            assert not query.awaitTermination(0.5) and time.monotonic() < deadline
+    finally:
+        query.stop()
+
+
+def test_a_star_schema_keeps_its_keys_and_takes_each_file_once(spark, database):
+    def line(customer: str) -> str:
+        return ",".join(["1", *[""] * 4, customer, *[""] * 11, "2"])
+
+    later = export(spark, "b.csv", line("y"), line("x"), line("y"), "broken")
+    for lines in (later, export(spark, "a.csv", line("X"), line("x")), later):
+        load_star(lines, database)
+    customers = spark.table(f"{database}.customer_dim").select("customer_key", "customer_id")
+    assert_same_rows(customers, [(1, "y"), (2, "x"), (3, "X")])
+    facts = spark.table(f"{database}.sales_facts").orderBy("file_name", "line_no").collect()
+    assert [fact.customer_key for fact in facts] == [3, 2, 1, 2, 1]
+    assert spark.table(f"{database}.sales_rejects").count() == 1
 
 
 def test_a_load_appends_valid_lines_and_quarantines_the_rest(

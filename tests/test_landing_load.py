@@ -3,17 +3,22 @@
 import os
 import re
 import time
+from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from quayside.conventions import BATCH_FILES, LANDING_MARKER, MARKER
-from quayside.errors import LeaseLost, LoadFailed, ShipmentFailed
+from quayside.errors import BatchBlocked, LeaseLost, LoadFailed, ShipmentFailed
+from quayside.plans.batch_gate import check_deletions
 from quayside.plans.drop_to_warehouse import carry_batch
 from quayside.plans.landing_archive import LandingArchive
 from quayside.plans.landing_load import LandingLoader, ObjectEvent, Outcome
+from quayside.plans.restore import restore
 from quayside.plans.warehouse import AtomicWarehouse, Warehouse, open_warehouse
+from quayside.reports.load_runs import failed_runs
 from quayside.schemas import BUCKET_EVENT, LOAD_LOG, WAREHOUSE_TABLES, ddl
 from quayside.session import concurrently
 from quayside.sources.lease import Lease
@@ -118,6 +123,68 @@ def test_a_batch_that_lands_after_a_stop_is_loaded_and_not_just_archived(warehou
     assert set(counts(warehouse).values()) == {7}
 
 
+def land_in_parts(bucket: Path, key: int) -> None:
+    """A batch of folders, whose sizes are the same for any one-digit `key`."""
+    for table, columns in WAREHOUSE_TABLES.items():
+        folder = bucket / "landing" / f"{table}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        rows = arrow_table([(key, *[None] * (len(columns) - 1))], columns)
+        pq.write_table(rows, folder / "part-0.parquet", compression="none")
+    (bucket / LANDING_MARKER).touch()
+
+
+@pytest.mark.parametrize("stops", [False, True], ids=["during the run", "after a stop"])
+def test_a_corrected_batch_of_equal_size_reaches_the_warehouse(warehouse, tmp_path, stops):
+    land_in_parts(tmp_path, 1)
+    if stops:
+        with crashing(LandingArchive, "_make"), pytest.raises(Crash):
+            notify(warehouse, tmp_path)
+        land_in_parts(tmp_path, 2)
+    else:
+        with patch.object(Warehouse, "publish", lambda *_: land_in_parts(tmp_path, 2)):
+            notify(warehouse, tmp_path)
+    assert notify(warehouse, tmp_path) == Outcome.LOADED
+    assert_same_rows(warehouse.read("orders").select("order_id"), [(2,)])
+
+
+def test_a_load_that_would_change_a_value_fails(warehouse, tmp_path):
+    drop_batch(tmp_path / "landing", 1)
+    columns = WAREHOUSE_TABLES["order_items"] | {"quantity": "double"}
+    rows = arrow_table([(1, 1, 1, 2.7, 1.0, 2.7)], columns)
+    pq.write_table(rows, tmp_path / "landing" / "order_items.parquet")
+    with pytest.raises(LoadFailed, match="order_items"):
+        notify(warehouse, tmp_path)
+    (failure,) = warehouse.load_log.read().where("status = 'FAILED'").collect()
+    assert "quantity cannot be stored as bigint: 2.7" in failure.error_message
+
+
+def test_a_batch_that_deletes_too_much_is_held_back(spark, warehouse, tmp_path):
+    for rows in (10, 9):
+        drop_batch(tmp_path / "landing", rows)
+        assert notify(warehouse, tmp_path, gate=check_deletions) == Outcome.LOADED
+    drop_batch(tmp_path / "landing", 9)
+    drop_batch(tmp_path / "landing", 8, ["orders"])
+    with pytest.raises(BatchBlocked, match="rows of: orders$"):
+        notify(warehouse, tmp_path, gate=check_deletions)
+    assert set(counts(warehouse).values()) == {9}
+    assert sorted(os.listdir(tmp_path / "landing")) == sorted(BATCH_FILES)
+    blocking = spark.table(f"{warehouse.database}.batch_diffs").where("blocks_batch")
+    assert_same_rows(blocking.drop("run_id"), [("orders", 9, 8, 8, 0, 0, 1, True)])
+
+
+def test_a_restore_takes_the_last_complete_batch_up_to_the_day(warehouse, tmp_path):
+    drop_batch(tmp_path / "2025-04-01", 2)
+    for extract in list((tmp_path / "2025-04-01").glob("*.parquet")):
+        extract.rename(extract.with_stem(f"{extract.stem}_120000"))
+    drop_batch(tmp_path / "2025-04-01", 1)
+    drop_batch(tmp_path / "2025-04-02", 3, ["orders"])
+    drop_batch(tmp_path / "2025-04-03", 4)
+    (tmp_path / "notes").mkdir()
+    assert restore(warehouse, str(tmp_path), date(2025, 4, 2)) == date(2025, 4, 1)
+    assert restore(warehouse, str(tmp_path), date(2025, 3, 31)) is None
+    assert (set(counts(warehouse).values()), warehouse.load_log.read().count()) == ({2}, 4)
+
+
 def test_a_killed_run_blocks_others_only_until_its_lease_expires(spark, warehouse, tmp_path):
     drop_batch(tmp_path / "landing", 1)
     killed = Lease(Storage(spark), f"{tmp_path}/_leases", timeout_sec=1)
@@ -144,6 +211,7 @@ def test_an_atomic_warehouse_shows_four_old_tables_or_four_new_ones(spark, datab
     with pytest.raises(LoadFailed):
         notify(warehouse, tmp_path)
     assert set(counts(warehouse).values()) == {1}
+    assert_same_rows(failed_runs(warehouse.load_log.read()).select("tables_replaced"), [(0,)])
 
     drop_batch(tmp_path / "landing", 2)
     with crashing(AtomicWarehouse, "publish"), pytest.raises(Crash):
@@ -151,6 +219,8 @@ def test_an_atomic_warehouse_shows_four_old_tables_or_four_new_ones(spark, datab
     assert set(counts(warehouse).values()) == {1}
     notify(AtomicWarehouse(spark, database), tmp_path)
     assert set(counts(warehouse).values()) == {2}
+    statuses = warehouse.load_log.read().groupBy("status").count()
+    assert_same_rows(statuses, [("SUCCESS", 8), ("UNPUBLISHED", 7), ("FAILED", 1)])
 
     warehouse.reset()
     assert (set(counts(warehouse).values()), warehouse.load_log.read().count()) == ({0}, 16)

@@ -6,11 +6,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from quayside.cli.queries import named_queries
-from quayside.schemas import Schema
-from quayside.sources.partitioning import by_id_block
-from quayside.sources.tables import Table
-from quayside.sources.upsert import upsert_newest
-from tests.support import final_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -64,13 +59,3 @@ def test_columns_that_a_report_does_not_need_are_not_read(spark, odd_dir, name,
 )
 def test_filters_reach_the_scan(spark, odd_dir, name, pushed):
     assert pushed in planned(QUERIES[name](spark, odd_dir))
-
-
-def test_merging_a_small_batch_does_not_shuffle_the_stored_rows(spark, database, monkeypatch):
-    columns: Schema = {"id": "bigint", "version": "bigint"}
-    table = Table(spark, f"{database}.t", columns, by_id_block("id"))
-    table.append(spark.range(1000).selectExpr("id", "0 AS version"))
-    written = []
-    monkeypatch.setattr(table, "replace_partitions", lambda rows, **_: written.append(rows))
-    upsert_newest(table, spark.range(5).selectExpr("id", "1L AS version"), ["id"], ["version"])
-    assert set(re.findall(r"\w+Join", final_plan(*written))) == {"BroadcastHashJoin"}

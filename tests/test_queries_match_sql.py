@@ -7,9 +7,11 @@ from quayside.plans import (
     customer_feed,
     dead_letter_replay,
     order_lines,
+    product_names,
     sales_by_month,
     sales_load,
     sales_merge,
+    sales_star,
     warehouse,
     window_backfill,
 )
@@ -70,6 +72,7 @@ QUERIES = {
     orders.daily_revenue: orders.DAILY_REVENUE_SQL,
     orders.signup_cohort_retention: orders.COHORT_RETENTION_SQL,
     orders.stock_cover: orders.DAYS_OF_COVER_SQL,
+    product_names.product_name_matching: product_names.NAME_MATCHES_SQL,
     repeats.csv_resent_rows: repeats.RESENT_ROWS_SQL,
     repeats.drop_repeated_files: repeats.REDROPPED_FILES_SQL,
     repeats.redelivery_overcount: repeats.HOURLY_REDELIVERIES_SQL,
@@ -86,6 +89,7 @@ QUERIES = {
     sales_merge.csv_sales_upsert: sales_merge.CURRENT_SALES_SQL,
     sales_quality.csv_column_profile: sales_quality.TEXT_PROFILE_SQL,
     sales_quality.csv_header_check: sales_quality.HEADER_VERDICTS_SQL,
+    sales_star.csv_sales_star_schema: sales_star.SALES_FACTS_SQL,
     warehouse.warehouse_reset: warehouse.RESET_COUNTS_SQL,
     warehouse.warehouse_row_counts: warehouse.ROW_COUNTS_SQL,
     window_backfill.window_backfill_merge: window_backfill.CORRECTED_WINDOWS_SQL,

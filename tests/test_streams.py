@@ -4,6 +4,7 @@ The messages, the broken ones included, are made up for the tests.
 """
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -18,7 +19,7 @@ from quayside.operators.joins import stream_lookup
 from quayside.operators.messages import finite_sales
 from quayside.plans.dead_letter_replay import replay_dead_letters
 from quayside.plans.window_backfill import merge_late_sales
-from quayside.schemas import BUCKET_EVENT, DELIVERY, ddl
+from quayside.schemas import BUCKET_EVENT, DEAD_LETTER, DELIVERY, ddl
 from quayside.session import STATE_ON_DISK
 from quayside.sources import file_streams
 from quayside.sources.datasets import DATASETS, stream_dataset
@@ -142,11 +143,60 @@ def test_an_open_window_survives_a_crash_and_counts_the_replay_once(spark, run,
     )
 
 
-def test_sales_beyond_the_allowed_lateness_are_dropped(spark, run, table):
-    start = partial(windows.start_windowed_sales, lateness="2 minutes")
-    run(start, message(5, 1), message(300, 2))
-    run(start, message(30, 100), message(200, 4))
+@pytest.mark.parametrize("start", [windows.start_windowed_sales, windows.start_product_windows])
+def test_sales_beyond_the_allowed_lateness_are_set_aside(spark, run, table, start):
+    run(partial(start, lateness="2 minutes"), message(5, 1), message(300, 2))
+    run(partial(start, lateness="2 minutes"), message(30, 100), message(200, 4), message(1, "x"))
     assert_same_rows(spark.table(table).select("total_sales"), [(1.0,), (2.0,), (4.0,)])
+    assert_same_rows(spark.table(f"{table}_late"), [(0, at(30), "A", 100.0, at(30))])
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        windows.start_sliding_sales,
+        windows.start_category_sales,
+        routing.start_deduplication,
+        health.start_error_alerts,
+        health.start_silence_gaps,
+    ],
+)
+def test_every_stream_with_a_lateness_keeps_what_came_too_late(spark, run, table, start):
+    if start is windows.start_category_sales:
+        start = partial(start, products=spark.sql("SELECT 'A' AS product_name, 'c' AS category"))
+    run(partial(start, lateness="1 minute"), message(5, 1), message(9000, 2))
+    run(partial(start, lateness="1 minute"), message(30, 4), message(8990, 8))
+    assert_same_rows(spark.table(f"{table}_late").select("publish_time"), [(at(30),)])
+
+
+def rows_written_by(spark, table: str, job: Callable[[], object]) -> int:
+    before = set(spark.table(table).inputFiles())
+    job()
+    written = set(spark.table(table).inputFiles()) - before
+    return spark.read.parquet(*written).count() if written else 0
+
+
+def test_one_message_rewrites_only_its_hour_of_product_windows(spark, run, table):
+    run(windows.start_product_windows, *(message(1200 * step, 1) for step in range(18)))
+    assert rows_written_by(spark, table, lambda: run(windows.start_product_windows, message(1, 1))) == 3
+
+
+def test_one_old_event_rewrites_only_the_days_whose_verdicts_it_changes(spark, tmp_path, table):
+    def deliver(*events: tuple[str, float, str, str]) -> None:
+        rows = [
+            (0, site, f"landing/{name}", kind, 0, at(day * DAY), at(0))
+            for site, day, name, kind in events
+        ]
+        batch = tmp_path / f"{len(list(tmp_path.iterdir()))}.parquet"
+        pq.write_table(arrow_table(rows, BUCKET_EVENT), batch)
+        stream = spark.readStream.schema(ddl(BUCKET_EVENT)).parquet(str(tmp_path))
+        markers.start_batch_readiness(stream, table).awaitTermination()
+
+    drops = [(site, day, MARKER, "finalized") for site in "ab" for day in range(0, 20, 4)]
+    deliver(*drops, ("a", 5, "orders.parquet", "deleted"))
+    old_write = "a", 3, "orders.parquet", "finalized"
+    assert rows_written_by(spark, table, lambda: deliver(old_write)) == 2
+    assert rows_written_by(spark, table, lambda: deliver(drops[0])) == 0
 
 
 def test_a_late_sale_adds_to_a_product_but_is_not_its_latest(spark, run, table):
@@ -162,6 +212,7 @@ def test_an_upserting_stream_updates_its_state_once_per_batch(spark, tmp_path, t
         query = start(subscribe(spark, str(tmp_path)), table)
         query.awaitTermination()
         assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [1]
+        assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
 
 
 def test_an_alert_is_withdrawn_when_good_messages_dilute_it(spark, run, table):
@@ -278,3 +329,19 @@ def test_an_interrupted_replay_recovers_each_letter_once(spark, run, table):
         replay_dead_letters(spark, dead, table)
     assert_same_rows(spark.table(table), [("A", 1.5), ("A", 2.5)])
     assert_same_rows(spark.table(dead), [(message(1, "n/a")[1].decode(), "BAD_TYPE")])
+
+
+def test_a_letter_that_is_appended_during_a_replay_survives(spark, table, monkeypatch):
+    dead_letters = Table(spark, f"{table}_dead", DEAD_LETTER)
+    letter = spark.sql("SELECT 'made up' AS raw_message, 'INVALID_JSON' AS error")
+    dead_letters.append(letter)
+    replace = Table.replace
+
+    def replace_after_a_rival(*arguments):
+        wait([rivals.submit(dead_letters.append_once, letter, "rival")], timeout=3)
+        return replace(*arguments)
+
+    monkeypatch.setattr(Table, "replace", replace_after_a_rival)
+    with ThreadPoolExecutor(1) as rivals:
+        replay_dead_letters(spark, dead_letters.name, table)
+    assert dead_letters.read().count() == 2

@@ -12,7 +12,8 @@ from quayside.sources import own_folders
 from quayside.sources.partitioning import Partitioning
 from quayside.sources.storage import Storage
 from quayside.sources.tables import Table, create_database
-from quayside.sources.upsert import upsert, upsert_newest
+from quayside.sources.upsert import upsert
+from quayside.sources.versioned import VersionedTable
 from tests.support import Crash, assert_same_rows, crashing, frame_of, rows_of
 
 COLUMNS = {"id": "bigint", "day": "date", "value": "string"}
@@ -95,14 +96,47 @@ def test_upsert_inserts_updates_and_removes(table):
         assert_same_rows(table.read(), [ROWS[0], (None, None, "b"), (5, MONDAY, "e")])
 
 
-@pytest.mark.parametrize("other_rows", [0, 50], ids=["large batch", "small batch"])
-def test_an_older_version_never_overwrites_a_newer_one(table, other_rows):
-    others = [(10 + number, MONDAY, "other") for number in range(other_rows)]
-    table.append(frame(table, ROWS[1:] + others))
+def test_a_merge_writes_only_its_own_rows_and_never_overrules_newer_ones(spark, database):
+    others = [(10 + number, MONDAY, "other") for number in range(50)]
+    table = VersionedTable(spark, f"{database}.t", COLUMNS, ["id", "day"], version=["value"])
+    table.replace(frame(table, ROWS[1:] + others))
+    files = table.base.read().inputFiles()
     for value in ("2", "3", "1"):
-        batch = frame(table, [(1, MONDAY, value), (1, MONDAY, "0"), (None, None, f"d{value}")])
-        upsert_newest(table, batch, ["id", "day"], version=["value"])
-    assert_same_rows(table.read(), [(1, MONDAY, "3"), ROWS[1], (None, None, "d3"), *others])
+        batch = [(1, MONDAY, value), (1, MONDAY, "0"), (2, TUESDAY, "a"), (None, None, f"d{value}")]
+        table.merge(frame(table, batch))
+    expected = [(1, MONDAY, "3"), ROWS[1], (None, None, "d3"), *others]
+    assert_same_rows(table.read(), expected)
+    assert (table.base.read().inputFiles(), table.changes.read().count()) == (files, 9)
+
+    with crashing(Table, "truncate"), pytest.raises(Crash):
+        table.compact()
+    assert_same_rows(table.read(), expected)
+    table.compact()
+    assert_same_rows(table.base.read(), expected)
+    assert table.changes.read().isEmpty()
+
+
+@pytest.mark.parametrize("table", ["flat"], indirect=True)
+def test_only_casts_that_change_no_value_are_made(table):
+    def append(id_sql: str) -> None:
+        table.append(table.spark.sql(f"SELECT {id_sql} AS id, NULL AS day, 1.5D AS value"))
+
+    for harmless in ("2.0D", "'2'"):
+        append(harmless)
+    for lossy in ("2.7D", "double('NaN')", "'two'"):
+        with pytest.raises(Exception, match="id cannot be stored as bigint"):
+            append(lossy)
+    assert_same_rows(table.read(), [(2, None, "1.5")] * 2)
+
+
+@pytest.mark.parametrize("table", ["flat"], indirect=True)
+def test_a_stream_of_batches_leaves_no_pile_of_staging_folders_or_claims(table):
+    for number in range(4):
+        table.append_once(frame(table, ROWS[:1]), f"stream/{number}")
+    home = Path(urlparse(table.home).path)
+    assert [folder.name for folder in (home / "_batches" / "stream").iterdir()] == ["3"]
+    assert len(list((home / "_writers").iterdir())) == 2
+    assert table.read().count() == 4
 
 
 def test_a_job_removes_only_the_folders_that_it_wrote_and_replaced_itself(table, monkeypatch):
@@ -128,7 +162,7 @@ def test_replaced_content_stays_readable_during_the_grace_period(table):
 
 def test_storage_refuses_to_remove_a_folder_of_anyone_else(spark, tmp_path):
     with pytest.raises(PermissionError):
-        Storage(spark).remove_own_folder(str(tmp_path))
+        Storage(spark).remove_own(str(tmp_path))
     assert tmp_path.exists()
 
 
