@@ -184,12 +184,18 @@ class _Adam:
 
 
 def _evidence(texts: Sequence[bytes], toxic: np.ndarray) -> np.ndarray:
-    """Per bucket, the log-likelihood ratio that the texts holding it are not a random draw."""
-    holders = np.zeros((2, 1 << _BUCKET_BITS))
-    for rows, buckets, _ in _bags(texts):
-        np.add.at(holders.ravel(), toxic[rows] * holders.shape[1] + buckets, 1.0)
-    expected = np.outer([1 - toxic.mean(), toxic.mean()], holders.sum(axis=0))
-    return (holders * np.log((holders + 1e-9) / (expected + 1e-9))).sum(axis=0).clip(0)
+    """Per bucket, the log-likelihood ratio that its use depends on the class.
+
+    Repeats within a text count less and less, so that one odd text proves little.
+    """
+    uses = np.zeros((2, 1 << _BUCKET_BITS))
+    for rows, buckets, counts in _bags(texts):
+        np.add.at(uses.ravel(), toxic[rows] * uses.shape[1] + buckets, np.log2(1 + counts))
+    evidence, overall = np.zeros(uses.shape[1]), uses.sum(axis=0) / max(uses.sum(), 1)
+    for observed in uses:
+        seen = np.flatnonzero(observed)
+        evidence[seen] += observed[seen] * np.log(observed[seen] / observed.sum() / overall[seen])
+    return evidence.clip(0)
 
 
 def _shares(texts: Sequence[bytes], vocabulary: np.ndarray) -> np.ndarray:
