@@ -10,7 +10,7 @@ import json
 import re
 import sys
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -80,8 +80,7 @@ class ChatTemplate:
         """The text of some turns, and the character span of what is said in each."""
         pieces, spans, position = [], [], 0
         for role, text in turns:
-            before, between, after = NAMED_MARKERS
-            opening, closing = self._roles.get(role) or (before + self.escape(role) + between, after)
+            opening, closing = self._roles.get(role) or self._named_markers(role)
             pieces.append(opening + self.escape(text) + closing)
             spans.append((position + len(opening), position + len(pieces[-1]) - len(closing)))
             position += len(pieces[-1])
@@ -97,6 +96,10 @@ class ChatTemplate:
                 turns.append((self.unescape(before), self.unescape(after)))
         return turns
 
+    def _named_markers(self, role: str) -> tuple[str, str]:
+        before, between, after = NAMED_MARKERS
+        return before + self.escape(role) + between, after
+
 
 class ChatFormatter:
     """Formats conversations with a template and a lossless tokenizer, given as a JSON file."""
@@ -131,7 +134,8 @@ class ChatFormatter:
 
         def format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             tokenizer = self._tokenizer()
-            for (conv_id, section), rows in groupby(_rows(batches), itemgetter("conv_id", "section")):
+            sections = groupby(_rows(batches), itemgetter("conv_id", "section"))
+            for (conv_id, section), rows in sections:
                 for number, part in enumerate(_parts(rows, part_chars)):
                     encoded = self._encode(tokenizer, part, trained_role)
                     yield {"conv_id": conv_id, "section": section, "part": number} | encoded
@@ -233,7 +237,11 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _map_rows(rows: DataFrame, produce, schema: pa.Schema) -> DataFrame:
+def _map_rows(
+    rows: DataFrame,
+    produce: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
+    schema: pa.Schema,
+) -> DataFrame:
     """`mapInArrow` for a function that yields single rows, which go out in bounded batches."""
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

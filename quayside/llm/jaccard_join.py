@@ -143,7 +143,8 @@ def _chosen_path_buckets(sets: DataFrame, similarity: Similarity, runs: int) ->
     """The members of the buckets in which the runs end, ready for `_compare_in_tiles`."""
     sure, extra = divmod(1 / similarity.threshold, 1)
     # A bucket is split on 1 / threshold of the tokens on average, drawn by its own id.
-    splits = int(sure) + (F.pmod(F.xxhash64("group"), F.lit(1 << 20)) < extra * (1 << 20)).cast("int")
+    chance = F.pmod(F.xxhash64("group"), F.lit(1 << 20)) / (1 << 20)
+    splits = int(sure) + (chance < extra).cast("int")
     token = F.substring("tokens", 4 * F.pmod(F.hash("group", "split"), F.lit(_TOKENS)) + 1, 4)
 
     crowded = sets.withColumn("group", F.explode(F.lit([*range(runs)])))
@@ -162,7 +163,9 @@ def _chosen_path_buckets(sets: DataFrame, similarity: Similarity, runs: int) ->
     return (
         reduce(DataFrame.union, finished)
         .join(sets, "node")
-        .selectExpr("group", "node", "tokens", "1 AS copies", f"ceil(count / {_TILE_ROWS}) AS blocks")
+        .selectExpr(
+            "group", "node", "tokens", "1 AS copies", f"ceil(count / {_TILE_ROWS}) AS blocks"
+        )
     )
 
 
@@ -254,7 +257,8 @@ def _sketch(width: int, texts: list[bytes]) -> pa.Array:
 def _tokens_agree(needed: int, tile: pa.RecordBatch) -> np.ndarray:
     tokens = np.frombuffer(b"".join(tile["tokens"].to_pylist()), np.uint32).reshape(-1, _TOKENS)
     bands = (tokens[start : start + 64, None] for start in range(0, len(tokens), 64))
-    return np.concatenate([(band == tokens).sum(axis=2, dtype=np.uint8) >= needed for band in bands])
+    equal = np.concatenate([(band == tokens).sum(axis=2, dtype=np.uint8) for band in bands])
+    return equal >= needed
 
 
 def _shingles_agree(similarity: Similarity, tile: pa.RecordBatch) -> np.ndarray:

@@ -134,10 +134,9 @@ def _distinct_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
     hashes = lines.withColumn("offset", strides).withColumns(hashed)
     # Each mask orders the hashes anew. Masks that lie far apart pick their minima far apart.
     count = likeness.bands * likeness.band_rows
-    minima = (
-        F.expr(f"min(least({', '.join(f'{name} ^ int({mask})' for name in hashed)})) AS min_{number}")
-        for number, mask in enumerate((number << 32) // count - 2**31 for number in range(count))
-    )
+    masks = [(number << 32) // count - 2**31 for number in range(count)]
+    masked = (", ".join(f"{name} ^ int({mask})" for name in hashed) for mask in masks)
+    minima = (F.expr(f"min(least({values})) AS min_{n}") for n, values in enumerate(masked))
     buckets = (
         F.xxhash64(F.lit(band), *(f"min_{number}" for number in range(band, count, likeness.bands)))
         for band in range(likeness.bands)

@@ -180,7 +180,7 @@ def _excerpts(
     starts, ends = text.starts[firsts], text.ends[lasts]
     shift = passages["start"].to_numpy()[rows] - text.origins[rows]
     cut = zip(starts.tolist(), ends.tolist())
-    contents = [text.joined[start:end] for start, end in cut] if with_content else [None] * len(rows)
+    contents = [text.joined[start:end] if with_content else None for start, end in cut]
     return pa.record_batch(
         {name: passages[name].take(rows) for name in DOCUMENT_KEY}
         | {"start": starts + shift, "end": ends + shift, "content": pa.array(contents, pa.binary())}

@@ -129,7 +129,8 @@ def _with_spans(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
 def _build(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in shards:
         automaton = SuffixAutomaton.of(text.split() for text in shard["content"].to_pylist())
-        yield pa.record_batch({"shard": shard["shard"][:1], "automaton": [pickle.dumps([*automaton])]})
+        packed = pickle.dumps([*automaton])
+        yield pa.record_batch({"shard": shard["shard"][:1], "automaton": [packed]})
 
 
 def _stream(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -78,4 +78,5 @@ def _judge_blocks(length: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.
         starts = windows.window_starts(text.bounds, length)
         is_first = first_occurrences(text.joined, starts, length)
         is_probe = np.repeat(passages["is_probe"].to_pylist(), np.diff(text.bounds))[starts]
-        yield from verdicts_on(passages, text, length, starts[~is_first], starts[is_first & is_probe])
+        repeated, undecided = starts[~is_first], starts[is_first & is_probe]
+        yield from verdicts_on(passages, text, length, repeated, undecided)

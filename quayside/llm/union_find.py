@@ -18,7 +18,10 @@ def find_roots(links: DataFrame) -> DataFrame:
     while remaining:
         parents = _compress(links.groupBy("high").agg(F.min("low")).toDF("node", "root"), remaining)
         known = broadcast_if_few(parents, remaining)
-        forest = parents if forest is None else settle(_follow(forest, known, "root").union(parents))
+        if forest is None:
+            forest = parents
+        else:
+            forest = settle(_follow(forest, known, "root").union(parents))
         links = _follow(_follow(links, known, "high"), known, "low")
         links, remaining = settle_counting(_ordered(links))
     return links.toDF("node", "root") if forest is None else forest

@@ -20,12 +20,15 @@ from tests.support import assert_same_rows
 
 
 def merging(ranks: dict[bytes, int]):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
 def assert_same_ids(ranks: dict[bytes, int], texts: list[str]) -> None:
-    encoder, expected = BacktrackingEncoder(*vocabulary_tables(ranks), SPLIT_PATTERN), merging(ranks)
+    encoder = BacktrackingEncoder(*vocabulary_tables(ranks), SPLIT_PATTERN)
+    expected = merging(ranks)
     for text in texts:
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == expected(text), text
 
@@ -43,7 +46,9 @@ def codec(spark, ranks) -> BytePairCodec:
 def test_glued_tokens_and_long_runs_get_the_ids_of_merging(ranks):
     random, tokens = Random(7), [token.decode(errors="ignore").strip() for token in ranks]
     texts = ["".join(random.choices(tokens, k=6)) for _ in range(5000)]
-    texts += [mark * count for mark in ("a", "ab", "=", "-", " ", "\n", "0", "😀") for count in range(140)]
+    texts += [
+        mark * count for mark in ("a", "ab", "=", "-", " ", "\n", "0", "😀") for count in range(140)
+    ]
     assert_same_ids(ranks, [*texts, "x" * 100_000, "it's <|endoftext|> \x1c\x85\xa0  you'LL"])
 
 
@@ -62,7 +67,8 @@ def test_any_order_of_ranks_gets_the_ids_of_merging():
 def test_odd_rows_make_the_round_trip(spark, codec, ranks):
     rows = [*enumerate(ODD_TEXTS), (3, "x"), (None, "word " * 200_000)]
     encoded = with_token_ids(cluttered(documents(spark, rows)), codec)
-    found, expected = encoded.withColumn("back", codec.decode(F.col("token_ids"))).collect(), merging(ranks)
+    found = encoded.withColumn("back", codec.decode(F.col("token_ids"))).collect()
+    expected = merging(ranks)
     assert len(found) == len(rows)
     for row in found:
         assert row.token_ids == expected(row.text or "") and row.n_tokens == len(row.token_ids)

@@ -42,8 +42,12 @@ def test_the_mask_covers_just_what_the_assistant_said(spark, formatter, tokenize
 
 def test_odd_conversations_read_back_the_same_whole_or_in_parts(spark, formatter):
     texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]", "<|endoftext|>&#60;", "long text " * 20_000]
-    turns = [(1, at - 3, role, text) for at, text in enumerate(texts) for role in ("user", "assistant")]
-    turns += [(2, None, "assistant", "last"), (2, 5, None, "b"), (2, 5, None, "a"), (2, 5, None, "a")]
+    turns = [
+        (1, at - 3, role, text) for at, text in enumerate(texts) for role in ("user", "assistant")
+    ]
+    turns += [
+        (2, None, "assistant", "last"), (2, 5, None, "b"), (2, 5, None, "a"), (2, 5, None, "a")
+    ]
     turns += [(None, 0, "tool[TEXT]", "x"), (None, 1, "assistant", "y")]
     rows = cluttered(frame_of(spark, turns[::-1], TURN))
     whole, cut = formatter.format(rows), formatter.format(rows, section_turns=4, part_chars=20)

@@ -11,7 +11,8 @@ from tests.support import arrow_table, assert_same_rows, frame_of
 
 pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 
-COLUMNS = DOCUMENT | {"lang": "string", "n_chars": "bigint"} | dict.fromkeys(WORKING_NAMES, "string")
+COLUMNS = DOCUMENT | {"lang": "string", "n_chars": "bigint"}
+COLUMNS |= dict.fromkeys(WORKING_NAMES, "string")
 
 
 def write_corpus(folder, docs: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
@@ -29,7 +30,9 @@ def write_corpus(folder, docs: list[tuple], labels: list[tuple], items: list[tup
 def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     author = Author(17)
     notice, body, question = author.prose(20), author.prose(30), author.prose(15)
-    clean = [*enumerate([*(author.prose(50) for _ in range(100)), notice, None, "", author.prose(9000)])]
+    clean = [
+        *enumerate([*(author.prose(50) for _ in range(100)), notice, None, "", author.prose(9000)])
+    ]
     clean += [(None, author.prose(50)), (5, author.prose(50))]
     toxic = [(200 + n, f"{author.prose(50)} grumblewart") for n in range(30)]
     repeats = [clean[0], (300, clean[1][1]), (301, clean[2][1].replace(" ", "\n"))]

@@ -24,9 +24,13 @@ def test_odd_rows_match_brute_force(spark, monkeypatch, case):
         monkeypatch.setattr(windows, "_BASE", 0)
     author = Author(12)
     first, second = author.words(30), author.words(12)
-    items = [(10, " ".join(first)), (9, ", ".join(first[5:16] + second)), (9, "Größe 😀"), (None, "X!")]
+    items = [
+        (10, " ".join(first)), (9, ", ".join(first[5:16] + second)), (9, "Größe 😀"), (None, "X!")
+    ]
     items += [(1, None), (2, "..."), (3, "la " * 10), (3, "la " * 10)]
-    texts = [*ODD_TEXTS, " ".join(first[:9]), " ".join(first[9:12]), "_\n".join(first[3:17]).title()]
+    texts = [
+        *ODD_TEXTS, " ".join(first[:9]), " ".join(first[9:12]), "_\n".join(first[3:17]).title()
+    ]
     texts += [f"{author.prose(60_000)} {' '.join(second)} x", " ".join(first + second)]
     rows = [*enumerate(texts), (3, "x"), (None, "x y x")]
 

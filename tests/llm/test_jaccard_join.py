@@ -22,7 +22,9 @@ from tests.support import assert_same_rows
 
 
 def expected_classes(docs: list[tuple]) -> list[tuple]:
-    sets = {i: brute_force.shingles_of(brute_force.words_of(t), 5) for i, t in docs if i is not None}
+    sets = {
+        i: brute_force.shingles_of(brute_force.words_of(t), 5) for i, t in docs if i is not None
+    }
     links = brute_force.similar_pairs(sets)
     classes, degrees = brute_force.least_members(sets, links), Counter(sum(links, ()))
     return [(doc_id, classes.get(doc_id), degrees[doc_id]) for doc_id, _ in docs]

@@ -29,11 +29,14 @@ def test_lines_match_brute_force_on_odd_rows(spark, like_a_cluster, monkeypatch)
     for _ in range(25):
         chain.append(author.edited(chain[-1], 1))
     variants = [author.edited(notice, author.random.randrange(4)) for _ in range(80)]
-    lines = chain + variants + [line + "!" for line in variants[:30]] + ["Menu", "Menu.", "", " "] * 5
+    lines = chain + variants + [line + "!" for line in variants[:30]]
+    lines += ["Menu", "Menu.", "", " "] * 5
     author.random.shuffle(lines)
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)]
     long_line = author.prose(20_000)
-    rows = [*enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS, long_line, author.edited(long_line, 9)], -3)]
+    rows = [
+        *enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS, long_line, author.edited(long_line, 9)], -3)
+    ]
     rows += [rows[0], rows[9], (None, notice), (None, None)]
 
     found = dedup_lines(cluttered(documents(spark, rows))).collect()
@@ -46,7 +49,8 @@ def test_documents_left_blank_go_and_tied_ids_keep_one_line(spark):
     rows = [(1, "first\nshared"), (2, "shared\n\nfirst"), (3, " "), (4, "tied\na"), (4, "tied\nb")]
     kept = drop_repeated_lines(documents(spark, rows)).collect()
     assert sorted(row.doc_id for row in kept) == [1, 3, 4, 4]
-    assert sorted(" ".join(row.text for row in kept).split()) == ["a", "b", "first", "shared", "tied"]
+    lines = " ".join(row.text for row in kept).split()
+    assert sorted(lines) == ["a", "b", "first", "shared", "tied"]
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -45,7 +45,9 @@ def test_the_accuracies_of_rules_are_found_without_labels(spark):
     votes = np.where(random.random((20_000, 5)) < accuracies, truth, -truth)
     votes *= random.random(votes.shape) < 0.8
     rules = [Rule(name, f"{name} > 0", f"{name} < 0") for name in "abcde"]
-    model = fit_label_model(frame_of(spark, votes.tolist(), dict.fromkeys("abcde", "bigint")), rules)
+    model = fit_label_model(
+        frame_of(spark, votes.tolist(), dict.fromkeys("abcde", "bigint")), rules
+    )
     assert model.good_share == pytest.approx(0.7, abs=0.03)
     assert model.right_on_good == pytest.approx(accuracies, abs=0.03)
     assert model.right_on_bad == pytest.approx(accuracies, abs=0.03)

@@ -24,7 +24,9 @@ def kept_words(text: str | None, removed: set[int]) -> list[str]:
 def test_matching_statistics_are_the_longest_matches_within_one_passage():
     random = Random(13)
     for _ in range(300):
-        *passages, probe = ("".join(random.choices("aab", k=random.randrange(25))) for _ in range(4))
+        *passages, probe = (
+            "".join(random.choices("aab", k=random.randrange(25))) for _ in range(4)
+        )
         probe += "z" + probe[::-1]
         expected = [
             max(n for n in range(end + 1) if any(probe[end - n : end] in text for text in passages))

@@ -41,7 +41,8 @@ def test_bounded_buckets_make_up_the_suffix_array(text):
 
 def test_patchworks_and_odd_rows_match_brute_force_in_small_shards(spark, like_a_cluster):
     author = Author(16)
-    hundred, long_text = author.prose(40).encode("ascii", "ignore")[:100].decode(), author.prose(9000)
+    hundred = author.prose(40).encode("ascii", "ignore")[:100].decode()
+    long_text = author.prose(9000)
     texts = author.patchwork(40) + ODD_TEXTS * 2 + [long_text + author.edited(long_text, 100)]
     texts += [hundred[:99], hundred[99:], hundred[1:], hundred * 2, hundred] * 10
     texts += ["b" * 100, "c" * 101, "de" * 51, *(author.prose(words) * 9 for words in range(1, 14))]

@@ -46,7 +46,9 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
 def test_the_sample_is_bounded_and_unusable_labels_are_ignored(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "train", lambda *arguments: arguments)
     docs = documents(spark, [*((n, f"{n:010}") for n in range(40)), (0, f"{0:010}"), (None, "x")])
-    labels = [(n, int(n < 3)) for n in range(30)] + [(0, 0), (None, 1), (99, 1), (31, None), (32, 7)]
+    labels = [(n, int(n < 3)) for n in range(30)] + [
+        (0, 0), (None, 1), (99, 1), (31, None), (32, 7)
+    ]
     texts, classes, odds = fit_toxicity(docs, frame_of(spark, labels, LABEL), 5, 45)
     assert (len(set(texts)), classes, odds) == (7, [0] * 4 + [1] * 3, 3.5 / 27.5)
 
@@ -59,6 +61,7 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_held_out_documents_of_the_sample_corpus_are_classified_well(spark, sample_dir):
     found = {row.doc_id: row for row in toxicity.toxicity_scores(spark, sample_dir).collect()}
-    labels = [(i, toxic) for i, toxic in stored(sample_dir, "labels", "doc_id, toxic") if found[i].held_out]
+    labels = stored(sample_dir, "labels", "doc_id, toxic")
+    labels = [(i, toxic) for i, toxic in labels if found[i].held_out]
     assert np.mean([found[i].predicted for i, toxic in labels if toxic]) >= 0.8
     assert np.mean([found[i].predicted for i, toxic in labels if not toxic]) <= 0.05
