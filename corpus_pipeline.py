@@ -2,8 +2,12 @@
 
 Every stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` holds the corpus with its
 labels and its benchmark. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from quayside.llm.decontamination import decontaminate
 from quayside.llm.jaccard_join import drop_near_duplicates
 from quayside.llm.line_dedup import drop_repeated_lines
 from quayside.llm.toxicity import corpus_model, drop_toxic
+from quayside.session import build_session
 from quayside.sources.scratch import scratch_folder
 
 
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
