@@ -96,8 +96,8 @@ class BlobLedger:
         return self._merged("findings")
 
     def _merged(self, column: str) -> DataFrame:
-        merged = F.array_distinct(F.flatten(F.collect_list(column))).alias(column)
-        return self.scans().where(F.size(column) > 0).groupBy("blob_id").agg(merged)
+        items = self.scans().select("blob_id", F.explode(column).alias("item"))
+        return items.groupBy("blob_id").agg(F.collect_set("item").alias(column))
 
 
 def with_secrets(
