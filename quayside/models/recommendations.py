@@ -35,11 +35,12 @@ def purchases_before(tables: Mapping[str, DataFrame], day: date) -> DataFrame:
 
 
 def recommend(
-    purchases: DataFrame, count: int = 10, shelves: int = 16, boost: int = 5
+    purchases: DataFrame, count: int = 10, shelves: int = 16, boost: int = 8
 ) -> DataFrame:
     """For each buyer, `count` products that they have not bought, or as many as there are.
 
-    A product on the favourite shelf ranks like another that has `boost` times its buyers.
+    A product on the favourite shelf ranks like another that has `boost` times its buyers. The
+    defaults did best at predicting the last quarter of 2024 from the months before it.
     """
     purchases = materialize(purchases)
     clustered = lookup(purchases, _cluster_by_taste(purchases, shelves), "customer_id")

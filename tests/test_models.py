@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from random import Random
 
 import numpy as np
 import pytest
@@ -176,6 +177,32 @@ def test_recommendations_are_new_to_the_buyer_and_beat_popularity(spark, data_di
     assert sum(bool(later[customer]) for customer in earlier) < 500 or hits > 1.1 * popular_hits
 
 
+def test_recommendations_beat_popularity_despite_a_hot_product_and_a_hot_customer(spark):
+    random, products = Random(3), range(400)
+    earlier, later = {-1: set(products)}, {-1: set()}
+    for customer in range(800):
+        appeal = [(8 if key % 8 == customer % 8 else 1) / (key + 40) for key in products]
+        earlier[customer] = {0, *random.choices(products, appeal, k=15)}
+        later[customer] = set(random.choices(products, appeal, k=3))
+    rows = [(customer, product) for customer, bought in earlier.items() for product in bought]
+    offers = rows_of(
+        recommend(frame_of(spark, rows, {"customer_id": "bigint", "product_id": "bigint"}))
+    )
+
+    hits = len({customer for customer, _, product in offers if product in later[customer]})
+    by_popularity = [product for product, _ in Counter(row[1] for row in rows).most_common()]
+    popular_hits = sum(
+        not later[customer].isdisjoint([key for key in by_popularity if key not in bought][:10])
+        for customer, bought in earlier.items()
+    )
+    assert hits > 1.1 * popular_hits
+
+
+def test_fewer_customers_than_shelves_get_recommendations(spark):
+    purchases = spark.range(2).selectExpr("id AS customer_id", "id AS product_id")
+    assert_same_rows(recommend(purchases), [(0, 1, 1), (1, 1, 0)])
+
+
 def test_many_customers_with_the_same_few_baskets_get_recommendations(spark):
     purchases = spark.range(200).selectExpr("id AS customer_id", "id % 2 AS product_id")
     assert_same_rows(recommend(purchases), [(buyer, 1, 1 - buyer % 2) for buyer in range(200)])
