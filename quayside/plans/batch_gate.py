@@ -26,7 +26,7 @@ def count_differences(before: DataFrame, landed: DataFrame, key: str) -> DataFra
     as `changed`. What is left over was `inserted` or `deleted`.
     """
     landed = landed.select(*(F.col(name).try_cast(kind) for name, kind in before.dtypes))
-    both = before.withColumn("_is_old", F.lit(True)).union(landed.withColumn("_is_old", F.lit(False)))
+    both = before.selectExpr("*", "true AS _is_old").union(landed.selectExpr("*", "false"))
     per_key = (
         both.groupBy(*before.columns)
         .agg(F.expr("count_if(_is_old) AS old"), F.expr("count_if(NOT _is_old) AS new"))

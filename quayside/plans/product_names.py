@@ -47,7 +47,7 @@ def match_names(names: DataFrame, products: DataFrame, min_similarity: float = 0
         .where(F.col("similarity") >= min_similarity)
         .groupBy(F.col("name_set").alias("_set"))
         .agg(
-            F.min_by("product_id", F.struct(-F.col("similarity"), "product_id")).alias("product_id"),
+            F.expr("min_by(product_id, (-similarity, product_id)) AS product_id"),
             F.max("similarity").alias("similarity"),
         )
     )

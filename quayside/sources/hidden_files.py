@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 
 def stage_hidden_files(spark: SparkSession, path: str, staging: str) -> int:
     """Copy the hidden data files at a folder, file or pattern that `staging` lacks, and return
-    their number. Only hidden names are ever listed on the driver."""
+    their number."""
     storage = Storage(spark)
     parent, pattern = posixpath.split(path.rstrip("/"))
     siblings = storage.files_matching(posixpath.join(parent, "[._]*"))

@@ -362,7 +362,8 @@ def _lossless(column: str, given: str | None, declared: str) -> str:
     if given in (None, "void", declared):
         return f"CAST(`{column}` AS {declared})"
     cast = f"try_cast(`{column}` AS {declared})"
-    same = f"{cast} IS NOT NULL" if given == "string" else f"try_cast({cast} AS {given}) = `{column}`"
+    comes_back = f"try_cast({cast} AS {given}) = `{column}`"
+    same = f"{cast} IS NOT NULL" if given == "string" else comes_back
     complaint = f"'{column} cannot be stored as {declared}: ' || string(`{column}`)"
     return f"IF(`{column}` IS NULL OR {same}, {cast}, raise_error({complaint}))"
 

@@ -47,9 +47,10 @@ def numbered(lines: DataFrame) -> DataFrame:
     file = Window.partitionBy("file_path")
     # The mark has three bytes, and the last line may lack its line feed.
     lost_mark = (F.col("file_size") - F.sum("bytes").over(file)).isin(2, 3)
+    file_name = F.url_decode(F.replace(base_name("file_path"), F.lit("+"), F.lit("%2B")))
     corrections = blocks.select(
         *_BLOCK,
-        F.url_decode(F.replace(base_name("file_path"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        file_name.alias("file_name"),
         (F.sum("lines").over(file.orderBy("block_start")) - F.col("last_position")).alias("shift"),
         (lost_mark & ~F.col("file_path").rlike(_COMPRESSED)).alias("lost_mark"),
     )

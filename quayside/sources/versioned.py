@@ -37,7 +37,8 @@ class VersionedTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Let `rows` compete with the stored rows of their keys."""
-        self.changes.append(newest_per_key(rows.select(*self.base.columns), self._key, self._version))
+        rows = rows.select(*self.base.columns)
+        self.changes.append(newest_per_key(rows, self._key, self._version))
 
     def replace(self, rows: DataFrame) -> None:
         """Start over from rows with distinct keys. A stop halfway leaves the changes in force."""

@@ -124,7 +124,9 @@ def test_no_depth_key_length_or_size_changes_a_verdict(spark):
         for members in permutations([b'"product":"A"', b'"sales":1', extra])
         for note in ([], [b'"note":"%b"' % (b"n" * 1_100_000)])
     ]
-    assert_agrees_with_python(spark, [*payloads, b"[" * 1100 + b"]" * 1100, b"[" * 1100 + b"]" * 1099])
+    assert_agrees_with_python(
+        spark, [*payloads, b"[" * 1100 + b"]" * 1100, b"[" * 1100 + b"]" * 1099]
+    )
 
 
 def test_the_reader_without_limits_agrees_with_pythons_decoder(spark):

@@ -178,7 +178,8 @@ def rows_written_by(spark, table: str, job: Callable[[], object]) -> int:
 
 def test_one_message_rewrites_only_its_hour_of_product_windows(spark, run, table):
     run(windows.start_product_windows, *(message(1200 * step, 1) for step in range(18)))
-    assert rows_written_by(spark, table, lambda: run(windows.start_product_windows, message(1, 1))) == 3
+    one_more = partial(run, windows.start_product_windows, message(1, 1))
+    assert rows_written_by(spark, table, one_more) == 3
 
 
 def test_one_old_event_rewrites_only_the_days_whose_verdicts_it_changes(spark, tmp_path, table):
