@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import windows
 from quayside.llm.batches import map_groups, struct_of
-from quayside.llm.corpus import read_table, settle_for_join, text_bytes, without_spans
+from quayside.llm.corpus import read_table, settle_for_join, text_bytes, with_derived, without_spans
 from quayside.llm.repeats import PASSAGE_KEY, VERDICTS, Search, verdicts_on, with_repeated_spans
 
 _SEPARATOR = -1
@@ -91,7 +91,7 @@ def remove_repeated_passages(
     """
     cut = without_spans(F.col("text").cast("binary"), F.col("spans")).cast("string")
     text = F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))
-    return _with_spans(docs, min_words, shard_bytes).withColumn("text", text)
+    return with_derived(_with_spans(docs, min_words, shard_bytes), text, lambda new: {"text": new})
 
 
 def repeated_word_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +107,8 @@ def repeated_word_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return struct_of(n_words=total, n_removed=np.subtract(total, kept), kept_sha256=digests)
 
     docs = read_table(spark, data_dir, "documents").withColumn("original", text_bytes())
-    compared = compare("original", text_bytes()).alias("compared")
-    return remove_repeated_passages(docs).select("doc_id", compared).select("doc_id", "compared.*")
+    compared = F.inline(F.array(compare("original", text_bytes())))
+    return remove_repeated_passages(docs).select("doc_id", compared)
 
 
 def _with_spans(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
