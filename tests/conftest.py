@@ -11,6 +11,9 @@ from tests.odd_datasets import odd_rows, write_datasets
 from tests.support import settings
 
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+PLAIN_CHECKPOINTS = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +30,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.showConsoleProgress", "false")
+        # On a local disk, the default starts several processes for each file of a checkpoint.
+        .config("spark.sql.streaming.checkpointFileManagerClass", PLAIN_CHECKPOINTS)
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
