@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import chunks, struct_of
-from quayside.llm.corpus import read_table, text_bytes
+from quayside.llm.corpus import read_table, text_bytes, with_derived
 from quayside.llm.windows import bounds_of
 
 # Cuts a text into contractions, words, numbers, punctuation and blanks; no token crosses a cut.
@@ -107,8 +107,11 @@ def default_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> Byte
 
 def with_token_ids(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add `token_ids` and `n_tokens`. Every row is encoded alone, whatever its other columns."""
-    encoded = docs.withColumn("token_ids", codec.encode(F.col("text")))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    return with_derived(
+        docs,
+        codec.encode(F.col("text")),
+        lambda ids: {"token_ids": ids, "n_tokens": F.size(ids).cast("bigint")},
+    )
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

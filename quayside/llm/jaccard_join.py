@@ -92,8 +92,8 @@ def with_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     sketch = text_function(
         partial(_sketch, similarity.shingle_words), "digest binary, size bigint, tokens binary"
     )
-    sketched = keyed_texts(docs).select(*DOCUMENT_KEY, sketch(text_bytes()).alias("sketch"))
-    sketched = settle(sketched.select(*DOCUMENT_KEY, "sketch.*")).where("size > 0")
+    sketched = keyed_texts(docs).select(*DOCUMENT_KEY, F.inline(F.array(sketch(text_bytes()))))
+    sketched = settle(sketched).where("size > 0")
     sets = settle(
         sketched.distinct()
         .groupBy("digest", "size", "tokens")
