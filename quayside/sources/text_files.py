@@ -3,12 +3,15 @@
 Only a line feed ends a line, and a byte-order mark is text like any other character.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.text import BYTE_ORDER_MARK, base_name
 from quayside.operators.joins import broadcast_if_small
 from quayside.sources.file_streams import file_stream
+from quayside.sources.file_trees import FileTree, for_each_record
 from quayside.sources.hidden_files import stage_hidden_files, under_original_name
 from quayside.sources.scratch import scratch_folder
 
@@ -47,16 +50,22 @@ def numbered(lines: DataFrame) -> DataFrame:
     file = Window.partitionBy("file_path")
     # The mark has three bytes, and the last line may lack its line feed.
     lost_mark = (F.col("file_size") - F.sum("bytes").over(file)).isin(2, 3)
+    is_compressed = F.col("file_path").rlike(_COMPRESSED)
     file_name = F.url_decode(F.replace(base_name("file_path"), F.lit("+"), F.lit("%2B")))
     corrections = blocks.select(
         *_BLOCK,
         file_name.alias("file_name"),
         (F.sum("lines").over(file.orderBy("block_start")) - F.col("last_position")).alias("shift"),
-        (lost_mark & ~F.col("file_path").rlike(_COMPRESSED)).alias("lost_mark"),
+        (lost_mark & ~is_compressed).alias("lost_mark"),
     )
+    seen = Observation()
+    corrections = corrections.observe(seen, F.bool_or(is_compressed).alias("compressed"))
+    corrections = broadcast_if_small(corrections)
+    if seen.get["compressed"]:
+        corrections = broadcast_if_small(_with_compressed_marks(corrections))
     line_no, line = F.col("position") + F.col("shift"), F.col("line").cast("string")
     restored = F.when(F.col("lost_mark") & (line_no == 1), F.concat(F.lit(BYTE_ORDER_MARK), line))
-    return scanned.join(broadcast_if_small(corrections), _BLOCK).select(
+    return scanned.join(corrections, _BLOCK).select(
         "file_name", line_no.alias("line_no"), restored.otherwise(line).alias("line")
     )
 
@@ -66,6 +75,19 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.text(folder, lineSep="\n")
 
 
+def _with_compressed_marks(corrections: DataFrame) -> DataFrame:
+    """The size of a compressed file says nothing, so look at its first bytes, where Arrow can."""
+
+    def peek(block: dict) -> Iterator[dict]:
+        if block["block_start"] == 0 and block["file_path"].endswith((".bz2", ".gz", ".zst")):
+            file = FileTree(block["file_path"])
+            with file.system.open_input_stream(file.root) as stream:
+                block["lost_mark"] = stream.read(3) == BYTE_ORDER_MARK.encode()
+        yield block
+
+    return for_each_record(corrections, peek, dict(corrections.dtypes))
+
+
 def _in_fixed_blocks(lines: DataFrame) -> DataFrame:
     """The same rows, cut and dealt alike in every use. A scan that is planned anew would choose
     its block size by the cores that the cluster has at that moment."""
