@@ -28,8 +28,9 @@ def add_buyers(tables: Mapping[str, DataFrame], table: str) -> None:
         .agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
     )
     sketches = Table(batch.sparkSession, table, BUYER_SKETCH)
-    merged = sketches.read().unionByName(batch).groupBy("category", "month")
-    sketches.replace(merged.agg(F.hll_union_agg("buyers").alias("buyers")))
+    with sketches.exclusively():
+        merged = sketches.read().unionByName(batch).groupBy("category", "month")
+        sketches.replace(merged.agg(F.hll_union_agg("buyers").alias("buyers")))
 
 
 def buyer_estimates(sketches: DataFrame) -> DataFrame:

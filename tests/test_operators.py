@@ -138,6 +138,13 @@ def test_pair_counts_are_exact_however_large_baskets_are_handled(spark, min_bask
     )
 
 
+def test_large_baskets_among_well_connected_products_are_simply_paired(spark, monkeypatch):
+    monkeypatch.delattr("quayside.operators.baskets._count_pairs_sparing_huge_baskets")
+    baskets = dict(enumerate(map(list, combinations(range(12), 2)))) | {-1: [*range(12)]}
+    pairs = frequent_pairs(contents_of(spark, baskets), min_baskets=2, large_basket=4)
+    assert_same_rows(pairs, [(*pair, 2, 12, 12) for pair in combinations(range(12), 2)])
+
+
 def test_two_giant_baskets_are_never_paired_up(spark):
     products = spark.range(100_000)  # pairing these would take ten billion rows
     giants = products.selectExpr("explode(array(-1L, -2L)) AS order_id", "id AS product_id")
