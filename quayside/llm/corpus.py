@@ -1,12 +1,12 @@
 """The corpus tables, and ways to put results beside documents without disturbing their columns."""
 
-import gc
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.binding import let
+from quayside.llm.memory import release_unused_memory
 from quayside.operators.reuse import materialize_measuring, with_columns_once
 from quayside.session import defaults
 
@@ -89,7 +89,7 @@ def settle_counting(rows: DataFrame, amount: Column | None = None) -> tuple[Data
     total = count if amount is None else F.sum(amount.cast("bigint"))
     with defaults(spark, _FREE_SHUFFLES):
         rows, measured = materialize_measuring(rows, count=count, total=total)
-    _release_earlier_steps(spark)
+    release_unused_memory(spark)
     # What iterations leave over soon gets small, and needs no task for each shuffle partition.
     tasks = max(spark.sparkContext.defaultParallelism, measured["count"] // _LEAST_ROWS_PER_TASK)
     return rows.coalesce(tasks), measured["total"] or 0
@@ -135,15 +135,6 @@ def total_length(spans: Column) -> Column:
     return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
 
 
-def _release_earlier_steps(spark: SparkSession) -> None:
-    """Spark frees unused broadcasts and checkpoints only after a full garbage collection, which a
-    JVM with room to grow puts off. So ask for one when the heap has grown large."""
-    runtime = spark._jvm.Runtime.getRuntime()
-    if runtime.totalMemory() > 0.7 * runtime.maxMemory():
-        gc.collect()
-        runtime.gc()
-
-
 def _row_bytes(rows: DataFrame) -> int:
     return 8 * len(rows.columns) + _HASH_ENTRY_BYTES
 
