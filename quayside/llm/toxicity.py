@@ -28,16 +28,21 @@ _LEAST_SUBWORDS = 1000
 
 
 class ToxicityModel(NamedTuple):
-    """`softmax(mean(embeddings[subwords]) @ weights + bias)`, over the classes clean and toxic."""
+    """`softmax(mean(embeddings[subwords]) @ weights + bias)`, over the classes clean and toxic.
 
+    `embeddings` has a row for each hash bucket in `vocabulary`; those of all others are zero.
+    """
+
+    vocabulary: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
     def margins(self) -> tuple[np.ndarray, float]:
         """The same model folded into log-odds: one per subword, to be averaged, and an offset."""
-        towards_toxic = self.weights[:, 1] - self.weights[:, 0]
-        return self.embeddings @ towards_toxic, float(self.bias[1] - self.bias[0])
+        margins = np.zeros(1 << _BUCKET_BITS, np.float32)
+        margins[self.vocabulary] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
+        return margins, float(self.bias[1] - self.bias[0])
 
 
 def fit_toxicity(
@@ -143,17 +148,16 @@ def train(
     Label `smoothing` keeps a mere fragment of an insult from scoring like the whole.
     """
     toxic = np.asarray(labels, bool)
-    embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
     weights = np.random.default_rng(0).standard_normal((_DIMENSIONS, 2), np.float32)
     if toxic.all() or not toxic.any():
-        return ToxicityModel(embeddings, weights, np.array([0, 30.0 if toxic.any() else -30.0]))
+        certain = np.array([0, 30.0 if toxic.any() else -30.0])
+        return ToxicityModel(np.zeros(0, int), np.zeros((0, _DIMENSIONS)), weights, certain)
 
-    evidence = _evidence(texts, toxic)
-    vocabulary = np.argsort(-evidence, kind="stable")[: min(256 + toxic.sum(), max_vocabulary)]
+    vocabulary, evidence = _most_telling(texts, toxic, min(256 + toxic.sum(), max_vocabulary))
     shares = _shares(texts, vocabulary)
     wanted = np.abs(np.eye(2, dtype=np.float32) - smoothing)[toxic.astype(int)]
-    vectors, bias = embeddings[vocabulary], np.zeros(2, np.float32)
-    paces = rate * np.sqrt(evidence[vocabulary, None] / max(evidence.max(), 1))
+    vectors, bias = np.zeros((len(vocabulary), _DIMENSIONS), np.float32), np.zeros(2, np.float32)
+    paces = rate * np.sqrt(evidence[:, None] / evidence.max(initial=1))
     optimisers = _Adam(vectors, paces), _Adam(weights, rate), _Adam(bias, rate)
     for _ in range(steps):
         hidden = shares @ vectors
@@ -163,9 +167,8 @@ def train(
         for optimiser, gradient in zip(optimisers, gradients):
             optimiser.step(gradient)
 
-    embeddings[vocabulary] = vectors
     bias[1] += np.log(odds * (~toxic).sum() / toxic.sum())
-    return ToxicityModel(embeddings, weights, bias)
+    return ToxicityModel(vocabulary, vectors, weights, bias)
 
 
 class _Adam:
@@ -183,24 +186,28 @@ class _Adam:
         self._values -= self._pace * self._mean / (1 - 0.9**self._steps) / scale
 
 
-def _evidence(texts: Sequence[bytes], toxic: np.ndarray) -> np.ndarray:
-    """Per bucket, the log-likelihood ratio that its use depends on the class.
+def _most_telling(
+    texts: Sequence[bytes], toxic: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `count` buckets whose use depends most on the class, and their log-likelihood ratios.
 
     Repeats within a text count less and less, so that one odd text proves little.
     """
-    uses = np.zeros((2, 1 << _BUCKET_BITS))
+    uses = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
     for rows, buckets, counts in _bags(texts):
-        np.add.at(uses.ravel(), toxic[rows] * uses.shape[1] + buckets, np.log2(1 + counts))
-    evidence, overall = np.zeros(uses.shape[1]), uses.sum(axis=0) / max(uses.sum(), 1)
-    for observed in uses:
-        seen = np.flatnonzero(observed)
-        evidence[seen] += observed[seen] * np.log(observed[seen] / observed.sum() / overall[seen])
-    return evidence.clip(0)
+        damped = np.log2(1 + counts, dtype=np.float32)
+        np.add.at(uses.ravel(), toxic[rows] * uses.shape[1] + buckets, damped)
+    buckets = np.flatnonzero(uses.any(axis=0))
+    observed = uses[:, buckets].astype(float) + 1e-9
+    expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
+    evidence = (observed * np.log(observed / expected)).sum(axis=0).clip(0)
+    best = np.argsort(-evidence, kind="stable")[:count]
+    return buckets[best], evidence[best]
 
 
 def _shares(texts: Sequence[bytes], vocabulary: np.ndarray) -> np.ndarray:
     """For each text and bucket of the vocabulary, its share of all the text's subwords."""
-    columns = np.full(1 << _BUCKET_BITS, -1)
+    columns = np.full(1 << _BUCKET_BITS, -1, np.int32)
     columns[vocabulary] = np.arange(len(vocabulary))
     shares, totals = np.zeros((len(texts), len(vocabulary)), np.float32), np.zeros(len(texts))
     for rows, buckets, counts in _bags(texts):
