@@ -16,13 +16,18 @@ from quayside.llm.corpus import read_table
 from quayside.llm.decontamination import decontaminate
 from quayside.llm.jaccard_join import drop_near_duplicates
 from quayside.llm.line_dedup import drop_repeated_lines
+from quayside.llm.memory import use_small_batches
 from quayside.llm.toxicity import corpus_model, drop_toxic
 from quayside.session import build_session
 from quayside.sources.scratch import scratch_folder
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the corpus's labels rejects. Null and empty texts stay."""
+    """Drop the documents that a model of the corpus's labels rejects. Null and empty texts stay.
+
+    As the first stage, this also bounds the batches in which all stages hand texts to Python.
+    """
+    use_small_batches(spark)
     return drop_toxic(docs, corpus_model(spark, sf_dir))
 
 
