@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from quayside.sources.scratch import shared_folder
 
+# The number of bytes that Spark assumes for rows of unknown size.
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are too costly to evaluate twice.
@@ -30,9 +33,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and store them in the shared folder, where they outlive any executor."""
+    """Compute `rows` now and store them in the shared folder, where they outlive any executor.
+
+    Spark estimates a join's size as the product of its sides' sizes, and a checkpoint inherits the
+    estimate. In a loop of self-joins that number doubles its digits with each step, until it fills
+    the planner's memory. So an estimate that has outgrown all real sizes is dropped here.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    return stored if estimated_bytes(stored) <= _UNKNOWN_SIZE else _without_estimate(stored)
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -40,3 +49,14 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     observed = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return materialize(rows.observe(observed, *named)), observed.get
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with for `rows`."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _without_estimate(stored: DataFrame) -> DataFrame:
+    spark, frame = stored.sparkSession, stored._jdf
+    rows, schema = frame.queryExecution().toRdd(), frame.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
