@@ -79,7 +79,8 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     lines = _distinct_lines(docs, likeness)
     members = _bucket_members(lines)
     places = lines.select("node", "place")
-    candidates = settle(places.join(settle_for_join(members.select("node").distinct()), "node"))
+    in_buckets = settle_for_join(members.select("node").distinct())
+    candidates = settle(places.join(in_buckets, "node"))
     texts = _texts_at(docs, candidates)
 
     with_leader = members.where("node != leader").select("node", F.col("leader").alias("other"))
@@ -87,10 +88,12 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     unsettled = _unsettled_pairs(with_root(members, settle_for_join(roots)), texts, likeness)
     roots = find_roots(roots.union(_verify(unsettled, texts, likeness)))
 
-    firsts = with_root(places, settle_for_join(roots)).groupBy("root").agg(F.min("place"))
-    kept = firsts.toDF("root", "place").select("place.*").repartition(*DOCUMENT_KEY)
+    firsts = with_root(candidates, settle_for_join(roots)).groupBy("root").agg(F.min("place"))
+    alone = places.join(in_buckets, "node", "anti")
+    kept = alone.union(firsts).select("place.*").repartition(*DOCUMENT_KEY)
     kept = kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("number").alias("numbers"))
-    return _keep_lines(docs, settle_for_join(kept, 4 * F.size("numbers")))
+    # This has a row for nearly every document, so it is never broadcast.
+    return _keep_lines(docs, settle(kept).hint("shuffle_hash"))
 
 
 def drop_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -116,15 +119,20 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each distinct line's id `node`, its first `place`, and its `buckets`, one per band."""
+    place = [*DOCUMENT_KEY, "number"]
+    # Copies are collapsed before they are cut into shingles. The rows stay partitioned by line,
+    # so gathering each line's minima takes no second shuffle.
     lines = (
         keyed_texts(docs)
         .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(_has_content(F.col("line")))
+        .groupBy(F.xxhash64("line").alias("digest"), F.crc32("line").alias("checksum"))
+        .agg(F.min(F.struct(*place, "line")).alias("first"), F.count("*").alias("copies"))
+        .select("digest", "checksum", "copies", "first.*")
     )
     # UTF-16 halves the bytes to hash. Unlike the verification, it counts rare characters twice.
     cutter, wide = _Cutter("UTF-16LE", 2, likeness.shingle_chars), F.col("wide")
-    lines = with_columns_once(lines, digest=F.xxhash64("line"), wide=cutter.widen(F.col("line")))
-    place = [*DOCUMENT_KEY, "number"]
+    lines = with_columns_once(lines, wide=cutter.widen(F.col("line")))
     # Rows and aggregates run as generated code, unlike functions on arrays, and taking several
     # shingles per row shares the cost of updating the aggregates.
     offsets = (F.col("offset") + cutter.width * step for step in range(_SHINGLES_PER_ROW))
@@ -145,11 +153,10 @@ def _distinct_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
     # that the variants are closest to.
     node = F.monotonically_increasing_id() - F.shiftleft(F.least("copies", F.lit(127)), 56)
     return settle(
-        hashes.groupBy(*place, "digest")
+        hashes.groupBy("digest", "checksum", "copies", *place)
         .agg(*minima)
-        .groupBy("digest", F.array(*buckets).alias("buckets"))
-        .agg(F.min(F.struct(*place)).alias("place"), F.count("*").alias("copies"))
-        .select(node.alias("node"), "place", "buckets")
+        .select(node, F.struct(*place), F.array(*buckets))
+        .toDF("node", "place", "buckets")
     )
 
 
@@ -232,17 +239,20 @@ def _bitmaps(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _verify(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Those of `pairs(node, other)` whose shingles themselves reach the threshold."""
-
-    def jaccard(own: Column, other: Column) -> Column:
-        return F.size(F.array_intersect(own, other)) / F.size(F.array_union(own, other))
-
-    both = F.struct(*(_shingles(F.col(side), likeness).alias(side) for side in ("line", "theirs")))
-    pairs = lookup(pairs.distinct(), texts.toDF("other", "theirs"), "other", "inner")
-    measured = with_columns_once(
+    pairs = lookup(pairs.distinct(), texts.toDF("other", "other_line"), "other", "inner")
+    cut = with_columns_once(
         deal(pairs, "node").join(texts, "node"),
-        similarity=let(both, lambda sets: jaccard(sets["line"], sets["theirs"])),
+        own=_shingles(F.col("line"), likeness),
+        theirs=_shingles(F.col("other_line"), likeness),
     )
-    similar = F.col("similarity") >= likeness.threshold - _TOLERANCE
+    # Outside a lambda, set operations run as generated code on unboxed numbers.
+    measured = with_columns_once(cut, in_either=F.size(F.array_union("own", "theirs")))
+
+    def suffices(in_both: Column) -> Column:
+        return in_both / F.col("in_either") >= likeness.threshold - _TOLERANCE
+
+    at_most = F.size("own") + F.size("theirs") - F.col("in_either")
+    similar = F.when(suffices(at_most), suffices(F.size(F.array_intersect("own", "theirs"))))
     return measured.where(similar).select("node", "other")
 
 

@@ -3,7 +3,7 @@ from quayside.llm.line_dedup import dedup_lines, drop_repeated_lines
 from quayside.llm.union_find import find_roots
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, Author, assert_clutter_survives, cluttered, documents
-from tests.support import assert_same_rows, frame_of
+from tests.support import assert_same_rows, final_plan, frame_of
 
 
 def expected_lines(docs: list[tuple]) -> list[tuple]:
@@ -53,6 +53,19 @@ def test_documents_left_blank_go_and_tied_ids_keep_one_line(spark):
     assert sorted(lines) == ["a", "b", "first", "shared", "tied"]
 
 
+def test_the_kept_lines_of_all_documents_are_not_broadcast(spark):
+    plan = final_plan(dedup_lines(documents(spark, [(1, "first\nshared"), (2, "shared\nlast")])))
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
+def test_lines_are_collapsed_and_sketched_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "settle", lambda rows: rows)
+    docs = documents(spark, [(2, "shared\nlast"), (1, "first\nshared")]).localCheckpoint()
+    lines = line_dedup._distinct_lines(docs, line_dedup.Likeness())
+    assert final_plan(lines).count("Exchange") == 1
+    assert_same_rows(lines.select("place.doc_id", "place.number"), [(1, 0), (1, 1), (2, 1)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
