@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import broadcast_if_small
+from quayside.operators.ordered import sum_before, with_running
 from quayside.operators.reuse import materialize_measuring
 from quayside.sources.tables import Table
 
@@ -14,6 +15,7 @@ def compact(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYT
     """Rewrite a table's small files into large ones, changing no row.
 
     Each partition, or an unpartitioned table, gets one file per `target_bytes`, and at least one.
+    Each file is written by a task of its own, which therefore reads no more as the table grows.
     Partitions that are compact already are left alone. The others are written to new folders and
     switched over one by one, so a stop loses and doubles nothing. Other writers wait meanwhile.
     """
@@ -46,13 +48,17 @@ def _rewrite_crowded_partitions(table: Table, target_bytes: int) -> int:
     )
     if not planned["total"]:
         return 0
+    # Files are numbered through, since hashing them to tasks would give some tasks several.
+    numbered = with_running(crowded, [], ["partition"], _first=sum_before("_wanted"))
     # Hashing a row's place rather than its values spreads copies of one row evenly too.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     rows = (
         _with_partition(table)
         .withColumn("_place", place)
-        .join(broadcast_if_small(crowded), "partition")
-        .repartition(planned["total"], "partition", F.pmod("_place", "_wanted"))
+        .join(broadcast_if_small(numbered), "partition")
+        .withColumn("_file", (F.col("_first") + F.pmod("_place", "_wanted")).cast("int"))
+        .drop("_place", "_first", "_wanted")
+        .repartitionById(planned["total"], "_file")
     )
     if table.partitioning:
         table.replace_partitions(rows)

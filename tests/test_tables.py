@@ -207,3 +207,14 @@ def test_compaction_gives_a_large_partition_several_files_and_then_rests(table):
     compact(table.spark, table.name, target_bytes=100_000)
     assert sorted(table.read().inputFiles()) == files
     assert_same_rows(table.read().select("id"), zip(range(20_000)))
+
+
+def test_compaction_gives_no_task_more_than_one_file(spark, database):
+    table = Table(spark, f"{database}.t", COLUMNS, Partitioning("folder", "date", F.col("day")))
+    rows = [(day, date(2025, 3, day), "a") for day in range(1, 12)] + [(None, None, "b")]
+    for _ in range(2):
+        table.append(frame(table, rows))
+    compact(spark, table.name)
+    writers = [int(Path(file).name.split("-")[1]) for file in table.read().inputFiles()]
+    assert sorted(writers) == [*range(len(rows))]
+    assert_same_rows(table.read(), rows * 2)
