@@ -1,6 +1,7 @@
 """The corpus tables, and ways to put results beside documents without disturbing their columns."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from quayside.functions.binding import let
 from quayside.llm.memory import release_unused_memory
 from quayside.operators.reuse import materialize_measuring, with_columns_once
 from quayside.session import defaults
+from quayside.sources.scratch import shared_folder
+from quayside.sources.storage import Storage
 
 Columns = Callable[[Column], Mapping[str, Column]]
 
@@ -106,6 +109,27 @@ def settle_for_join(rows: DataFrame, extra_bytes: Column | None = None) -> DataF
     return F.broadcast(rows) if total <= _broadcast_limit(rows) else rows.hint("shuffle_hash")
 
 
+@contextmanager
+def in_columns(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` of ids and hashes as Parquet in the shared folder, until the block ends.
+
+    For many short rows that are read several times, this is cheaper than a checkpoint, which
+    deserializes each row whole. What is derived from them must be settled within the block.
+    """
+    spark, storage = rows.sparkSession, Storage(rows.sparkSession)
+    folder = storage.new_folder(shared_folder(spark), "columns")
+    # Such files are small for their number of rows, so Spark must not pack many into one task.
+    tasks = {"spark.sql.files.minPartitionNum": spark.conf.get("spark.sql.shuffle.partitions")}
+    try:
+        with defaults(spark, _FREE_SHUFFLES):
+            rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+        release_unused_memory(spark)
+        with defaults(spark, tasks):
+            yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        storage.remove_own(folder)
+
+
 def broadcast_if_few(rows: DataFrame, most_rows: int) -> DataFrame:
     """Mark rows of fixed width for broadcast if `most_rows` of them are small."""
     return F.broadcast(rows) if most_rows * _row_bytes(rows) <= _broadcast_limit(rows) else rows

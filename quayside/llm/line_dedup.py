@@ -18,6 +18,7 @@ from quayside.functions.binding import let
 from quayside.llm.corpus import (
     DOCUMENT_KEY,
     deal,
+    in_columns,
     keyed_texts,
     read_table,
     settle,
@@ -30,7 +31,8 @@ from quayside.llm.union_find import find_roots, with_root
 from quayside.operators.joins import lookup
 from quayside.operators.reuse import with_columns_once
 
-_SHINGLES_PER_ROW = 16
+# A power of two. With more, the generated method would be too long for the JVM to compile.
+_SHINGLES_PER_ROW = 32
 _BITMAP_WORDS = 16
 _BLOCK_LINES = 1024
 _TOLERANCE = 1e-9
@@ -53,18 +55,27 @@ class _Cutter(NamedTuple):
     width: int
     shingle_chars: int
 
-    def widen(self, line: Column) -> Column:
-        return F.encode(line, self.charset)
-
-    def last_offset(self, wide: Column) -> Column:
-        return F.greatest(F.length(wide) - self.width * self.shingle_chars + 1, F.lit(1))
-
-    def offsets(self, wide: Column, stride: int = 1) -> Column:
-        return F.sequence(F.lit(1), self.last_offset(wide), F.lit(self.width * stride))
+    def rows(self, lines: DataFrame) -> DataFrame:
+        """Repeat each of `lines` for every `_SHINGLES_PER_ROW` shingles of its `line`.
+
+        Rows run as generated code, unlike lambdas on arrays, and taking many shingles per row
+        shares the cost of aggregating them.
+        """
+        last = f"greatest(length(wide) - {self.width * self.shingle_chars - 1}, 1)"
+        offsets = f"sequence(1, last, {self.width * _SHINGLES_PER_ROW})"
+        return (
+            with_columns_once(lines, wide=F.encode("line", self.charset))
+            .selectExpr("*", f"{last} AS last")
+            .selectExpr("*", f"explode({offsets}) AS offset")
+        )
 
-    def shingle(self, wide: Column, offset: Column) -> Column:
-        """The 64-bit hash that stands for a shingle."""
-        return F.xxhash64(F.substring(wide, offset, self.width * self.shingle_chars))
+    def hashes(self) -> list[str]:
+        """SQL for the 64-bit hashes that stand for a row's shingles. The last row of a line is
+        filled up with its last shingle."""
+        # These bits are clear in `offset`, so setting them adds without a check for overflow.
+        starts = (f"least(offset | {self.width * n}, last)" for n in range(_SHINGLES_PER_ROW))
+        size = self.width * self.shingle_chars
+        return [f"xxhash64(substring(wide, {start}, {size}))" for start in starts]
 
 
 def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -76,24 +87,11 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     and empty texts. Rows without an id take no part. A repeated row is one document, and different
     texts under one id follow each other in an arbitrary, fixed order.
     """
-    lines = _distinct_lines(docs, likeness)
-    members = _bucket_members(lines)
-    places = lines.select("node", "place")
-    in_buckets = settle_for_join(members.select("node").distinct())
-    candidates = settle(places.join(in_buckets, "node"))
-    texts = _texts_at(docs, candidates)
-
-    with_leader = members.where("node != leader").select("node", F.col("leader").alias("other"))
-    roots = find_roots(_verify(with_leader, texts, likeness))
-    unsettled = _unsettled_pairs(with_root(members, settle_for_join(roots)), texts, likeness)
-    roots = find_roots(roots.union(_verify(unsettled, texts, likeness)))
-
-    firsts = with_root(candidates, settle_for_join(roots)).groupBy("root").agg(F.min("place"))
-    alone = places.join(in_buckets, "node", "anti")
-    kept = alone.union(firsts).select("place.*").repartition(*DOCUMENT_KEY)
-    kept = kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("number").alias("numbers"))
+    with in_columns(_distinct_lines(docs, likeness)) as lines:
+        kept = _first_places(docs, lines, likeness).select("place.*").repartition(*DOCUMENT_KEY)
+        kept = settle(kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("number").alias("numbers")))
     # This has a row for nearly every document, so it is never broadcast.
-    return _keep_lines(docs, settle(kept).hint("shuffle_hash"))
+    return _keep_lines(docs, kept.hint("shuffle_hash"))
 
 
 def drop_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -131,20 +129,22 @@ def _distinct_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
         .select("digest", "checksum", "copies", "first.*")
     )
     # UTF-16 halves the bytes to hash. Unlike the verification, it counts rare characters twice.
-    cutter, wide = _Cutter("UTF-16LE", 2, likeness.shingle_chars), F.col("wide")
-    lines = with_columns_once(lines, wide=cutter.widen(F.col("line")))
-    # Rows and aggregates run as generated code, unlike functions on arrays, and taking several
-    # shingles per row shares the cost of updating the aggregates.
-    offsets = (F.col("offset") + cutter.width * step for step in range(_SHINGLES_PER_ROW))
-    shingles = (cutter.shingle(wide, F.least(at, cutter.last_offset(wide))) for at in offsets)
-    hashed = {f"hash_{n}": F.shiftright(value, 32).cast("int") for n, value in enumerate(shingles)}
-    strides = F.explode(cutter.offsets(wide, _SHINGLES_PER_ROW))
-    hashes = lines.withColumn("offset", strides).withColumns(hashed)
+    cutter = _Cutter("UTF-16LE", 2, likeness.shingle_chars)
+    # Every aggregate is handed all of a row's hashes, so their upper halves travel two to a column.
+    shingles = cutter.hashes()
+    packed = {
+        f"two_{n}": F.expr(f"({first} >> 32 << 32) | ({second} >>> 32)")
+        for n, (first, second) in enumerate(zip(shingles[::2], shingles[1::2]))
+    }
+    hashes = cutter.rows(lines).withColumns(packed)
     # Each mask orders the hashes anew. Masks that lie far apart pick their minima far apart.
     count = likeness.bands * likeness.band_rows
-    masks = [(number << 32) // count - 2**31 for number in range(count)]
-    masked = (", ".join(f"{name} ^ int({mask})" for name in hashed) for mask in masks)
-    minima = (F.expr(f"min(least({values})) AS min_{n}") for n, values in enumerate(masked))
+    masks = [((number << 32) // count - 2**31) << 32 for number in range(count)]
+    halves = [*packed, *(f"({name} << 32)" for name in packed)]
+    masked = (", ".join(f"{half} ^ {mask}L" for half in halves) for mask in masks)
+    minima = (
+        F.expr(f"int(min(least({values})) >> 32) AS min_{n}") for n, values in enumerate(masked)
+    )
     buckets = (
         F.xxhash64(F.lit(band), *(f"min_{number}" for number in range(band, count, likeness.bands)))
         for band in range(likeness.bands)
@@ -152,7 +152,7 @@ def _distinct_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
     # The most frequent lines get the least ids and so lead their buckets: they are the originals
     # that the variants are closest to.
     node = F.monotonically_increasing_id() - F.shiftleft(F.least("copies", F.lit(127)), 56)
-    return settle(
+    return (
         hashes.groupBy("digest", "checksum", "copies", *place)
         .agg(*minima)
         .select(node, F.struct(*place), F.array(*buckets))
@@ -160,6 +160,23 @@ def _distinct_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+def _first_places(docs: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """The first `place` of each component of similar `lines`."""
+    members = _bucket_members(lines)
+    places = lines.select("node", "place")
+    in_buckets = settle_for_join(members.select("node").distinct())
+    candidates = settle(places.join(in_buckets, "node"))
+    texts = _texts_at(docs, candidates)
+
+    with_leader = members.where("node != leader").select("node", F.col("leader").alias("other"))
+    roots = find_roots(_verify(with_leader, texts, likeness))
+    further = _further_links(with_root(members, settle_for_join(roots)), texts, likeness)
+    roots = find_roots(roots.union(further))
+
+    firsts = with_root(candidates, settle_for_join(roots)).groupBy("root").agg(F.min("place"))
+    return places.join(in_buckets, "node", "anti").union(firsts)
+
+
 def _bucket_members(lines: DataFrame) -> DataFrame:
     """`bucket`, `node`, and the bucket's `leader` and `size`, for buckets of two or more."""
     entries = lines.select("node", F.explode("buckets").alias("bucket"))
@@ -189,8 +206,8 @@ def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled_pairs(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs within a bucket that could still join two components."""
+def _further_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The similar pairs within a bucket that join two components."""
     members = members.where("size > 2")
     leading = F.min(F.when(F.col("node") == F.col("leader"), F.col("root"))).alias("leading")
     split = members.groupBy("bucket").agg(leading, (F.min("root") < F.max("root")).alias("split"))
@@ -205,7 +222,7 @@ def _unsettled_pairs(members: DataFrame, texts: DataFrame, likeness: Likeness) -
             f"ceil(size / {_BLOCK_LINES}) AS blocks",
         )
     )
-    wanted = texts.join(settle_for_join(members.select("node").distinct()), "node")
+    wanted = settle(texts.join(settle_for_join(members.select("node").distinct()), "node"))
     members = settle(members.join(_bitmaps(wanted, likeness), "node"))
 
     blocked = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
@@ -213,24 +230,25 @@ def _unsettled_pairs(members: DataFrame, texts: DataFrame, likeness: Likeness) -
     # A differing bit takes a shingle that only one line has, and similar lines have few of those.
     differing = sum(F.expr(f"bit_count(a.bits_{at} ^ b.bits_{at})") for at in range(_BITMAP_WORDS))
     allowed = (1 - likeness.threshold) / (1 + likeness.threshold) + _TOLERANCE
-    return (
+    pairs = (
         strays.alias("a")
         .join(blocked.alias("b"), ["bucket", "block"])
         .where("a.root != b.root AND (a.node < b.node OR NOT b.is_stray)")
         .where(differing <= F.expr("a.shingles + b.shingles") * allowed)
         .selectExpr("greatest(a.node, b.node) AS node", "least(a.node, b.node) AS other")
     )
+    return _verify(pairs, wanted, likeness)
 
 
 def _bitmaps(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Each line's number of distinct `shingles`, and bits of which every shingle flips one."""
-    shingles = F.explode(F.array_distinct(_shingles(F.col("line"), likeness))).alias("shingle")
     flips = (
-        F.expr(f"bit_xor(IF(bit DIV 64 = {word}, shiftleft(1L, bit), 0)) AS bits_{word}")
+        F.expr(f"bit_xor(IF(bit >> 6 = {word}, shiftleft(1L, bit), 0)) AS bits_{word}")
         for word in range(_BITMAP_WORDS)
     )
     return (
-        texts.select("node", shingles)
+        _shingles(deal(texts, "node"), ["node"], likeness, own="line")
+        .select("node", F.explode(F.array_distinct("own")).alias("shingle"))
         .select("node", F.pmod(F.hash("shingle"), F.lit(64 * _BITMAP_WORDS)).alias("bit"))
         .groupBy("node")
         .agg(F.count("*").alias("shingles"), *flips)
@@ -240,11 +258,8 @@ def _bitmaps(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _verify(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Those of `pairs(node, other)` whose shingles themselves reach the threshold."""
     pairs = lookup(pairs.distinct(), texts.toDF("other", "other_line"), "other", "inner")
-    cut = with_columns_once(
-        deal(pairs, "node").join(texts, "node"),
-        own=_shingles(F.col("line"), likeness),
-        theirs=_shingles(F.col("other_line"), likeness),
-    )
+    pairs = deal(pairs, "node").join(texts, "node")
+    cut = _shingles(pairs, ["node", "other"], likeness, own="line", theirs="other_line")
     # Outside a lambda, set operations run as generated code on unboxed numbers.
     measured = with_columns_once(cut, in_either=F.size(F.array_union("own", "theirs")))
 
@@ -267,7 +282,7 @@ def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     def result(lines: Column, removed: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         text = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-        return F.struct(removed.alias("removed"), text.alias("text"))
+        return F.struct(removed.alias("removed"), F.when(F.size(removed) > 0, text).alias("text"))
 
     return with_derived(
         with_results(docs, kept, lambda found: {name: F.coalesce(found["numbers"], F.array())}),
@@ -279,14 +294,22 @@ def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     ).drop(name)
 
 
-def _shingles(line: Column, likeness: Likeness) -> Column:
-    cutter = _Cutter("UTF-32", 4, likeness.shingle_chars)
-
-    def cut(wide: Column) -> Column:
-        return F.transform(cutter.offsets(wide), lambda offset: cutter.shingle(wide, offset))
+def _shingles(rows: DataFrame, key: list[str], likeness: Likeness, **lines: str) -> DataFrame:
+    """The unique `key` of `rows`, and by each keyword the shingles of that column, in any order.
 
-    return let(cutter.widen(line), cut)
+    `rows` come partitioned by their key, so that no shingle is shuffled.
+    """
+    cutter = _Cutter("UTF-32", 4, likeness.shingle_chars)
+    sides = rows.select(*key, F.posexplode(F.array(*lines.values())).alias("side", "line"))
+    remaining = f"int((last - offset) DIV {cutter.width}) + 1"
+    some = F.expr(f"slice(array({', '.join(cutter.hashes())}), 1, {remaining})")
+    gathered = (
+        F.expr(f"flatten(collect_list(hashes) FILTER (WHERE side = {side})) AS {name}")
+        for side, name in enumerate(lines)
+    )
+    return with_columns_once(cutter.rows(sides), hashes=some).groupBy(*key).agg(*gathered)
 
 
 def _has_content(text: Column) -> Column:
-    return text.rlike(r"\S")
+    # White space sorts before "!", so the first byte nearly always spares decoding the text.
+    return (text >= "!") | text.rlike(r"\S")

@@ -1,9 +1,16 @@
+import re
+from contextlib import nullcontext
+
+import pytest
+
 from quayside.llm import line_dedup
+from quayside.llm.corpus import in_columns
 from quayside.llm.line_dedup import dedup_lines, drop_repeated_lines
 from quayside.llm.union_find import find_roots
+from quayside.sources.storage import Storage
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, Author, assert_clutter_survives, cluttered, documents
-from tests.support import assert_same_rows, final_plan, frame_of
+from tests.support import Crash, assert_same_rows, final_plan, frame_of
 
 
 def expected_lines(docs: list[tuple]) -> list[tuple]:
@@ -66,6 +73,42 @@ def test_lines_are_collapsed_and_sketched_in_one_shuffle(spark, monkeypatch):
     assert_same_rows(lines.select("place.doc_id", "place.number"), [(1, 0), (1, 1), (2, 1)])
 
 
+def test_pairs_are_verified_exactly_in_generated_code_at_every_length(spark):
+    prose = "\U0001f600" + Author(4).prose(40)
+    lines = [prose[:length] for length in range(1, 110)] + ["ab" * 6, "ab" * 40, "ba" * 21 + "c"]
+    texts = frame_of(spark, enumerate(lines), {"node": "bigint", "line": "string"})
+    pairs = texts.select("node").crossJoin(texts.selectExpr("node AS other")).where("node < other")
+    sets = {node: brute_force.shingles_of(line, 10) for node, line in enumerate(lines)}
+
+    similar = line_dedup._verify(pairs, texts, line_dedup.Likeness())
+
+    assert_same_rows(similar, brute_force.similar_pairs(sets))
+    assert "lambdafunction" not in final_plan(similar)
+
+
+def test_the_sketch_has_no_method_too_long_for_the_jvm_to_compile(spark, capsys):
+    lines = line_dedup._distinct_lines(documents(spark, [(1, "a line")]), line_dedup.Likeness())
+    lines.collect()
+    lines.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_only_lines_of_white_space_alone_count_as_blank(spark):
+    text = "\n".join(["", " \t\r", "\x0b\x0c", " indented", "\x01", "!", "\u00a0"])
+    found = dedup_lines(documents(spark, [(1, text), (2, text)]))
+    assert_same_rows(found, [(1, text, []), (2, "\n \t\r\n\x0b\x0c", [3, 4, 5, 6])])
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_rows_kept_in_columns_leave_no_files_behind(spark, fails):
+    with pytest.raises(Crash) if fails else nullcontext(), in_columns(spark.range(3)) as rows:
+        files = rows.inputFiles()
+        assert_same_rows(rows, [(0,), (1,), (2,)])
+        if fails:
+            raise Crash
+    assert files and not any(map(Storage(spark).exists, files))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
