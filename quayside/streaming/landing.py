@@ -4,16 +4,16 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.conventions import FAILED, LANDING_MARKER
+from quayside.conventions import FAILED, LANDING, LANDING_MARKER
 from quayside.errors import LoadFailed
 from quayside.operators.notifications import is_marker_drop
 from quayside.plans.landing_load import LandingLoader, ObjectEvent
 from quayside.plans.warehouse import Warehouse
-from quayside.schemas import Schema
+from quayside.schemas import LOAD_LOG, Schema, ddl
 from quayside.session import concurrently
 from quayside.sources.tables import Table, literal_rows
 from quayside.streaming.runner import AVAILABLE_NOW, Batch, StreamOptions, start_stream
@@ -67,3 +67,19 @@ def start_landing_loads(
 
     markers = events.where(is_marker_drop() & F.col("bucket_name").isin([*sites]))
     return start_stream(markers.select("bucket_name"), write, outcomes, options)
+
+
+def landing_audits(spark: SparkSession, sites: Mapping[str, Site]) -> DataFrame:
+    """The audit rows of the loads from each site's landing folder, with its `bucket_name`.
+
+    All logs are read in one scan, so the plan does not grow with the number of sites.
+    """
+    logs = concurrently(spark, lambda site: site.warehouse.load_log.location(), sites.values())
+    folders = [(name, f"{site.bucket}/{LANDING}/") for name, site in sites.items()]
+    return (
+        spark.read.schema(ddl(LOAD_LOG))
+        .parquet(*sorted(set(logs)))
+        .withColumn("folder", F.expr("left(gcs_uri, length(gcs_uri) - length(file_name))"))
+        .join(literal_rows(spark, folders, {"bucket_name": "string", "folder": "string"}), "folder")
+        .drop("folder")
+    )

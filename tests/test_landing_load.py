@@ -24,9 +24,9 @@ from quayside.session import concurrently
 from quayside.sources.lease import Lease
 from quayside.sources.storage import Storage
 from quayside.sources.tables import Table
-from quayside.streaming.landing import Site, start_landing_loads
+from quayside.streaming.landing import Site, landing_audits, start_landing_loads
 from tests.samples import drop_batch
-from tests.support import Crash, arrow_table, assert_same_rows, at, crashing
+from tests.support import Crash, arrow_table, assert_same_rows, at, crashing, final_plan
 
 
 def notify(warehouse: Warehouse, bucket: Path, name: str = LANDING_MARKER, **options) -> Outcome:
@@ -295,3 +295,20 @@ def test_notifications_load_each_site_once_and_a_failure_stops_no_other(spark, d
         + [("sound", 1, "SKIPPED"), ("broken", 1, "LOADED")],
     )
     assert [set(counts(site.warehouse).values()) for site in sites.values()] == [{2}, {3}]
+
+
+def test_the_audits_of_all_sites_are_read_in_one_scan(spark, warehouse, database, tmp_path):
+    warehouses = {"a": warehouse, "b": warehouse, "c": Warehouse(spark, f"{database}_c")}
+    sites = {name: Site(str(tmp_path / name), filled) for name, filled in warehouses.items()}
+    expected = []
+    for rows, name in enumerate(sites):
+        (tmp_path / name).mkdir()
+        drop_batch(tmp_path / name / "landing", rows)
+        notify(warehouses[name], tmp_path / name)
+        expected += [(name, table, rows) for table in WAREHOUSE_TABLES]
+
+    audits = landing_audits(spark, sites).select("bucket_name", "table_name", "rows_loaded")
+
+    assert_same_rows(audits, expected)
+    assert final_plan(audits).count("Scan parquet") == 1
+    assert landing_audits(spark, {}).collect() == []
