@@ -7,10 +7,11 @@ go on agreeing, and each bucket of suffixes can be sorted without the others.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 
-from quayside.llm.windows import eight_bytes
+from quayside.llm.windows import eight_bytes, ranges
 
 PERIOD = 64
 # Every number below the period is the difference of two of these, modulo the period.
@@ -18,6 +19,8 @@ COVER = (0, 1, 2, 5, 14, 16, 34, 42, 59)
 
 _SAMPLED_AFTER = np.isin(np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERIOD, COVER)
 _COMMON_STEPS = (_SAMPLED_AFTER[:, None] & _SAMPLED_AFTER).argmax(axis=2)
+# Strings are copied out and compared in pieces that stay in the processor's cache.
+_COMPARED_BYTES = 120 * 1024
 
 
 class SuffixSorter:
@@ -25,18 +28,17 @@ class SuffixSorter:
 
     def __init__(self, text: bytes, bucket_size: int = 32 * 1024):
         self._length, self._bucket_size = len(text), bucket_size
-        padded = text + bytes(PERIOD)
-        self._heads, self._prefixes = eight_bytes(padded, ">"), strings_at(padded, PERIOD)
+        self._padded = text + bytes(PERIOD)
+        self._heads = eight_bytes(self._padded, ">")
+        self._prefixes = _strings_at(self._padded, PERIOD)
         self._random = np.random.default_rng(0)
         self._ranks = self._rank_sample()
 
     def sorted_buckets(self, positions: np.ndarray) -> Iterator[np.ndarray]:
         """The suffix array of `positions`, in pieces of at most twice the bucket size."""
-        heads = self._heads[positions].astype(np.uint64)
-        splitters = np.sort(heads)[self._bucket_size :: self._bucket_size]
-        numbers = np.searchsorted(splitters, heads).astype(np.uint16)
-        cuts = np.cumsum(np.bincount(numbers))
-        waiting = np.split(positions[np.argsort(numbers, kind="stable")], cuts)[::-1]
+        order, heads = self._sort_by_head(positions)
+        splitters = heads[self._bucket_size :: self._bucket_size]
+        waiting = np.split(order, np.searchsorted(heads, splitters, "right"))[::-1]
         while waiting:
             bucket = waiting.pop()
             if len(bucket) > 2 * self._bucket_size:
@@ -44,15 +46,20 @@ class SuffixSorter:
             elif len(bucket):
                 yield self._break_ties(*self._sort_by_prefix(bucket))
 
+    def openings(self, order: np.ndarray, length: int) -> np.ndarray:
+        """Whether each suffix differs from the one before it within the first `length` bytes."""
+        return reduce(np.bitwise_or, self._differing_bytes(order, length).T) != 0
+
     def _rank_sample(self) -> np.ndarray:
         """The rank at each sampled position, by prefix doubling; negative past the text's end."""
         ranks = self._length - 1 - np.arange(self._length + PERIOD, dtype=np.int32)
         sample = np.add.outer(np.arange(0, self._length, PERIOD), COVER).ravel()
-        order, opens = self._sort_by_prefix(sample[sample < self._length])
+        order, _ = self._sort_by_head(sample[sample < self._length])
+        order, opens = self._sort_by_prefix(order)
         slots, compared = np.arange(len(order)), PERIOD
         while len(order):
             ranks[order] = np.maximum.accumulate(slots * opens)
-            tied = _tied(opens)
+            tied = has_company(opens)
             order, slots = order[tied], slots[tied]
             ahead = order + compared
             later = np.where(
@@ -62,21 +69,63 @@ class SuffixSorter:
             compared *= 2
         return ranks
 
-    def _sort_by_prefix(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # The quick sort of numbers leaves the slow sort of strings little to do.
-        positions = positions[np.argsort(self._heads[positions].astype(np.uint64))]
-        return _sort_by(self._prefixes[positions], positions)
+    def _sort_by_head(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Suffixes in the order of their heads, which are their first eight bytes as a number."""
+        heads = self._heads[positions].astype(np.uint64)
+        by_head = np.argsort(heads)
+        return positions.take(by_head), heads.take(by_head)
+
+    def _sort_by_prefix(self, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Refine an order by head to `PERIOD` bytes, and tell which suffixes open a new prefix.
+
+        Strings sort slowly, so they are sorted only where one head begins different prefixes.
+        """
+        differing = self._differing_bytes(order, PERIOD).ravel()
+        opens, new_head = differing != 0, differing & 0xFF != 0
+        groups, is_mixed = np.cumsum(new_head), np.zeros(len(order) + 1, bool)
+        is_mixed[groups.compress(opens & ~new_head)] = True
+        slots = np.flatnonzero(is_mixed.take(groups))
+        mixed = order.take(slots)
+        mixed = mixed.take(np.argsort(_pick(self._prefixes, mixed), kind="stable"))
+        order[slots], opens[slots] = mixed, self.openings(mixed, PERIOD)
+        return order, opens
+
+    def _differing_bytes(self, order: np.ndarray, length: int) -> np.ndarray:
+        """For each suffix, 64-bit words with a bit for each of its first `length` bytes that
+        differs from the suffix before it. The first suffix differs in all."""
+        words = (length + 63) // 64
+        strings, step = _strings_at(self._padded, 64 * words), _COMPARED_BYTES // (64 * words) + 1
+        bits = np.full((len(order), words), 2**64 - 1, np.uint64)
+        for start in range(1, len(order), step):
+            flat = _pick(strings, order[start - 1 : start + step]).view(np.uint8)
+            packed = np.packbits(flat[64 * words :] != flat[: -64 * words], bitorder="little")
+            bits[start : start + step] = packed.view("<u8").reshape(-1, words)
+        bits[:, -1] &= 2 ** (length - 64 * (words - 1)) - 1
+        return bits
 
     def _break_ties(self, order: np.ndarray, opens: np.ndarray) -> np.ndarray:
         """Quicksort all groups of suffixes that share a prefix at once, a level at a time."""
-        slots = np.arange(len(order))
-        while (tied := _tied(opens)).any():
-            slots, opens = slots[tied], opens[tied]
-            members, firsts, groups = order[slots], np.flatnonzero(opens), np.cumsum(opens) - 1
-            pivots = members[self._random.integers(firsts, np.append(firsts[1:], len(slots)))]
-            sides = self._compare_ranks(members, pivots[groups])
-            order[slots], opens = _sort_by(3 * groups + sides, members)
-        return order
+        firsts = np.flatnonzero(opens)
+        sizes = np.diff(firsts, append=len(order))
+        while True:
+            self._order_pairs(order, firsts.compress(sizes == 2))
+            firsts, sizes = firsts.compress(sizes > 2), sizes.compress(sizes > 2)
+            if not len(sizes):
+                return order
+            slots = ranges(firsts, sizes)
+            members = order.take(slots)
+            pivots = order.take(firsts + (self._random.random(len(sizes)) * sizes).astype(np.int64))
+            sides = self._compare_ranks(members, pivots.repeat(sizes))
+            parts = np.arange(1, 3 * len(sizes), 3).repeat(sizes) + sides
+            order[slots] = np.sort(parts << 32 | members) & 0xFFFFFFFF
+            counts = np.bincount(parts, minlength=3 * len(sizes))
+            before, after = counts[::3], counts[2::3]
+            firsts, sizes = np.append(firsts, firsts + sizes - after), np.append(before, after)
+
+    def _order_pairs(self, order: np.ndarray, firsts: np.ndarray) -> None:
+        """Sort the groups of two, which are most groups and need no pivot."""
+        swap = firsts.compress(self._compare_ranks(order.take(firsts), order.take(firsts + 1)) > 0)
+        order[swap], order[swap + 1] = order.take(swap + 1), order.take(swap)
 
     def _split(self, bucket: np.ndarray) -> list[np.ndarray]:
         """The suffixes before, at and after a random one of them."""
@@ -91,31 +140,32 @@ class SuffixSorter:
     def _compare_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """-1, 0 or 1 for each two suffixes that agree on their first `PERIOD` bytes."""
         steps = _COMMON_STEPS.take((left & PERIOD - 1) * PERIOD + (right & PERIOD - 1))
-        return np.sign(self._ranks[left + steps] - self._ranks[right + steps])
+        return np.sign(self._ranks.take(left + steps) - self._ranks.take(right + steps))
+
+
+def group_openings(keys: np.ndarray) -> np.ndarray:
+    """Whether each number differs from the one before it."""
+    opens = np.ones(len(keys), bool)
+    opens[1:] = keys[1:] != keys[:-1]
+    return opens
 
 
-def strings_at(text: bytes, length: int) -> np.ndarray:
+def has_company(opens: np.ndarray) -> np.ndarray:
+    """Which items share their group with another."""
+    return ~(opens & np.roll(opens, -1))
+
+
+def _strings_at(text: bytes, length: int) -> np.ndarray:
     """A view with the `length` bytes that start at each position where as many are left."""
     return np.ndarray(max(len(text) - length + 1, 0), f"S{length}", text, strides=(1,))
 
 
-def group_openings(keys: np.ndarray) -> np.ndarray:
-    """Whether each key differs from the one before it."""
-    opens = np.ones(len(keys), bool)
-    if keys.dtype.kind == "S":  # numpy compares rows of bytes several times faster than strings
-        rows = keys.view(np.uint8).reshape(-1, keys.itemsize)
-        opens[1:] = (rows[1:] != rows[:-1]).any(axis=1)
-    else:
-        opens[1:] = keys[1:] != keys[:-1]
-    return opens
+def _pick(strings: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """`strings[positions]`, copied as raw bytes, which numpy does faster."""
+    return strings.view(f"V{strings.itemsize}")[positions].view(strings.dtype)
 
 
 def _sort_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values in the order of their keys, and whether each opens a group of equal keys."""
     order = np.argsort(keys, kind="stable")
-    return values[order], group_openings(keys[order])
-
-
-def _tied(opens: np.ndarray) -> np.ndarray:
-    """Which items share their group with another."""
-    return ~(opens & np.roll(opens, -1))
+    return values.take(order), group_openings(keys.take(order))

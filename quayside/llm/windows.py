@@ -4,12 +4,15 @@ The texts of a chunk lie end to end. `bounds` holds the position at which each t
 followed by the total, counted in whatever unit is at hand: bytes or words.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+from numpy.typing import DTypeLike
 
 _BASE = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Each pass over this many 64-bit values finds those of the last pass in the processor's cache.
+_TILE = 12 * 1024
 
 # For `bytes.translate`: lower-cases A-Z and blanks all ASCII other than letters and digits.
 FOLD_TO_WORDS = bytes(
@@ -33,16 +36,22 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.origins)
         self.codes = _hash_ranges(self.joined, self.starts, self.ends)
 
+    def byte_ranges(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in `joined` each of the words `firsts` starts and each of `lasts` ends."""
+        return self.starts[firsts], self.ends[lasts]
+
 
 class Bytes:
-    """The bytes of some texts, with the same attributes as `Words`."""
+    """The bytes of some texts, to be used like `Words`. Each byte is its own code."""
 
     def __init__(self, texts: Sequence[bytes]):
         self.joined = b"".join(texts)
         self.bounds = self.origins = bounds_of([len(text) for text in texts])
-        positions = np.arange(len(self.joined) + 1)
-        self.starts, self.ends = positions[:-1], positions[1:]
-        self.codes = np.frombuffer(self.joined, np.uint8).astype(np.uint64)
+        self.codes = np.frombuffer(self.joined, np.uint8)
+
+    def byte_ranges(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in `joined` each of the bytes `firsts` starts and each of `lasts` ends."""
+        return firsts, lasts + 1
 
 
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -69,23 +78,30 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive codes, including those that straddle two texts."""
-    if len(codes) < width:
-        return codes[:0]
-    hashes, done = codes, 1
-    for bit in bin(width)[3:]:
-        hashes, done = hashes[:-done] * pow(_BASE, done, 1 << 64) + hashes[done:], 2 * done
-        if bit == "1":
-            hashes, done = hashes[:-1] * _BASE + codes[done:], done + 1
-    return mix(hashes)
+
+    def hash_tile(tile: np.ndarray) -> np.ndarray:
+        hashes = tile = tile.astype(np.uint64, copy=False)
+        done = 1
+        for bit in bin(width)[3:]:
+            hashes, done = hashes[:-done] * pow(_BASE, done, 1 << 64) + hashes[done:], 2 * done
+            if bit == "1":
+                hashes, done = hashes[:-1] * _BASE + tile[done:], done + 1
+        return mix(hashes)
+
+    return _in_tiles(hash_tile, codes, width, np.uint64)
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every `width` consecutive values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values, done = np.minimum(values[:-step], values[step:]), done + step
-    return values
+
+    def minima(tile: np.ndarray) -> np.ndarray:
+        done = 1
+        while done < width:
+            step = min(done, width - done)
+            tile, done = np.minimum(tile[:-step], tile[step:]), done + step
+        return tile
+
+    return _in_tiles(minima, values, width, values.dtype)
 
 
 def window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
@@ -122,6 +138,16 @@ def sums_per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
+def _in_tiles(
+    per_window: Callable[[np.ndarray], np.ndarray], values: np.ndarray, width: int, kind: DTypeLike
+) -> np.ndarray:
+    """Apply a function of all windows of `width` to `_TILE` windows at a time."""
+    results = np.empty(max(len(values) - width + 1, 0), kind)
+    for start in range(0, len(results), _TILE):
+        results[start : start + _TILE] = per_window(values[start : start + _TILE + width - 1])
+    return results
+
+
 def _hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash byte ranges eight bytes at a time; most words need a single step."""
     numbers, lengths = eight_bytes(data), ends - starts

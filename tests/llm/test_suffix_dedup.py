@@ -3,7 +3,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from quayside.llm.suffix_dedup import repeated_byte_spans, with_repeated_bytes
+from quayside.llm import repeats, windows
+from quayside.llm.suffix_dedup import first_occurrences, repeated_byte_spans, with_repeated_bytes
 from quayside.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -39,6 +40,50 @@ def test_bounded_buckets_make_up_the_suffix_array(text):
     assert [start for bucket in buckets for start in bucket] == expected
 
 
+@pytest.mark.parametrize("length", [1, 7, 20, 64, 65, 100, 130])
+def test_first_occurrences_are_exact_among_overlapping_excerpts(length):
+    random = Random(length)
+    source = NOISE + b"a" * 300 + random.randbytes(500) + b"abc" * 100
+    # Together these hold every byte of the source, but not the strings that span a cut.
+    passages = [source[at : at + length + 40] for at in range(0, len(source), 43)]
+    for _ in range(60):
+        cuts = random.choices(range(len(source)), k=random.randrange(4))
+        passages.append(b"".join(source[at : at + random.randrange(400)] for at in cuts))
+    text, earliest = windows.Bytes(passages), {}
+    starts = windows.window_starts(text.bounds, length)
+    expected = [earliest.setdefault(text.joined[at : at + length], at) == at for at in starts]
+    assert first_occurrences(text.joined, starts, length).tolist() == expected
+
+
+def test_a_long_repeat_is_settled_by_sorting_few_of_its_suffixes(monkeypatch):
+    sorted_buckets, counts = SuffixSorter.sorted_buckets, []
+
+    def counting(sorter, positions):
+        counts.append(len(positions))
+        return sorted_buckets(sorter, positions)
+
+    monkeypatch.setattr(SuffixSorter, "sorted_buckets", counting)
+    text = windows.Bytes([Random(17).randbytes(20_000)] * 3)
+    starts = windows.window_starts(text.bounds, 100)
+    assert np.array_equal(first_occurrences(text.joined, starts, 100), starts < 20_000)
+    assert 0 < sum(counts) < len(starts) / 5
+
+
+def test_each_text_is_searched_for_anchors_once(spark, monkeypatch):
+    stretches, searched = repeats._stretches, spark.sparkContext.accumulator(0)
+
+    def counting(search, anchor_width, batches):
+        for batch in batches:
+            searched.add(len(batch))
+            yield from stretches(search, anchor_width, [batch])
+
+    monkeypatch.setattr(repeats, "_stretches", counting)
+    text = Author(18).prose(60)
+    found = with_repeated_bytes(documents(spark, [(1, text), (2, text)])).collect()
+    assert {row.doc_id: bytes(row.kept) for row in found} == {1: text.encode(), 2: b""}
+    assert searched.value == 2
+
+
 def test_patchworks_and_odd_rows_match_brute_force_in_small_shards(spark, like_a_cluster):
     author = Author(16)
     hundred = author.prose(40).encode("ascii", "ignore")[:100].decode()
