@@ -88,8 +88,8 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     texts under one id follow each other in an arbitrary, fixed order.
     """
     with in_columns(_distinct_lines(docs, likeness)) as lines:
-        kept = _first_places(docs, lines, likeness).select("place.*").repartition(*DOCUMENT_KEY)
-        kept = settle(kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("number").alias("numbers")))
+        kept = _first_places(docs, lines, likeness).select("place.*")
+        kept = settle(_per_document(kept))
     # This has a row for nearly every document, so it is never broadcast.
     return _keep_lines(docs, kept.hint("shuffle_hash"))
 
@@ -116,13 +116,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each distinct line's id `node`, its first `place`, and its `buckets`, one per band."""
-    place = [*DOCUMENT_KEY, "number"]
+    """Each distinct line's id `node`, its first `place`, and its `buckets`, one per band.
+
+    A place also tells how many lines of its document are `nonempty`.
+    """
+    place = [*DOCUMENT_KEY, "number", "nonempty"]
+    divided = keyed_texts(docs).select(*DOCUMENT_KEY, F.split("text", "\n").alias("lines"))
     # Copies are collapsed before they are cut into shingles. The rows stay partitioned by line,
     # so gathering each line's minima takes no second shuffle.
     lines = (
-        keyed_texts(docs)
-        .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        with_columns_once(divided, nonempty=F.size(F.array_remove("lines", "")))
+        .select(*DOCUMENT_KEY, "nonempty", F.posexplode_outer("lines").alias("number", "line"))
         .where(_has_content(F.col("line")))
         .groupBy(F.xxhash64("line").alias("digest"), F.crc32("line").alias("checksum"))
         .agg(F.min(F.struct(*place, "line")).alias("first"), F.count("*").alias("copies"))
@@ -130,21 +134,16 @@ def _distinct_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
     # UTF-16 halves the bytes to hash. Unlike the verification, it counts rare characters twice.
     cutter = _Cutter("UTF-16LE", 2, likeness.shingle_chars)
-    # Every aggregate is handed all of a row's hashes, so their upper halves travel two to a column.
-    shingles = cutter.hashes()
-    packed = {
-        f"two_{n}": F.expr(f"({first} >> 32 << 32) | ({second} >>> 32)")
-        for n, (first, second) in enumerate(zip(shingles[::2], shingles[1::2]))
-    }
-    hashes = cutter.rows(lines).withColumns(packed)
+    shingles = {f"hash_{n}": F.expr(shingle) for n, shingle in enumerate(cutter.hashes())}
+    hashes = cutter.rows(lines).withColumns(shingles)
     # Each mask orders the hashes anew. Masks that lie far apart pick their minima far apart.
     count = likeness.bands * likeness.band_rows
-    masks = [((number << 32) // count - 2**31) << 32 for number in range(count)]
-    halves = [*packed, *(f"({name} << 32)" for name in packed)]
-    masked = (", ".join(f"{half} ^ {mask}L" for half in halves) for mask in masks)
-    minima = (
-        F.expr(f"int(min(least({values})) >> 32) AS min_{n}") for n, values in enumerate(masked)
-    )
+    masks = [(number << 32) // count - 2**31 for number in range(count)]
+    # Spark works out once what all aggregates have in common, whereas it would copy plain columns
+    # for each of them. So the upper halves are taken inside the aggregates.
+    halves = [f"int({name} >> 32)" for name in shingles]
+    masked = (", ".join(f"{half} ^ int({mask})" for half in halves) for mask in masks)
+    minima = (F.expr(f"min(least({values})) AS min_{n}") for n, values in enumerate(masked))
     buckets = (
         F.xxhash64(F.lit(band), *(f"min_{number}" for number in range(band, count, likeness.bands)))
         for band in range(likeness.bands)
@@ -242,16 +241,19 @@ def _further_links(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
 
 def _bitmaps(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Each line's number of distinct `shingles`, and bits of which every shingle flips one."""
-    flips = (
-        F.expr(f"bit_xor(IF(bit >> 6 = {word}, shiftleft(1L, bit), 0)) AS bits_{word}")
+    words = (
+        F.expr(f"bit_or(IF(word = {word}, bits, 0)) AS bits_{word}")
         for word in range(_BITMAP_WORDS)
     )
+    # Grouped by word first, a shingle updates one word of the bitmap instead of all.
     return (
         _shingles(deal(texts, "node"), ["node"], likeness, own="line")
         .select("node", F.explode(F.array_distinct("own")).alias("shingle"))
         .select("node", F.pmod(F.hash("shingle"), F.lit(64 * _BITMAP_WORDS)).alias("bit"))
+        .groupBy("node", F.expr("bit >> 6 AS word"))
+        .agg(F.count("*").alias("shingles"), F.expr("bit_xor(shiftleft(1L, bit)) AS bits"))
         .groupBy("node")
-        .agg(F.count("*").alias("shingles"), *flips)
+        .agg(F.sum("shingles").alias("shingles"), *words)
     )
 
 
@@ -271,22 +273,46 @@ def _verify(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     return measured.where(similar).select("node", "other")
 
 
+def _per_document(places: DataFrame) -> DataFrame:
+    """Whether a document `is_intact`, having all its non-empty lines among `places`, and otherwise
+    its `flags`: 64-bit words with a bit set for each line that is."""
+    documents = (
+        places.repartition(*DOCUMENT_KEY)
+        .groupBy(*DOCUMENT_KEY, F.expr("number >> 6 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, number)) AS bits"), F.max("nonempty").alias("nonempty"))
+        .groupBy(*DOCUMENT_KEY)
+        .agg(
+            F.expr("sum(bit_count(bits)) = max(nonempty) AS is_intact"),
+            F.expr("collect_list(struct(word, bits)) AS words"),
+        )
+    )
+    missing = "array_except(sequence(0, array_max(words.word)), words.word)"
+    flags = f"sort_array(words || transform({missing}, n -> struct(n AS word, 0L AS bits))).bits"
+    return documents.selectExpr(*DOCUMENT_KEY, "is_intact", f"IF(is_intact, NULL, {flags}) flags")
+
+
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Leave each document its blank lines and those of its `numbers` in `kept`."""
-    name = unused_name(docs, "numbers")
+    """Leave each document its blank lines and those that have their `flags` in `kept`."""
+    name = unused_name(docs, "kept")
+    flags, is_intact = F.col(name)["flags"], F.col(name)["is_intact"].eqNullSafe(True)
 
-    def divide(lines: Column) -> Column:
-        filled = F.transform(lines, lambda line, number: F.when(_has_content(line), number))
-        return let(F.array_except(F.array_compact(filled), name), lambda gone: result(lines, gone))
+    def goes(line: Column, number: Column) -> Column:
+        flag = F.getbit(F.get(flags, F.shiftright(number, 6)), number.bitwiseAND(63))
+        return ~flag.eqNullSafe(1) & _has_content(line)
 
-    def result(lines: Column, removed: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        text = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-        return F.struct(removed.alias("removed"), F.when(F.size(removed) > 0, text).alias("text"))
+    def divide(lines: Column) -> Column:
+        gone = F.transform(lines, lambda line, number: F.when(goes(line, number), number))
+        text = F.array_join(F.filter(lines, lambda line, number: ~goes(line, number)), "\n")
+        return let(
+            F.array_compact(gone),
+            lambda removed: F.struct(
+                removed.alias("removed"), F.when(F.size(removed) > 0, text).alias("text")
+            ),
+        )
 
     return with_derived(
-        with_results(docs, kept, lambda found: {name: F.coalesce(found["numbers"], F.array())}),
-        F.when(F.col("doc_id").isNotNull(), let(F.split("text", "\n"), divide)),
+        with_results(docs, kept, lambda found: {name: found}),
+        F.when(F.col("doc_id").isNotNull() & ~is_intact, let(F.split("text", "\n"), divide)),
         lambda divided: {
             "removed_lines": F.coalesce(divided["removed"], F.array()),
             "text": F.coalesce(divided["text"], "text"),

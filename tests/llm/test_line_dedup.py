@@ -93,6 +93,30 @@ def test_the_sketch_has_no_method_too_long_for_the_jvm_to_compile(spark, capsys)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_the_hashes_of_a_row_are_not_copied_for_each_minimum(spark, capsys):
+    lines = line_dedup._distinct_lines(documents(spark, [(1, "a line")]), line_dedup.Likeness())
+    lines.collect()
+    lines.explain("codegen")
+    parameters = re.findall(r"void \w*doAggregate_min_\d+\((.*?)\)", capsys.readouterr().out)
+    assert parameters and max(listed.count(",") for listed in parameters) < 4
+
+
+def test_only_documents_that_may_lose_a_line_are_taken_apart_again(spark, monkeypatch):
+    keep_lines, intact = line_dedup._keep_lines, []
+
+    def watching(docs, kept):
+        intact.extend(row.doc_id for row in kept.where("is_intact").collect())
+        return keep_lines(docs, kept)
+
+    monkeypatch.setattr(line_dedup, "_keep_lines", watching)
+    lines = [f"line {number}" for number in range(330)]
+    texts = ["\n\n".join(lines[:64] + lines[127:193] + lines[256:]), "\n".join(lines)]
+    rows = [*enumerate([*texts, "twice\ntwice", "own\n \nline 3", "line 64", "alone\n"])]
+
+    assert_same_rows(dedup_lines(documents(spark, rows)), expected_lines(rows))
+    assert sorted(intact) == [0, 5]
+
+
 def test_only_lines_of_white_space_alone_count_as_blank(spark):
     text = "\n".join(["", " \t\r", "\x0b\x0c", " indented", "\x01", "!", "\u00a0"])
     found = dedup_lines(documents(spark, [(1, text), (2, text)]))
