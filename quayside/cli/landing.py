@@ -1,7 +1,7 @@
 """Commands that take a batch from a drop folder to the warehouse."""
 
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,8 @@ from quayside.plans.batch_gate import check_deletions
 from quayside.plans.drop_to_warehouse import carry_batch
 from quayside.plans.folder_ship import SHIPPED_FILE, Shipment, Shipper
 from quayside.plans.landing_load import LandingLoader, ObjectEvent, Outcome
-from quayside.plans.warehouse import open_warehouse
+from quayside.plans.shared_warehouse import SharedWarehouse
+from quayside.plans.warehouse import Warehouse, open_warehouse
 from quayside.schemas import BUCKET_EVENT, ddl
 from quayside.sources.file_streams import file_stream
 from quayside.sources.tables import Table
@@ -89,15 +90,25 @@ def follow(
     atomic: bool = False,
     table: str = "handled_markers",
     every: str | None = None,
+    shared: bool = False,
 ) -> StreamingQuery:
     """Land batches as their markers show up in a folder of Parquet object notifications.
 
     Each site is DATABASE=BUCKET, where the last segment of BUCKET is its name in the notifications.
+    With --shared, the sites that name one DATABASE keep their tables side by side in it and are
+    loaded together, which suits thousands of sites.
     """
+    if shared and atomic:
+        raise JobFailed("A warehouse is either shared or atomic")
+
+    @cache
+    def opened(name: str) -> Warehouse | SharedWarehouse:
+        return SharedWarehouse(spark, name) if shared else open_warehouse(spark, name, atomic)
+
     by_name = {}
     for site in sites:
         database, _, bucket = site.rstrip("/").partition("=")
-        by_name[bucket.rpartition("/")[2]] = Site(bucket, open_warehouse(spark, database, atomic))
+        by_name[bucket.rpartition("/")[2]] = Site(bucket, opened(database))
     events = file_stream(spark).schema(ddl(BUCKET_EVENT)).parquet(events_folder)
     return start_landing_loads(events, by_name, table, StreamOptions(every))
 

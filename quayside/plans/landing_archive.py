@@ -1,11 +1,14 @@
 """Moving a loaded batch from a bucket's landing folder to its dated archive, resumably."""
 
+from __future__ import annotations
+
 import json
 from datetime import datetime
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from quayside.conventions import ARCHIVE, BATCH_FILES, LANDING
+from quayside.sources.bucket_storage import BucketStorage
 from quayside.sources.storage import Storage
 
 
@@ -23,7 +26,7 @@ class LandingArchive:
     The marker moves last: while it is in the landing folder, an event can resume the run.
     """
 
-    def __init__(self, storage: Storage, bucket: str):
+    def __init__(self, storage: Storage | BucketStorage, bucket: str):
         self._storage = storage
         self._bucket = bucket
         self._journal = f"{bucket}/_runs"
@@ -56,6 +59,10 @@ class LandingArchive:
             self._finish(name.removesuffix(".open"), [Move(*move) for move in moves])
         return bool(records)
 
+    def is_finished(self, run_id: str) -> bool:
+        """Whether a run has made all of its moves."""
+        return self._storage.exists(f"{self._journal}/done/{run_id}.json")
+
     def _finish(self, run_id: str, moves: list[Move]) -> None:
         """Files written since the run saw them belong to the next batch and stay where they are."""
         *extracts, marker = moves

@@ -16,6 +16,7 @@ from quayside.sources.scratch import scratch_database
 from quayside.sources.tables import Table, create_view, is_stored, literal_rows
 
 AUDIT_TABLE = "load_log"
+CURRENT_LOADS = "current_loads"
 _PUBLISHED_RUN = "published_run"
 
 # Tables that point at others come first, so a reset that is stopped leaves no dangling id.
@@ -31,6 +32,7 @@ class Warehouse:
     shows_each_load = True
 
     def __init__(self, spark: SparkSession, database: str):
+        _refuse_shared(spark, database)
         self.spark = spark
         self.database = database
         self.load_log = Table(spark, f"{database}.{AUDIT_TABLE}", LOAD_LOG)
@@ -89,6 +91,7 @@ class AtomicWarehouse(Warehouse):
     shows_each_load = False
 
     def __init__(self, spark: SparkSession, database: str):
+        _refuse_shared(spark, database)
         if any(is_stored(spark, f"{database}.{name}") for name in WAREHOUSE_TABLES):
             raise Mismatch(f"{database} already holds a warehouse that is not atomic")
         self._published = Table(spark, f"{database}.{_PUBLISHED_RUN}", {"run_id": "string"})
@@ -115,6 +118,11 @@ class AtomicWarehouse(Warehouse):
         return runs
 
 
+def _refuse_shared(spark: SparkSession, database: str) -> None:
+    if is_stored(spark, f"{database}.{CURRENT_LOADS}"):
+        raise Mismatch(f"{database} already holds a shared warehouse")
+
+
 def open_warehouse(spark: SparkSession, database: str, atomic: bool = False) -> Warehouse:
     """The warehouse in a database, of the kind that it was created as; a new one if it has none."""
     if atomic or is_stored(spark, f"{database}.{_PUBLISHED_RUN}"):

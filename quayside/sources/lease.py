@@ -1,29 +1,53 @@
 """Mutual exclusion between jobs, on any machines, that share nothing but a folder."""
 
+from __future__ import annotations
+
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from quayside.errors import LeaseLost
+from quayside.sources.bucket_storage import BucketStorage
 from quayside.sources.storage import Storage
 
 POLL_SEC = 0.25
 
 
+@contextmanager
+def renewing(renew: Callable[[], None], timeout_sec: float) -> Iterator[None]:
+    """During the block, call `renew` often enough for leases that expire after `timeout_sec`."""
+    finished = threading.Event()
+
+    def renew_until_finished() -> None:
+        while not finished.wait(timeout_sec / 4):
+            renew()
+
+    renewer = threading.Thread(target=renew_until_finished, daemon=True)
+    renewer.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        renewer.join()
+
+
 class Lease:
     """The right to work alone, held through numbered claim files.
 
     Whoever creates claim n + 1 holds the lease, and may try only once claim n was released or has
     not been renewed for `timeout_sec`. A killed holder therefore blocks others for that long. A
-    holder that claims again clears its own earlier files.
+    holder that claims again clears its own earlier files. Given the `number` of a claim, it
+    carries on a lease that was acquired in another process.
     """
 
-    def __init__(self, storage: Storage, folder: str, timeout_sec: float):
+    def __init__(
+        self, storage: Storage | BucketStorage, folder: str, timeout_sec: float, number: int = 0
+    ):
         self._storage = storage
         self._folder = folder
         self._timeout_sec = timeout_sec
-        self._number = 0
+        self._number = number
         self._own_files: list[str] = []
 
     @property
@@ -51,15 +75,19 @@ class Lease:
     @contextmanager
     def held(self) -> Iterator[None]:
         """Keep renewing the acquired lease during the block, and release it afterwards."""
-        finished = threading.Event()
-        renewer = threading.Thread(target=self._renew_until, args=(finished,), daemon=True)
-        renewer.start()
         try:
-            yield
+            with renewing(self.renew, self._timeout_sec):
+                yield
         finally:
-            finished.set()
-            renewer.join()
-            self._create(self._number, "released")
+            self.release()
+
+    def renew(self) -> None:
+        """Start the acquired lease's timeout afresh."""
+        self._storage.write_text(self._path(self._number, "claim"))
+
+    def release(self) -> None:
+        """Let the next holder in."""
+        self._create(self._number, "released")
 
     def confirm(self) -> None:
         """Raise `LeaseLost` unless the lease is still ours; call it before a decisive step."""
@@ -82,9 +110,5 @@ class Lease:
         # A claim vanishes only when its holder has made a later one.
         return renewed_at is None or time.time() - renewed_at < self._timeout_sec
 
-    def _renew_until(self, finished: threading.Event) -> None:
-        while not finished.wait(self._timeout_sec / 4):
-            self._storage.write_text(self._path(self._number, "claim"))
-
     def _path(self, number: int, kind: str) -> str:
         return f"{self._folder}/{number:08d}.{kind}"

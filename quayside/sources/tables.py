@@ -13,8 +13,11 @@ from functools import wraps
 from typing import Self
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quayside.errors import Mismatch
 from quayside.schemas import Schema, ddl
@@ -66,6 +69,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], columns: Schema) ->
     )
 
 
+def listed_rows(spark: SparkSession, rows: Iterable[Iterable], columns: Schema) -> DataFrame:
+    """Bookkeeping rows that are too many to be spelled out in a query, such as one per site."""
+    schema = StructType.fromDDL(ddl(columns))
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def _exclusive(write: Callable) -> Callable:
     @wraps(write)
     def in_turn(table: "Table", *arguments, **options):

@@ -1,5 +1,6 @@
 """The landing load, driven by a stream of object notifications instead of one call per event."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -12,10 +13,12 @@ from quayside.conventions import FAILED, LANDING, LANDING_MARKER
 from quayside.errors import LoadFailed
 from quayside.operators.notifications import is_marker_drop
 from quayside.plans.landing_load import LandingLoader, ObjectEvent
+from quayside.plans.shared_load import SharedLoader
+from quayside.plans.shared_warehouse import SharedWarehouse
 from quayside.plans.warehouse import Warehouse
 from quayside.schemas import LOAD_LOG, Schema, ddl
 from quayside.session import concurrently
-from quayside.sources.tables import Table, literal_rows
+from quayside.sources.tables import Table, listed_rows
 from quayside.streaming.runner import AVAILABLE_NOW, Batch, StreamOptions, start_stream
 
 HANDLED_MARKER: Schema = {
@@ -31,7 +34,7 @@ class Site(NamedTuple):
     """Where a site's batches land, as a folder or bucket URI, and the warehouse that they fill."""
 
     bucket: str
-    warehouse: Warehouse
+    warehouse: Warehouse | SharedWarehouse
 
 
 def start_landing_loads(
@@ -44,42 +47,59 @@ def start_landing_loads(
 
     `sites` is keyed by the notifications' `bucket_name`; other buckets are ignored. However often
     a marker is announced, its batch is loaded once. A failed load stops neither the stream nor
-    the other sites, and is tried again when its marker is next dropped. As many sites load at once
-    as the cluster has cores.
+    the other sites, and is tried again when its marker is next dropped.
+
+    The sites of a `SharedWarehouse` are loaded together, by the same few Spark jobs. Any other
+    warehouse takes jobs and catalog changes of its own, which suits only a few dozen sites.
     """
     spark = events.sparkSession
     outcomes = Table(spark, table, HANDLED_MARKER)
 
-    def load(announced: tuple[str, int]) -> tuple:
-        bucket_name, notifications = announced
-        bucket, warehouse = sites[bucket_name]
-        error = None
-        try:
-            outcome = LandingLoader(warehouse).handle(ObjectEvent(bucket, LANDING_MARKER))
-        except LoadFailed as failure:
-            outcome, error = FAILED, str(failure)
-        return bucket_name, notifications, datetime.now(UTC), outcome, error
+    def load(announced: dict[str, int]) -> list[tuple]:
+        handled = _handle({name: sites[name] for name in announced})
+        return [(name, n, datetime.now(UTC), *handled[name]) for name, n in announced.items()]
 
     def write(batch: Batch) -> None:
         per_site = batch.rows.groupBy("bucket_name").count().collect()  # no more rows than `sites`
-        if handled := concurrently(spark, load, per_site, spark.sparkContext.defaultParallelism):
-            outcomes.append_once(literal_rows(spark, handled, HANDLED_MARKER), batch.name)
-
-    markers = events.where(is_marker_drop() & F.col("bucket_name").isin([*sites]))
+        alone, shared = [], defaultdict(dict)
+        for name, notifications in per_site:
+            if isinstance(warehouse := sites[name].warehouse, SharedWarehouse):
+                shared[warehouse.database][name] = notifications
+            else:
+                alone.append({name: notifications})
+        groups, cores = [*shared.values(), *alone], spark.sparkContext.defaultParallelism
+        if handled := [row for rows in concurrently(spark, load, groups, cores) for row in rows]:
+            rows = listed_rows(spark, handled, HANDLED_MARKER)
+            outcomes.append_once(outcomes.clustered(rows), batch.name)
+
+    known = F.broadcast(listed_rows(spark, zip(sites), {"bucket_name": "string"}))
+    markers = events.where(is_marker_drop()).join(known, "bucket_name", "semi")
     return start_stream(markers.select("bucket_name"), write, outcomes, options)
 
 
+def _handle(sites: Mapping[str, Site]) -> dict[str, tuple[str, str | None]]:
+    """The outcome and error of one site's run, or of the runs of sites that share a warehouse."""
+    name, (bucket, warehouse) = next(iter(sites.items()))
+    if isinstance(warehouse, SharedWarehouse):
+        return SharedLoader(warehouse).handle({name: site.bucket for name, site in sites.items()})
+    try:
+        return {name: (LandingLoader(warehouse).handle(ObjectEvent(bucket, LANDING_MARKER)), None)}
+    except LoadFailed as failure:
+        return {name: (FAILED, str(failure))}
+
+
 def landing_audits(spark: SparkSession, sites: Mapping[str, Site]) -> DataFrame:
     """The audit rows of the loads from each site's landing folder, with its `bucket_name`.
 
     All logs are read in one scan, so the plan does not grow with the number of sites.
     """
-    logs = concurrently(spark, lambda site: site.warehouse.load_log.location(), sites.values())
+    tables = {site.warehouse.database: site.warehouse.load_log for site in sites.values()}
+    logs = concurrently(spark, Table.location, tables.values())
     folders = [(name, f"{site.bucket}/{LANDING}/") for name, site in sites.items()]
     return (
         spark.read.schema(ddl(LOAD_LOG))
         .parquet(*sorted(set(logs)))
         .withColumn("folder", F.expr("left(gcs_uri, length(gcs_uri) - length(file_name))"))
-        .join(literal_rows(spark, folders, {"bucket_name": "string", "folder": "string"}), "folder")
+        .join(listed_rows(spark, folders, {"bucket_name": "string", "folder": "string"}), "folder")
         .drop("folder")
     )
