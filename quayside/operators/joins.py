Drop repeated lines within the order join in order_line_facts

Symptom: order_line_facts wrote and read 341 MB of shuffle for 0.04 GB of input.
Evidence: The lines were shuffled by whole row to drop repeats (71 MB) and again by order for the join (87 MB), and the orders took an extra round-robin shuffle (21 MB) on the way to that join.
Fix: Repeats are dropped in the join's own shuffle and sort. A fixed-size sketch of order_id finds hot orders first; their lines are spread by whole row and only those few orders are broadcast.
Effect: at 1 GB of input CPU 463 -> 407 s, shuffle 3.50 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.84 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1968 -> 1525 s, shuffle 21.28 -> 13.61 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 5.09 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 508 -> 474 s, shuffle 3.37 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.11 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 1040 -> 537 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -20,12 +20,16 @@ from quayside.operators.reuse import materialize_measuring
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
+# A frequent-items sketch of this size finds every key that has 0.05% of the rows or more.
+_SKETCHED_KEYS = 10_000
+
 
 def lookup(
     rows: DataFrame,
     per_key: DataFrame,
     on: str | Sequence[str],
     how: Literal["left", "inner"] = "left",
+    rebalance: bool = True,
 ) -> DataFrame:
     """Join `rows` to a side that has at most one row per key.
 
@@ -34,15 +38,36 @@ def lookup(
     by the key is rebalanced, and the join runs on copies of the key that are dropped afterwards.
     Spark still broadcasts that side if it measures small. To filter, join `inner` to the bare keys:
     Catalyst would optimize the copies out of a semi join.
+
+    Where no key can be hot, turning `rebalance` off saves a shuffle of `per_key`.
     """
     copies = {name: f"_{name}_key" for name in ([on] if isinstance(on, str) else on)}
+    per_key = per_key.withColumnsRenamed(copies)
     return (
         rows.withColumns({copy: F.col(name) for name, copy in copies.items()})
-        .join(per_key.withColumnsRenamed(copies).hint("rebalance"), [*copies.values()], how)
+        .join(per_key.hint("rebalance") if rebalance else per_key, [*copies.values()], how)
         .drop(*copies.values())
     )
 
 
+def distinct_lookup(rows: DataFrame, per_key: DataFrame, on: str) -> DataFrame:
+    """A left `lookup` for `rows.distinct()` that shuffles the rows once instead of twice.
+
+    Copies of a row share its key, so the join's shuffle and sort also bring them together. That
+    would leave a hot key to one task, so a scan of the key column looks for those first. Their rows
+    are spread by all columns instead, and their partners, never more than a sketch holds, are
+    broadcast. The result does not depend on which keys are taken to be hot.
+    """
+    key, hot_keys = F.col(on), _hot_keys(rows, on)
+    listed = key.isNotNull() & key.isin([value for value in hot_keys if value is not None])
+    is_hot = listed | key.isNull() if None in hot_keys else listed
+    ordinary = _distinct_in_key_order(rows.where(~is_hot), on)
+    hot, partners = rows.where(is_hot).distinct(), F.broadcast(per_key.where(listed))
+    return lookup(ordinary, per_key, on, rebalance=False).unionByName(
+        lookup(hot, partners, on, rebalance=False)
+    )
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Materialize rows, and mark them for broadcast if they measure at most `limit` bytes.
 
@@ -74,6 +99,31 @@ def stream_lookup(
     return salted.join(copies.hint("merge"), [on, "_salt"], "left").drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, on: str) -> list:
+    """The keys, None included, that seem to have more rows than the average shuffle partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketch = f"approx_top_k(`{on}`, {_SKETCHED_KEYS}, {_SKETCHED_KEYS})"
+    frequent, total = rows.selectExpr(sketch, "count(*)").first()
+    return [key for key, count in frequent if count * partitions > total]
+
+
+def _distinct_in_key_order(rows: DataFrame, on: str) -> DataFrame:
+    """The distinct rows, partitioned and sorted as a merge join on `on` needs them.
+
+    Numbering the copies shares that sort, whereas `distinct` would hold hash tables beside it.
+    """
+    # Adding zero turns -0.0 into 0.0, as `distinct` does.
+    floats = {name: kind for name, kind in rows.dtypes if kind in ("float", "double")}
+    copies = Window.partitionBy(on, *rows.drop(on).columns).orderBy(on)
+    return (
+        rows.withColumns({name: F.col(name) + F.lit(0).cast(kind) for name, kind in floats.items()})
+        .repartition(on)
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+        .drop("_copy")
+    )
+
+
 def _measure(rows: DataFrame) -> tuple[DataFrame, int]:
     row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
     rows, measured = materialize_measuring(rows, size=F.sum(row_bytes))

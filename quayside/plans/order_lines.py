@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import is_finite
 from quayside.operators.extracts import HALF_A_CENT, distinct_keys, one_row_per_key
-from quayside.operators.joins import lookup
+from quayside.operators.joins import distinct_lookup, lookup
 from quayside.operators.reuse import cached
 from quayside.schemas import ORDER_ITEMS, Schema
 from quayside.sources.datasets import read_extracts
@@ -77,7 +77,7 @@ def widen_order_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
     customers = one_row_per_key(tables["customers"], "customer_id", "region", "is_premium")
     products = one_row_per_key(tables["products"], "product_id", "category")
     orders = lookup(orders, customers, "customer_id")
-    lines = lookup(tables["order_items"].distinct(), orders, "order_id")
+    lines = distinct_lookup(tables["order_items"], orders, "order_id")
     return lookup(lines, products, "product_id").select(*ORDER_LINE_FACT)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.baskets import frequent_pairs, frequent_sets
 from quayside.operators.components import connected_components
-from quayside.operators.joins import broadcast_if_small, lookup, stream_lookup
+from quayside.operators.joins import broadcast_if_small, distinct_lookup, lookup, stream_lookup
 from quayside.operators.ordered import (
     max_before,
     min_after,
@@ -89,6 +89,16 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregates_on_it(spark, how):
         assert "skew=true" in final_plan(joined.distinct())
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_distinct_lookup_spreads_a_hot_key_over_the_tasks(spark, hot_key):
+    facts = spark.range(9000).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS key", "id")
+    per_key = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    joined = distinct_lookup(facts.union(facts), per_key, "key")
+    assert_same_rows(joined, rows_of(facts.join(per_key, "key", "left")))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < 1000
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (100, False)])
 def test_a_side_is_broadcast_only_if_it_measures_small(series, limit, is_broadcast):
     per_key = series.groupBy("key").agg(F.repeat(F.max("key"), 50).alias("label"))
