Pair short orders without a self-join in product_pairs

Symptom: product_pairs wrote and read 134 MB of shuffle for 0.03 GB of input.
Evidence: The lines took five shuffles before any pair was counted: to drop repeats (25 MB), to count baskets (11 MB), to size them (14.5 MB) and for both sides of a self-join (52 MB).
Fix: Count each order's lines once, then gather every order of up to 256 lines into a set that drops repeats and yields its pairs in place. Longer orders keep the tiled join, spread over all partitions. frequent_product_sets shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 367 -> 407 s, shuffle 1.28 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 503 -> 101 MB; at 6 GB of input CPU 1503 -> 1088 s, shuffle 7.73 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 375 -> 357 s, shuffle 1.01 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 103 MB.

@@ -1,6 +1,6 @@
 """Counting which products share baskets, exactly and for baskets of any size.
 
-`contents` is always a DataFrame of distinct, non-null `order_id` and `product_id`.
+`contents` is always a DataFrame of non-null `order_id` and `product_id`, whose rows may repeat.
 """
 
 from functools import reduce
@@ -18,49 +18,73 @@ _PAIR = ["product_a", "product_b"]
 
 
 def baskets_per_product(contents: DataFrame) -> DataFrame:
-    """Each `product_id` with the number of `baskets` that hold it."""
+    """Each `product_id` with the number of `baskets` that hold it, or more if rows repeat."""
     return contents.groupBy("product_id").agg(F.count("*").alias("baskets"))
 
 
+def order_lengths(contents: DataFrame) -> DataFrame:
+    """Each `order_id` with its `length` in rows, repeated ones included."""
+    return contents.groupBy("order_id").agg(F.count("*").alias("length"))
+
+
 def frequent_pairs(
-    contents: DataFrame, min_baskets: int, large_basket: int = LARGE_BASKET
+    contents: DataFrame,
+    min_baskets: int,
+    large_basket: int = LARGE_BASKET,
+    lengths: DataFrame | None = None,
 ) -> DataFrame:
     """Pairs `product_a < product_b` that share at least `min_baskets` baskets.
 
     Comes with `pair_baskets`, and with each product's own count in `baskets_a` and `baskets_b`.
+    A caller that has the `order_lengths` saves a shuffle by passing them as `lengths`.
+
+    An order of up to `large_basket` rows is gathered into one row, which yields its pairs without
+    a join. Longer orders keep a row per product, so that no task has to hold a whole one.
     """
-    is_frequent = F.col("baskets") >= min_baskets
-    products = broadcast_if_small(baskets_per_product(contents).where(is_frequent))
-    contents = lookup(contents, products.select("product_id"), "product_id", "inner")
-    size = F.col("size")
-    sizes, found = materialize_measuring(
-        contents.groupBy("order_id").agg(F.count("*").alias("size")),
+    is_frequent, size = F.col("baskets") >= min_baskets, F.col("size")
+    meetings = F.coalesce(F.sum(F.when(size <= large_basket, size * (size - 1))), F.lit(0))
+    lengths = order_lengths(contents) if lengths is None else lengths
+    short, long = _split_by_length(contents, lengths, large_basket)
+    # Repeated rows only raise these first counts, so no frequent product is left out.
+    common = baskets_per_product(contents).where(is_frequent).select("product_id")
+    gathered, in_short = materialize_measuring(_gather(short, common), meetings=meetings)
+    long = materialize(long.distinct())
+
+    entries = gathered.selectExpr("order_id", "explode(basket) AS product_id").unionByName(long)
+    products = broadcast_if_small(baskets_per_product(entries).where(is_frequent))
+    long = lookup(long, products.select("product_id"), "product_id", "inner")
+    sizes, in_long = materialize_measuring(
+        long.groupBy("order_id").agg(F.count("*").alias("size")),
         largest=F.coalesce(F.max(size), F.lit(0)),
-        meetings=F.coalesce(F.sum(F.when(size <= large_basket, size * (size - 1))), F.lit(0)),
+        meetings=meetings,
     )
     large = sizes.where(size > large_basket).withColumn("tiles", F.ceil(size / large_basket))
-    contents = lookup(contents, broadcast_if_small(large), "order_id").fillna({"tiles": 1})
+    long = lookup(long, broadcast_if_small(large), "order_id").fillna({"tiles": 1})
     # Sparing a basket costs a few rows for each other partner of its products, so it only pays
     # where the basket is several times larger than a product's number of partners.
     product_count = max(products.count(), 1)
-    huge = max(large_basket, 4 * min(product_count, found["meetings"] // product_count))
-    if found["largest"] > huge:
-        pairs = _count_pairs_sparing_huge_baskets(contents, min_baskets, huge)
+    partners = (in_short["meetings"] + in_long["meetings"]) // product_count
+    huge = max(large_basket, 4 * min(product_count, partners))
+    if in_long["largest"] > huge:
+        pairs = _count_pairs_sparing_huge_baskets(gathered, long, min_baskets, huge)
     else:
-        pairs = _count_pairs(contents)
+        pairs = _count_pairs(gathered, long)
     pairs = pairs.where(F.col("pair_baskets") >= min_baskets)
     pairs = lookup(pairs, products.toDF("product_a", "baskets_a"), "product_a")
     return lookup(pairs, products.toDF("product_b", "baskets_b"), "product_b")
 
 
-def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(
+    contents: DataFrame, min_baskets: int, lengths: DataFrame | None = None
+) -> DataFrame:
     """All sets of two or more products in at least `min_baskets`: `product_ids` and `baskets`.
 
     Sets grow by one product per pass (Agrawal and Srikant, 1994). Members are kept rarest first,
-    and a candidate is tested only against the baskets of its rarest member.
+    and a candidate is tested only against the baskets of its rarest member. `lengths` is as for
+    `frequent_pairs`.
     """
     links = materialize(
-        frequent_pairs(contents, min_baskets).selectExpr(
+        frequent_pairs(contents, min_baskets, lengths=lengths).selectExpr(
             "IF(baskets_a <= baskets_b, array(product_a, product_b), array(product_b, product_a))"
             " AS members",
             "pair_baskets AS baskets",
@@ -71,7 +95,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     baskets = materialize(
         lookup(contents, linked, "product_id", "inner")
         .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("basket"))
+        .agg(F.collect_set("product_id").alias("basket"))
         .where("size(basket) > 2")
     ).select("basket", F.explode("basket").alias("rarest"))
 
@@ -105,18 +129,50 @@ def _grow(sets: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _count_pairs(contents: DataFrame) -> DataFrame:
-    """Count pairs within baskets, a basket being cut into `tiles` by `tiles` separate joins."""
+def _split_by_length(
+    contents: DataFrame, lengths: DataFrame, limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the orders that have at most `limit` rows, and those of the longer orders."""
+    long_orders = broadcast_if_small(lengths.where(F.col("length") > limit))
+    marked, is_long = lookup(contents, long_orders, "order_id"), F.col("length").isNotNull()
+    return marked.where(~is_long).drop("length"), marked.where(is_long).drop("length")
+
+
+def _gather(contents: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order, with the `basket` of its distinct `products` and that basket's `size`."""
+    kept = lookup(contents, broadcast_if_small(products), "product_id", "inner")
+    return (
+        _spread_for_pairing(kept, ["order_id"])
+        .groupBy("order_id")
+        .agg(F.collect_set("product_id").alias("basket"))
+        .withColumn("size", F.size("basket").cast("bigint"))
+    )
+
+
+def _spread_for_pairing(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Use all shuffle partitions: Spark would merge small ones, however many pairs they yield."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _count_pairs(gathered: DataFrame, long: DataFrame) -> DataFrame:
+    """Count pairs within the `gathered` baskets and among the distinct rows of `long` orders.
+
+    A long order is cut into `tiles` by `tiles` separate joins.
+    """
     own_tile = "pmod(xxhash64(product_id), tiles)"
     every_tile = "explode(sequence(0L, tiles - 1))"
-    left = contents.selectExpr(
+    left = long.selectExpr(
         "order_id", "product_id AS product_a", f"{own_tile} AS tile_a", f"{every_tile} AS tile_b"
     )
-    right = contents.selectExpr(
+    right = long.selectExpr(
         "order_id", "product_id AS product_b", f"{every_tile} AS tile_a", f"{own_tile} AS tile_b"
     )
+    tile = ["order_id", "tile_a", "tile_b"]
+    left, right = _spread_for_pairing(left, tile), _spread_for_pairing(right, tile)
     return (
-        left.join(right.hint("merge"), ["order_id", "tile_a", "tile_b"])
+        gathered.selectExpr("explode(basket) AS product_a", "basket")
+        .selectExpr("product_a", "explode(basket) AS product_b")
+        .unionByName(left.join(right.hint("merge"), tile).select(*_PAIR))
         .where("product_a < product_b")
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("pair_baskets"))
@@ -124,7 +180,7 @@ def _count_pairs(contents: DataFrame) -> DataFrame:
 
 
 def _count_pairs_sparing_huge_baskets(
-    contents: DataFrame, min_baskets: int, huge: int
+    gathered: DataFrame, long: DataFrame, min_baskets: int, huge: int
 ) -> DataFrame:
     """Exact counts for all pairs that can reach `min_baskets`, without pairing up a huge basket.
 
@@ -133,11 +189,11 @@ def _count_pairs_sparing_huge_baskets(
     the baskets set aside are then looked up for the candidates alone.
     """
     entry = ["order_id", "product_id"]
-    in_large = materialize(contents.where(F.col("size") > huge))
+    in_large = materialize(long.where(F.col("size") > huge))
     largest_first = [F.desc("size"), "order_id"]
     aside = top_per_group(in_large, ["product_id"], largest_first, min_baskets - 1).select(entry)
-    paired = contents.join(aside, entry, "left_anti")
-    candidates = materialize(_count_pairs(paired))
+    paired = long.join(aside, entry, "left_anti")
+    candidates = materialize(_count_pairs(gathered, paired))
 
     def holding(entries: DataFrame, member: str) -> DataFrame:
         return entries.select(entry).toDF("order_id", member)

@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.baskets import frequent_pairs, frequent_sets
-from quayside.operators.reuse import materialize
+from quayside.operators.baskets import frequent_pairs, frequent_sets, order_lengths
+from quayside.operators.reuse import materialize, materialize_measuring
 from quayside.sources.datasets import read_extract
 
 
 def pairs_with_lift(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs that share `min_baskets` or more baskets, and how many times chance that is."""
-    contents, baskets = _basket_contents(items)
+    contents, lengths, baskets = _basket_contents(items)
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     lift = F.col("pair_baskets") * float(baskets) / by_chance
-    return frequent_pairs(contents, min_baskets).withColumn("lift", lift)
+    return frequent_pairs(contents, min_baskets, lengths=lengths).withColumn("lift", lift)
 
 
 def bundle_candidates(items: DataFrame, min_baskets: int = 5, one_in: int = 1000) -> DataFrame:
     """Product sets that are in `min_baskets` or more baskets, and in one of every `one_in`."""
-    contents, baskets = _basket_contents(items)
-    return frequent_sets(contents, max(min_baskets, -(-baskets // one_in))).select(
+    contents, lengths, baskets = _basket_contents(items)
+    return frequent_sets(contents, max(min_baskets, -(-baskets // one_in)), lengths).select(
         "product_ids",
         F.size("product_ids").alias("set_size"),
         "baskets",
@@ -27,9 +27,10 @@ def bundle_candidates(items: DataFrame, min_baskets: int = 5, one_in: int = 1000
     )
 
 
-def _basket_contents(items: DataFrame) -> tuple[DataFrame, int]:
-    contents = materialize(items.select("order_id", "product_id").dropna().distinct())
-    return contents, contents.select("order_id").distinct().count()
+def _basket_contents(items: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    contents = materialize(items.select("order_id", "product_id").dropna())
+    lengths, found = materialize_measuring(order_lengths(contents), baskets=F.count("*"))
+    return contents, lengths, found["baskets"]
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The operators for hot keys, against their plain or brute-force equivalents."""
 
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
@@ -148,6 +149,25 @@ def test_pair_counts_are_exact_however_large_baskets_are_handled(spark, min_bask
     )
 
 
+@pytest.mark.parametrize("large_basket", [1, 4, 1000])
+def test_repeated_rows_count_once_in_short_and_long_orders(spark, large_basket):
+    baskets = {1: [1, 2], 2: [1, 2, 2, 1], 3: [1, 2, 3] * 9, 4: [3, 3, 3, 1], 5: [4] * 3}
+    pairs = frequent_pairs(contents_of(spark, baskets), 3, large_basket)
+    assert_same_rows(pairs, [(1, 2, 3, 4, 3)])
+
+
+def test_short_orders_are_paired_without_a_self_join(spark):
+    plan = final_plan(frequent_pairs(contents_of(spark, random_baskets()), min_baskets=3))
+    assert "SortMergeJoin" not in plan and "hashpartitioning(order_id" not in plan
+
+
+def test_the_tiles_of_a_long_order_are_not_merged_into_one_task(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        plan = final_plan(frequent_pairs(contents_of(spark, random_baskets()), 3, large_basket=4))
+    readers = re.findall(r"(.*)\n.*ShuffleQueryStage.*\n.*hashpartitioning\(order_id", plan)
+    assert readers and not any("coalesced" in reader for reader in readers)
+
+
 def test_large_baskets_among_well_connected_products_are_simply_paired(spark, monkeypatch):
     monkeypatch.delattr("quayside.operators.baskets._count_pairs_sparing_huge_baskets")
     baskets = dict(enumerate(map(list, combinations(range(12), 2)))) | {-1: [*range(12)]}

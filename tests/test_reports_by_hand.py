@@ -314,6 +314,19 @@ def test_a_pair_needs_three_different_baskets(report):
     )
 
 
+def test_baskets_ignore_null_ids_and_repeated_lines(spark, tmp_path):
+    contents = {key: [1, 2, 3, 3, None] for key in range(4)}
+    contents |= {4: [1, 2, 3, 9] * 100, 5: [9] * 5, 6: [None], None: [1, 2, 3]}
+    rows = [item(0, key, product) for key, basket in contents.items() for product in basket]
+    data_dir = write_datasets(tmp_path, dict.fromkeys(DATASETS, []) | {"landing_order_items": rows})
+    pairs = [[1, 2], [1, 3], [2, 3]]
+    assert_same_rows(baskets.product_pairs(spark, data_dir), [(*p, 5, 5, 5, 1.2) for p in pairs])
+    assert_same_rows(
+        baskets.frequent_product_sets(spark, data_dir),
+        [(members, len(members), 5, 5 / 6) for members in [*pairs, [1, 2, 3]]],
+    )
+
+
 def test_accounts_are_linked_through_chains_of_real_addresses(report):
     addresses = [(1, "a@x"), (2, " A@X "), (2, "b@x"), (3, "b@x"), (4, "n/a"), (5, "n/a")]
     rows = [customer(*account) for account in addresses]
